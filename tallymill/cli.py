@@ -50,7 +50,8 @@ def query(spark: SparkSession, name: str, data_dir: str, output_path: str | None
     """Run a ready-made query over a data folder, and publish or print its result."""
     if name not in QUERIES:
         raise SystemExit(f"unknown query {name!r}; choose from: {', '.join(QUERIES)}")
-    write_result(QUERIES[name](spark, data_dir), "parquet" if output_path else "console", output_path)
+    sink = "parquet" if output_path else "console"
+    write_result(QUERIES[name](spark, data_dir), sink, output_path)
 
 
 def show(spark: SparkSession, path: str) -> None:

@@ -1,18 +1,28 @@
 """JSON decoding that accepts only RFC 8259 text and never converts between types.
 
-Spark's JSON readers stop after the first value, so they accept trailing text. Here a document
-is parsed as the head of an array whose second element is a random seal. The seal arrives in
-that place only if the document was exactly one value.
+Spark's JSON reader is lenient in two ways that no option turns off, so each document is
+prepared before it is parsed:
+
+- The reader ignores whatever follows the first value. The document is therefore made the head
+  of an array whose second element is a random seal. The seal arrives in that place only if the
+  document was exactly one value.
+- Asked for text, the reader returns the same for 914 and "914". A space is therefore put after
+  every quote. Outside a string that is mere white space, but it makes every string, and nothing
+  else, read back with a leading space.
+
+The parsers return JSON values in that marked form, for `as_string` and `as_int32` to decode.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallymill.functions.text import replace_all
+
 _SEAL = f"seal_{uuid4().hex[:16]}"
 
 _STRICT_OPTIONS = {
@@ -23,40 +33,38 @@ _STRICT_OPTIONS = {
 
 
 def parse_object(document: Column, names: Sequence[str]) -> Column:
-    """A struct with one variant for each named top-level member of a JSON object.
+    """A struct with the value of each named top-level member, or null for an absent member.
 
-    The struct is null unless the document is exactly one object. An absent member is SQL null,
-    which differs from a variant holding JSON null. Of a repeated member the last one counts.
+    The struct is null unless the document is exactly one object. Of a repeated member the last
+    one counts.
     """
-    members = ", ".join(f"`{name}`: variant" for name in names)
-    parsed = F.from_json(
-        F.concat(F.lit(f'{{"{_SEAL}":['), document, F.lit(f',{{"{_SEAL}":true}}]}}')),
-        f"{_SEAL} array<struct<{members}, {_SEAL}: boolean>>, unreadable string",
-        _STRICT_OPTIONS,
-    )
+    marked_members = ", ".join(f"` {name}`: string" for name in names)
+
+    def unpack(elements: Column) -> Column:
+        found, seal = F.get(elements, 0), F.get(elements, 1)
 
-    def unwrap(wrapper: Column) -> Column:
-        is_intact = wrapper["unreadable"].isNull() & F.get(wrapper[_SEAL], 1)[_SEAL]
-        return F.when(is_intact, F.get(wrapper[_SEAL], 0))
+        def member(name: str) -> Column:
+            is_json_null = F.array_contains(F.json_object_keys(document), name)
+            return F.coalesce(found[f" {name}"], F.when(is_json_null, "null")).alias(name)
 
-    # Passing the parse to a lambda evaluates it once, however often `unwrap` looks at it.
-    return F.transform(F.array(parsed), unwrap)[0]
+        return F.when(seal[_SEAL] & found.isNotNull(), F.struct(*map(member, names)))
+
+    element_type = f"struct<{marked_members}, {_SEAL}: boolean>"
+    return _parse_sealed(document, element_type, f'{{"{_SEAL}":true}}', unpack)
 
 
 def parse_value(document: Column) -> Column:
-    """The document as a variant, or null unless it is exactly one JSON value."""
-    parsed = F.try_parse_json(F.concat(F.lit("["), document, F.lit(f',"{_SEAL}"]')))
+    """The document's value, or null if it is JSON null or not exactly one value."""
 
-    def unwrap(wrapper: Column) -> Column:
-        is_intact = F.try_variant_get(wrapper, "$[1]", "string") == _SEAL
-        return F.when(is_intact, F.try_variant_get(wrapper, "$[0]", "variant"))
+    def unpack(elements: Column) -> Column:
+        return F.when(F.get(elements, 1) == _SEAL, F.get(elements, 0))
 
-    return F.transform(F.array(parsed), unwrap)[0]
+    return _parse_sealed(document, "string", f'"{_SEAL}"', unpack)
 
 
 def as_string(value: Column) -> Column:
-    """The content of a variant that holds a string, and null for any other type."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    """The content of a string value, and null for any other type."""
+    return F.when(value.startswith(" "), replace_all(F.substr(value, F.lit(2)), {'" ': '"'}))
 
 
 def as_int32(value: Column) -> Column:
@@ -64,4 +72,21 @@ def as_int32(value: Column) -> Column:
 
     Anything else gives null: larger integers, "7", 7.0 and 7e0.
     """
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int")).cast("bigint")
+    return F.when(~value.startswith(" "), value.try_cast("int")).cast("bigint")
+
+
+def _parse_sealed(
+    document: Column, element_type: str, seal: str, unpack: Callable[[Column], Column]
+) -> Column:
+    # The first two steps leave \" as the only spelling of a quote within a string, so that every
+    # such quote gets the space that `as_string` takes away again.
+    marked = replace_all(document, {r"\\": r"\u005c", r"\u0022": r"\"", '"': '" '})
+    parsed = F.from_json(
+        F.concat(F.lit(f'{{"{_SEAL}":['), marked, F.lit(f",{seal}]}}")),
+        f"{_SEAL} array<{element_type}>, unreadable string",
+        _STRICT_OPTIONS,
+    )
+    # Passing the parse to a lambda evaluates it once, however often `unpack` looks at it.
+    return F.transform(
+        F.array(parsed), lambda row: F.when(row["unreadable"].isNull(), unpack(row[_SEAL]))
+    )[0]

@@ -6,7 +6,7 @@ regular expression can be avoided.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ def word_count(text: Column) -> Column:
     has 1 word and a text of only spaces has none.
     """
     trimmed_bytes = F.octet_length(F.rtrim(text))
-    separators = trimmed_bytes - F.octet_length(_replace(text, " ", ""))
+    separators = trimmed_bytes - F.octet_length(replace_all(text, {" ": ""}))
     count = F.when(text == "", 1).when(trimmed_bytes == 0, 0).otherwise(separators + 1)
     return count.cast("bigint")
 
@@ -41,7 +41,7 @@ def split_lines(text: Column) -> Column:
     )
     body_bytes = F.octet_length(text) - terminator_bytes
     body = F.substring(text.cast("binary"), 1, body_bytes).cast("string")
-    with_line_feeds = _replace(_replace(body, "\r\n", "\n"), "\r", "\n")
+    with_line_feeds = replace_all(body, {"\r\n": "\n", "\r": "\n"})
     lines = F.split(F.when(text.contains("\r"), with_line_feeds).otherwise(body), "\n")
     return F.when(text != "", lines).otherwise(F.array())
 
@@ -63,7 +63,7 @@ def line_tokens(line: Column) -> Column:
 
 def text_tokens(text: Column) -> Column:
     """The tokens of all lines of a text."""
-    return line_tokens(_replace(_replace(text, "\r", " "), "\n", " "))
+    return line_tokens(replace_all(text, {"\r": " ", "\n": " "}))
 
 
 def sum_over(pieces: Column, measure: Callable[[Column], Column]) -> Column:
@@ -71,5 +71,8 @@ def sum_over(pieces: Column, measure: Callable[[Column], Column]) -> Column:
     return F.aggregate(pieces, F.lit(0).cast("bigint"), lambda total, one: total + measure(one))
 
 
-def _replace(text: Column, old: str, new: str) -> Column:
-    return F.replace(text, F.lit(old), F.lit(new))
+def replace_all(text: Column, replacements: Mapping[str, str]) -> Column:
+    """Apply plain substring replacements, one after the other."""
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text

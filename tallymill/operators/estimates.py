@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallymill.functions.paths import enclosing_folders, parent_folder
@@ -30,13 +31,20 @@ def estimate_total_words(
     and on each line's identity.
     """
     weighed = line_tasks.withColumn("weight", F.length("line_text").cast("bigint") + _BASE_WEIGHT)
-    census = weighed.select("file_path", "line_no", "weight").distinct()
-    n_lines, total_weight = census.agg(F.count("*"), sum_or_zero("weight")).first()
+    census = (
+        weighed.select("file_path", "line_no", "weight")
+        .distinct()
+        .groupBy(F.floor(F.log2("weight")).alias("size_class"))
+        .agg(F.count("*").alias("n_lines"), F.sum("weight").alias("weight"))
+    )
+    # Weights double from one class to the next, so there are at most 32 classes.
+    classes = sorted(census.collect(), reverse=True)
+    n_lines, total_weight = sum(c.n_lines for c in classes), sum(c.weight for c in classes)
 
     budget = max(ALWAYS_AFFORDABLE_LINES, min(int(share * n_lines), max_lines))
     # Aiming six standard deviations low keeps the sample's random size within the budget.
-    aim = budget - 6 * math.sqrt(budget)
-    chance = F.col("weight") * (1.0 if n_lines <= budget else aim / total_weight)
+    rate = 1.0 if n_lines <= budget else _chance_per_weight(classes, budget - 6 * math.sqrt(budget))
+    chance = F.col("weight") * rate
     sample = (
         weighed.where(seeded_fraction(["file_path", "line_no"], seed) < chance)
         .select("file_path", "line_no", "weight", word_count(F.col("line_text")).alias("n_words"))
@@ -54,6 +62,20 @@ def estimate_total_words(
     )
 
 
+def _chance_per_weight(classes: Sequence[Row], sample_size: float) -> float:
+    """The rate that draws about `sample_size` lines from size classes given heaviest first.
+
+    Lines so heavy that they are certain to be drawn use up only one place each.
+    """
+    weight = sum(size_class.weight for size_class in classes)
+    for size_class in classes:
+        if size_class.weight * sample_size / weight <= size_class.n_lines:
+            break
+        sample_size -= size_class.n_lines
+        weight -= size_class.weight
+    return sample_size / weight
+
+
 def estimate_vocabulary(line_tasks: DataFrame, precision: int = 14) -> DataFrame:
     """Every `folder` with its exact `n_tokens` and about how many are `distinct_tokens`.
 
@@ -118,7 +140,8 @@ def estimate_frequent_tokens(line_tasks: DataFrame, share: float = 0.001) -> Dat
             F.count("*").alias("n_tokens"),
         )
     )
-    merged = partial.agg(
+    # Spark can't merge zero sketches. With a grouping key, no sketches simply give no row.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("n_tokens").alias("n_tokens"),
     )

@@ -70,20 +70,27 @@ def daily_load(assigned: DataFrame) -> DataFrame:
 
 def ask_for_addresses(events: DataFrame, lookup: Callable[[int], str | None]) -> DataFrame:
     """Ask `lookup` for each alert's `email`. `reply_no` is the alert's place by `event_id`."""
-    ids = events.select("event_id")
-    numbered = assign_ids(ids.distinct(), Slices.sample(ids, "event_id"), "reply_no")
-    return map_concurrent(numbered.select("reply_no", "event_id"), lookup, "event_id", "email")
+    return map_concurrent(_numbered_alerts(events), lookup, "event_id", "email")
 
 
-def in_process_lookup(roster: DataFrame, seed: int = DEFAULT_SEED) -> Callable[[int], str | None]:
-    """A stand-in for an on-call service, which answers as `assign_roster` would.
+def ask_stand_in(events: DataFrame, roster: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """`ask_for_addresses` with an in-process lookup that answers from a result of `on_call`.
 
-    It holds a result of `on_call` in memory, so it refuses one that is too large to broadcast.
+    Every task holds the lookup's roster in memory, so one that is too large for that is joined.
     """
-    if not measure(roster).fits_broadcast:
-        raise ValueError("the roster is too large to hold in memory; use assign_roster instead")
-    emails = [row.email for row in sorted(roster.select("slot", "email").collect())]
+    if measure(roster).fits_broadcast:
+        emails = [row.email for row in sorted(roster.select("slot", "email").collect())]
+        return ask_for_addresses(events, _lookup_in(emails, seed))
+    return assign_roster(_numbered_alerts(events), roster, seed).drop("slot", "engineer")
+
+
+def _numbered_alerts(events: DataFrame) -> DataFrame:
+    ids = events.select("event_id")
+    numbered = assign_ids(ids.distinct(), Slices.sample(ids, "event_id"), "reply_no")
+    return numbered.select("reply_no", "event_id")
+
 
+def _lookup_in(emails: list[str | None], seed: int) -> Callable[[int], str | None]:
     def lookup(event_id: int) -> str | None:
         digest = hashlib.md5(f"{seed}:{event_id}".encode(), usedforsecurity=False).hexdigest()
         return emails[int(digest[:8], 16) % len(emails)] if emails else None

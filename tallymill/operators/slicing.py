@@ -94,7 +94,8 @@ class Slices:
 
         def advance(passed: Column, stride: Column) -> Column:
             reach = passed + stride
-            return F.when(is_passed(F.try_element_at(cuts, reach)), reach).otherwise(passed)
+            is_reached = (reach <= len(self.cuts)) & is_passed(F.try_element_at(cuts, reach))
+            return F.when(is_reached, reach).otherwise(passed)
 
         return F.aggregate(F.lit(strides), F.lit(0), advance)
 

@@ -16,17 +16,14 @@ def token_frequencies(text_files: DataFrame) -> DataFrame:
     (file, token) pairs which a distinct count would need.
     """
     files = text_files.select(text_tokens(F.col("file_text")).alias("tokens"))
-    mentions = files.select(
-        F.size("tokens").alias("n_tokens"), F.concat("tokens", F.array_distinct("tokens")).alias("all")
-    ).select("n_tokens", F.posexplode_outer("all").alias("place", "token"))
+    occurrences_then_distinct = F.concat("tokens", F.array_distinct("tokens"))
+    mentions = files.withColumn("n_tokens", F.size("tokens")).select(
+        "n_tokens", F.posexplode(occurrences_then_distinct).alias("place", "token")
+    )
     is_occurrence = F.col("place") < F.col("n_tokens")
-    return (
-        mentions.where(F.isnotnull("token"))
-        .groupBy("token")
-        .agg(
-            F.count_if(is_occurrence).alias("n_occurrences"),
-            F.count_if(~is_occurrence).alias("n_files"),
-        )
+    return mentions.groupBy("token").agg(
+        F.count_if(is_occurrence).alias("n_occurrences"),
+        F.count_if(~is_occurrence).alias("n_files"),
     )
 
 
