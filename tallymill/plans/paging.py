@@ -68,8 +68,8 @@ WHERE application = 'till-gateway'
 
 def pager_concurrent_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert's on-call address, asked of a lookup service with a few calls in flight."""
-    lookup = paging.in_process_lookup(_on_call(spark, data_dir))
-    return paging.ask_for_addresses(load_table(spark, data_dir, "pager_events"), lookup)
+    events = load_table(spark, data_dir, "pager_events")
+    return paging.ask_stand_in(events, _on_call(spark, data_dir))
 
 
 ADDRESS_REPLIES_SQL = f"""
