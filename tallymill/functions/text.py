@@ -53,7 +53,11 @@ def split_sentences(line: Column) -> Column:
     """
     has_tail = line.endswith(SENTENCE_SEPARATOR)
     body = F.when(has_tail, F.regexp_replace(line, _TRAILING_SEPARATORS, "")).otherwise(line)
-    return F.when(has_tail & (body == ""), F.array()).otherwise(F.split(body, r"\. "))
+    return (
+        F.when(~line.contains(SENTENCE_SEPARATOR), F.array(line))
+        .when(has_tail & (body == ""), F.array())
+        .otherwise(F.split(body, r"\. "))
+    )
 
 
 def line_tokens(line: Column) -> Column:

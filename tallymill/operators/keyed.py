@@ -34,7 +34,7 @@ def next_free_id(table: DataFrame, key: str) -> int:
 def number_new_records(table: DataFrame, new: DataFrame, key: str, order_by: str) -> DataFrame:
     """Give `new` consecutive ids above the table's, in `order_by` order. Copies count once."""
     slices = Slices.sample(new, order_by)
-    return assign_ids(new.distinct(), slices, key, start=next_free_id(table, key))
+    return assign_ids(slices.distinct(new), slices, key, start=next_free_id(table, key))
 
 
 def insert_records(table: DataFrame, new: DataFrame, key: str, order_by: str) -> DataFrame:

@@ -86,8 +86,8 @@ def ask_stand_in(events: DataFrame, roster: DataFrame, seed: int = DEFAULT_SEED)
 
 def _numbered_alerts(events: DataFrame) -> DataFrame:
     ids = events.select("event_id")
-    numbered = assign_ids(ids.distinct(), Slices.sample(ids, "event_id"), "reply_no")
-    return numbered.select("reply_no", "event_id")
+    slices = Slices.sample(ids, "event_id")
+    return assign_ids(slices.distinct(ids), slices, "reply_no").select("reply_no", "event_id")
 
 
 def _lookup_in(emails: list[str | None], seed: int) -> Callable[[int], str | None]:

@@ -12,8 +12,8 @@ from tallymill.operators.running import Latest, Total, running
 from tallymill.operators.slicing import Slices
 from tallymill.operators.word_counts import (
     count_words,
-    counted_lines,
     explode_lines,
+    line_counts,
     sum_or_zero,
     text_totals,
 )
@@ -26,12 +26,10 @@ _BLOCK_BITS = 6
 
 def running_file_totals(line_tasks: DataFrame) -> DataFrame:
     """Each line once, with its `n_words` and its file's `lines_done` and `running_words`."""
-    return running(
-        counted_lines(line_tasks),
-        Slices.sample(line_tasks, "line_no", key="file_path"),
-        lines_done=Total(F.lit(1)),
-        running_words=Total(F.col("n_words")),
-    )
+    lines = line_counts(line_tasks)
+    slices = Slices.sample(lines, "line_no", key="file_path")
+    totals = {"lines_done": Total(F.lit(1)), "running_words": Total(F.col("n_words"))}
+    return running(slices.distinct(lines), slices, **totals)
 
 
 def running_progress(text_files: DataFrame, every: int = 100) -> DataFrame:
@@ -140,9 +138,10 @@ def _highest_bit(mask: Column) -> Column:
 def totals_below(counted: DataFrame, requests: DataFrame, **limits: Column) -> DataFrame:
     """For each request and limit, total the lines of its `file_path` below that line number.
 
-    `counted` is a result of `counted_lines`, and `requests` is unique on `seq`. Each limit adds a
-    struct of `n_lines` and `total_words`. The limits are sorted in among the lines and read off
-    the running totals, so the work is lines plus requests, and not their product.
+    `counted` is a result of `line_counts`, `seq` identifies a request, and copies of either count
+    once. Each limit adds a struct of `n_lines` and `total_words`. The limits are sorted in among
+    the lines and read off the running totals, so the work is lines plus requests, and not their
+    product.
     """
     probes = requests.select(
         "file_path",
@@ -150,12 +149,11 @@ def totals_below(counted: DataFrame, requests: DataFrame, **limits: Column) -> D
         "seq",
         F.struct(*requests.columns).alias("request"),
     ).withColumn("line_no", F.col("limit") - 1)
-    rows = materialize(
-        counted.unionByName(probes.drop("limit"), allowMissingColumns=True), "line-probes"
-    )
+    rows = counted.unionByName(probes.drop("limit"), allowMissingColumns=True)
+    slices = Slices.sample(rows, "line_no", "seq", "probe_no", key="file_path")
     totals = running(
-        rows,
-        Slices.sample(rows, "line_no", "seq", "probe_no", key="file_path"),
+        slices.distinct(rows),
+        slices,
         n_lines=Total(F.isnull("seq").cast("int")),
         total_words=Total(F.col("n_words")),
     )
@@ -175,9 +173,9 @@ def start_offset() -> Column:
 def count_from_offsets(commands: DataFrame, line_tasks: DataFrame) -> DataFrame:
     """Run each 'start' command as a count of its own, from its offset to the end of its file."""
     starts = commands.where(F.col("op") == "start")
-    jobs = starts.select("seq", "file_path", start_offset().alias("start_offset")).distinct()
+    jobs = starts.select("seq", "file_path", start_offset().alias("start_offset"))
     totals = totals_below(
-        counted_lines(line_tasks), jobs, skipped=F.col("start_offset"), whole=F.lit(END_OF_FILE)
+        line_counts(line_tasks), jobs, skipped=F.col("start_offset"), whole=F.lit(END_OF_FILE)
     )
     return totals.select(
         *jobs.columns,
@@ -201,9 +199,10 @@ def job_states(commands: DataFrame, initial: Mapping[str, Column] | None = None)
         F.col("seq").alias("start_seq"),
         start_offset().alias("start_offset"),
     )
+    slices = Slices.sample(commands, "seq")
     states = running(
-        commands.select("seq", "op", "file_path", "line_offset").distinct(),
-        Slices.sample(commands, "seq"),
+        slices.distinct(commands.select("seq", "op", "file_path", "line_offset")),
+        slices,
         switch=Latest(switch),
         job=Latest(F.when(op == "start", job)),
     )

@@ -77,8 +77,7 @@ class Following:
 def running(rows: DataFrame, slices: Slices, **measures: Total | Latest | Following) -> DataFrame:
     """Add one column for each measure. No two rows of a group may have the same position."""
     sliced = slices.assign(rows)
-    own_rows = Window.partitionBy(*slices.keys, SLICE).orderBy(*slices.order)
-    result = sliced.withColumns({name: m.in_slice(own_rows) for name, m in measures.items()})
+    result = sliced.withColumns({name: m.in_slice(slices.window) for name, m in measures.items()})
     if not slices.cuts:
         return result.drop(SLICE)
 

@@ -4,7 +4,7 @@ A window or join on a key sends all of that key's rows to one task, and a window
 sends the whole table. Partitioning by (key, slice) instead keeps every task's share small,
 however the keys and positions are distributed.
 
-The cut points come from a sample of fixed size. Only groups that fill at least one slice are
+The cut points come from a sample of bounded size. Only groups that fill at least one slice are
 cut, and the rest are left whole. The cut points decide how work is shared and never affect a
 result, so they may be sampled from any cheaper table with about the same keys and positions.
 """
@@ -13,14 +13,14 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby
+from itertools import groupby, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 SLICE = "_slice"
 
@@ -57,47 +57,67 @@ class Slices:
         cuts = _sample_cuts(positions, keys, n_slices / n_rows) if n_slices > 1 else []
         return cls(keys, order, tuple(cuts), positions.schema, n_rows)
 
+    @cached_property
+    def window(self) -> WindowSpec:
+        """The rows of one slice, in order."""
+        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
+
     @cached_property
     def is_cut(self) -> Column:
-        """Whether a row's group is one of the large ones."""
+        """Whether a row's group is one of the large ones. It is never null."""
         if not self.keys:
             return F.lit(True)
-        key = F.col(self.keys[0])
-        values = dict.fromkeys(cut.get(self.keys[0]) for cut in self.cuts)
-        is_listed = key.isin([value for value in values if value is not None])
-        return is_listed | key.isNull() if None in values else is_listed
+        key, large = F.col(self.keys[0]), self._numbers_by_key
+        is_listed = key.isNotNull() & key.isin([value for value in large if value is not None])
+        return is_listed | key.isNull() if None in large else is_listed
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Give each row its SLICE: 0 in an uncut group, else a number that rises with its place."""
+        """Give each row its SLICE: 0 in an uncut group, else the number of cut points up to it.
+
+        This is a binary search with one projection for each halving, which Spark compiles.
+        """
         if SLICE in rows.columns:
             return rows
-        position = F.struct(*self.keys, *self.order)
-        number = self._count_cuts(lambda cut: cut <= position)
-        return rows.withColumn(SLICE, F.when(self.is_cut, number).otherwise(0))
+        position = F.when(self.is_cut, F.struct(*self.keys, *self.order))
+        searched = rows.withColumns({"_position": position, "_node": F.lit(0)})
+        node, position = F.col("_node"), F.col("_position")
+        for level in reversed(range(len(self.cuts).bit_length())):
+            middles = _constant(self.cuts[2**level - 1 :: 2 ** (level + 1)], self.cut_type)
+            turn = F.when(F.get(middles, node) <= position, 1).otherwise(0)
+            searched = searched.withColumn("_node", node * 2 + turn)
+        # The generator keeps any filter on the slice from being pushed down through the search.
+        return searched.select(*rows.columns, F.explode(F.array(node)).alias(SLICE))
+
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """`assign`, keeping one of each row's copies.
+
+        Copies share a slice, so they are normally dropped in the same shuffle that a following
+        window or join uses. If the copies of one row fill whole slices, each task drops its own
+        first, at the price of a second shuffle.
+        """
+        if any(cut == following for cut, following in pairwise(self.cuts)):
+            return self.assign(rows.distinct())
+        return self.assign(rows).repartition(*self.keys, SLICE).distinct()
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row of a table that is unique on the key, once for each slice of its key."""
-        own = F.struct(*self.keys)
-
-        def key_of(cut: Column) -> Column:
-            return F.struct(*(cut[name].alias(name) for name in self.keys))
-
-        first = self._count_cuts(lambda cut: key_of(cut) < own) + 1
-        last = self._count_cuts(lambda cut: key_of(cut) <= own)
-        numbers = F.when(self.is_cut, F.sequence(first, last)).otherwise(F.array(F.lit(0)))
+        (key,) = self.keys
+        entry_type = StructType([self.cut_type[key]]).add(SLICE, ArrayType(IntegerType()))
+        entries = [{key: value, SLICE: numbers} for value, numbers in self._numbers_by_key.items()]
+        own = F.filter(_constant(entries, entry_type), lambda e: e[key].eqNullSafe(F.col(key)))
+        numbers = F.when(self.is_cut, own[0][SLICE]).otherwise(F.array(F.lit(0)))
         return table.withColumn(SLICE, F.explode(numbers))
 
-    def _count_cuts(self, is_passed: Callable[[Column], Column]) -> Column:
-        """How many of the sorted cut points satisfy `is_passed`, by binary search."""
-        cuts = F.from_json(F.lit(json.dumps(self.cuts)), ArrayType(self.cut_type))
-        strides = [2**bit for bit in reversed(range(max(len(self.cuts).bit_length(), 1)))]
+    @cached_property
+    def _numbers_by_key(self) -> dict[object, list[int]]:
+        numbers = {}
+        for number, cut in enumerate(self.cuts, start=1):
+            numbers.setdefault(cut.get(self.keys[0]), []).append(number)
+        return numbers
 
-        def advance(passed: Column, stride: Column) -> Column:
-            reach = passed + stride
-            is_reached = (reach <= len(self.cuts)) & is_passed(F.try_element_at(cuts, reach))
-            return F.when(is_reached, reach).otherwise(passed)
 
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+def _constant(structs: Sequence[dict], struct_type: StructType) -> Column:
+    return F.from_json(F.lit(json.dumps(structs)), ArrayType(struct_type))
 
 
 def _slice_count(rows: DataFrame, n_rows: int) -> int:
@@ -109,7 +129,7 @@ def _slice_count(rows: DataFrame, n_rows: int) -> int:
 def _sample_cuts(positions: DataFrame, keys: Sequence[str], slices_per_row: float) -> list[dict]:
     """Sort a sample of about SAMPLES_PER_SLICE rows a slice, and cut after every full run."""
     sample = positions.sample(min(SAMPLES_PER_SLICE * slices_per_row, 1.0), seed=0)
-    ordered = sample.agg(F.sort_array(F.collect_set(F.struct("*"))).alias("points"))
+    ordered = sample.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("points"))
 
     def ends_run(point: Column, index: Column) -> Column:
         run_start = F.get("points", index - (SAMPLES_PER_SLICE - 1))

@@ -62,14 +62,17 @@ def listing_sizes(
 
     before, after = memberships(F.col("before")), memberships(F.col("after"))
     entries, exits = F.array_except(after, before), F.array_except(before, after)
-    steps = (
-        timeline.select("seq", F.inline(F.concat(moves(entries, 1), moves(exits, -1))))
-        .groupBy("listing", "seq")
-        .agg(F.sum("step").alias("step"))
-    )
+    steps = timeline.select("seq", F.inline(F.concat(moves(entries, 1), moves(exits, -1))))
     log = materialize(steps.unionByName(requests, allowMissingColumns=True), "listing-steps")
-    sizes = running(log, Slices.sample(log, "seq", key="listing"), n_records=Total(F.col("step")))
-    return sizes.where(F.col("step").isNull()).select(*requests.columns, "n_records")
+
+    logged = log.where(F.isnotnull("seq"))
+    stored = log.where(F.isnull("seq")).groupBy("listing").agg(F.sum("step").alias("step"))
+    sizes = running(
+        logged.unionByName(stored, allowMissingColumns=True),
+        Slices.sample(logged, "seq", key="listing"),
+        n_records=Total(F.col("step")),
+    )
+    return sizes.where(F.isnull("step")).select(*requests.columns, "n_records")
 
 
 def _changes(timeline: DataFrame, key: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import line_tokens, text_tokens
-from tallymill.operators.word_counts import distinct_lines
+from tallymill.operators.slicing import Slices
 
 
 def token_frequencies(text_files: DataFrame) -> DataFrame:
@@ -35,10 +35,17 @@ def explode_tokens(lines: DataFrame) -> DataFrame:
 def top_tokens(line_tasks: DataFrame, n: int = 10) -> DataFrame:
     """Each file's `n` most frequent tokens by `token_rank`, with ties in code point order.
 
-    Tokens are counted by (file, token), which spreads a large file over all tasks. Each task then
-    passes on only its own `n` best for a file.
+    An ordinary file is shuffled once, and ranked where it lands. A large file is counted by
+    (file, token), which spreads it over all tasks, and each passes on only its own `n` best.
     """
-    tokens = explode_tokens(distinct_lines(line_tasks))
+    lines = line_tasks.select("file_path", "line_no", "line_text")
+    is_large = Slices.sample(lines, "line_no", key="file_path").is_cut
+    ordinary = lines.where(~is_large).repartition("file_path")
+    return _rank_tokens(ordinary, n).unionByName(_rank_tokens(lines.where(is_large), n))
+
+
+def _rank_tokens(lines: DataFrame, n: int) -> DataFrame:
+    tokens = explode_tokens(lines.distinct())
     counts = tokens.groupBy("file_path", "token").agg(F.count("*").alias("n_occurrences"))
     by_frequency = Window.partitionBy("file_path").orderBy(F.desc("n_occurrences"), "token")
     best = counts.withColumn("rank", F.row_number().over(by_frequency)).where(F.col("rank") <= n)

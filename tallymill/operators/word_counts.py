@@ -39,9 +39,14 @@ def distinct_lines(line_tasks: DataFrame) -> DataFrame:
     return line_tasks.select("file_path", "line_no", "line_text").distinct()
 
 
+def line_counts(line_tasks: DataFrame) -> DataFrame:
+    """Each row as (`file_path`, `line_no`, `n_words`), copies included."""
+    return count_words(line_tasks).select("file_path", "line_no", "n_words")
+
+
 def counted_lines(line_tasks: DataFrame) -> DataFrame:
-    """Each line once, as (`file_path`, `line_no`, `n_words`)."""
-    return count_words(line_tasks).select("file_path", "line_no", "n_words").distinct()
+    """`line_counts` with each line once."""
+    return line_counts(line_tasks).distinct()
 
 
 def sum_counts(counted: DataFrame, by: Sequence[str] = (), unit: str = "n_lines") -> DataFrame:

@@ -82,7 +82,7 @@ def find_guitars(inventory: DataFrame, commands: DataFrame) -> DataFrame:
     """Answer each 'find' command from the inventory as stored."""
     finds = commands.where(F.col("op") == "find").select("seq", "guitar_id")
     slices = Slices.sample(finds, "seq", key="guitar_id")
-    answers = lookup_many(finds.distinct(), inventory, slices)
+    answers = lookup_many(slices.distinct(finds), inventory, slices)
     return answers.select("seq", "guitar_id", "found", *GUITAR_RECORD.columns)
 
 
@@ -96,11 +96,9 @@ def postings(commands: DataFrame, next_id: int) -> DataFrame:
     changes = adjustments(commands)
     is_for_new_id = F.col("guitar_id") >= next_id
     ordered = creates(commands).unionByName(changes.where(is_for_new_id), allowMissingColumns=True)
-    counted = running(
-        ordered.distinct(),
-        Slices.sample(ordered, "seq"),
-        n_created=Total(F.isnotnull("make").cast("int")),
-    )
+    slices = Slices.sample(ordered, "seq")
+    uses_id = F.isnotnull("make").cast("int")
+    counted = running(slices.distinct(ordered), slices, n_created=Total(uses_id))
     newest_id = F.col("n_created") - 1 + next_id
     in_time = (
         counted.withColumn("guitar_id", F.coalesce("guitar_id", newest_id))
@@ -133,7 +131,8 @@ def lost_adjustments(inventory: DataFrame, commands: DataFrame) -> DataFrame:
         "seq", "guitar_id", F.col("quantity").cast("bigint")
     )
     origins = insert_guitars(inventory, commands).select("guitar_id", "created_seq")
-    matched = lookup_many(sent.distinct(), origins, Slices.sample(sent, "seq", key="guitar_id"))
+    slices = Slices.sample(sent, "seq", key="guitar_id")
+    matched = lookup_many(slices.distinct(sent), origins, slices)
     reason = first_match(
         [
             (F.isnull("guitar_id") | F.isnull("quantity"), "incomplete"),
@@ -177,7 +176,8 @@ def _visits(origins: DataFrame, commands: DataFrame) -> DataFrame:
     change = F.when(F.col("op") == "find", 0).otherwise(F.col("quantity")).alias("change")
     visits = commands.select("guitar_id", "seq", "op", change)
     slices = Slices.sample(visits, "seq", key="guitar_id")
-    matched = lookup_many(visits.distinct(), origins.withColumnRenamed("seq", "since"), slices)
+    guitars = origins.withColumnRenamed("seq", "since")
+    matched = lookup_many(slices.distinct(visits), guitars, slices)
 
     exists = F.col("found") & (F.isnull("since") | (F.col("since") < F.col("seq")))
     applied = matched.withColumn("change", F.when(exists, F.col("change")))

@@ -100,9 +100,9 @@ def timeline(registry: DataFrame, commands: DataFrame) -> DataFrame:
     log = commands.where(_is_upsert() | _is_delete() | is_get).select(
         "nickname", "seq", "op", *_written()
     )
-    rows = log.distinct().unionByName(registry, allowMissingColumns=True)
-    written = F.when(~is_get, F.struct(*_FIELDS))
     slices = Slices.sample(log, "seq", key="nickname")
+    rows = slices.distinct(log.unionByName(registry, allowMissingColumns=True))
+    written = F.when(~is_get, F.struct(*_FIELDS))
     states = running(rows, slices, previous=Latest(written, earlier_only=True))
 
     def unless_deleted(record: Column) -> Column:

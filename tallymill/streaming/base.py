@@ -19,10 +19,11 @@ from tallymill.workspace import scratch_scope
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # No row is ever too late for these jobs, so their state grows with the input and can't stay on
-# the heap.
+# the heap. Keeping an exact count of its rows, for the metrics alone, costs a third of the time.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # A local file system keeps checksums of its own, and there the default file manager starts

@@ -9,7 +9,7 @@ from tallymill.operators.joins import measure
 from tallymill.operators.progress import END_OF_FILE, job_states, totals_below
 from tallymill.operators.running import Total, running
 from tallymill.operators.slicing import Slices
-from tallymill.operators.word_counts import counted_lines
+from tallymill.operators.word_counts import line_counts
 from tallymill.sinks.tables import AppendedTable, publish_once
 from tallymill.streaming.base import BatchwiseJob
 from tallymill.workspace import materialize
@@ -102,7 +102,7 @@ class ControlledCount(BatchwiseJob):
     def _lines_of(self, files: DataFrame) -> DataFrame:
         """The counted lines of at least these files. The texts are read only once for the job."""
         lines = publish_once(
-            files.sparkSession, f"{self.path}/lines", lambda: counted_lines(self._line_tasks)
+            files.sparkSession, f"{self.path}/lines", lambda: line_counts(self._line_tasks)
         )
         if measure(files).fits_broadcast:
             return lines.join(F.broadcast(files), "file_path", "left_semi")

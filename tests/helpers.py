@@ -1,4 +1,6 @@
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 from types import SimpleNamespace
 from uuid import uuid4
@@ -64,6 +66,13 @@ def assert_matches_sql(result, statement, data_dir):
     assert_rows(found, tuples(expected))
 
 
+def plan_of(result):
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def records(data_dir, name):
     """A stored table's distinct rows, as objects with one attribute for each column."""
     table = pq.read_table(f"{data_dir}/{name}.parquet")

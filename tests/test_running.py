@@ -10,7 +10,7 @@ from tallymill.operators import slicing
 from tallymill.operators.joins import lookup_many
 from tallymill.operators.running import Following, Latest, Total, assign_ids, running, sort_desc
 from tallymill.operators.slicing import SLICE, Slices
-from tests.helpers import assert_rows, frame, tuples
+from tests.helpers import assert_rows, frame, plan_of, tuples
 
 SCHEMA = "key string, seq bigint, value bigint"
 
@@ -91,6 +91,16 @@ def test_a_third_of_all_rows_under_one_key_is_spread_out(spark, monkeypatch, hot
     assert {cut.get("key") for cut in slices.cuts} == {hot_key}
 
 
+@pytest.mark.parametrize("n_copies, n_shuffles", [(2, 1), (500, 2)])
+def test_copies_cost_a_shuffle_only_if_they_would_swamp_a_task(spark, n_copies, n_shuffles):
+    rows = frame(spark, "seq bigint", [(n,) for n in range(1_000)] + [(7,)] * n_copies)
+    slices = Slices.sample(rows, "seq")
+    once = slices.distinct(rows)
+    assert_rows(assign_ids(once, slices, "id"), [(n, n) for n in range(1_000)])
+    ranked = once.withColumn("rank", F.rank().over(slices.window))
+    assert plan_of(ranked).count("Exchange hashpartitioning") == n_shuffles
+
+
 def test_the_number_of_cut_points_is_bounded(spark, monkeypatch):
     monkeypatch.setattr(slicing, "TARGET_SLICE_ROWS", 1)
     monkeypatch.setattr(slicing, "MAX_SLICES", 100)
