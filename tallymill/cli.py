@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from types import ModuleType
 from typing import Literal, get_args, get_origin, get_type_hints
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs import incremental, learning, records, stores, streams, word_count
 from tallymill.plans import (
@@ -23,8 +23,7 @@ from tallymill.plans import (
     word_counts,
 )
 from tallymill.session import build_session
-from tallymill.sinks.results import write_result
-from tallymill.sinks.tables import read_published
+from tallymill.sinks.tables import publish, read_published
 from tallymill.workspace import scratch_scope
 
 
@@ -46,22 +45,21 @@ QUERIES = _entry_points(
 )
 
 
-def query(spark: SparkSession, name: str, data_dir: str, output_path: str | None = None) -> None:
-    """Run a ready-made query over a data folder, and publish or print its result."""
+def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+    """Run a ready-made query over a data folder."""
     if name not in QUERIES:
         raise SystemExit(f"unknown query {name!r}; choose from: {', '.join(QUERIES)}")
-    sink = "parquet" if output_path else "console"
-    write_result(QUERIES[name](spark, data_dir), sink, output_path)
+    return QUERIES[name](spark, data_dir)
 
 
-def show(spark: SparkSession, path: str) -> None:
-    """Print a table that a job has published."""
-    write_result(read_published(spark, path), "console")
+def read(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table that a job has published."""
+    return read_published(spark, path)
 
 
 COMMANDS = _entry_points(word_count, incremental, stores, records, streams, learning) | {
     "query": query,
-    "show": show,
+    "read": read,
 }
 
 
@@ -77,6 +75,8 @@ def build_parser() -> argparse.ArgumentParser:
         hints = get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter, hints[parameter.name])
+        if hints["return"] is DataFrame:
+            command.add_argument("--publish-to", help="publish the result, instead of a preview")
     return parser
 
 
@@ -96,8 +96,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
-    job = options.pop("_job")
+    job, publish_to = options.pop("_job"), options.pop("publish_to", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)
     with scratch_scope():
-        job(build_session(), **options)
+        result = job(build_session(), **options)
+        if publish_to is not None:
+            publish(result, publish_to)
+        elif result is not None:
+            result.show(truncate=60)

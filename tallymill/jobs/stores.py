@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.sinks.tables import publish
+from tallymill.sinks.tables import publish, read_published
 from tallymill.sources.tables import read_table
 from tallymill.stores import inventory, registry, requests, responses
 from tallymill.stores.requests import RAW_COLUMNS
@@ -80,6 +82,16 @@ def replay_responses(
     return publish(answers, f"{output_path}/responses")
 
 
+def read_listing(
+    spark: SparkSession, replay_path: str, service: Literal["guitar", "player"], seq: int
+) -> DataFrame:
+    """Read the records that one listing response of `replay_responses` stands for."""
+    response = read_published(spark, f"{replay_path}/responses").where(F.col("seq") == seq)
+    store = {"guitar": inventory, "player": registry}[service]
+    timeline = read_published(spark, f"{replay_path}/{service}_timeline")
+    return store.list_members(timeline, responses.listing_requests(response, service))
+
+
 def _quarantine_rejected(decoded: DataFrame, quarantine_path: str) -> DataFrame:
     """Publish the rejected requests and return the accepted ones, decoding each only once."""
     request = F.when(F.col("outcome") != "ok", F.struct(*RAW_COLUMNS))

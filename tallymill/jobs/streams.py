@@ -41,11 +41,16 @@ _STORES = {
 
 
 def follow(
-    spark: SparkSession, job: PlainJob, input_path: str, job_path: str, every: str | None = None
+    spark: SparkSession,
+    job: PlainJob,
+    input_path: str,
+    job_path: str,
+    every: str | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """Run one of the streaming jobs that need nothing but their arriving input."""
     job_class, kind = _PLAIN_JOBS[job]
-    return _run(job_class(spark, job_path), input_path, kind, every)
+    return _run(job_class(spark, job_path), input_path, kind, every, bytes_per_batch)
 
 
 def keep_live(
@@ -105,6 +110,8 @@ def deliver_elements(
     return delivered
 
 
-def _run(job: StreamJob, input_path: str, kind: str, every: str | None) -> DataFrame:
-    job.run(stream_table(job.spark, input_path, kind), every)
+def _run(
+    job: StreamJob, path: str, kind: str, every: str | None, bytes_per_batch: int | None = None
+) -> DataFrame:
+    job.run(stream_table(job.spark, path, kind, bytes_per_batch), every)
     return job.read()

@@ -52,7 +52,9 @@ def estimate_total_words(
     )
 
     is_certain = chance >= 1
-    words_per_weight = F.avg(F.when(~is_certain, F.col("n_words") / F.col("weight")))
+    # Decimals add up the same in any order, so that a rerun gives the same figure.
+    density = (F.col("n_words") / F.col("weight")).cast("decimal(13, 12)")
+    words_per_weight = F.avg(F.when(~is_certain, density)).cast("double")
     uncertain_weight = total_weight - sum_or_zero(F.when(is_certain, F.col("weight")))
     scaled = F.coalesce(F.round(uncertain_weight * words_per_weight).cast("bigint"), F.lit(0))
     return sample.agg(

@@ -62,15 +62,15 @@ class LineIndex:
         self._n_files, self.n_lines = self._sizes.agg(F.count("*"), sum_or_zero("n_lines")).first()
 
     def from_offset(self, offset: int) -> DataFrame:
-        """The lines whose `line_idx` is `offset` or more. Earlier files are not read again."""
+        """The lines whose `line_idx` is `offset` or more. The scan skips earlier files."""
         slices = Slices.sample(self._sizes, "file_id", n_rows=self._n_files)
         ends = running(self._sizes, slices, end=Total(F.col("n_lines")))
         starts = ends.where(F.col("end") > offset).select(
             "file_id", (F.col("end") - F.col("n_lines")).alias("start")
         )
         starts = materialize(starts, "file-starts")
-        first_file = starts.agg(F.min("file_id")).scalar()
-        texts = self._texts.where(F.col("file_id") >= first_file).join(starts, "file_id")
+        first_file = starts.agg(F.min("file_id")).first()[0]
+        texts = self._texts.where(F.col("file_id") >= F.lit(first_file)).join(starts, "file_id")
         line_idx = (F.col("start") + F.col("line_no")).alias("line_idx")
         lines = explode_lines(texts, "file_text").select(
             line_idx, "file_id", "line_no", "line_text"

@@ -8,6 +8,7 @@ once, and the summaries are combined before they are shuffled.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,6 +16,22 @@ from pyspark.sql import functions as F
 from tallymill.operators.slicing import SLICE, Slices
 
 
+class Measure(Protocol):
+    """A value that depends on other rows of the group, and how it crosses the slices' borders."""
+
+    def in_slice(self, rows: WindowSpec) -> Column:
+        """The value for a row, as if its slice were the whole group."""
+
+    def summarize(self, position: Column) -> Column:
+        """Aggregate: what a slice passes on to the other slices."""
+
+    def from_other_slices(self, summary: Column, slices: WindowSpec) -> Column:
+        """What a slice receives, from the summaries of its group."""
+
+    def combine(self, own: Column, others: Column) -> Column:
+        """The final value, from `in_slice` and `from_other_slices`."""
+
+
 @dataclass(frozen=True)
 class Total:
     """The sum of `value` over the group's rows up to and including this one. Null adds 0."""
@@ -74,10 +91,11 @@ class Following:
         return F.coalesce(own, others)
 
 
-def running(rows: DataFrame, slices: Slices, **measures: Total | Latest | Following) -> DataFrame:
+def running(rows: DataFrame, slices: Slices, **measures: Measure) -> DataFrame:
     """Add one column for each measure. No two rows of a group may have the same position."""
     sliced = slices.assign(rows)
-    result = sliced.withColumns({name: m.in_slice(slices.window) for name, m in measures.items()})
+    own_rows = Window.partitionBy(*slices.keys, SLICE).orderBy(*slices.order)
+    result = sliced.withColumns({name: m.in_slice(own_rows) for name, m in measures.items()})
     if not slices.cuts:
         return result.drop(SLICE)
 

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from itertools import groupby, pairwise
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
@@ -35,8 +35,9 @@ SAMPLES_PER_SLICE = 20
 class Slices:
     """The cut points of a table whose rows are ordered by `order` within each group of `keys`.
 
-    `keys` is one column, or none for a single group. Nulls sort first, and a null key is a group
-    like any other. `n_rows` is the size of the table that was sampled.
+    `keys` is one column, or none for a single group, and all columns hold integers or strings.
+    Nulls sort first, and a null key is a group like any other. `n_rows` is the size of the table
+    that was sampled.
     """
 
     keys: tuple[str, ...]
@@ -57,11 +58,6 @@ class Slices:
         cuts = _sample_cuts(positions, keys, n_slices / n_rows) if n_slices > 1 else []
         return cls(keys, order, tuple(cuts), positions.schema, n_rows)
 
-    @cached_property
-    def window(self) -> WindowSpec:
-        """The rows of one slice, in order."""
-        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
-
     @cached_property
     def is_cut(self) -> Column:
         """Whether a row's group is one of the large ones. It is never null."""
@@ -74,7 +70,8 @@ class Slices:
     def assign(self, rows: DataFrame) -> DataFrame:
         """Give each row its SLICE: 0 in an uncut group, else the number of cut points up to it.
 
-        This is a binary search with one projection for each halving, which Spark compiles.
+        This is a binary search with one projection for each halving, which Spark compiles. Rows
+        that come from `distinct` or an earlier `assign` keep their slices and their partitioning.
         """
         if SLICE in rows.columns:
             return rows

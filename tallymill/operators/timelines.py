@@ -12,25 +12,20 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.joins import enrich
 from tallymill.operators.keyed import latest_per_key
 from tallymill.operators.running import Following, Total, running
 from tallymill.operators.slicing import Slices
 from tallymill.workspace import materialize
 
 
-def records_as_of(timeline: DataFrame, key: str, seq: int | Column) -> DataFrame:
-    """The table as it stood just after position `seq` of the log."""
-    past = _changes(timeline, key).where(F.col("seq").isNull() | (F.col("seq") <= seq))
-    return latest_per_key(past, key, "seq").where(F.col("after").isNotNull()).select(key, "after.*")
-
-
 def version_history(timeline: DataFrame, key: str) -> DataFrame:
     """One row for each stretch of the log during which a key kept the same record.
 
     `version_no` counts a key's versions from 1. `from_seq` is null for a stored record, and
     `to_seq` is null for a version that still holds.
     """
-    changes = materialize(_changes(timeline, key), "changes")
+    changes = materialize(_changes(timeline).select(key, "seq", "after"), "changes")
     is_present = F.col("after").isNotNull()
     versions = running(
         changes,
@@ -52,15 +47,12 @@ def listing_sizes(
     the running total of entries and exits, so no request is ever paired with the records.
     """
 
-    def memberships(record: Column) -> Column:
-        return F.when(record.isNotNull(), listings_of(record)).otherwise(F.array())
-
     def moves(listings: Column, step: int) -> Column:
         return F.transform(
             listings, lambda name: F.struct(name.alias("listing"), F.lit(step).alias("step"))
         )
 
-    before, after = memberships(F.col("before")), memberships(F.col("after"))
+    before, after = _memberships(listings_of)
     entries, exits = F.array_except(after, before), F.array_except(before, after)
     steps = timeline.select("seq", F.inline(F.concat(moves(entries, 1), moves(exits, -1))))
     log = materialize(steps.unionByName(requests, allowMissingColumns=True), "listing-steps")
@@ -75,5 +67,30 @@ def listing_sizes(
     return sizes.where(F.isnull("step")).select(*requests.columns, "n_records")
 
 
-def _changes(timeline: DataFrame, key: str) -> DataFrame:
-    return timeline.where(~F.col("before").eqNullSafe(F.col("after"))).select(key, "seq", "after")
+def listing_members(
+    timeline: DataFrame, key: str, requests: DataFrame, listings_of: Callable[[Column], Column]
+) -> DataFrame:
+    """The records that the latest of the `requests` for each `listing` returns, with its `seq`."""
+    latest = requests.groupBy("listing").agg(F.max("seq").alias("asked_at"))
+    before, after = _memberships(listings_of)
+    touches = _changes(timeline).withColumn("listing", F.explode(F.array_union(before, after)))
+    asked = enrich(touches, latest, "listing").where(F.isnotnull("asked_at"))
+    past = asked.where(F.isnull("seq") | (F.col("seq") < F.col("asked_at"))).select(
+        F.struct(F.col("asked_at").alias("seq"), "listing", key).alias("place"),
+        "seq",
+        F.when(F.array_contains(after, F.col("listing")), F.col("after")).alias("member"),
+    )
+    current = latest_per_key(past, "place", "seq")
+    return current.where(F.isnotnull("member")).select("place.*", "member.*")
+
+
+def _memberships(listings_of: Callable[[Column], Column]) -> list[Column]:
+    """The listings that hold a timeline row's key before it, and after it."""
+    return [
+        F.when(F.isnotnull(record), listings_of(F.col(record))).otherwise(F.array())
+        for record in ("before", "after")
+    ]
+
+
+def _changes(timeline: DataFrame) -> DataFrame:
+    return timeline.where(~F.col("before").eqNullSafe(F.col("after")))

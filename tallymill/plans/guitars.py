@@ -165,6 +165,30 @@ QUALIFY op IS NOT NULL
 """
 
 
+def guitar_list_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The guitars with which the latest request for each listing is answered."""
+    guitars, commands = _store(spark, data_dir)
+    timeline = inventory.change_timeline(guitars, commands)
+    return inventory.list_members(timeline, inventory.listing_requests(commands))
+
+
+LIST_MEMBERS_SQL = f"""
+WITH {sql.GUITAR_STATES},
+latest AS (
+    SELECT CASE WHEN op = 'list_all' THEN 'all' WHEN in_stock THEN 'in_stock'
+                ELSE 'out_of_stock' END AS listing,
+           max(seq) AS seq
+    FROM commands
+    WHERE op = 'list_all' OR op = 'list_stock' AND in_stock IS NOT NULL
+    GROUP BY listing
+)
+SELECT l.seq, listing, guitar_id, make, model, sum(change)::BIGINT AS quantity
+FROM latest l JOIN applied a ON coalesce(a.seq < l.seq, true)
+GROUP BY ALL
+HAVING listing = 'all' OR if(listing = 'in_stock', quantity > 0, quantity = 0)
+"""
+
+
 def guitar_lost_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock changes that the store silently ignores, each with its reason."""
     return inventory.lost_adjustments(*_store(spark, data_dir))

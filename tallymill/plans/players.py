@@ -140,6 +140,27 @@ WHERE c.op = 'list_all' OR c.op = 'list_class' AND c.character_class IS NOT NULL
 """
 
 
+def player_list_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The players with which the latest request for each listing is answered."""
+    players, commands = _store(spark, data_dir)
+    timeline = registry.change_timeline(players, commands)
+    return registry.list_members(timeline, registry.listing_requests(commands))
+
+
+LIST_MEMBERS_SQL = f"""
+WITH {sql.PLAYER_STATES},
+latest AS (
+    SELECT if(op = 'list_all', 'all', 'class/' || character_class) AS listing, max(seq) AS seq
+    FROM commands
+    WHERE op IN ('list_all', 'list_class')
+    GROUP BY listing
+)
+SELECT l.seq, listing, nickname, character_class, player_level
+FROM latest l JOIN states s ON coalesce(s.seq < l.seq, true) AND coalesce(l.seq < s.next_seq, true)
+WHERE character_class IS NOT NULL AND listing IN ('all', 'class/' || character_class)
+"""
+
+
 def player_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every player, with the stretch of the log for which it held."""
     timeline = registry.change_timeline(*_store(spark, data_dir))

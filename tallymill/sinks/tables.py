@@ -125,9 +125,6 @@ class AppendedTable(BatchTable):
         if not self.holds(batch_id):
             self.commit([self.stage(rows)], batch_id=batch_id, **facts)
 
-    def read_last_batch(self) -> DataFrame:
-        return self._scan(super().names())
-
 
 class MergedTable(BatchTable):
     """A keyed table that takes changes at a cost in proportion to the changes.

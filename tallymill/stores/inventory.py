@@ -20,7 +20,7 @@ from tallymill.operators.json_records import Member, RecordFormat
 from tallymill.operators.keyed import insert_records, next_free_id, number_new_records
 from tallymill.operators.running import Total, running
 from tallymill.operators.slicing import Slices
-from tallymill.operators.timelines import listing_sizes
+from tallymill.operators.timelines import listing_members, listing_sizes
 from tallymill.workspace import materialize
 
 # A guitar as the API sends and receives it. Its id is the key and not a member.
@@ -229,6 +229,11 @@ def list_sizes(guitar_timeline: DataFrame, commands: DataFrame) -> DataFrame:
     return listing_sizes(guitar_timeline, listing_requests(commands), listings_of)
 
 
+def list_members(guitar_timeline: DataFrame, requests: DataFrame) -> DataFrame:
+    """The guitars that the latest of the `listing_requests` for each listing returns."""
+    return listing_members(guitar_timeline, "guitar_id", requests, listings_of)
+
+
 def stockout_spells(guitar_timeline: DataFrame) -> DataFrame:
     """Each stretch of the log during which a guitar's stock was exactly 0, with its `n_finds`.
 

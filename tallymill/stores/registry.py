@@ -19,7 +19,7 @@ from tallymill.operators.json_records import Member, RecordFormat
 from tallymill.operators.keyed import latest_per_key
 from tallymill.operators.running import Latest, running
 from tallymill.operators.slicing import Slices
-from tallymill.operators.timelines import listing_sizes
+from tallymill.operators.timelines import listing_members, listing_sizes
 
 # A player as the API sends and receives one.
 PLAYER_RECORD = RecordFormat(
@@ -149,3 +149,8 @@ def _class_listing(character_class: Column) -> Column:
 def list_sizes(player_timeline: DataFrame, commands: DataFrame) -> DataFrame:
     """Each listing request with the `n_records` that it returns at its moment."""
     return listing_sizes(player_timeline, listing_requests(commands), listings_of)
+
+
+def list_members(player_timeline: DataFrame, requests: DataFrame) -> DataFrame:
+    """The players that the latest of the `listing_requests` for each listing returns."""
+    return listing_members(player_timeline, "nickname", requests, listings_of)

@@ -4,18 +4,15 @@ A request without a route gets 404 and one with a faulty argument 400. A write g
 body, even if it names a record that doesn't exist.
 
 A listing is answered by {"listing": name, "asOf": seq, "count": n}. Writing out its members would
-repeat the whole store for every such request, so `listing_members` reads them on demand.
+repeat the whole store for every such request, so they are read from the timeline on demand.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.values import first_match
-from tallymill.operators.timelines import records_as_of
 from tallymill.stores import inventory, registry
 from tallymill.stores.requests import OTHER_SERVICE, accepted
 
@@ -62,12 +59,10 @@ def other_responses(decoded: DataFrame) -> DataFrame:
     return _by_outcome(decoded, OTHER_SERVICE, F.lit(None))
 
 
-def listing_members(
-    timeline: DataFrame, key: str, listings_of: Callable[[Column], Column], listing: str, seq: int
-) -> DataFrame:
-    """The records that a listing response stands for, from its "listing" and "asOf"."""
-    records = records_as_of(timeline, key, seq)
-    return records.where(F.array_contains(listings_of(F.struct(*records.columns)), listing))
+def listing_requests(responses: DataFrame, service: str) -> DataFrame:
+    """The `seq` and `listing` of a service's listing responses, for its store's `list_members`."""
+    listing = F.get_json_object("response_body", "$.listing").alias("listing")
+    return responses.where(F.col("service") == service).select("seq", listing).dropna()
 
 
 def _acknowledgements(decoded: DataFrame, service: str, *write_ops: str) -> DataFrame:

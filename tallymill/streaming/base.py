@@ -39,6 +39,19 @@ _POLL_SECONDS = 0.05
 _IDLE_CHECK_SECONDS = 2.0
 
 
+def never() -> bool:
+    return False
+
+
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch that is read several times, which would else be computed anew each time."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
 class StreamJob(ABC):
     """A job whose checkpoint and output lie under `path`. Running it again continues it."""
 
@@ -63,7 +76,11 @@ class StreamJob(ABC):
     def _start(self, writer: DataStreamWriter, every: str | None) -> StreamingQuery:
         checkpoint = Location(self.spark, f"{self.path}/checkpoint")
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        settings = STATE_SETTINGS | (LOCAL_CHECKPOINT_SETTINGS if checkpoint.is_local() else {})
+        settings = dict(STATE_SETTINGS)
+        if checkpoint.is_local():
+            # Spark's default of 200 state stores is far too many for one machine.
+            cores = str(self.spark.sparkContext.defaultParallelism)
+            settings |= LOCAL_CHECKPOINT_SETTINGS | {"spark.sql.shuffle.partitions": cores}
         with _defaults(self.spark, settings):
             return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
 
@@ -73,9 +90,10 @@ class BatchwiseJob(StreamJob):
 
     table: BatchTable
     output_mode = "append"
+    is_stateful = False
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job, whose state Spark keeps in the checkpoint."""
+        """The streaming part of the job. If Spark keeps state for it, set `is_stateful`."""
         return stream
 
     @abstractmethod
@@ -86,23 +104,22 @@ class BatchwiseJob(StreamJob):
         return self.table.read()
 
     def run(
-        self, stream: DataFrame, every: str | None = None, until: Callable[[], bool] = bool
+        self, stream: DataFrame, every: str | None = None, until: Callable[[], bool] = never
     ) -> None:
         """As `StreamJob.run`, but stop between two batches as soon as `until()` is true."""
-        prepared = self.prepare(stream)
         stop = _StopAtBoundary()
 
         def deliver(batch: DataFrame, batch_id: int) -> None:
             if not self.table.holds(batch_id):
                 with scratch_scope():
                     self.commit_batch(batch, batch_id)
-            elif prepared is not stream:
+            elif self.is_stateful:
                 # The output was committed before a crash, but Spark's own state may not have been.
                 discard(batch)
             if until():
                 stop.hold()
 
-        writer = prepared.writeStream.outputMode(self.output_mode).foreachBatch(deliver)
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(deliver)
         stop.supervise(self._start(writer, every), until)
 
 

@@ -12,7 +12,7 @@ from tallymill.sinks.journal import Journal
 from tallymill.sinks.results import Sink, result_writer
 from tallymill.sinks.tables import AppendedTable
 from tallymill.sources.sequences import counter_stream
-from tallymill.streaming.base import BatchwiseJob, StreamJob
+from tallymill.streaming.base import BatchwiseJob, StreamJob, never
 
 
 class Incrementer(StreamJob):
@@ -55,7 +55,7 @@ class AcknowledgedSink(BatchwiseJob):
         self._events = Journal(spark, f"{path}/events")
 
     def run(
-        self, stream: DataFrame, every: str | None = None, until: Callable[[], bool] = bool
+        self, stream: DataFrame, every: str | None = None, until: Callable[[], bool] = never
     ) -> None:
         if not len(self._events):
             self._events.append(event="initialized")

@@ -70,6 +70,7 @@ class Bursts(BatchwiseJob):
     """
 
     SCHEMA = "application string, first_at timestamp_ntz, last_at timestamp_ntz, n_events bigint"
+    is_stateful = True
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = paging.BURST_GAP) -> None:
         super().__init__(spark, path)

@@ -31,8 +31,11 @@ class LiveRegistry(BatchwiseJob):
         if self.table.is_new():
             self.table.seed(players)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return registry.writes(stream)
+
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.apply(registry.writes(batch), batch_id=batch_id)
+        self.table.apply(batch, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return registry.present(self.table.read()).drop("seq")
@@ -41,6 +44,8 @@ class LiveRegistry(BatchwiseJob):
 class LiveStock(BatchwiseJob):
     """The stock of a fixed set of guitars under adjustments that may arrive in any order."""
 
+    is_stateful = True
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         schema = f"{SCHEMAS['guitars']}, n_changes bigint"
@@ -81,6 +86,9 @@ class LiveStore(BatchwiseJob):
         if self.table.is_new():
             self.table.seed(guitars, next_id=next_free_id(guitars, "guitar_id"))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.where(F.col("op").isin("create", "adjust")).drop("sent_at", "in_stock")
+
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         committed = self.table.journal.last()
         next_id, last_seq = committed.get("next_id", 0), committed.get("last_seq")

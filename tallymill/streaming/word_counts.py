@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.word_counts import add_totals, count_words, sum_counts
 from tallymill.sinks.tables import AppendedTable, MergedTable
-from tallymill.streaming.base import BatchwiseJob
+from tallymill.streaming.base import BatchwiseJob, cached
 
 TOTAL_SCHEMA = "n_lines bigint, total_words bigint"
 
@@ -23,6 +23,8 @@ def _new_lines(line_tasks: DataFrame, *keep: str) -> DataFrame:
 class WordTotal(BatchwiseJob):
     """Publishes the grand total, `n_lines` and `total_words`, after every batch."""
 
+    is_stateful = True
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         self.table = MergedTable(spark, f"{path}/total", TOTAL_SCHEMA, add_totals, max_parts=1)
@@ -37,6 +39,8 @@ class WordTotal(BatchwiseJob):
 class HourlyWords(BatchwiseJob):
     """Keeps the lines and words read in each clock hour. A late line corrects its own hour."""
 
+    is_stateful = True
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         self.table = MergedTable(
@@ -64,6 +68,7 @@ class FileCompletion(BatchwiseJob):
 
     SCHEMA = "file_path string, n_lines bigint, expected_lines bigint, total_words bigint"
     output_mode = "update"
+    is_stateful = True
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
@@ -84,16 +89,13 @@ class FileCompletion(BatchwiseJob):
         )
 
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
-        updated = batch.persist()
-        try:
+        with cached(batch) as updated:
             completed = updated.where(F.col("n_lines") == F.col("expected_lines"))
             stamp = F.lit(batch_id).cast("bigint")
             self._reports.append(
                 completed.drop("expected_lines").withColumn("batch_id", stamp), batch_id
             )
             self.table.apply(updated, batch_id=batch_id)
-        finally:
-            updated.unpersist()
 
     def read(self) -> DataFrame:
         is_complete = F.col("n_lines").eqNullSafe(F.col("expected_lines"))

@@ -15,13 +15,13 @@ def test_a_job_runs_with_typed_options(spark, tmp_path, capsys):
     cli.main(["start-count", *paths, "--bytes-per-batch", "14", "--max-batches", "1"])
     assert_rows(read_published(spark, f"{tmp_path}/job/result"), [(1, 3)])
     cli.main(["resume-count", "--job-path", f"{tmp_path}/job"])
-    cli.main(["show", "--path", f"{tmp_path}/job/result"])
-    assert "|2      |6          |" in capsys.readouterr().out
+    cli.main(["read", "--path", f"{tmp_path}/job/result"])
+    assert capsys.readouterr().out.count("|      2|          6|") == 2
 
 
 def test_a_query_result_outlives_the_scratch_space(spark, small_dir, tmp_path):
     options = ["--name", "word_count_files", "--data-dir", small_dir]
-    cli.main(["query", *options, "--output-path", str(tmp_path)])
+    cli.main(["query", *options, "--publish-to", str(tmp_path)])
     assert read_published(spark, str(tmp_path)).first().total_words > 0
 
 

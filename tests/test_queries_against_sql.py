@@ -65,6 +65,7 @@ STATEMENTS = {
     guitars.guitar_stock_by_make: guitars.STOCK_BY_MAKE_SQL,
     guitars.guitar_command_replies: guitars.COMMAND_REPLIES_SQL,
     guitars.guitar_list_sizes: guitars.LIST_SIZES_SQL,
+    guitars.guitar_list_members: guitars.LIST_MEMBERS_SQL,
     guitars.guitar_lost_adjustments: guitars.LOST_ADJUSTMENTS_SQL,
     guitars.guitar_stockout_spells: guitars.STOCKOUT_SPELLS_SQL,
     guitars.guitar_history: guitars.GUITAR_HISTORY_SQL,
@@ -77,6 +78,7 @@ STATEMENTS = {
     players.stream_player_registry: players.LIVE_REGISTRY_SQL,
     players.player_lookup_replies: players.LOOKUP_REPLIES_SQL,
     players.player_list_sizes: players.LIST_SIZES_SQL,
+    players.player_list_members: players.LIST_MEMBERS_SQL,
     players.player_history: players.PLAYER_HISTORY_SQL,
     players.player_net_changes: players.NET_CHANGES_SQL,
     paging.pager_notifications: paging.NOTIFICATIONS_SQL,

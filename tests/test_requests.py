@@ -7,8 +7,6 @@ from tallymill.jobs import stores as store_jobs
 from tallymill.plans import requests
 from tallymill.sinks.tables import read_published
 from tallymill.sources.tables import table_path
-from tallymill.stores import inventory, registry
-from tallymill.stores.responses import listing_members
 from tests import by_hand
 from tests.helpers import assert_rows, deliver, records, tuples
 
@@ -125,13 +123,10 @@ def test_a_listing_response_leads_to_its_members(spark, awkward_dir, tmp_path):
         for seq, service, _, _, text in sorted(tuples(listings))
     }
     expected = expected_responses(awkward_dir)
-    stores = {"guitar": ("guitar_id", inventory), "player": ("nickname", registry)}
     assert len(one_of_each) > 6
-    for (service, listing), seq in one_of_each.items():
-        key, store = stores[service]
-        timeline = read_published(spark, f"{tmp_path}/{service}_timeline")
-        members = listing_members(timeline, key, store.listings_of, listing, seq)
-        assert_rows(members.drop("guitar_id"), expected[seq][1])
+    for (service, _), seq in one_of_each.items():
+        members = store_jobs.read_listing(spark, str(tmp_path), service, seq)
+        assert_rows(members.drop("seq", "listing", "guitar_id"), expected[seq][1])
 
 
 # Made-up requests, some of them deliberately faulty.

@@ -97,7 +97,7 @@ def test_copies_cost_a_shuffle_only_if_they_would_swamp_a_task(spark, n_copies,
     slices = Slices.sample(rows, "seq")
     once = slices.distinct(rows)
     assert_rows(assign_ids(once, slices, "id"), [(n, n) for n in range(1_000)])
-    ranked = once.withColumn("rank", F.rank().over(slices.window))
+    ranked = once.withColumn("rank", F.rank().over(Window.partitionBy(SLICE).orderBy("seq")))
     assert plan_of(ranked).count("Exchange hashpartitioning") == n_shuffles
 
 

@@ -54,9 +54,15 @@ def test_a_short_registry_log(spark):
     )
     nobody = frame(spark, "players", [])
     assert_rows(registry.replay_registry(nobody, log), [("A", "CC", 9, 2), ("B", "DD", 4, 5)])
-    timeline = registry.timeline(nobody, log)
-    assert_rows(timelines.records_as_of(timeline, "nickname", 1), [("A", "AA", 1), ("B", "BB", 2)])
-    assert_rows(timelines.records_as_of(timeline, "nickname", 3), [("A", "CC", 9)])
+    assert_rows(
+        timelines.version_history(registry.timeline(nobody, log), "nickname"),
+        [
+            ("A", 1, "AA", 1, 0, 2),
+            ("A", 2, "CC", 9, 2, None),
+            ("B", 1, "BB", 2, 1, 3),
+            ("B", 2, "DD", 4, 5, None),
+        ],
+    )
 
 
 def test_guitar_replies_and_listings(spark, awkward_dir):
