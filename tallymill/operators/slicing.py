@@ -80,8 +80,8 @@ class Slices:
         node, position = F.col("_node"), F.col("_position")
         for level in reversed(range(len(self.cuts).bit_length())):
             middles = _constant(self.cuts[2**level - 1 :: 2 ** (level + 1)], self.cut_type)
-            turn = F.when(F.get(middles, node) <= position, 1).otherwise(0)
-            searched = searched.withColumn("_node", node * 2 + turn)
+            turn = F.when(position >= F.get(middles, node), 1).otherwise(0)
+            searched = searched.withColumn("_node", F.shiftleft(node, 1).bitwiseOR(turn))
         # The generator keeps any filter on the slice from being pushed down through the search.
         return searched.select(*rows.columns, F.explode(F.array(node)).alias(SLICE))
 
