@@ -84,12 +84,15 @@ def resume_offsets(line_tasks: DataFrame) -> DataFrame:
     `words_before` is the total up to that `resume_offset`, and `lines_beyond` is the number of
     lines that were received after the gap.
     """
-    is_before_gap = F.col("lines_done") == F.col("line_no") + 1
-    lines = running_file_totals(line_tasks)
-    return lines.groupBy("file_path").agg(
+    lines, line_no = line_counts(line_tasks), F.col("line_no")
+    slices = Slices.sample(lines, "line_no", key="file_path")
+    ranked = running(slices.distinct(lines), slices, received=Total((line_no >= 0).cast("int")))
+    place = F.col("received") - 1
+    is_before_gap = (line_no >= 0) & (line_no == place)
+    return ranked.groupBy("file_path").agg(
         F.count_if(is_before_gap).alias("resume_offset"),
         sum_or_zero(F.when(is_before_gap, F.col("n_words"))).alias("words_before"),
-        F.count_if(~is_before_gap).alias("lines_beyond"),
+        F.count_if(line_no > place).alias("lines_beyond"),
     )
 
 
@@ -111,21 +114,25 @@ def missing_ranges(line_tasks: DataFrame) -> DataFrame:
     previous = F.when(below != 0, base + _highest_bit(below))
     inner = heads.select(
         "file_path",
-        (F.coalesce(previous, "earlier", F.lit(-1)) + 1).alias("first_missing"),
+        (F.coalesce(previous, "earlier") + 1).alias("first_missing"),
         (base + F.col("bit") - 1).alias("last_missing"),
     )
 
     tails = blocks.groupBy("file_path").agg(
         (F.max(last_line) + 1).alias("first_missing"), F.max("last_idx").alias("last_missing")
     )
-    n_missing = F.col("last_missing") - F.col("first_missing") + 1
-    return inner.unionByName(tails).withColumn("n_missing", n_missing).where("n_missing > 0")
+    return (
+        inner.unionByName(tails)
+        .withColumn("first_missing", F.greatest("first_missing", F.lit(0)))
+        .withColumn("n_missing", F.col("last_missing") - F.col("first_missing") + 1)
+        .where(F.col("n_missing") > 0)
+    )
 
 
 def _received_blocks(line_tasks: DataFrame) -> DataFrame:
     """One bit mask for every 64 line numbers, which also absorbs copies before the shuffle."""
     block = F.shiftright("line_no", _BLOCK_BITS).alias("block")
-    bit = F.expr(f"shiftleft(1L, int(line_no % {2**_BLOCK_BITS}))")
+    bit = F.expr(f"shiftleft(1L, int(pmod(line_no, {2**_BLOCK_BITS})))")
     return line_tasks.groupBy("file_path", block).agg(
         F.bit_or(bit).alias("mask"), F.max("last_idx").alias("last_idx")
     )

@@ -208,9 +208,9 @@ def missing_line_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MISSING_RANGES_SQL = """
 WITH fenced AS (
-    SELECT file_path, line_no FROM line_tasks
+    SELECT file_path, line_no FROM line_tasks WHERE line_no >= 0
     UNION
-    SELECT file_path, greatest(max(line_no), max(last_idx)) + 1 FROM line_tasks GROUP BY file_path
+    SELECT file_path, max(greatest(line_no, last_idx, -1)) + 1 FROM line_tasks GROUP BY file_path
 )
 SELECT file_path,
        lag(line_no, 1, -1) OVER (PARTITION BY file_path ORDER BY line_no) + 1 AS first_missing,
@@ -228,13 +228,13 @@ def safe_resume_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 RESUME_OFFSETS_SQL = f"""
 WITH {sql.TASK_LINES},
 absent AS (
-    SELECT file_path, unnest([0, line_no + 1]) AS line_no FROM task_lines
+    SELECT file_path, unnest([0, greatest(line_no + 1, 0)]) AS line_no FROM task_lines
     EXCEPT
     SELECT file_path, line_no FROM task_lines
 ),
 offsets AS (SELECT file_path, min(line_no) AS resume_offset FROM absent GROUP BY file_path)
 SELECT file_path, resume_offset,
-       {sql.total("if(line_no < resume_offset, n_words, 0)")} AS words_before,
+       {sql.total("if(line_no BETWEEN 0 AND resume_offset - 1, n_words, 0)")} AS words_before,
        count(*) FILTER (line_no > resume_offset) AS lines_beyond
 FROM task_lines JOIN offsets USING (file_path)
 GROUP BY file_path, resume_offset

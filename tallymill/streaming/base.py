@@ -35,6 +35,9 @@ LOCAL_CHECKPOINT_SETTINGS = {
     ),
 }
 
+# A query copies the session's settings as it starts, so jobs in different threads take turns.
+_starting = threading.Lock()
+
 _POLL_SECONDS = 0.05
 _IDLE_CHECK_SECONDS = 2.0
 
@@ -65,7 +68,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def read(self) -> DataFrame:
-        """The committed output. It can be read at any time, and from any session."""
+        """The committed output, which any session can read while the job goes on."""
 
     def catch_up(self, deliveries: Iterable[DataFrame]) -> DataFrame:
         """Run once after each delivery (see `sources.feeds`), and return the output."""
@@ -81,7 +84,7 @@ class StreamJob(ABC):
             # Spark's default of 200 state stores is far too many for one machine.
             cores = str(self.spark.sparkContext.defaultParallelism)
             settings |= LOCAL_CHECKPOINT_SETTINGS | {"spark.sql.shuffle.partitions": cores}
-        with _defaults(self.spark, settings):
+        with _starting, _defaults(self.spark, settings):
             return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from tallymill.stores import inventory, registry
 from tallymill.stores.requests import service_of
 from tallymill.streaming.base import BatchwiseJob, StreamJob
 
+log = logging.getLogger(__name__)
+
 
 class LiveRegistry(BatchwiseJob):
     """The player registry under upserts and deletes that may arrive in any order, and again.
@@ -74,7 +78,7 @@ class LiveStore(BatchwiseJob):
     """The whole guitar store under batches that cover ascending ranges of `seq`.
 
     Each batch's changes are committed in one step with the next free id and the highest `seq`
-    applied. A command at or below that `seq` is taken for a redelivery and skipped.
+    applied. A command at or below that `seq` is taken for a redelivery, and skipped with a warning.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -92,14 +96,16 @@ class LiveStore(BatchwiseJob):
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         committed = self.table.journal.last()
         next_id, last_seq = committed.get("next_id", 0), committed.get("last_seq")
-        if last_seq is not None:
-            batch = batch.where(F.col("seq") > last_seq)
-        n_created, last_seq = batch.agg(
-            F.count_distinct(F.when(inventory.is_create(), F.col("seq"))),
-            F.coalesce(F.max("seq"), F.lit(last_seq)),
+        is_new = F.lit(True) if last_seq is None else F.col("seq") > last_seq
+        n_created, n_skipped, last_seq = batch.agg(
+            F.count_distinct(F.when(is_new & inventory.is_create(), F.col("seq"))),
+            F.count_if(~is_new),
+            F.greatest(F.max("seq"), F.lit(last_seq)),
         ).first()
+        if n_skipped:
+            log.warning("batch %d: skipped %d commands from past ranges", batch_id, n_skipped)
         self.table.apply(
-            inventory.postings(batch, next_id),
+            inventory.postings(batch.where(is_new), next_id),
             batch_id=batch_id,
             next_id=next_id + n_created,
             last_seq=last_seq,

@@ -20,7 +20,7 @@ INT_MIN, INT_MAX, LONG_MAX = -(2**31), 2**31 - 1, 2**63 - 1
 TEXT_ATOMS = ["a", "b", "A", "é", "e\u0301", "ж", "🦔", " ", " ", " ", "  ", ". ", ". ", ".", "\t"]
 TEXT_ATOMS += ["\u00a0", "\u3000", "\u2028", "\u0085", "\f", "\ufeff", "ｚ", "%s", "{x}"]
 TERMINATORS = ["\n", "\n", "\r\n", "\r"]
-PATHS = ["/a/b/c.txt", "/a/B/c.txt", "/a/d.txt", "/top", "bare", "rel/x", "/a//e", "/ж/ y/", ""]
+PATHS = ["/a/b/c.txt", "/a/B/c.txt", "/a/d", "/top", "bare", "rel/x", "/a//e", "/ж/ y/", "", "/"]
 NICKNAMES = ["grumble_newt77", "Grumble_newt77", "grumble_newt77 ", "é", "e\u0301", "a/b", "a+b"]
 NICKNAMES += ["a b", "100%", 'q"\\', "🦔", "ｚ", "\ufffd", "class", "a", "ab", "", "x\ny"]
 CLASSES = ["Mossguard", "mossguard", "Mossguard ", "", "all", "a/b=c", "Тень", "x" * 300]
@@ -123,10 +123,11 @@ def line_tasks(rng):
         [0, 2, 4, 63, 64, 99, 100, 2**33],
         range(64, 128),
         range(40),
-        [5],
-        range(3),
+        [-9, 5],
+        [-70, -1, 0, 1, 2],
+        [-3],
     ]
-    last_indexes = [720, 129, 3, 0, 2**33 + 5, None, 39, 2, 3]
+    last_indexes = [720, 129, 3, 0, 2**33 + 5, None, 39, 2, 3, -2]
     return [
         (path, number, maybe(rng, last_idx), line(rng), moment(rng, 6))
         for path, numbers, last_idx in zip(PATHS, numbers_by_file, last_indexes)

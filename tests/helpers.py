@@ -48,11 +48,11 @@ def tuples(table):
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def assert_rows(table, expected):
+def assert_rows(table, expected, source=""):
     """The rows are the expected ones, in any order but each as often as expected."""
     found, wanted = Counter(tuples(table)), Counter(expected)
     unexpected, missing = list((found - wanted).items())[:5], list((wanted - found).items())[:5]
-    assert found == wanted, f"unexpected: {unexpected}, missing: {missing}"
+    assert found == wanted, f"{source} unexpected: {unexpected}, missing: {missing}"
 
 
 def assert_matches_sql(result, statement, data_dir):
@@ -63,7 +63,7 @@ def assert_matches_sql(result, statement, data_dir):
     found = result.toArrow()
     assert found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types
-    assert_rows(found, tuples(expected))
+    assert_rows(found, tuples(expected), data_dir)
 
 
 def plan_of(result):

@@ -1,5 +1,7 @@
 """Each query returns what its SQL statement says, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallymill.plans import (
@@ -12,6 +14,7 @@ from tallymill.plans import (
     text_statistics,
     word_counts,
 )
+from tallymill.workspace import scratch_scope
 from tests.helpers import assert_matches_sql
 
 STATEMENTS = {
@@ -91,8 +94,14 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_statement(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+def test_query_matches_its_statement(spark, small_dir, awkward_dir, empty_dir, query):
+    def check(data_dir):
+        with scratch_scope():
+            assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+
+    # Jobs this small mostly wait, so the three folders are checked side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [small_dir, awkward_dir, empty_dir]))
 
 
 @pytest.mark.parametrize(
