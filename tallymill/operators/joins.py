@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.values import fill_template
-from tallymill.operators.slicing import SLICE, Slices
+from tallymill.operators.slicing import IS_CUT, SLICE, Slices
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
@@ -35,7 +35,7 @@ def lookup_many(requests: DataFrame, table: DataFrame, slices: Slices) -> DataFr
     keeps the slice column, so a following `running` on the same slices needs no new shuffle.
     """
     records = slices.replicate(table).withColumn("found", F.lit(True))
-    answered = slices.assign(requests).join(records, [*slices.keys, SLICE], "left")
+    answered = slices.assign(requests).drop(IS_CUT).join(records, [*slices.keys, SLICE], "left")
     return answered.withColumn("found", F.col("found").isNotNull())
 
 

@@ -13,7 +13,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallymill.operators.slicing import SLICE, Slices
+from tallymill.operators.slicing import IS_CUT, SLICE, Slices
 
 
 class Measure(Protocol):
@@ -97,11 +97,11 @@ def running(rows: DataFrame, slices: Slices, **measures: Measure) -> DataFrame:
     own_rows = Window.partitionBy(*slices.keys, SLICE).orderBy(*slices.order)
     result = sliced.withColumns({name: m.in_slice(own_rows) for name, m in measures.items()})
     if not slices.cuts:
-        return result.drop(SLICE)
+        return result.drop(SLICE, IS_CUT)
 
     position = F.struct(*slices.order)
     summaries = (
-        sliced.where(slices.is_cut)
+        slices.large_groups(sliced)
         .groupBy(*slices.keys, SLICE)
         .agg(*(m.summarize(position).alias(name) for name, m in measures.items()))
     )
@@ -118,7 +118,7 @@ def running(rows: DataFrame, slices: Slices, **measures: Measure) -> DataFrame:
     return (
         result.join(F.broadcast(carried), SLICE, "left")
         .withColumns({n: m.combine(F.col(n), F.col(others[n])) for n, m in measures.items()})
-        .drop(SLICE, *others.values())
+        .drop(SLICE, IS_CUT, *others.values())
     )
 
 

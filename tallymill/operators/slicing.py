@@ -22,7 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
+from tallymill.operators.projection import compute_once
+
+# The working columns that sliced rows carry.
 SLICE = "_slice"
+IS_CUT = "_is_cut"
 
 SLICES_PER_PARTITION = 4
 MIN_SLICE_ROWS = 1_000
@@ -82,8 +86,7 @@ class Slices:
             middles = _constant(self.cuts[2**level - 1 :: 2 ** (level + 1)], self.cut_type)
             turn = F.when(position >= F.get(middles, node), 1).otherwise(0)
             searched = searched.withColumn("_node", F.shiftleft(node, 1).bitwiseOR(turn))
-        # The generator keeps any filter on the slice from being pushed down through the search.
-        return searched.select(*rows.columns, F.explode(F.array(node)).alias(SLICE))
+        return compute_once(searched, **{SLICE: node}).drop("_position", "_node")
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """`assign`, keeping one of each row's copies.
@@ -94,7 +97,12 @@ class Slices:
         """
         if any(cut == following for cut, following in pairwise(self.cuts)):
             return self.assign(rows.distinct())
-        return self.assign(rows).repartition(*self.keys, SLICE).distinct()
+        shuffled = self.assign(rows).repartition(*self.keys, SLICE)
+        return compute_once(shuffled, **{IS_CUT: F.col(SLICE) > 0}).distinct()
+
+    def large_groups(self, rows: DataFrame) -> DataFrame:
+        """The rows of the cut groups. After `distinct` they are read from its shuffle again."""
+        return rows.where(F.col(IS_CUT) if IS_CUT in rows.columns else self.is_cut)
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row of a table that is unique on the key, once for each slice of its key."""

@@ -18,6 +18,10 @@ from tallymill.operators.running import Following, Total, running
 from tallymill.operators.slicing import Slices
 from tallymill.workspace import materialize
 
+# For each kind of listing, the name of the one that holds a record. It is null if none does, as
+# it always is for a null record.
+ListingRule = Callable[[Column], list[Column]]
+
 
 def version_history(timeline: DataFrame, key: str) -> DataFrame:
     """One row for each stretch of the log during which a key kept the same record.
@@ -38,23 +42,13 @@ def version_history(timeline: DataFrame, key: str) -> DataFrame:
     )
 
 
-def listing_sizes(
-    timeline: DataFrame, requests: DataFrame, listings_of: Callable[[Column], Column]
-) -> DataFrame:
+def listing_sizes(timeline: DataFrame, requests: DataFrame, listings_of: ListingRule) -> DataFrame:
     """Add to each request the `n_records` that its `listing` holds at its `seq`.
 
-    `listings_of` gives the names of the listings that a record appears in. A listing's size is
-    the running total of entries and exits, so no request is ever paired with the records.
+    A listing's size is the running total of entries and exits, so no request is ever paired with
+    the records.
     """
-
-    def moves(listings: Column, step: int) -> Column:
-        return F.transform(
-            listings, lambda name: F.struct(name.alias("listing"), F.lit(step).alias("step"))
-        )
-
-    before, after = _memberships(listings_of)
-    entries, exits = F.array_except(after, before), F.array_except(before, after)
-    steps = timeline.select("seq", F.inline(F.concat(moves(entries, 1), moves(exits, -1))))
+    steps = _moves(timeline, listings_of).where(F.col("step") != 0).select("listing", "seq", "step")
     log = materialize(steps.unionByName(requests, allowMissingColumns=True), "listing-steps")
 
     logged = log.where(F.isnotnull("seq"))
@@ -68,28 +62,31 @@ def listing_sizes(
 
 
 def listing_members(
-    timeline: DataFrame, key: str, requests: DataFrame, listings_of: Callable[[Column], Column]
+    timeline: DataFrame, key: str, requests: DataFrame, listings_of: ListingRule
 ) -> DataFrame:
     """The records that the latest of the `requests` for each `listing` returns, with its `seq`."""
     latest = requests.groupBy("listing").agg(F.max("seq").alias("asked_at"))
-    before, after = _memberships(listings_of)
-    touches = _changes(timeline).withColumn("listing", F.explode(F.array_union(before, after)))
-    asked = enrich(touches, latest, "listing").where(F.isnotnull("asked_at"))
-    past = asked.where(F.isnull("seq") | (F.col("seq") < F.col("asked_at"))).select(
+    moves = enrich(_moves(timeline, listings_of), latest, "listing").where(F.isnotnull("asked_at"))
+    past = moves.where(F.isnull("seq") | (F.col("seq") < F.col("asked_at"))).select(
         F.struct(F.col("asked_at").alias("seq"), "listing", key).alias("place"),
         "seq",
-        F.when(F.array_contains(after, F.col("listing")), F.col("after")).alias("member"),
+        F.when(F.col("step") >= 0, F.col("after")).alias("member"),
     )
     current = latest_per_key(past, "place", "seq")
     return current.where(F.isnotnull("member")).select("place.*", "member.*")
 
 
-def _memberships(listings_of: Callable[[Column], Column]) -> list[Column]:
-    """The listings that hold a timeline row's key before it, and after it."""
-    return [
-        F.when(F.isnotnull(record), listings_of(F.col(record))).otherwise(F.array())
-        for record in ("before", "after")
-    ]
+def _moves(timeline: DataFrame, listings_of: ListingRule) -> DataFrame:
+    """One row for each change and `listing` that it touches.
+
+    The `step` is 1 if the record enters the listing, -1 if it leaves and 0 if it stays.
+    """
+    moves = []
+    for old, new in zip(listings_of(F.col("before")), listings_of(F.col("after"))):
+        has_moved = ~old.eqNullSafe(new)
+        moves.append(F.struct(new.alias("listing"), has_moved.cast("int").alias("step")))
+        moves.append(F.struct(F.when(has_moved, old).alias("listing"), F.lit(-1).alias("step")))
+    return _changes(timeline).select("*", F.inline(F.array(*moves))).where(F.isnotnull("listing"))
 
 
 def _changes(timeline: DataFrame) -> DataFrame:

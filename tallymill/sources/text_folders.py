@@ -2,6 +2,7 @@
 
 Lines end at LF, CRLF or CR. Large files are split among tasks, so no file has to fit in memory.
 A byte-order mark at the very start of a file is its encoding signature and not part of its text.
+As everywhere in Spark, files whose names begin with '_' or '.' are hidden.
 """
 
 from __future__ import annotations

@@ -203,11 +203,11 @@ def command_replies(guitar_timeline: DataFrame) -> DataFrame:
     )
 
 
-def listings_of(guitar: Column) -> Column:
-    """The names of the listings that hold a guitar record."""
+def listings_of(guitar: Column) -> list[Column]:
+    """The listings that hold a guitar record: 'all', and one stock list unless it is oversold."""
     stock = guitar["quantity"]
     stock_list = first_match([(stock > 0, "in_stock"), (stock == 0, "out_of_stock")])
-    return F.array_compact(F.array(F.lit("all"), stock_list))
+    return [F.when(guitar.isNotNull(), "all"), stock_list]
 
 
 def listing_requests(commands: DataFrame) -> DataFrame:

@@ -129,9 +129,9 @@ def lookup_replies(player_timeline: DataFrame) -> DataFrame:
     )
 
 
-def listings_of(player: Column) -> Column:
-    """The names of the listings that hold a player record."""
-    return F.array(F.lit("all"), _class_listing(player["character_class"]))
+def listings_of(player: Column) -> list[Column]:
+    """The listings that hold a player record: 'all', and that of its class."""
+    return [F.when(player.isNotNull(), "all"), _class_listing(player["character_class"])]
 
 
 def listing_requests(commands: DataFrame) -> DataFrame:

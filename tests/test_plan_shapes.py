@@ -95,6 +95,13 @@ def test_json_is_parsed_once(spark, small_dir, query):
     assert plan_of(query(spark, small_dir)).count("from_json(") == 1
 
 
+def test_running_totals_read_the_text_once(spark, small_dir):
+    result = progress.running_words_per_file(spark, small_dir)
+    result.collect()
+    executed = plan_of(result).split("== Initial Plan ==")[0]
+    assert executed.count("FileScan") == 1 and "ReusedExchange" in executed
+
+
 def test_the_roster_is_broadcast_only_while_it_is_small(spark, small_dir, monkeypatch):
     assert "SortMergeJoin" not in plan_of(paging.pager_seeded_assignment(spark, small_dir))
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10)
