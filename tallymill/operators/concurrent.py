@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-# This is the library's only code that runs in Python workers. Sending it along with the task
-# means that executors need no copy of the package.
+# This module travels with the task, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 

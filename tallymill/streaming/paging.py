@@ -13,6 +13,7 @@ from tallymill.sinks.results import result_writer
 from tallymill.sinks.tables import MergedTable, publish_once, read_published
 from tallymill.sources.schemas import SCHEMAS
 from tallymill.streaming.base import BatchwiseJob, StreamJob
+from tallymill.streaming.redelivery import first_deliveries
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +41,7 @@ class Notifier(StreamJob):
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:
         roster = read_published(self.spark, self._roster)
-        assigned = paging.assign_roster(stream.dropDuplicates(["event_id"]), roster, self._seed)
+        assigned = paging.assign_roster(first_deliveries(stream, "event_id"), roster, self._seed)
         status = F.when(F.isnotnull("email"), "sent").otherwise("failed")
         notifications = paging.with_notice(assigned).drop("slot").withColumn("status", status)
         writer = result_writer(notifications, "parquet", self._output).partitionBy("status")
@@ -81,7 +82,7 @@ class Bursts(BatchwiseJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         timed = stream.where(F.isnotnull("raised_at"))
-        return timed.select("event_id", "application", "raised_at").dropDuplicates(["event_id"])
+        return first_deliveries(timed.select("event_id", "application", "raised_at"), "event_id")
 
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.apply(paging.burst_fragments(batch, self._gap), batch_id=batch_id)

@@ -14,6 +14,7 @@ from tallymill.sources.schemas import SCHEMAS
 from tallymill.stores import inventory, registry
 from tallymill.stores.requests import service_of
 from tallymill.streaming.base import BatchwiseJob, StreamJob
+from tallymill.streaming.redelivery import first_deliveries
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +62,7 @@ class LiveStock(BatchwiseJob):
             self.table.seed(guitars.withColumn("n_changes", F.lit(0).cast("bigint")))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return inventory.adjustments(stream).dropDuplicates(["seq"])
+        return first_deliveries(inventory.adjustments(stream), "seq")
 
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         sums = batch.groupBy("guitar_id").agg(
@@ -119,7 +120,7 @@ class RequestFanout(StreamJob):
     """Appends each request, unchanged and exactly once, to the folder of its service."""
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:
-        routed = stream.dropDuplicates(["seq"]).withColumn("service", service_of(F.col("uri")))
+        routed = first_deliveries(stream, "seq").withColumn("service", service_of(F.col("uri")))
         writer = result_writer(routed, "parquet", f"{self.path}/requests").partitionBy("service")
         self._start(writer, every).awaitTermination()
 

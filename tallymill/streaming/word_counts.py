@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from tallymill.operators.word_counts import add_totals, count_words, sum_counts
 from tallymill.sinks.tables import AppendedTable, MergedTable
 from tallymill.streaming.base import BatchwiseJob, cached
+from tallymill.streaming.redelivery import first_deliveries
 
 TOTAL_SCHEMA = "n_lines bigint, total_words bigint"
 
 
 def _new_lines(line_tasks: DataFrame, *keep: str) -> DataFrame:
     counted = count_words(line_tasks).select("file_path", "line_no", "n_words", *keep)
-    return counted.dropDuplicates(["file_path", "line_no"])
+    return first_deliveries(counted, "file_path", "line_no")
 
 
 class WordTotal(BatchwiseJob):
