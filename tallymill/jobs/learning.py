@@ -27,7 +27,7 @@ def forecast_words(
 
 def train_alert_source(spark: SparkSession, events_path: str, model_path: str) -> None:
     """Learn from a table of alerts which descriptions belong to which application."""
-    AlertSourceModel.fit(read_table(spark, events_path, "pager_events")).save(spark, model_path)
+    AlertSourceModel.fit(read_table(spark, events_path, "pager_events")).save(model_path)
 
 
 def attribute_alerts(
@@ -35,5 +35,5 @@ def attribute_alerts(
 ) -> DataFrame:
     """Predict the application of each alert that arrived without one."""
     events = read_table(spark, events_path, "pager_events")
-    unnamed = events.where("application IS NULL").distinct()
+    unnamed = events.where("application IS NULL")
     return publish(AlertSourceModel.load(spark, model_path).predict(unnamed), output_path)

@@ -4,83 +4,64 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.sinks.tables import VersionedTable
-from tallymill.workspace import materialize
+from tallymill.operators.joins import enrich
+from tallymill.sinks.tables import publish, read_published
 
-# The model is a matrix of applications by hashed words, which is sent to every executor.
-MAX_MODEL_CELLS = 2**22
-MAX_FEATURES = 2**13
-MIN_FEATURES = 2**8
+# Every word is charged this many unseen counter-examples, so that a rare one carries less weight.
+DOUBT = 2
 
 
 @dataclass(frozen=True)
 class AlertSourceModel:
-    """Naive Bayes on the set of words in a description. It has no pipeline if it saw no alerts."""
+    """A decision list: the most telling word of a description decides.
 
-    pipeline: PipelineModel | None
+    `clues` has each `word` with the application that it most often `points_to`, and the
+    `confidence` that it does. The model is a table, so it takes any number of words and
+    applications, and anyone can look up why an alert was attributed as it was.
+    """
+
+    clues: DataFrame
 
     @classmethod
     def fit(cls, events: DataFrame) -> AlertSourceModel:
         """Learn from those of the alerts that name their `application`. Copies count once."""
         named = events.where(F.isnotnull("application"))
-        examples = materialize(
-            named.select("event_id", "application", "description").distinct(), "alert-examples"
-        )
-        applications = _applications(examples)
-        if not applications:
-            return cls(None)
-
-        # Numbers are left out: they tell how bad a fault is, and not where it lies.
-        words = RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"\p{L}+", gaps=False)
-        features = HashingTF(
-            inputCol="_words",
-            outputCol="_features",
-            binary=True,
-            numFeatures=min(MAX_FEATURES, MAX_MODEL_CELLS // len(applications)),
-        )
-        labels = StringIndexerModel.from_labels(applications, "application", "_label")
-        training = labels.transform(features.transform(words.transform(_with_text(examples))))
-        classifier = NaiveBayes(
-            featuresCol="_features", labelCol="_label", predictionCol="_choice", smoothing=0.1
-        ).fit(training)
-        names = IndexToString(
-            inputCol="_choice", outputCol="predicted_application", labels=applications
+        examples = named.select("event_id", "application", "description").distinct()
+        counts = _explode_words(examples).groupBy("word", "application").count()
+        best = F.max(F.struct("count", "application"))
+        return cls(
+            counts.groupBy("word").agg(
+                best["application"].alias("points_to"),
+                (best["count"] / (F.sum("count") + DOUBT)).alias("confidence"),
+            )
         )
-        return cls(PipelineModel([words, features, classifier, names]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> AlertSourceModel:
-        table = VersionedTable(spark, path)
-        if not len(table.journal):
-            raise FileNotFoundError(f"no model has been saved at {path}")
-        folders = table.folders()
-        return cls(PipelineModel.load(folders[0]) if folders else None)
+        return cls(read_published(spark, path))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        table = VersionedTable(spark, path)
-        table.commit([] if self.pipeline is None else [table.stage_with(self.pipeline.save)])
+    def save(self, path: str) -> None:
+        publish(self.clues, path)
 
     def predict(self, events: DataFrame) -> DataFrame:
-        """Add `predicted_application`, which depends on nothing but the `description`."""
-        if self.pipeline is None:
-            return events.withColumn("predicted_application", F.lit(None).cast("string"))
-        predicted = self.pipeline.transform(_with_text(events))
-        return predicted.select(*events.columns, "predicted_application")
+        """Each alert once: `event_id`, its own `application` and the `predicted_application`.
 
+        The prediction depends only on the `description`. It is null if the model saw no alerts.
+        """
+        clues = enrich(_explode_words(events), self.clues, "word")
+        strongest = F.max(F.struct("confidence", "points_to"))["points_to"]
+        alerts = clues.groupBy("event_id", "application")
+        return alerts.agg(strongest.alias("predicted_application"))
 
-def _applications(examples: DataFrame) -> list[str]:
-    most = MAX_MODEL_CELLS // MIN_FEATURES
-    found = examples.select("application").distinct().take(most + 1)
-    if len(found) > most:
-        raise ValueError(f"the model can't tell more than {most} applications apart")
-    return sorted(row.application for row in found)
 
+def _explode_words(events: DataFrame) -> DataFrame:
+    """One row for each distinct run of letters. Numbers tell how bad a fault is, not where.
 
-def _with_text(events: DataFrame) -> DataFrame:
-    return events.withColumn("_text", F.coalesce("description", F.lit("")))
+    Every alert also has the empty word, which thus points to the commonest application.
+    """
+    text = F.lower(F.coalesce("description", F.lit("")))
+    words = F.array_union(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0), F.array(F.lit("")))
+    return events.select("event_id", "application", F.explode(words).alias("word"))

@@ -28,28 +28,32 @@ def measure(table: DataFrame) -> Size:
     return Size(*table.agg(F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))).first())
 
 
-def lookup_many(requests: DataFrame, table: DataFrame, slices: Slices) -> DataFrame:
-    """Answer each request with `found` and the columns of the table's row for its key.
+def lookup_many(
+    requests: DataFrame, table: DataFrame, slices: Slices, flag: str = "found"
+) -> DataFrame:
+    """Answer each request with the table's row for its key, and `flag` whether there is one.
 
     `slices` names the key and spreads the requests for a popular key over many tasks. The result
     keeps the slice column, so a following `running` on the same slices needs no new shuffle.
     """
-    records = slices.replicate(table).withColumn("found", F.lit(True))
+    records = slices.replicate(table).withColumn(flag, F.lit(True))
     answered = slices.assign(requests).drop(IS_CUT).join(records, [*slices.keys, SLICE], "left")
-    return answered.withColumn("found", F.col("found").isNotNull())
+    return answered.withColumn(flag, F.isnotnull(flag))
 
 
 def enrich(rows: DataFrame, dimension: DataFrame, on: str, strict: bool = False) -> DataFrame:
-    """Add the columns of a dimension that is unique on `on`. `rows` may be a stream.
+    """Add the columns of a dimension that is unique on `on`.
 
     A row without a match gets nulls, or fails the job if `strict`. The dimension is broadcast if
-    it measures small. Otherwise both sides are shuffled, and adaptive execution splits hot keys.
+    it measures small. Otherwise both sides are shuffled, with the rows of hot keys spread out.
     """
-    entries = dimension.withColumn("_matched", F.lit(True))
     if measure(dimension).fits_broadcast:
-        entries = F.broadcast(entries)
-    enriched = rows.join(entries, on, "left")
+        enriched = rows.join(F.broadcast(dimension.withColumn("_found", F.lit(True))), on, "left")
+    else:
+        salted = rows.withColumn("_salt", F.xxhash64(*rows.columns))
+        slices = Slices.sample(salted, "_salt", key=on)
+        enriched = lookup_many(salted, dimension, slices, "_found").drop("_salt", SLICE)
     if strict:
         complaint = fill_template(f"no entry for {on} '{{{on}}}'")
-        enriched = enriched.where(F.assert_true(F.col("_matched").isNotNull(), complaint).isNull())
-    return enriched.drop("_matched")
+        enriched = enriched.where(F.assert_true("_found", complaint).isNull())
+    return enriched.drop("_found")

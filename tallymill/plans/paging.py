@@ -122,11 +122,11 @@ def learned_pager_application(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The model is fitted to the remaining alerts and saved.
     """
-    events = load_table(spark, data_dir, "pager_events").drop("raised_at")
+    events = load_table(spark, data_dir, "pager_events")
     is_held_out = F.isnull("application") | (F.col("event_id") % 5 == 0)
-    model = AlertSourceModel.fit(events.where(~is_held_out))
-    model.save(spark, scratch_folder(spark, "alert-source"))
-    return model.predict(events.where(is_held_out).distinct()).drop("description")
+    model_path = scratch_folder(spark, "alert-source")
+    AlertSourceModel.fit(events.where(~is_held_out)).save(model_path)
+    return AlertSourceModel.load(spark, model_path).predict(events.where(is_held_out))
 
 
 def _on_call(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

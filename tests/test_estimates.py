@@ -144,11 +144,21 @@ def test_a_saved_alert_model_attributes_new_alerts(spark, tmp_path):
 
 def test_an_alert_model_without_examples_predicts_nothing(spark, empty_dir, tmp_path):
     learning.train_alert_source(spark, table_path(empty_dir, "pager_events"), str(tmp_path))
-    alerts = frame(spark, "description string", [("disk full",)])
-    assert_rows(AlertSourceModel.load(spark, str(tmp_path)).predict(alerts), [("disk full", None)])
+    alerts = frame(spark, "pager_events", [(1, None, "disk full", None)])
+    assert_rows(AlertSourceModel.load(spark, str(tmp_path)).predict(alerts), [(1, None, None)])
 
 
 def test_an_alert_model_with_one_wordless_example_predicts_its_application(spark):
     model = AlertSourceModel.fit(frame(spark, "pager_events", [(1, "", None, None)]))
-    alerts = frame(spark, "description string", [("disk full",), (None,)])
-    assert_rows(model.predict(alerts), [("disk full", ""), (None, "")])
+    alerts = frame(spark, "pager_events", [(2, None, "disk full", None), (3, "net", None, None)])
+    assert_rows(model.predict(alerts), [(2, None, ""), (3, "net", "")])
+
+
+def test_an_alert_model_tells_very_many_applications_apart(spark):
+    events = spark.range(30_000).selectExpr(
+        "id AS event_id",
+        "concat('app-', id) AS application",
+        "concat('fault in x', translate(id, '0123456789', 'abcdefghij')) AS description",
+    )
+    predictions = AlertSourceModel.fit(events).predict(events)
+    assert predictions.where("application = predicted_application").count() == 30_000

@@ -45,7 +45,18 @@ def test_a_roster_too_large_to_broadcast(spark, awkward_dir, monkeypatch, config
     assert_matches_sql(query(spark, awkward_dir), ROSTER_QUERIES[query], awkward_dir)
 
 
-def test_strict_mode_names_the_engineer_without_a_contact(spark, awkward_dir):
+@pytest.mark.parametrize("limit", [10, 10_000])
+def test_enrichment_gives_the_same_rows_on_either_side_of_the_limit(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    pages = list(enumerate(["ada", "ada", "ada", "bo", None] * 60))
+    contacts = frame(spark, "pager_contacts", [("ada", "ada@example.com")])
+    enriched = joins.enrich(frame(spark, "id bigint, engineer string", pages), contacts, "engineer")
+    assert_rows(enriched, [(name, n, {"ada": "ada@example.com"}.get(name)) for n, name in pages])
+
+
+@pytest.mark.parametrize("limit", [10, 10_000])
+def test_strict_mode_names_the_engineer_without_a_contact(spark, awkward_dir, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
     with pytest.raises(SparkRuntimeException, match="no entry for engineer 'bo'"):
         plans.pager_seeded_assignment(spark, awkward_dir, strict=True).count()
 
