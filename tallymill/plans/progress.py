@@ -99,7 +99,8 @@ def word_count_live_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to the offset requests of a count that obeys a stream of control commands."""
     line_tasks = load_table(spark, data_dir, "line_tasks")
     job = ControlledCount(spark, scratch_folder(spark, "controlled-count"), line_tasks)
-    return job.catch_up(feed(load_table(spark, data_dir, "count_commands"), ascending="seq"))
+    commands = load_table(spark, data_dir, "count_commands")
+    return job.catch_up(feed(commands, n_loads=2, ascending="seq"))
 
 
 OFFSET_ANSWERS_SQL = f"""

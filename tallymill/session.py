@@ -10,7 +10,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # A stream's batch can need more than the default 100 classes, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -31,7 +31,8 @@ class ControlledCount(BatchwiseJob):
     A 'start' begins a new count of its file at its offset. While the count is active, it advances
     by `pace` line numbers from one command to the next. Progress is thus measured on the log and
     not on a clock, which makes the answers the same for every division into batches and after any
-    restart. Batches must cover ascending ranges of `seq`.
+    restart. Batches must cover ascending ranges of `seq`, and a command from a past range is
+    taken for a redelivery.
 
     An answer gives the count's `start_seq`, `file_path` and `is_active`, the `lines_done` and
     `total_words` since its start, and the `lines_left` in its file.
@@ -79,7 +80,7 @@ class ControlledCount(BatchwiseJob):
         next_line = F.coalesce(F.try_add(first_line, steps_taken * self._pace), F.lit(END_OF_FILE))
         requests = questions.withColumnRenamed("current_file", "file_path")
         totals = totals_below(
-            self._lines_of(requests.select("file_path").distinct()),
+            self._lines_of(requests.select("file_path")),
             requests,
             skipped=first_line,
             reached=next_line,
