@@ -35,12 +35,8 @@ class VersionedTable:
         self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> str:
         """Write `rows` to a new subfolder that no reader sees yet, and return its name."""
-        return self.stage_with(rows.write.format(file_format).partitionBy(*partition_by).save)
-
-    def stage_with(self, save: Callable[[str], None]) -> str:
-        """Like `stage`, for anything that can save itself to a path."""
         name = f"{_DATA_PREFIX}{uuid4().hex}"
-        save(f"{self.path}/{name}")
+        rows.write.format(file_format).partitionBy(*partition_by).save(f"{self.path}/{name}")
         return name
 
     def commit(self, names: Sequence[str], **facts: object) -> None:

@@ -1,4 +1,4 @@
-"""The declared schemas of the input tables. No schema is ever inferred.
+"""The declared schemas, with which the input tables are always read.
 
 In every log, `seq` is the order in which the messages apply. It has gaps, and a redelivered
 message appears again as an exact copy. The same holds for `event_id` in the pager's events and

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.sinks.tables import VersionedTable
+from tallymill.sinks.tables import VersionedTable, read_published
 from tallymill.sources.schemas import SCHEMAS
 
 
@@ -18,9 +18,17 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Read a table of the given kind: plain Parquet, or the current output of an earlier job."""
-    folders = VersionedTable(spark, path).folders() or [path]
-    return spark.read.schema(SCHEMAS[kind]).parquet(*folders)
+    """Read a table of the given kind: plain Parquet, or what an earlier job has published.
+
+    A table that lacks a declared column is refused, where Spark would fill it with nulls.
+    """
+    folders = VersionedTable(spark, path).folders()
+    stored = read_published(spark, path) if folders else spark.read.parquet(path)
+    table = spark.read.schema(SCHEMAS[kind]).parquet(*(folders or [path]))
+    missing = [name for name in table.columns if name not in stored.columns]
+    if missing:
+        raise ValueError(f"{path} is not a {kind} table: it lacks {', '.join(missing)}")
+    return table
 
 
 def stream_table(

@@ -17,7 +17,10 @@ from tallymill.sinks.tables import (
     publish,
     read_published,
 )
+from tallymill.sources.schemas import SCHEMAS
+from tallymill.sources.tables import read_table, table_path
 from tallymill.sources.text_folders import BYTE_ORDER_MARK, read_lines, write_texts
+from tallymill.stores.inventory import settle
 from tests import by_hand
 from tests.helpers import assert_rows, frame, records
 
@@ -68,6 +71,15 @@ def test_publishing_deletes_nothing(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_the_wrong_table_is_refused_as_input(spark, awkward_dir, tmp_path):
+    with pytest.raises(ValueError, match="lacks guitar_id, make, model, quantity"):
+        read_table(spark, table_path(awkward_dir, "players"), "guitars")
+    live = MergedTable(spark, str(tmp_path), SCHEMAS["guitars"], settle)
+    live.seed(frame(spark, "guitars", [(1, "Oak", "One", 0)]))
+    with pytest.raises(FileNotFoundError, match="no table has been published"):
+        read_table(spark, str(tmp_path), "guitars")
+
+
 def test_a_redelivered_batch_is_appended_once(spark, tmp_path):
     table = AppendedTable(spark, str(tmp_path), "id bigint")
     for batch_id in (0, 1, 1):
