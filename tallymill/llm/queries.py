@@ -120,7 +120,7 @@ BASE_VERDICTS_SQL = f"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS text, {_WORDS.format("text")} AS words,
         list_filter(
-            string_split(coalesce(text, ''), chr(10)), line -> len({_WORDS.format("line")}) > 0
+            string_split(coalesce(text, ''), chr(10)), lambda line: len({_WORDS.format("line")}) > 0
         ) AS lines
     FROM documents
 ),
