@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from types import ModuleType
 from typing import Literal, get_args, get_origin, get_type_hints
@@ -83,6 +84,8 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, hint: type) -> None:
     if get_origin(hint) is Literal:
         kind = {"choices": get_args(hint)}
+    elif get_origin(hint) is Callable:
+        kind = {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"}
     else:
         kind = {"type": int if int in (hint, *get_args(hint)) else str}
     is_required = parameter.default is parameter.empty

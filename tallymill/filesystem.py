@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
 from uuid import uuid4
 
@@ -28,6 +29,15 @@ class Location:
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def hidden_paths(self) -> Iterator[str]:
+        """The folders and non-empty files below this folder that Spark's readers pass over."""
+        level = self._hadoop_path
+        while self._file_system.globStatus(level.suffix("/*")):
+            for entry in self._file_system.globStatus(level.suffix("/[_.]*")):
+                if entry.isDirectory() or entry.getLen():
+                    yield entry.getPath().toString()
+            level = level.suffix("/[^_.]*")
+
     def size_in_bytes(self) -> int:
         """The size of this file, or of all files below this folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()

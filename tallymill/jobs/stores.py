@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import Literal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from tallymill.sinks.tables import publish, read_published
 from tallymill.sources.tables import read_table
 from tallymill.stores import inventory, registry, requests, responses
 from tallymill.stores.requests import RAW_COLUMNS
+from tallymill.streaming.ledger import CountLedger
 from tallymill.workspace import materialize
 
 
@@ -23,7 +22,7 @@ def run_guitar_store(
     each with its reason, at <output_path>/quarantine.
     """
     log = read_table(spark, requests_path, "api_requests")
-    decoded = requests.decode_guitars(log.where(F.col("http_method") == "POST"))
+    decoded = requests.decode(log.where(F.col("http_method") == "POST"), "guitar")
     commands = _quarantine_rejected(decoded, f"{output_path}/quarantine")
     stored = read_table(spark, inventory_path, "guitars")
     return publish(inventory.replay_inventory(stored, commands), f"{output_path}/inventory")
@@ -38,7 +37,7 @@ def run_player_registry(
     each with its reason, at <output_path>/quarantine.
     """
     log = read_table(spark, requests_path, "api_requests")
-    decoded = requests.decode_players(log.where(F.col("http_method").isin("POST", "DELETE")))
+    decoded = requests.decode(log.where(F.col("http_method").isin("POST", "DELETE")), "player")
     commands = _quarantine_rejected(decoded, f"{output_path}/quarantine")
     stored = read_table(spark, registry_path, "players")
     merged = registry.replay_registry(stored, commands).drop("last_seq")
@@ -51,45 +50,31 @@ def replay_responses(
     inventory_path: str,
     registry_path: str,
     output_path: str,
+    count_path: str | None = None,
 ) -> DataFrame:
-    """Work out the status and JSON body with which every request of a log is answered.
+    """Publish the status and JSON body with which every request of a log is answered.
 
-    The responses are published at <output_path>/responses. The timelines beside them,
-    guitar_timeline and player_timeline, hold the members of every listing that was asked for.
+    The output also holds the records of all listings (see `stores.responses`). A request for the
+    offset gets what the count in `count_path` has committed, or 0 without one.
     """
-    log = read_table(spark, requests_path, "api_requests")
-    guitar_requests = materialize(requests.decode_guitars(log).drop(*RAW_COLUMNS), "guitars")
-    player_requests = materialize(requests.decode_players(log).drop(*RAW_COLUMNS), "players")
-
-    guitars = read_table(spark, inventory_path, "guitars")
-    players = read_table(spark, registry_path, "players")
-    guitar_timeline = publish(
-        inventory.timeline(guitars, requests.accepted(guitar_requests)),
-        f"{output_path}/guitar_timeline",
-    )
-    player_timeline = publish(
-        registry.timeline(players, requests.accepted(player_requests)),
-        f"{output_path}/player_timeline",
+    answers = responses.answer_all(
+        read_table(spark, requests_path, "api_requests"),
+        read_table(spark, inventory_path, "guitars"),
+        read_table(spark, registry_path, "players"),
+        0 if count_path is None else CountLedger(spark, count_path).progress().line_offset,
     )
+    return publish(answers, output_path)
 
-    answers = (
-        responses.guitar_responses(guitar_requests, guitar_timeline)
-        .union(responses.player_responses(player_requests, player_timeline))
-        .union(responses.item_responses(requests.decode_items(log)))
-        .union(responses.control_responses(requests.decode_controls(log)))
-        .union(responses.other_responses(requests.decode_others(log)))
-    )
-    return publish(answers, f"{output_path}/responses")
 
+def read_listing(spark: SparkSession, replay_path: str, seq: int) -> DataFrame:
+    """Read the records with which `replay_responses` answered one listing request."""
+    return responses.listed_records(read_published(spark, replay_path), seq)
 
-def read_listing(
-    spark: SparkSession, replay_path: str, service: Literal["guitar", "player"], seq: int
-) -> DataFrame:
-    """Read the records that one listing response of `replay_responses` stands for."""
-    response = read_published(spark, f"{replay_path}/responses").where(F.col("seq") == seq)
-    store = {"guitar": inventory, "player": registry}[service]
-    timeline = read_published(spark, f"{replay_path}/{service}_timeline")
-    return store.list_members(timeline, responses.listing_requests(response, service))
+
+def print_listing(spark: SparkSession, replay_path: str, seq: int) -> None:
+    """Print the JSON array with which `replay_responses` answered one listing request."""
+    for piece in responses.json_array(read_listing(spark, replay_path, seq)):
+        print(piece)
 
 
 def _quarantine_rejected(decoded: DataFrame, quarantine_path: str) -> DataFrame:

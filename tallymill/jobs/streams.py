@@ -2,6 +2,7 @@
 
 Each processes what has arrived and returns its output. With `every`, such as '30 seconds', it
 keeps polling instead. Running it again on the same `job_path` continues where it left off.
+`bytes_per_batch` keeps a backlog from becoming one huge batch.
 """
 
 from __future__ import annotations
@@ -10,12 +11,15 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.operators.paging import Lookup
+from tallymill.sinks.results import Sink
 from tallymill.sources.schemas import SCHEMAS
 from tallymill.sources.tables import read_table, stream_table
 from tallymill.streaming.base import StreamJob
 from tallymill.streaming.control import ControlledCount
 from tallymill.streaming.elements import AcknowledgedSink, Incrementer
-from tallymill.streaming.paging import Bursts, Notifier
+from tallymill.streaming.file_count import DEFAULT_BATCH_LINES
+from tallymill.streaming.paging import Bursts, Notifier, ServicePager
 from tallymill.streaming.stores import LiveRegistry, LiveStock, LiveStore, RequestFanout
 from tallymill.streaming.word_counts import FileCompletion, HourlyWords, WordTotal
 
@@ -60,12 +64,13 @@ def keep_live(
     stored_path: str,
     job_path: str,
     every: str | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep a store up to date under arriving commands, beginning from its stored table."""
     job_class, kind, stored_kind = _STORES[store]
     job = job_class(spark, job_path)
     job.seed(read_table(spark, stored_path, stored_kind))
-    return _run(job, commands_path, kind, every)
+    return _run(job, commands_path, kind, every, bytes_per_batch)
 
 
 def page_engineers(
@@ -75,6 +80,7 @@ def page_engineers(
     contacts_path: str,
     job_path: str,
     every: str | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """Write one notification for each arriving alert, and log how many reached nobody."""
     notifier = Notifier(spark, job_path)
@@ -82,36 +88,68 @@ def page_engineers(
         read_table(spark, roster_path, "pager_roster"),
         read_table(spark, contacts_path, "pager_contacts"),
     )
-    notifications = _run(notifier, events_path, "pager_events", every)
+    notifications = _run(notifier, events_path, "pager_events", every, bytes_per_batch)
     notifier.report_failures()
     return notifications
 
 
+def page_through_service(
+    spark: SparkSession,
+    lookup: Lookup,
+    events_path: str,
+    job_path: str,
+    every: str | None = None,
+    bytes_per_batch: int | None = None,
+) -> DataFrame:
+    """Write one notification for each arriving alert, to the address that `lookup` gives for it."""
+    pager = ServicePager(spark, job_path, lookup)
+    return _run(pager, events_path, "pager_events", every, bytes_per_batch)
+
+
+def increment_elements(
+    spark: SparkSession,
+    sink: Sink,
+    input_path: str,
+    job_path: str,
+    every: str | None = None,
+    bytes_per_batch: int | None = None,
+) -> None:
+    """Add one to each arriving integer element, and store, print or discard the result."""
+    elements = stream_table(spark, input_path, "stream_elements", bytes_per_batch)
+    Incrementer(spark, job_path, sink).run(elements, every)
+
+
 def control_count(
     spark: SparkSession,
     commands_path: str,
     lines_path: str,
     job_path: str,
-    pace: int = 50,
+    lines_per_batch: int = DEFAULT_BATCH_LINES,
     every: str | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """Drive a count from arriving control commands, and answer each offset request."""
-    job = ControlledCount(spark, job_path, read_table(spark, lines_path, "line_tasks"), pace)
-    return _run(job, commands_path, "count_commands", every)
+    line_tasks = read_table(spark, lines_path, "line_tasks")
+    job = ControlledCount(spark, job_path, line_tasks, lines_per_batch)
+    return _run(job, commands_path, "count_commands", every, bytes_per_batch)
 
 
 def deliver_elements(
-    spark: SparkSession, input_path: str, job_path: str, every: str | None = None
+    spark: SparkSession,
+    input_path: str,
+    job_path: str,
+    every: str | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """Deliver arriving elements to a sink that acknowledges each batch."""
     sink = AcknowledgedSink(spark, job_path, SCHEMAS["stream_elements"])
-    delivered = _run(sink, input_path, "stream_elements", every)
+    delivered = _run(sink, input_path, "stream_elements", every, bytes_per_batch)
     sink.complete()
     return delivered
 
 
 def _run(
-    job: StreamJob, path: str, kind: str, every: str | None, bytes_per_batch: int | None = None
+    job: StreamJob, path: str, kind: str, every: str | None, bytes_per_batch: int | None
 ) -> DataFrame:
     job.run(stream_table(job.spark, path, kind, bytes_per_batch), every)
     return job.read()

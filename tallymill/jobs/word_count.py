@@ -1,4 +1,4 @@
-"""Word counts over folders of text files."""
+"""Word counts over folders of text files, and over one large file."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.operators.word_counts import total_words, total_words_by_sentence
 from tallymill.sinks.tables import publish
 from tallymill.sources.text_folders import read_lines
+from tallymill.streaming.file_count import DEFAULT_BATCH_LINES, FileCount
+from tallymill.streaming.ledger import CountLedger
 from tallymill.streaming.resumable import ResumableWordCount
 
 log = logging.getLogger(__name__)
@@ -47,14 +49,36 @@ def resume_count(
     return _publish_total(count.read(), f"{job_path}/result")
 
 
+def count_file(
+    spark: SparkSession,
+    input_path: str,
+    job_path: str,
+    start_offset: int = 0,
+    stop_offset: int | None = None,
+    lines_per_batch: int = DEFAULT_BATCH_LINES,
+) -> DataFrame:
+    """Count one text file between two line offsets, and publish the total at <job_path>/result."""
+    FileCount(spark, job_path).start(input_path, start_offset, lines_per_batch)
+    return resume_file_count(spark, job_path, stop_offset)
+
+
+def resume_file_count(
+    spark: SparkSession, job_path: str, stop_offset: int | None = None
+) -> DataFrame:
+    """Continue the count of one file, and publish the total reached at <job_path>/result."""
+    count = FileCount(spark, job_path)
+    count.resume(stop_offset)
+    return _publish_total(count.ledger.read(), f"{job_path}/result")
+
+
 def stop_count(spark: SparkSession, job_path: str) -> None:
     """Ask a running count, in this process or another, to stop after its current batch."""
-    ResumableWordCount(spark, job_path).stop()
+    CountLedger(spark, job_path).record("stop")
 
 
 def count_offset(spark: SparkSession, job_path: str) -> DataFrame:
-    """Report the lines and words that a resumable count has committed, without recounting."""
-    offset = ResumableWordCount(spark, job_path).offset()
+    """Report the lines and words that a count of a folder or a file has committed."""
+    offset = CountLedger(spark, job_path).offset()
     log.info("offset: %s", offset.first().asDict())
     return offset
 

@@ -68,7 +68,7 @@ class WordForecast:
 
     def save(self, path: str) -> None:
         table = VersionedTable(self.rates.sparkSession, path)
-        table.commit([table.stage(self.rates)], overall_rate=self.overall_rate, depth=self.depth)
+        table.replace(self.rates, "parquet", overall_rate=self.overall_rate, depth=self.depth)
 
     def predict(self, files: DataFrame) -> DataFrame:
         """Add `predicted_words` to files that have a `file_path` and `n_bytes`."""

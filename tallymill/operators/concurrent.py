@@ -1,5 +1,6 @@
 """Call an outside service for every row, with a bounded number of calls in flight."""
 
+import math
 import sys
 import threading
 import time
@@ -8,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -16,11 +17,23 @@ from pyspark.sql.types import DataType
 # This module travels with the task, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+CALLS_PER_TASK = 10_000
+MAX_TASKS = 100_000
+
+
+def spread_calls(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Deal about `n_rows` rows, unique on `key`, out to all cores and to tasks of bounded length.
+
+    Left to itself Spark sizes tasks by bytes, and would give one task a million slow calls.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(n_cores, min(math.ceil(n_rows / CALLS_PER_TASK), MAX_TASKS)), key)
+
 
 def map_concurrent(
     rows: DataFrame,
     call: Callable[[object], object],
-    argument: str,
+    argument: Column | str,
     result: str,
     result_type: str = "string",
     parallelism: int = 4,

@@ -12,7 +12,8 @@ from tallymill.functions.paths import enclosing_folders, parent_folder
 from tallymill.functions.text import line_tokens, word_count
 from tallymill.functions.values import seeded_fraction
 from tallymill.operators.vocabulary import explode_tokens
-from tallymill.operators.word_counts import counted_lines, distinct_lines, sum_or_zero
+from tallymill.operators.word_counts import counted_lines, distinct_lines
+from tallymill.sources.sequences import figures_row
 
 ALWAYS_AFFORDABLE_LINES = 2_000
 
@@ -21,61 +22,60 @@ _BASE_WEIGHT = 4
 
 
 def estimate_total_words(
-    line_tasks: DataFrame, share: float = 0.1, max_lines: int = 1_000_000, seed: int = 0
+    line_tasks: DataFrame, share: float = 0.1, long_line: int = 1_024, seed: int = 0
 ) -> DataFrame:
     """One row: the exact `n_lines`, the `sampled_lines` and the `estimated_words`.
 
-    The sample's budget is `share` of the lines, between ALWAYS_AFFORDABLE_LINES and `max_lines`.
-    Lines are drawn in proportion to their length, so the few very long ones are always counted,
-    and the others' words are scaled by their known total length. The draw depends only on `seed`
-    and on each line's identity.
+    The sample's budget is `share` of the lines, or ALWAYS_AFFORDABLE_LINES if that is more. One
+    pass over the text notes every line's length and counts the words of the lines that a seeded
+    hash draws. Their words are scaled up by length, for each class of similar lengths.
+
+    A few huge lines could upset that, so lines of about `long_line` characters or more are counted
+    too. Their classes enter the sample whole, from the longest down, while the budget lasts.
     """
-    weighed = line_tasks.withColumn("weight", F.length("line_text").cast("bigint") + _BASE_WEIGHT)
+    weight = F.length("line_text").cast("bigint") + _BASE_WEIGHT
+    is_drawn = seeded_fraction(["file_path", "line_no"], seed) < _chance(line_tasks.count(), share)
+    n_words = F.when(is_drawn | (F.col("weight") >= long_line), word_count(F.col("line_text")))
     census = (
-        weighed.select("file_path", "line_no", "weight")
+        line_tasks.withColumn("weight", weight)
+        .select("file_path", "line_no", "weight", n_words.alias("n_words"))
         .distinct()
         .groupBy(F.floor(F.log2("weight")).alias("size_class"))
-        .agg(F.count("*").alias("n_lines"), F.sum("weight").alias("weight"))
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.sum("weight").alias("weight"),
+            F.count("n_words").alias("n_counted"),
+            F.sum("n_words").alias("counted_words"),
+            F.count_if(is_drawn).alias("n_drawn"),
+            F.sum(F.when(is_drawn, F.col("weight"))).alias("drawn_weight"),
+            F.sum(F.when(is_drawn, F.col("n_words"))).alias("drawn_words"),
+        )
     )
     # Weights double from one class to the next, so there are at most 32 classes.
-    classes = sorted(census.collect(), reverse=True)
-    n_lines, total_weight = sum(c.n_lines for c in classes), sum(c.weight for c in classes)
-
-    budget = max(ALWAYS_AFFORDABLE_LINES, min(int(share * n_lines), max_lines))
-    # Aiming six standard deviations low keeps the sample's random size within the budget.
-    rate = 1.0 if n_lines <= budget else _chance_per_weight(classes, budget - 6 * math.sqrt(budget))
-    chance = F.col("weight") * rate
-    sample = (
-        weighed.where(seeded_fraction(["file_path", "line_no"], seed) < chance)
-        .select("file_path", "line_no", "weight", word_count(F.col("line_text")).alias("n_words"))
-        .distinct()
-    )
-
-    is_certain = chance >= 1
-    # Decimals add up the same in any order, so that a rerun gives the same figure.
-    density = (F.col("n_words") / F.col("weight")).cast("decimal(13, 12)")
-    words_per_weight = F.avg(F.when(~is_certain, density)).cast("double")
-    uncertain_weight = total_weight - sum_or_zero(F.when(is_certain, F.col("weight")))
-    scaled = F.coalesce(F.round(uncertain_weight * words_per_weight).cast("bigint"), F.lit(0))
-    return sample.agg(
-        F.lit(n_lines).cast("bigint").alias("n_lines"),
-        F.count("*").alias("sampled_lines"),
-        (sum_or_zero(F.when(is_certain, F.col("n_words"))) + scaled).alias("estimated_words"),
-    )
+    return figures_row(line_tasks.sparkSession, **_extrapolate(sorted(census.collect()), share))
 
 
-def _chance_per_weight(classes: Sequence[Row], sample_size: float) -> float:
-    """The rate that draws about `sample_size` lines from size classes given heaviest first.
-
-    Lines so heavy that they are certain to be drawn use up only one place each.
-    """
-    weight = sum(size_class.weight for size_class in classes)
-    for size_class in classes:
-        if size_class.weight * sample_size / weight <= size_class.n_lines:
-            break
-        sample_size -= size_class.n_lines
-        weight -= size_class.weight
-    return sample_size / weight
+def _chance(n_rows: int, share: float) -> float:
+    """The chance that stays within the budget however many of `n_rows` rows are copies."""
+    if n_rows <= ALWAYS_AFFORDABLE_LINES:
+        return 1.0
+    # Aiming six standard deviations low keeps the sample's random size within the budget.
+    return max(share, ALWAYS_AFFORDABLE_LINES / n_rows) * (1 - 6 / math.sqrt(ALWAYS_AFFORDABLE_LINES))
+
+
+def _extrapolate(classes: Sequence[Row], share: float) -> dict[str, int]:
+    n_lines, n_sampled = sum(c.n_lines for c in classes), sum(c.n_drawn for c in classes)
+    budget = max(ALWAYS_AFFORDABLE_LINES, share * n_lines)
+    drawn = [c for c in classes if c.n_drawn]
+    density = sum(c.drawn_words for c in drawn) / max(1, sum(c.drawn_weight for c in drawn))
+    words = 0.0
+    for c in reversed(classes):
+        if c.n_counted == c.n_lines and n_sampled + c.n_lines - c.n_drawn <= budget:
+            n_sampled += c.n_lines - c.n_drawn
+            words += c.counted_words
+        else:
+            words += c.weight * (c.drawn_words / c.drawn_weight if c.n_drawn else density)
+    return {"n_lines": n_lines, "sampled_lines": n_sampled, "estimated_words": round(words)}
 
 
 def estimate_vocabulary(line_tasks: DataFrame, precision: int = 14) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -36,9 +37,9 @@ class RecordFormat:
     def columns(self) -> list[str]:
         return [member.column for member in self.members]
 
-    def encode(self) -> Column:
-        """A row's record as a JSON object on one line."""
-        return F.to_json(F.struct(*(F.col(m.column).alias(m.name) for m in self.members)))
+    def encode(self, field: Callable[[str], Column] = F.col) -> Column:
+        """A record as a JSON object on one line. `field` gives its fields, by default the row's."""
+        return F.to_json(F.struct(*(field(m.column).alias(m.name) for m in self.members)))
 
     def decode(self, document: Column) -> Column:
         """The inverse of `encode`, as a struct. Use `ingest_json` for documents from outside."""

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.values import seeded_draw, to_whole_seconds
-from tallymill.operators.concurrent import map_concurrent
-from tallymill.operators.joins import enrich, measure
+from tallymill.operators.concurrent import map_concurrent, spread_calls
+from tallymill.operators.joins import Size, enrich, measure
 from tallymill.operators.projection import format_messages
 from tallymill.operators.running import assign_ids
 from tallymill.operators.slicing import Slices
@@ -23,6 +22,9 @@ BURST_GAP = timedelta(minutes=5)
 PAGE_TEMPLATE = "email:{email} event: PagerEvent({application},{description},{raised_at})"
 NOTICE_PREFIX = "notification sent to "
 
+# A service that is given an alert's columns by name and answers with an address, or None.
+Lookup = Callable[[dict], str | None]
+
 
 def on_call(roster: DataFrame, contacts: DataFrame, strict: bool = False) -> DataFrame:
     """The roster with each engineer's `email`. A missing contact is null, or fails if `strict`."""
@@ -36,7 +38,16 @@ def assign_roster(events: DataFrame, roster: DataFrame, seed: int = DEFAULT_SEED
     stream. A roster too large to broadcast has so many places that the join is evenly spread.
     """
     size = measure(roster)
-    places = assign_ids(roster, Slices.sample(roster, "slot", n_rows=size.n_rows), "_place")
+    return draw_places(events, number_places(roster, size.n_rows), size, seed)
+
+
+def number_places(roster: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """The roster with each row's 0-based `_place` in `slot` order."""
+    return assign_ids(roster, Slices.sample(roster, "slot", n_rows=n_rows), "_place")
+
+
+def draw_places(events: DataFrame, places: DataFrame, size: Size, seed: int) -> DataFrame:
+    """`assign_roster` for a roster that is already numbered and measured."""
     if size.fits_broadcast:
         places = F.broadcast(places)
     draw = seeded_draw(F.col("event_id"), max(size.n_rows, 1), seed)
@@ -68,34 +79,18 @@ def daily_load(assigned: DataFrame) -> DataFrame:
     )
 
 
-def ask_for_addresses(events: DataFrame, lookup: Callable[[int], str | None]) -> DataFrame:
-    """Ask `lookup` for each alert's `email`. `reply_no` is the alert's place by `event_id`."""
-    return map_concurrent(_numbered_alerts(events), lookup, "event_id", "email")
-
-
-def ask_stand_in(events: DataFrame, roster: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """`ask_for_addresses` with an in-process lookup that answers from a result of `on_call`.
-
-    Every task holds the lookup's roster in memory, so one that is too large for that is joined.
-    """
-    if measure(roster).fits_broadcast:
-        emails = [row.email for row in sorted(roster.select("slot", "email").collect())]
-        return ask_for_addresses(events, _lookup_in(emails, seed))
-    return assign_roster(_numbered_alerts(events), roster, seed).drop("slot", "engineer")
-
-
-def _numbered_alerts(events: DataFrame) -> DataFrame:
-    ids = events.select("event_id")
-    slices = Slices.sample(ids, "event_id")
-    return assign_ids(slices.distinct(ids), slices, "reply_no").select("reply_no", "event_id")
-
+def number_alerts(events: DataFrame, n_rows: int, name: str, start: int = 0) -> DataFrame:
+    """Each alert of about `n_rows` rows once, with its place by `event_id` as `name`."""
+    slices = Slices.sample(events, "event_id", n_rows=n_rows)
+    return assign_ids(slices.distinct(events), slices, name, start)
 
-def _lookup_in(emails: list[str | None], seed: int) -> Callable[[int], str | None]:
-    def lookup(event_id: int) -> str | None:
-        digest = hashlib.md5(f"{seed}:{event_id}".encode(), usedforsecurity=False).hexdigest()
-        return emails[int(digest[:8], 16) % len(emails)] if emails else None
 
-    return lookup
+def ask_for_addresses(
+    alerts: DataFrame, n_alerts: int, lookup: Lookup, shown: Sequence[str]
+) -> DataFrame:
+    """Set `email` to what `lookup` answers to each alert's `shown` columns, on many tasks."""
+    spread = spread_calls(alerts, "event_id", n_alerts)
+    return map_concurrent(spread, lookup, F.struct(*shown), "email")
 
 
 def burst_fragments(events: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:

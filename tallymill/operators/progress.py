@@ -3,20 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.text import split_lines, word_count
 from tallymill.functions.values import first_match
+from tallymill.operators.joins import measure
 from tallymill.operators.running import Latest, Total, running
-from tallymill.operators.slicing import Slices
-from tallymill.operators.word_counts import (
-    count_words,
-    explode_lines,
-    line_counts,
-    sum_or_zero,
-    text_totals,
-)
+from tallymill.operators.slicing import SLICE, Slices
+from tallymill.operators.word_counts import explode_lines, line_counts, sum_or_zero, text_totals
 from tallymill.workspace import materialize
 
 END_OF_FILE = 2**63 - 1
@@ -37,17 +34,22 @@ def running_progress(text_files: DataFrame, every: int = 100) -> DataFrame:
 
     Files are counted in `file_id` order. A line reports if `words_before`, the total of all
     earlier lines, is a multiple of `every`. `line_idx` is its place in the corpus, which runs
-    from 0 to `last_idx`.
+    from 0 to `last_idx`. Each file is shuffled as one row, which lists its lines' word counts.
     """
-    counted = count_words(explode_lines(text_files, "file_text"))
-    lines = materialize(counted.select("file_id", "line_no", "n_words"), "line-counts")
-    slices = Slices.sample(lines, "file_id", "line_no")
-    totals = running(lines, slices, lines_done=Total(F.lit(1)), words=Total(F.col("n_words")))
+    counts = F.transform(split_lines(F.col("file_text")), word_count).alias("counts")
+    files = materialize(text_files.select("file_id", counts), "line-counts")
+    n_files, n_lines = files.agg(F.count("*"), sum_or_zero(F.size("counts"))).first()
+    slices = Slices.sample(files, "file_id", n_rows=n_files)
+    lines = slices.shuffle(files).select(
+        "file_id", SLICE, F.posexplode("counts").alias("line_no", "n_words")
+    )
+    by_line = replace(slices, order=("file_id", "line_no"))
+    totals = running(lines, by_line, lines_done=Total(F.lit(1)), words=Total(F.col("n_words")))
     return totals.select(
         "file_id",
-        "line_no",
+        F.col("line_no").cast("bigint"),
         (F.col("lines_done") - 1).alias("line_idx"),
-        F.lit(slices.n_rows - 1).cast("bigint").alias("last_idx"),
+        F.lit(n_lines - 1).cast("bigint").alias("last_idx"),
         (F.col("words") - F.col("n_words")).alias("words_before"),
     ).where(F.col("words_before") % every == 0)
 
@@ -178,9 +180,15 @@ def start_offset() -> Column:
 
 
 def count_from_offsets(commands: DataFrame, line_tasks: DataFrame) -> DataFrame:
-    """Run each 'start' command as a count of its own, from its offset to the end of its file."""
+    """Run each 'start' command as a count of its own, from its offset to the end of its file.
+
+    Files that no command names are dropped as they are read, if the names fit a broadcast.
+    """
     starts = commands.where(F.col("op") == "start")
     jobs = starts.select("seq", "file_path", start_offset().alias("start_offset"))
+    named = starts.select("file_path").distinct()
+    if measure(named).fits_broadcast:
+        line_tasks = line_tasks.join(F.broadcast(named), "file_path", "left_semi")
     totals = totals_below(
         line_counts(line_tasks), jobs, skipped=F.col("start_offset"), whole=F.lit(END_OF_FILE)
     )

@@ -91,11 +91,36 @@ class Following:
         return F.coalesce(own, others)
 
 
+@dataclass(frozen=True)
+class Upcoming:
+    """The least non-null `value` from this row on.
+
+    `position` is the first column of the order. Where `value` isn't null, it must be unique.
+    """
+
+    value: Column
+    position: str
+
+    def in_slice(self, rows: WindowSpec) -> Column:
+        # A frame that reaches to the end is evaluated anew for each row, so this one runs backwards.
+        return F.min(self.value).over(_up_to(rows.orderBy(F.desc(self.position)), 0))
+
+    def summarize(self, position: Column) -> Column:
+        return F.min(self.value)
+
+    def from_other_slices(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.min(summary).over(_up_to(slices.orderBy(F.desc(SLICE)), -1))
+
+    def combine(self, own: Column, others: Column) -> Column:
+        return F.least(own, others)
+
+
 def running(rows: DataFrame, slices: Slices, **measures: Measure) -> DataFrame:
     """Add one column for each measure. No two rows of a group may have the same position."""
     sliced = slices.assign(rows)
     own_rows = Window.partitionBy(*slices.keys, SLICE).orderBy(*slices.order)
-    result = sliced.withColumns({name: m.in_slice(own_rows) for name, m in measures.items()})
+    together = rows if SLICE in rows.columns else slices.shuffle(rows)
+    result = together.withColumns({name: m.in_slice(own_rows) for name, m in measures.items()})
     if not slices.cuts:
         return result.drop(SLICE, IS_CUT)
 

@@ -88,6 +88,12 @@ class Slices:
             searched = searched.withColumn("_node", F.shiftleft(node, 1).bitwiseOR(turn))
         return compute_once(searched, **{SLICE: node}).drop("_position", "_node")
 
+    def shuffle(self, rows: DataFrame) -> DataFrame:
+        """`assign`, and bring each slice together, in tasks of about TARGET_SLICE_ROWS at most."""
+        n_tasks = math.ceil(self.n_rows / TARGET_SLICE_ROWS)
+        more_tasks = [n_tasks] if n_tasks > _shuffle_partitions(rows) else []
+        return self.assign(rows).repartition(*more_tasks, *self.keys, SLICE)
+
     def distinct(self, rows: DataFrame) -> DataFrame:
         """`assign`, keeping one of each row's copies.
 
@@ -96,9 +102,8 @@ class Slices:
         first, at the price of a second shuffle.
         """
         if any(cut == following for cut, following in pairwise(self.cuts)):
-            return self.assign(rows.distinct())
-        shuffled = self.assign(rows).repartition(*self.keys, SLICE)
-        return compute_once(shuffled, **{IS_CUT: F.col(SLICE) > 0}).distinct()
+            return self.shuffle(rows.distinct())
+        return compute_once(self.shuffle(rows), **{IS_CUT: F.col(SLICE) > 0}).distinct()
 
     def large_groups(self, rows: DataFrame) -> DataFrame:
         """The rows of the cut groups. After `distinct` they are read from its shuffle again."""
@@ -125,8 +130,12 @@ def _constant(structs: Sequence[dict], struct_type: StructType) -> Column:
     return F.from_json(F.lit(json.dumps(structs)), ArrayType(struct_type))
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _slice_count(rows: DataFrame, n_rows: int) -> int:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _shuffle_partitions(rows)
     wanted = max(SLICES_PER_PARTITION * partitions, math.ceil(n_rows / TARGET_SLICE_ROWS))
     return min(wanted, MAX_SLICES, n_rows // MIN_SLICE_ROWS)
 

@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import enrich
-from tallymill.operators.keyed import latest_per_key
-from tallymill.operators.running import Following, Total, running
+from tallymill.operators.running import Following, Latest, Total, Upcoming, running
 from tallymill.operators.slicing import Slices
-from tallymill.workspace import materialize
+from tallymill.workspace import materialize, materialize_counted
 
 # For each kind of listing, the name of the one that holds a record. It is null if none does, as
 # it always is for a null record.
@@ -29,16 +28,18 @@ def version_history(timeline: DataFrame, key: str) -> DataFrame:
     `version_no` counts a key's versions from 1. `from_seq` is null for a stored record, and
     `to_seq` is null for a version that still holds.
     """
-    changes = materialize(_changes(timeline).select(key, "seq", "after"), "changes")
-    is_present = F.col("after").isNotNull()
-    versions = running(
-        changes,
-        Slices.sample(changes, "seq", key=key),
-        version_no=Total(is_present.cast("int")),
-        to_seq=Following(F.col("seq")),
-    )
-    return versions.where(is_present).select(
-        key, "version_no", "after.*", F.col("seq").alias("from_seq"), "to_seq"
+    versions = _versions(timeline, key)
+    return versions.select(key, "version_no", "after.*", "from_seq", "to_seq")
+
+
+def listing_members(timeline: DataFrame, key: str, listings_of: ListingRule) -> DataFrame:
+    """`version_history` without `version_no`, once for each `listing` that holds the version.
+
+    The rows that span a `seq` are what a request for their listing would return at that moment.
+    """
+    listings = F.array_compact(F.array(*listings_of(F.col("after"))))
+    return _versions(timeline, key).select(
+        F.explode(listings).alias("listing"), key, "after.*", "from_seq", "to_seq"
     )
 
 
@@ -48,7 +49,8 @@ def listing_sizes(timeline: DataFrame, requests: DataFrame, listings_of: Listing
     A listing's size is the running total of entries and exits, so no request is ever paired with
     the records.
     """
-    steps = _moves(timeline, listings_of).where(F.col("step") != 0).select("listing", "seq", "step")
+    step = (F.isnotnull("after").cast("int") - F.isnotnull("before").cast("int")).alias("step")
+    steps = listing_changes(timeline, listings_of).select("listing", "seq", step).where("step != 0")
     log = materialize(steps.unionByName(requests, allowMissingColumns=True), "listing-steps")
 
     logged = log.where(F.isnotnull("seq"))
@@ -61,32 +63,80 @@ def listing_sizes(timeline: DataFrame, requests: DataFrame, listings_of: Listing
     return sizes.where(F.isnull("step")).select(*requests.columns, "n_records")
 
 
-def listing_members(
-    timeline: DataFrame, key: str, requests: DataFrame, listings_of: ListingRule
-) -> DataFrame:
-    """The records that the latest of the `requests` for each `listing` returns, with its `seq`."""
-    latest = requests.groupBy("listing").agg(F.max("seq").alias("asked_at"))
-    moves = enrich(_moves(timeline, listings_of), latest, "listing").where(F.isnotnull("asked_at"))
-    past = moves.where(F.isnull("seq") | (F.col("seq") < F.col("asked_at"))).select(
-        F.struct(F.col("asked_at").alias("seq"), "listing", key).alias("place"),
-        "seq",
-        F.when(F.col("step") >= 0, F.col("after")).alias("member"),
-    )
-    current = latest_per_key(past, "place", "seq")
-    return current.where(F.isnotnull("member")).select("place.*", "member.*")
+def listing_changes(timeline: DataFrame, listings_of: ListingRule) -> DataFrame:
+    """The timeline's changes, once for each `listing` that they touch, as that listing sees them.
 
+    So `before` is null if the record enters the listing, and `after` is null if it leaves.
+    """
 
-def _moves(timeline: DataFrame, listings_of: ListingRule) -> DataFrame:
-    """One row for each change and `listing` that it touches.
+    def view(listing: Column, was_in: Column, is_in: Column) -> Column:
+        before, after = F.when(was_in, F.col("before")), F.when(is_in, F.col("after"))
+        return F.struct(listing.alias("listing"), before.alias("before"), after.alias("after"))
 
-    The `step` is 1 if the record enters the listing, -1 if it leaves and 0 if it stays.
-    """
-    moves = []
+    views = []
     for old, new in zip(listings_of(F.col("before")), listings_of(F.col("after"))):
-        has_moved = ~old.eqNullSafe(new)
-        moves.append(F.struct(new.alias("listing"), has_moved.cast("int").alias("step")))
-        moves.append(F.struct(F.when(has_moved, old).alias("listing"), F.lit(-1).alias("step")))
-    return _changes(timeline).select("*", F.inline(F.array(*moves))).where(F.isnotnull("listing"))
+        stays = old.eqNullSafe(new)
+        views += [view(new, stays, F.lit(True)), view(F.when(~stays, old), F.lit(True), stays)]
+    others = [name for name in timeline.columns if name not in ("before", "after")]
+    changes = _changes(timeline).select(*others, F.inline(F.array(*views)))
+    return changes.where(F.isnotnull("listing"))
+
+
+def listing_replies(changes: DataFrame, key: str, requests: DataFrame) -> DataFrame:
+    """Answer all `requests` (listing, seq) from `listing_changes`, stating no record twice running.
+
+    There is one row for each `listing`, `key` and longest run of the listing's requests that
+    return the same `record`: from `first_seq` to `last_seq`, `n_requests` in all. A request's
+    answer is the rows that span its `seq`. There are never more rows than changes.
+    """
+    net, n_rows = materialize_counted(_net_changes(changes, key, requests), "net-changes")
+    slices = Slices.sample(net, "listing", "n_earlier", key=key, n_rows=n_rows)
+    ended = running(net, slices, end=Following(F.struct("listing", "n_earlier", "previous_seq")))
+    end = F.when(F.col("end.listing") == F.col("listing"), F.col("end"))
+    runs = ended.where(F.isnotnull("record")).withColumn("end", end)
+    totals = requests.groupBy("listing").agg(F.count("*").alias("n_all"), F.max("seq").alias("final"))
+    return enrich(runs, totals, "listing").select(
+        "listing",
+        key,
+        "first_seq",
+        F.coalesce("end.previous_seq", "final").alias("last_seq"),
+        (F.coalesce("end.n_earlier", "n_all") - F.col("n_earlier")).alias("n_requests"),
+        "record",
+    )
+
+
+def _net_changes(changes: DataFrame, key: str, requests: DataFrame) -> DataFrame:
+    """What a key's changes between two requests for a listing amount to, where it is anything."""
+    asked = requests.select("listing", "seq", F.col("seq").alias("asked_at"))
+    rows = changes.select("listing", key, "seq", "before", "after")
+    log, n_rows = materialize_counted(rows.unionByName(asked, True), "listing-log")
+    asked_at, position = F.col("asked_at"), F.struct("seq")
+    placed = running(
+        log,
+        Slices.sample(log, "seq", key, key="listing", n_rows=n_rows),
+        n_earlier=Total(asked_at.isNotNull().cast("int")),
+        previous_seq=Latest(asked_at),
+        first_seq=Upcoming(asked_at, "seq"),
+    )
+    return (
+        placed.where(asked_at.isNull() & F.isnotnull("first_seq"))
+        .groupBy("listing", key, "n_earlier", "previous_seq", "first_seq")
+        .agg(F.min_by("before", position).alias("old"), F.max_by("after", position).alias("record"))
+        .where(~F.col("old").eqNullSafe(F.col("record")))
+        .drop("old")
+    )
+
+
+def _versions(timeline: DataFrame, key: str) -> DataFrame:
+    changes, n_rows = materialize_counted(_changes(timeline).select(key, "seq", "after"), "changes")
+    is_present = F.col("after").isNotNull()
+    versions = running(
+        changes,
+        Slices.sample(changes, "seq", key=key, n_rows=n_rows),
+        version_no=Total(is_present.cast("int")),
+        to_seq=Following(F.col("seq")),
+    )
+    return versions.where(is_present).withColumnRenamed("seq", "from_seq")
 
 
 def _changes(timeline: DataFrame) -> DataFrame:

@@ -166,29 +166,31 @@ QUALIFY op IS NOT NULL
 
 
 def guitar_list_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The guitars with which the latest request for each listing is answered."""
-    guitars, commands = _store(spark, data_dir)
-    timeline = inventory.change_timeline(guitars, commands)
-    return inventory.list_members(timeline, inventory.listing_requests(commands))
+    """The guitars of each listing, with the stretch of the log for which it held them as such."""
+    return inventory.list_members(inventory.change_timeline(*_store(spark, data_dir)))
 
 
 LIST_MEMBERS_SQL = f"""
 WITH {sql.GUITAR_STATES},
-latest AS (
-    SELECT CASE WHEN op = 'list_all' THEN 'all' WHEN in_stock THEN 'in_stock'
-                ELSE 'out_of_stock' END AS listing,
-           max(seq) AS seq
-    FROM commands
-    WHERE op = 'list_all' OR op = 'list_stock' AND in_stock IS NOT NULL
-    GROUP BY listing
+versions AS (
+    SELECT guitar_id, make, model, quantity, seq AS from_seq,
+           lead(seq) OVER (PARTITION BY guitar_id ORDER BY seq NULLS FIRST) AS to_seq
+    FROM states
+    WHERE quantity IS DISTINCT FROM old_quantity
 )
-SELECT l.seq, listing, guitar_id, make, model, sum(change)::BIGINT AS quantity
-FROM latest l JOIN applied a ON coalesce(a.seq < l.seq, true)
-GROUP BY ALL
-HAVING listing = 'all' OR if(listing = 'in_stock', quantity > 0, quantity = 0)
+SELECT 'all' AS listing, * FROM versions
+UNION ALL
+SELECT if(quantity > 0, 'in_stock', 'out_of_stock'), * FROM versions WHERE quantity >= 0
 """
 
 
+def guitar_listing_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The guitars that every listing request returns, once for each run of equal answers."""
+    guitars, commands = _store(spark, data_dir)
+    replies = inventory.list_replies(inventory.change_timeline(guitars, commands), commands)
+    return publish(replies, scratch_folder(spark, "guitar-listings"))
+
+
 def guitar_lost_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock changes that the store silently ignores, each with its reason."""
     return inventory.lost_adjustments(*_store(spark, data_dir))

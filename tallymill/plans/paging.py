@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from operator import itemgetter
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +14,13 @@ from tallymill.operators.keyed import filter_equal
 from tallymill.plans import sql_fragments as sql
 from tallymill.sources.feeds import feed
 from tallymill.sources.tables import load_table
-from tallymill.streaming.paging import Bursts, Notifier
+from tallymill.streaming.paging import Bursts, Notifier, ServicePager
 from tallymill.workspace import scratch_folder
 
+ROSTER_ADDRESS = itemgetter("email")
+
+_DRILL_FAILURE = "recovery drill: the lookup service is down"
+
 
 def pager_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """One notification for each arriving alert, to an engineer drawn from the roster."""
@@ -66,10 +73,19 @@ WHERE application = 'till-gateway'
 """
 
 
-def pager_concurrent_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each alert's on-call address, asked of a lookup service with a few calls in flight."""
-    events = load_table(spark, data_dir, "pager_events")
-    return paging.ask_stand_in(events, _on_call(spark, data_dir))
+def pager_concurrent_lookup(
+    spark: SparkSession, data_dir: str, lookup: paging.Lookup = ROSTER_ADDRESS
+) -> DataFrame:
+    """Each alert's on-call address, asked of `lookup` with a few calls in flight in each task.
+
+    A call is given the `event_id` with the `slot`, `engineer` and `email` drawn for it, so that a
+    lookup needn't hold the roster. The default one answers with that address.
+    """
+    events = load_table(spark, data_dir, "pager_events").select("event_id")
+    roster, n_rows = _on_call(spark, data_dir), events.count()
+    alerts = paging.assign_roster(paging.number_alerts(events, n_rows, "reply_no"), roster)
+    answered = paging.ask_for_addresses(alerts, n_rows, lookup, ["event_id", *roster.columns])
+    return answered.select("reply_no", "event_id", "email")
 
 
 ADDRESS_REPLIES_SQL = f"""
@@ -78,6 +94,32 @@ SELECT row_number() OVER (ORDER BY event_id) - 1 AS reply_no, event_id, email FR
 """
 
 
+def pager_service_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page arriving alerts through a lookup service, as a recovery drill.
+
+    The service fails on the last alert. The job is then restarted with one that works.
+    """
+    events = load_table(spark, data_dir, "pager_events")
+    path = scratch_folder(spark, "service-pager")
+    job = ServicePager(spark, path, _team_address(down_at=events.agg(F.max("event_id")).first()[0]))
+    for stream in feed(events, ascending="event_id"):
+        try:
+            job.run(stream)
+        except StreamingQueryException as error:
+            if _DRILL_FAILURE not in str(error):
+                raise
+            job = ServicePager(spark, path, _team_address())
+            job.run(stream)
+    return job.read()
+
+
+SERVICE_NOTIFICATIONS_SQL = """
+SELECT event_id, row_number() OVER (ORDER BY event_id) - 1 AS notification_no,
+       application || '@oncall.example' AS email, 'notification sent to ' || email AS message
+FROM (SELECT DISTINCT * FROM pager_events)
+"""
+
+
 def pager_engineer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pages each engineer gets a day, and whether they can be reached."""
     events = load_table(spark, data_dir, "pager_events").drop("description").distinct()
@@ -132,3 +174,12 @@ def learned_pager_application(spark: SparkSession, data_dir: str) -> DataFrame:
 def _on_call(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     roster = load_table(spark, data_dir, "pager_roster")
     return paging.on_call(roster, load_table(spark, data_dir, "pager_contacts"), strict)
+
+
+def _team_address(down_at: int | None = None) -> paging.Lookup:
+    def lookup(alert: dict) -> str | None:
+        if alert["event_id"] == down_at:
+            raise ConnectionError(_DRILL_FAILURE)
+        return None if alert["application"] is None else f"{alert['application']}@oncall.example"
+
+    return lookup

@@ -141,26 +141,31 @@ WHERE c.op = 'list_all' OR c.op = 'list_class' AND c.character_class IS NOT NULL
 
 
 def player_list_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The players with which the latest request for each listing is answered."""
-    players, commands = _store(spark, data_dir)
-    timeline = registry.change_timeline(players, commands)
-    return registry.list_members(timeline, registry.listing_requests(commands))
+    """The players of each listing, with the stretch of the log for which it held them as such."""
+    return registry.list_members(registry.change_timeline(*_store(spark, data_dir)))
 
 
 LIST_MEMBERS_SQL = f"""
 WITH {sql.PLAYER_STATES},
-latest AS (
-    SELECT if(op = 'list_all', 'all', 'class/' || character_class) AS listing, max(seq) AS seq
-    FROM commands
-    WHERE op IN ('list_all', 'list_class')
-    GROUP BY listing
+versions AS (
+    SELECT nickname, character_class, player_level, seq AS from_seq,
+           lead(seq) OVER (PARTITION BY nickname ORDER BY seq NULLS FIRST) AS to_seq
+    FROM states
+    WHERE character_class IS DISTINCT FROM old_class OR player_level IS DISTINCT FROM old_level
 )
-SELECT l.seq, listing, nickname, character_class, player_level
-FROM latest l JOIN states s ON coalesce(s.seq < l.seq, true) AND coalesce(l.seq < s.next_seq, true)
-WHERE character_class IS NOT NULL AND listing IN ('all', 'class/' || character_class)
+SELECT unnest(['all', 'class:' || character_class]) AS listing, *
+FROM versions
+WHERE character_class IS NOT NULL
 """
 
 
+def player_listing_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The players that every listing request returns, once for each run of equal answers."""
+    players, commands = _store(spark, data_dir)
+    replies = registry.list_replies(registry.change_timeline(players, commands), commands)
+    return publish(replies, scratch_folder(spark, "player-listings"))
+
+
 def player_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every player, with the stretch of the log for which it held."""
     timeline = registry.change_timeline(*_store(spark, data_dir))

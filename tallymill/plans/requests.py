@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs import records, stores
@@ -16,22 +14,22 @@ from tallymill.workspace import scratch_folder
 
 def decode_guitar_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each guitar store request as a typed command, or with its kind of error."""
-    return _decode(spark, data_dir, requests.decode_guitars)
+    return _decode(spark, data_dir, "guitar")
 
 
 def decode_player_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player registry request as a typed command, or with its kind of error."""
-    return _decode(spark, data_dir, requests.decode_players)
+    return _decode(spark, data_dir, "player")
 
 
 def decode_item_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item request with the numbers in its path or the id in its query."""
-    return _decode(spark, data_dir, requests.decode_items).drop("op")
+    return _decode(spark, data_dir, "item").drop("op")
 
 
 def decode_control_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request to the word counter's control routes as the command that it stands for."""
-    return _decode(spark, data_dir, requests.decode_controls)
+    return _decode(spark, data_dir, "control")
 
 
 CONTROL_COMMANDS_SQL = """
@@ -81,14 +79,14 @@ def player_registry_from_requests(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def api_response_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status and JSON body with which each request of the log is answered."""
+    """The status and JSON body of each request's answer, and the records of all listings."""
     return stores.replay_responses(
         spark,
         table_path(data_dir, "api_requests"),
         table_path(data_dir, "guitars"),
         table_path(data_dir, "players"),
         scratch_folder(spark, "responses"),
-    )
+    ).drop("listing")
 
 
 def stream_request_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,11 +107,9 @@ FROM api_requests
 """
 
 
-def _decode(
-    spark: SparkSession, data_dir: str, decoder: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _decode(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
     """Copies are dropped after decoding, so that commands and not bodies are shuffled."""
-    decoded = decoder(load_table(spark, data_dir, "api_requests"))
+    decoded = requests.decode(load_table(spark, data_dir, "api_requests"), service)
     return decoded.drop(*requests.RAW_COLUMNS, "reject_reason").distinct()
 
 

@@ -20,10 +20,10 @@ def export_json(
     lines = rows.withColumn("value", record.encode())
     table = VersionedTable(rows.sparkSession, path)
     if folder_per is None:
-        table.commit([table.stage(lines.select("value"), "text")])
+        table.replace(lines.select("value"), "text")
     else:
         listed = lines.select("value", _folder_name(F.col(folder_per)).alias("listing"))
-        table.commit([table.stage(listed, "text", partition_by=["listing"])])
+        table.replace(listed, "text", partition_by=["listing"])
 
 
 def read_export(spark: SparkSession, record: RecordFormat, path: str) -> DataFrame:

@@ -5,15 +5,13 @@ from __future__ import annotations
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.sinks.tables import publish
 
 Sink = Literal["parquet", "console", "noop"]
 
-# Printed rows are gathered in one process, so the console shows no more than this at a time.
-CONSOLE_ROWS = 1_000
-
 
 def write_result(rows: DataFrame, sink: Sink, path: str | None = None) -> None:
     """Publish `rows` at `path`, print them, or compute and discard them."""
@@ -21,7 +19,7 @@ def write_result(rows: DataFrame, sink: Sink, path: str | None = None) -> None:
     if sink == "parquet":
         publish(rows, path)
     elif sink == "console":
-        rows.show(CONSOLE_ROWS, truncate=False)
+        print_rows(rows)
     else:
         discard(rows)
 
@@ -29,8 +27,17 @@ def write_result(rows: DataFrame, sink: Sink, path: str | None = None) -> None:
 def result_writer(stream: DataFrame, sink: Sink, path: str | None = None) -> DataStreamWriter:
     """The streaming form of `write_result`. The Parquet sink takes each row exactly once."""
     _check(sink, path)
-    options = {"parquet": {"path": path}, "console": {"numRows": CONSOLE_ROWS, "truncate": False}}
-    return stream.writeStream.format(sink).options(**options.get(sink, {}))
+    if sink == "console":
+        return stream.writeStream.foreachBatch(lambda batch, _: print_rows(batch))
+    writer = stream.writeStream.format(sink)
+    return writer.option("path", path) if sink == "parquet" else writer
+
+
+def print_rows(rows: DataFrame) -> None:
+    """Print every row as a line of JSON, holding only one partition at a time."""
+    line = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    for (text,) in rows.select(line).toLocalIterator():
+        print(text)
 
 
 def discard(rows: DataFrame) -> None:

@@ -1,26 +1,35 @@
 """Output tables that are written first and committed afterwards.
 
 Every write goes to a new subfolder, and one journal record then makes it current. A failed run
-therefore leaves the previous result readable, a job may read the table that it is replacing,
-and nothing below an output path is ever deleted.
+therefore leaves the previous result readable, and a job may read the table that it is replacing.
+Nothing that an earlier run wrote is ever deleted. It is set aside, for a retention job to expire.
 """
 
 from __future__ import annotations
 
 import logging
+import re
+from abc import ABC, abstractmethod
+from collections import deque
 from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.filesystem import Location
+from tallymill.filesystem import Location, OwnFolder
 from tallymill.sinks.journal import Journal
 from tallymill.sources.sequences import empty_source
 
 log = logging.getLogger(__name__)
 
-_DATA_PREFIX = "data-"
+# A merged table keeps this many replaced snapshots, for readers that are still at work on them.
+KEPT_SNAPSHOTS = 3
+
+# Spark and other tools pass over a name that begins with '_', and enter one of the form key=value.
+_WRITTEN_HERE = re.compile(r"(?:_draft-|_retired-|data-|version=v)[0-9a-f]{32}")
+_VERSION_PREFIX = "version=v"
 
 
 class VersionedTable:
@@ -31,16 +40,29 @@ class VersionedTable:
         self.path = path
         self.journal = Journal(spark, f"{path}/_commits")
 
-    def stage(
-        self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    def replace(
+        self, rows: DataFrame, file_format: str, partition_by: Sequence[str] = (), **facts: object
     ) -> str:
-        """Write `rows` to a new subfolder that no reader sees yet, and return its name."""
-        name = f"{_DATA_PREFIX}{uuid4().hex}"
-        rows.write.format(file_format).partitionBy(*partition_by).save(f"{self.path}/{name}")
-        return name
+        """Make `rows` the content, and return the path of their subfolder.
+
+        It is then the only visible one, so any tool can read the table's path as it is.
+        """
+        draft = OwnFolder(self.spark, self.path, "_draft")
+        try:
+            rows.write.save(draft.path, file_format, "append", list(partition_by))
+        except BaseException:
+            draft.remove()
+            raise
+        name = f"{_VERSION_PREFIX}{uuid4().hex}"
+        draft.move_to(self._subfolder(name))
+        self.commit([name], **facts)
+        for replaced in self._unused_names():
+            if replaced.startswith(_VERSION_PREFIX):
+                self._retire(replaced)
+        return f"{self.path}/{name}"
 
     def commit(self, names: Sequence[str], **facts: object) -> None:
-        """Make the staged subfolders current, in one step with any facts that belong to them."""
+        """Make the written subfolders current, in one step with any facts that belong to them."""
         self.journal.append(names=list(names), **facts)
 
     def names(self) -> list[str]:
@@ -52,21 +74,25 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """Replaced and uncommitted subfolders, which may be expired while no job is running."""
-        current = set(self.names())
-        return [
-            f"{self.path}/{name}"
-            for name in Location(self.spark, self.path).names()
-            if name.startswith(_DATA_PREFIX) and name not in current
-        ]
+        return [f"{self.path}/{name}" for name in self._unused_names()]
+
+    def _unused_names(self) -> list[str]:
+        written = filter(_WRITTEN_HERE.fullmatch, Location(self.spark, self.path).names())
+        return sorted(set(written) - set(self.names()))
+
+    def _retire(self, name: str) -> None:
+        self._subfolder(name).move_to(self._subfolder(f"_retired-{uuid4().hex}"))
+
+    def _subfolder(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make `rows` the content of the Parquet table at `path`, and return them as stored."""
     table = VersionedTable(rows.sparkSession, path)
-    name = table.stage(rows, partition_by=partition_by)
-    table.commit([name], schema=rows.schema.jsonValue())
-    log.info("published %s/%s", path, name)
-    return _read(rows.sparkSession, [f"{path}/{name}"], rows.schema)
+    folder = table.replace(rows, "parquet", partition_by, schema=rows.schema.jsonValue())
+    log.info("published %s", folder)
+    return _read(rows.sparkSession, [folder], rows.schema)
 
 
 def publish_once(
@@ -91,7 +117,7 @@ def _read(spark: SparkSession, folders: Sequence[str], schema: StructType) -> Da
     return spark.read.schema(schema).parquet(*folders).select(schema.names)
 
 
-class BatchTable(VersionedTable):
+class BatchTable(VersionedTable, ABC):
     """A table fed by numbered batches, which remembers the last one that it took."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
@@ -101,21 +127,35 @@ class BatchTable(VersionedTable):
     def holds(self, batch_id: int) -> bool:
         return batch_id <= self.journal.last().get("batch_id", -1)
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The content as of now. Later commits don't change the returned DataFrame."""
-        return self._scan(self.names())
-
-    def _scan(self, names: Sequence[str]) -> DataFrame:
-        if not names:
-            return empty_source(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{n}" for n in names))
 
 
 class AppendedTable(BatchTable):
-    """A table that grows by whole batches. A batch that is delivered again is ignored."""
+    """A table that grows by whole batches. A batch that is delivered again is ignored.
+
+    Each batch's subfolder is named for its place in the journal, so a reader needs only the
+    journal's length, however many batches there have been.
+    """
 
     def names(self) -> list[str]:
-        return [name for commit in self.journal for name in commit["names"]]
+        return [f"commit_no={number}" for number in range(len(self.journal))]
+
+    def read(self) -> DataFrame:
+        n_commits = len(self.journal)
+        if not n_commits:
+            return empty_source(self.spark, self.schema)
+        written = self.spark.read.schema(f"{self.schema}, commit_no bigint").parquet(self.path)
+        return written.where(F.col("commit_no") < n_commits).drop("commit_no")
+
+    def stage(self, rows: DataFrame) -> str:
+        """Write the next batch, which `read` doesn't show yet, and return its subfolder's name."""
+        name = f"commit_no={len(self.journal)}"
+        if self._subfolder(name).exists():
+            self._retire(name)
+        rows.write.parquet(f"{self.path}/{name}")
+        return name
 
     def append(self, rows: DataFrame, batch_id: int, **facts: object) -> None:
         if not self.holds(batch_id):
@@ -128,6 +168,7 @@ class MergedTable(BatchTable):
     `merge` folds rows of the table's schema into one row for each key, and must give the same
     result whether it sees the rows at once or partly folded. Changes are stored beside the last
     snapshot and folded in by readers. Once there are `max_parts` parts, a new snapshot is made.
+    Of the parts that it has written itself, the table removes those replaced KEPT_SNAPSHOTS ago.
     """
 
     def __init__(
@@ -141,21 +182,40 @@ class MergedTable(BatchTable):
         super().__init__(spark, path, schema)
         self.merge = merge
         self.max_parts = max_parts
+        self._own_parts: list[OwnFolder] = []
+        self._replaced: deque[list[OwnFolder]] = deque()
 
     def is_new(self) -> bool:
         return not len(self.journal)
 
     def seed(self, rows: DataFrame, **facts: object) -> None:
         """Set the initial content, which must have one row for each key."""
-        self.commit([self.stage(rows)], **facts)
+        self.commit([self._stage(rows)], **facts)
 
     def apply(self, changes: DataFrame, **facts: object) -> None:
         """Merge `changes` into the table, committing them together with `facts`."""
         parts = self.names()
-        if len(parts) >= self.max_parts:
-            changes, parts = self._scan(parts).unionByName(changes), []
-        self.commit([*parts, self.stage(self.merge(changes))], **facts)
+        if len(parts) < self.max_parts:
+            self.commit([*parts, self._stage(self.merge(changes))], **facts)
+            return
+        self.commit([self._stage(self.merge(self._scan(parts).unionByName(changes)))], **facts)
+        self._replaced.append(self._own_parts[:-1])
+        del self._own_parts[:-1]
+        if len(self._replaced) > KEPT_SNAPSHOTS:
+            for part in self._replaced.popleft():
+                part.remove()
 
     def read(self) -> DataFrame:
         parts = self.names()
         return self._scan(parts) if len(parts) == 1 else self.merge(self._scan(parts))
+
+    def _stage(self, rows: DataFrame) -> str:
+        part = OwnFolder(self.spark, self.path, "data")
+        self._own_parts.append(part)
+        rows.write.parquet(part.path, mode="append")
+        return part.path.rpartition("/")[2]
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        if not names:
+            return empty_source(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{n}" for n in names))

@@ -7,8 +7,8 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.filesystem import Location
-from tallymill.workspace import scratch_folder
+from tallymill.filesystem import Location, OwnFolder
+from tallymill.workspace import shared_folder
 
 DEFAULT_LOADS = 3
 
@@ -20,10 +20,18 @@ def feed(
 
     A job that is run on every yielded stream stops and restarts between the loads. Rows are
     dealt out at random, so copies of a row can arrive far apart, unless `ascending` names an
-    integer column of which the loads must cover ascending ranges.
+    integer column of which the loads must cover ascending ranges. The delivered copy of the rows
+    is removed once the feed ends.
     """
+    folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "feed")
+    try:
+        yield from _deliver(rows, folder.path, n_loads, ascending)
+    finally:
+        folder.remove()
+
+
+def _deliver(rows: DataFrame, root: str, n_loads: int, ascending: str | None) -> Iterator[DataFrame]:
     spark = rows.sparkSession
-    root = scratch_folder(spark, "feed")
     load_no = _by_range(rows, ascending, n_loads) if ascending else F.floor(F.rand(0) * n_loads)
     rows.withColumn("load_no", load_no).write.partitionBy("load_no").parquet(f"{root}/waiting")
 

@@ -27,6 +27,12 @@ def single_source(spark: SparkSession, value: object, element_type: str = "bigin
     return list_source(spark, [value], element_type)
 
 
+def figures_row(spark: SparkSession, **figures: int) -> DataFrame:
+    """One row with a bigint column for each figure."""
+    columns = (F.lit(value).cast("bigint").alias(name) for name, value in figures.items())
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def empty_source(
     spark: SparkSession, schema: str = "element_no bigint, element bigint"
 ) -> DataFrame:

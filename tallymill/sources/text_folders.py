@@ -2,14 +2,20 @@
 
 Lines end at LF, CRLF or CR. Large files are split among tasks, so no file has to fit in memory.
 A byte-order mark at the very start of a file is its encoding signature and not part of its text.
-As everywhere in Spark, files whose names begin with '_' or '.' are hidden.
+Spark can't read files whose names begin with '_' or '.', so each reader warns of any that it skips.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.filesystem import Location
+
+log = logging.getLogger(__name__)
+
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # The low 33 bits of `monotonically_increasing_id` number the rows of one partition.
@@ -18,11 +24,13 @@ _ROWS_PER_PARTITION = 2**33
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One `line_text` row for each line of the file, or of the files below the folder."""
+    _report_hidden(spark, path)
     return spark.read.text(path, recursiveFileLookup=True).toDF("line_text")
 
 
 def stream_lines(spark: SparkSession, path: str, bytes_per_batch: int | None = None) -> DataFrame:
     """The lines of the text files that arrive below `path`, as a stream of whole files."""
+    _report_hidden(spark, path)
     reader = spark.readStream
     if bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
@@ -31,6 +39,7 @@ def stream_lines(spark: SparkSession, path: str, bytes_per_batch: int | None = N
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """One (`file_path`, `file_text`) row for each file, for small files that are one record."""
+    _report_hidden(spark, path)
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     return files.select("_metadata.file_path", F.col("value").alias("file_text"))
 
@@ -57,3 +66,8 @@ def write_texts(texts: DataFrame, column: str, path: str, texts_per_file: int =
         .mode("append")
         .text(path)
     )
+
+
+def _report_hidden(spark: SparkSession, path: str) -> None:
+    for hidden in Location(spark, path).hidden_paths():
+        log.warning("skipping %s, whose name hides it from Spark", hidden)

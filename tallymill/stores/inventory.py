@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.values import first_match
+from tallymill.operators import timelines
 from tallymill.operators.joins import lookup_many
 from tallymill.operators.json_records import Member, RecordFormat
 from tallymill.operators.keyed import insert_records, next_free_id, number_new_records
 from tallymill.operators.running import Total, running
 from tallymill.operators.slicing import Slices
-from tallymill.operators.timelines import listing_members, listing_sizes
 from tallymill.workspace import materialize
 
 # A guitar as the API sends and receives it. Its id is the key and not a member.
@@ -226,12 +226,19 @@ def listing_requests(commands: DataFrame) -> DataFrame:
 
 def list_sizes(guitar_timeline: DataFrame, commands: DataFrame) -> DataFrame:
     """Each listing request with the `n_records` that it returns at its moment."""
-    return listing_sizes(guitar_timeline, listing_requests(commands), listings_of)
+    return timelines.listing_sizes(guitar_timeline, listing_requests(commands), listings_of)
 
 
-def list_members(guitar_timeline: DataFrame, requests: DataFrame) -> DataFrame:
-    """The guitars that the latest of the `listing_requests` for each listing returns."""
-    return listing_members(guitar_timeline, "guitar_id", requests, listings_of)
+def list_members(guitar_timeline: DataFrame) -> DataFrame:
+    """The guitars of each listing, with the stretch of the log for which it held them as such."""
+    return timelines.listing_members(guitar_timeline, "guitar_id", listings_of)
+
+
+def list_replies(guitar_timeline: DataFrame, commands: DataFrame) -> DataFrame:
+    """The guitars that all listing requests return (see `timelines.listing_replies`)."""
+    changes = timelines.listing_changes(guitar_timeline, listings_of)
+    replies = timelines.listing_replies(changes, "guitar_id", listing_requests(commands))
+    return replies.select("*", "record.*").drop("record")
 
 
 def stockout_spells(guitar_timeline: DataFrame) -> DataFrame:

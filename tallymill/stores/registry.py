@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.values import first_match
+from tallymill.operators import timelines
 from tallymill.operators.json_records import Member, RecordFormat
 from tallymill.operators.keyed import latest_per_key
 from tallymill.operators.running import Latest, running
 from tallymill.operators.slicing import Slices
-from tallymill.operators.timelines import listing_members, listing_sizes
 
 # A player as the API sends and receives one.
 PLAYER_RECORD = RecordFormat(
@@ -143,14 +143,21 @@ def listing_requests(commands: DataFrame) -> DataFrame:
 
 
 def _class_listing(character_class: Column) -> Column:
-    return F.concat(F.lit("class/"), character_class)
+    return F.concat(F.lit("class:"), character_class)
 
 
 def list_sizes(player_timeline: DataFrame, commands: DataFrame) -> DataFrame:
     """Each listing request with the `n_records` that it returns at its moment."""
-    return listing_sizes(player_timeline, listing_requests(commands), listings_of)
+    return timelines.listing_sizes(player_timeline, listing_requests(commands), listings_of)
 
 
-def list_members(player_timeline: DataFrame, requests: DataFrame) -> DataFrame:
-    """The players that the latest of the `listing_requests` for each listing returns."""
-    return listing_members(player_timeline, "nickname", requests, listings_of)
+def list_members(player_timeline: DataFrame) -> DataFrame:
+    """The players of each listing, with the stretch of the log for which it held them as such."""
+    return timelines.listing_members(player_timeline, "nickname", listings_of)
+
+
+def list_replies(player_timeline: DataFrame, commands: DataFrame) -> DataFrame:
+    """The players that all listing requests return (see `timelines.listing_replies`)."""
+    changes = timelines.listing_changes(player_timeline, listings_of)
+    replies = timelines.listing_replies(changes, "nickname", listing_requests(commands))
+    return replies.select("*", "record.*").drop("record")

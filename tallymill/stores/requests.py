@@ -1,6 +1,6 @@
 """Decode a raw HTTP request log into typed commands.
 
-Each decoder keeps the requests of its own service, with their columns, and adds:
+Decoding keeps the columns of a service's requests, and adds:
 
 - `op`, the command that the method and path select, or null if there is no such route;
 - `outcome`: 'ok', 'not_found' without a route, or 'bad_request' for a faulty argument;
@@ -57,7 +57,29 @@ def service_of(uri: Column) -> Column:
     return first_match(cases, OTHER_SERVICE)
 
 
-def decode_guitars(requests: DataFrame) -> DataFrame:
+def decode(requests: DataFrame, service: str) -> DataFrame:
+    """The decoded requests to one of the services."""
+    return _DECODERS[service](requests.where(F.col("uri").startswith(SERVICE_PREFIXES[service])))
+
+
+def decode_all(requests: DataFrame) -> DataFrame:
+    """Decode every request in one pass: `seq`, and a struct for each service, null if not its own."""
+    rows = requests.select("seq", F.struct(*RAW_COLUMNS).alias("raw"))
+    for service, decoder in _DECODERS.items():
+        is_own = F.col("raw.uri").startswith(SERVICE_PREFIXES[service])
+        shown = rows.withColumns({name: F.when(is_own, F.col("raw")[name]) for name in RAW_COLUMNS})
+        decoded = decoder(shown)
+        command = F.when(is_own, F.struct(*decoded.columns[len(shown.columns) :]))
+        rows = decoded.select(*rows.columns, command.alias(service))
+    return rows.drop("raw")
+
+
+def accepted(decoded: DataFrame) -> DataFrame:
+    """The well-formed requests, which are a command log for their store."""
+    return decoded.where(F.col("outcome") == "ok")
+
+
+def _decode_guitars(requests: DataFrame) -> DataFrame:
     """Guitar store requests, with `guitar_id`, `quantity`, `in_stock`, `make` and `model`.
 
     POST /api/guitar/inventory?id=&quantity=   adjust
@@ -70,7 +92,7 @@ def decode_guitars(requests: DataFrame) -> DataFrame:
     is_get, is_post = _method_is("GET"), _method_is("POST")
     at_store = path_of(uri) == "/api/guitar"
     at_inventory = path_of(uri) == "/api/guitar/inventory"
-    with_raw = _requests_to(requests, "guitar").withColumns(
+    with_raw = requests.withColumns(
         {f"_{name}": raw_parameter(uri, name) for name in ("id", "quantity", "inStock")}
     )
     routed = compute_once(
@@ -109,7 +131,7 @@ def decode_guitars(requests: DataFrame) -> DataFrame:
     )
 
 
-def decode_players(requests: DataFrame) -> DataFrame:
+def _decode_players(requests: DataFrame) -> DataFrame:
     """Player registry requests, with `nickname`, `character_class` and `player_level`.
 
     GET    /api/player/class/{class}   list_class
@@ -121,7 +143,7 @@ def decode_players(requests: DataFrame) -> DataFrame:
     """
     uri, op = F.col("uri"), F.col("op")
     is_get = _method_is("GET")
-    with_raw = _requests_to(requests, "player").withColumns(
+    with_raw = requests.withColumns(
         {
             "_class_segment": F.regexp_extract(path_of(uri), r"\A/api/player/class/([^/]+)\z", 1),
             "_name_segment": F.regexp_extract(path_of(uri), r"\A/api/player/([^/]+)\z", 1),
@@ -161,7 +183,7 @@ def decode_players(requests: DataFrame) -> DataFrame:
     )
 
 
-def decode_items(requests: DataFrame) -> DataFrame:
+def _decode_items(requests: DataFrame) -> DataFrame:
     """Item requests of any method, with `number1`, `number2` and `item_id`.
 
     /api/item/{number1}/{number2}   echo_numbers, for two unsigned numbers that fit 32 bits
@@ -170,7 +192,7 @@ def decode_items(requests: DataFrame) -> DataFrame:
     uri, op = F.col("uri"), F.col("op")
     pattern = r"\A/api/item/([0-9]+)/([0-9]+)\z"
     with_raw = compute_once(
-        _requests_to(requests, "item"),
+        requests,
         _first=parse_integer(F.regexp_extract(path_of(uri), pattern, 1), "int"),
         _second=parse_integer(F.regexp_extract(path_of(uri), pattern, 2), "int"),
         _id=raw_parameter(uri, "id"),
@@ -195,28 +217,20 @@ def decode_items(requests: DataFrame) -> DataFrame:
     )
 
 
-def decode_controls(requests: DataFrame) -> DataFrame:
+def _decode_controls(requests: DataFrame) -> DataFrame:
     """Requests that control the word counter (see CONTROL_ROUTES). They take no arguments."""
     path = path_of(F.col("uri"))
     op = first_match([(path == route, name) for route, name in CONTROL_ROUTES.items()])
-    routed = _requests_to(requests, "control").withColumn("op", F.when(_method_is("GET"), op))
+    routed = requests.withColumn("op", F.when(_method_is("GET"), op))
     return _conclude(routed, requests.columns, F.lit(None))
 
 
-def decode_others(requests: DataFrame) -> DataFrame:
-    """The requests that address no service, all of which are 'not_found'."""
-    strays = requests.where(service_of(F.col("uri")) == OTHER_SERVICE)
-    routed = strays.withColumn("op", F.lit(None).cast("string"))
-    return _conclude(routed, requests.columns, F.lit(None))
-
-
-def accepted(decoded: DataFrame) -> DataFrame:
-    """The well-formed requests, which are a command log for their store."""
-    return decoded.where(F.col("outcome") == "ok")
-
-
-def _requests_to(requests: DataFrame, service: str) -> DataFrame:
-    return requests.where(F.col("uri").startswith(SERVICE_PREFIXES[service]))
+_DECODERS = {
+    "guitar": _decode_guitars,
+    "player": _decode_players,
+    "item": _decode_items,
+    "control": _decode_controls,
+}
 
 
 def _method_is(method: str) -> Column:

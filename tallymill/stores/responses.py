@@ -1,90 +1,138 @@
-"""The HTTP responses to decoded requests: `seq`, `service`, `op`, `status`, `response_body`.
+"""The HTTP responses to a request log: `seq`, `row_label`, `last_seq`, `status`, `body`, `listing`.
 
-A request without a route gets 404 and one with a faulty argument 400. A write gets 200 and no
-body, even if it names a record that doesn't exist.
+Each request has one row labelled 'response'. A request without a route gets 404 and one with a
+faulty argument 400. A write gets 200 and no body, even if it names a record that doesn't exist.
+Looking up an absent guitar gives 404, and an absent player 200 with no body.
 
-A listing is answered by {"listing": name, "asOf": seq, "count": n}. Writing out its members would
-repeat the whole store for every such request, so they are read from the timeline on demand.
+Writing out each listing's array would repeat the whole store for every such request. Instead its
+response names the `listing`, and a row labelled 'record:<key>' holds one member of that listing
+for all its requests from `seq` to `last_seq`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from types import ModuleType
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.values import first_match
-from tallymill.stores import inventory, registry
-from tallymill.stores.requests import OTHER_SERVICE, accepted
+from tallymill.operators import timelines
+from tallymill.operators.json_records import RecordFormat
+from tallymill.stores import inventory, registry, requests
+from tallymill.workspace import materialize
 
 STATUS_OF_OUTCOME = {"ok": 200, "bad_request": 400, "not_found": 404}
+RESPONSE_LABEL = "response"
+RECORD_LABEL = "record:"
 
-
-def guitar_responses(decoded: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Answer guitar requests. Looking up a guitar that doesn't exist yet gives 404."""
-    finds = inventory.command_replies(timeline).where(F.col("op") == "find")
-    is_found = F.col("succeeded")
-    lookups = _responses(
-        finds,
-        "guitar",
-        F.when(is_found, 200).otherwise(404),
-        F.when(is_found, inventory.GUITAR_RECORD.encode()),
-    )
-    listings = _listings(inventory.list_sizes(timeline, accepted(decoded)), "guitar")
-    return _acknowledgements(decoded, "guitar", "create", "adjust").union(lookups).union(listings)
-
-
-def player_responses(decoded: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Answer player requests. Looking up an absent player gives 200 with no body."""
-    body = F.when(F.col("found"), registry.PLAYER_RECORD.encode())
-    gets = registry.lookup_replies(timeline).withColumn("op", F.lit("get"))
-    lookups = _responses(gets, "player", F.lit(200), body)
-    listings = _listings(registry.list_sizes(timeline, accepted(decoded)), "player")
-    return _acknowledgements(decoded, "player", "upsert", "delete").union(lookups).union(listings)
-
-
-def item_responses(decoded: DataFrame) -> DataFrame:
-    """Answer item requests by echoing their arguments."""
-    echo = F.to_json(F.struct("number1", "number2", F.col("item_id").alias("id")))
-    return _by_outcome(decoded, "item", F.when(F.col("outcome") == "ok", echo))
-
-
-def control_responses(decoded: DataFrame, line_offset: int = 0) -> DataFrame:
-    """Answer control requests. `line_offset` is what the counter reports when it is asked."""
-    offset = F.to_json(F.struct(F.lit(line_offset).alias("value")))
-    return _by_outcome(decoded, "control", F.when(F.col("op") == "get_offset", offset))
+_READING_OPS = ("find", "get", "list_all", "list_stock", "list_class")
 
 
-def other_responses(decoded: DataFrame) -> DataFrame:
-    """Answer the requests that address no service."""
-    return _by_outcome(decoded, OTHER_SERVICE, F.lit(None))
+def answer_all(
+    log: DataFrame, guitars: DataFrame, players: DataFrame, line_offset: int = 0
+) -> DataFrame:
+    """Replay a log against both stores. `line_offset` is what the counter reports when asked."""
+    decoded = materialize(requests.decode_all(log), "decoded")
+    guitar = _Service("guitar", inventory, inventory.GUITAR_RECORD, "guitar_id", guitars, decoded)
+    player = _Service("player", registry, registry.PLAYER_RECORD, "nickname", players, decoded)
 
-
-def listing_requests(responses: DataFrame, service: str) -> DataFrame:
-    """The `seq` and `listing` of a service's listing responses, for its store's `list_members`."""
-    listing = F.get_json_object("response_body", "$.listing").alias("listing")
-    return responses.where(F.col("service") == service).select("seq", listing).dropna()
-
-
-def _acknowledgements(decoded: DataFrame, service: str, *write_ops: str) -> DataFrame:
-    needs_no_state = (F.col("outcome") != "ok") | F.col("op").isin(*write_ops)
-    return _by_outcome(decoded.where(needs_no_state), service, F.lit(None))
-
-
-def _listings(sizes: DataFrame, service: str) -> DataFrame:
-    summary = F.struct("listing", F.col("seq").alias("asOf"), F.col("n_records").alias("count"))
-    return _responses(sizes, service, F.lit(200), F.to_json(summary))
+    asked = materialize(guitar.listing_requests().union(player.listing_requests()), "listings")
+    changes = guitar.listing_changes().union(player.listing_changes())
+    records = timelines.listing_replies(changes, "row_label", asked).select(
+        "first_seq", "row_label", "last_seq", F.lit(200), "record", "listing"
+    )
+    return (
+        _stateless_responses(decoded, line_offset)
+        .union(guitar.lookups("find", status_if_absent=404))
+        .union(player.lookups("get", status_if_absent=200))
+        .union(_responses(asked, F.lit(200), F.lit(None), F.col("listing")))
+        .union(records)
+    )
 
 
-def _by_outcome(decoded: DataFrame, service: str, body: Column) -> DataFrame:
-    cases = [(F.col("outcome") == outcome, code) for outcome, code in STATUS_OF_OUTCOME.items()]
-    return _responses(decoded, service, first_match(cases), body).distinct()
+def listed_records(answers: DataFrame, seq: int) -> DataFrame:
+    """The `row_label` and `body` of each record that the listing request `seq` returns."""
+    is_response = F.col("row_label") == RESPONSE_LABEL
+    response = answers.where(is_response & (F.col("seq") == seq)).first()
+    if response is None or response.listing is None:
+        raise LookupError(f"request {seq} asked for no listing")
+    spans = (F.col("seq") <= seq) & (F.col("last_seq") >= seq)
+    records = answers.where(~is_response & (F.col("listing") == response.listing) & spans)
+    return records.select("row_label", "body")
+
+
+def json_array(records: DataFrame) -> Iterator[str]:
+    """The text of the array of `listed_records`, in pieces, fetched a partition at a time."""
+    yield "["
+    for place, record in enumerate(records.select("body").toLocalIterator()):
+        yield f",{record.body}" if place else record.body
+    yield "]"
+
+
+class _Service:
+    """A store's part in the replay, with its keys and records as they are sent."""
+
+    def __init__(
+        self,
+        name: str,
+        store: ModuleType,
+        record: RecordFormat,
+        key: str,
+        stored: DataFrame,
+        decoded: DataFrame,
+    ) -> None:
+        self._store, self._record, self._key = store, record, key
+        self._listing = F.concat(F.lit(f"{name}/"), "listing").alias("listing")
+        self._commands = requests.accepted(decoded.select("seq", f"{name}.*"))
+        self._timeline = materialize(store.timeline(stored, self._commands), "timeline")
+
+    def lookups(self, op: str, status_if_absent: int) -> DataFrame:
+        status = F.when(F.isnull("after"), status_if_absent).otherwise(200)
+        return _responses(self._timeline.where(F.col("op") == op), status, self._json("after"))
+
+    def listing_requests(self) -> DataFrame:
+        return self._store.listing_requests(self._commands).select("seq", self._listing)
+
+    def listing_changes(self) -> DataFrame:
+        label = F.concat(F.lit(RECORD_LABEL), F.col(self._key).cast("string")).alias("row_label")
+        changes = timelines.listing_changes(self._timeline, self._store.listings_of)
+        return changes.select(self._listing, label, "seq", self._json("before"), self._json("after"))
+
+    def _json(self, state: str) -> Column:
+        def field(name: str) -> Column:
+            return F.col(name) if name == self._key else F.col(state)[name]
+
+        return F.when(F.isnotnull(state), self._record.encode(field)).alias(state)
+
+
+def _stateless_responses(decoded: DataFrame, line_offset: int) -> DataFrame:
+    """The responses that no store has to be read for."""
+    op, outcome = (
+        F.coalesce(*(F.col(service)[name] for service in requests.SERVICE_PREFIXES))
+        for name in ("op", "outcome")
+    )
+    status = first_match([(outcome == name, code) for name, code in STATUS_OF_OUTCOME.items()], 404)
+    echo = F.struct("item.number1", "item.number2", F.col("item.item_id").alias("id"))
+    body = first_match(
+        [
+            (F.col("item.outcome") == "ok", F.to_json(echo)),
+            (op == "get_offset", F.to_json(F.struct(F.lit(line_offset).alias("value")))),
+        ]
+    )
+    reads_store = ((outcome == "ok") & op.isin(*_READING_OPS)).eqNullSafe(True)
+    return _responses(decoded.where(~reads_store), status, body).distinct()
 
 
-def _responses(rows: DataFrame, service: str, status: Column, body: Column) -> DataFrame:
+def _responses(
+    rows: DataFrame, status: Column, body: Column, listing: Column | None = None
+) -> DataFrame:
     return rows.select(
         "seq",
-        F.lit(service).alias("service"),
-        "op",
+        F.lit(RESPONSE_LABEL).alias("row_label"),
+        F.col("seq").alias("last_seq"),
         status.cast("bigint").alias("status"),
-        body.cast("string").alias("response_body"),
+        body.cast("string").alias("body"),
+        F.lit(listing).cast("string").alias("listing"),
     )

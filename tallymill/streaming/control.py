@@ -1,110 +1,124 @@
-"""A paced word count that is driven by a stream of control commands."""
+"""A running word count that is driven by a stream of control commands."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import measure
-from tallymill.operators.progress import END_OF_FILE, job_states, totals_below
-from tallymill.operators.running import Total, running
-from tallymill.operators.slicing import Slices
-from tallymill.operators.word_counts import line_counts
-from tallymill.sinks.tables import AppendedTable, publish_once
-from tallymill.streaming.base import BatchwiseJob
+from tallymill.operators.progress import job_states
+from tallymill.operators.word_counts import counted_lines, sum_or_zero
+from tallymill.sinks.tables import AppendedTable
+from tallymill.streaming.base import BatchwiseJob, never
+from tallymill.streaming.file_count import DEFAULT_BATCH_LINES
+from tallymill.streaming.ledger import CountLedger, Progress
 from tallymill.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 _STATE_TYPES = {
     "seq": "bigint",
     "is_active": "boolean",
     "current_file": "string",
     "start_seq": "bigint",
     "start_offset": "bigint",
-    "steps": "bigint",
 }
-_IDLE = dict.fromkeys(_STATE_TYPES) | {"is_active": False, "steps": 0}
+_IDLE = dict.fromkeys(_STATE_TYPES) | {"is_active": False}
 
 
 class ControlledCount(BatchwiseJob):
     """Obeys 'start', 'stop' and 'resume' commands, and answers each 'get_offset'.
 
-    A 'start' begins a new count of its file at its offset. While the count is active, it advances
-    by `pace` line numbers from one command to the next. Progress is thus measured on the log and
-    not on a clock, which makes the answers the same for every division into batches and after any
-    restart. Batches must cover ascending ranges of `seq`, and a command from a past range is
-    taken for a redelivery.
+    The job takes the commands that are waiting, counts the next stretch of its file if it is then
+    active, commits that progress, and looks for commands again. A 'start' abandons the count before
+    it and begins a new one, of its file from its offset. Only counting moves the offset.
 
-    An answer gives the count's `start_seq`, `file_path` and `is_active`, the `lines_done` and
-    `total_words` since its start, and the `lines_left` in its file.
+    An answer gives the count's `start_seq`, `file_path` and `is_active`, with the progress that it
+    had committed when the question arrived: none, if it arrived together with the 'start'. Batches
+    must cover ascending ranges of `seq`. A command from a past range is taken for a redelivery,
+    and skipped with a warning.
     """
 
     SCHEMA = (
-        "seq bigint, start_seq bigint, file_path string, is_active boolean, lines_done bigint,"
-        " total_words bigint, lines_left bigint"
+        "seq bigint, start_seq bigint, file_path string, is_active boolean, line_offset bigint,"
+        " n_lines bigint, total_words bigint"
     )
 
     def __init__(
-        self, spark: SparkSession, path: str, line_tasks: DataFrame, pace: int = 50
+        self,
+        spark: SparkSession,
+        path: str,
+        line_tasks: DataFrame,
+        lines_per_batch: int = DEFAULT_BATCH_LINES,
     ) -> None:
         super().__init__(spark, path)
         self.table = AppendedTable(spark, f"{path}/answers", self.SCHEMA)
+        self._ledger = CountLedger(spark, path)
         self._line_tasks = line_tasks
-        self._pace = pace
+        self._lines_per_batch = lines_per_batch
+
+    def run(
+        self, stream: DataFrame, every: str | None = None, until: Callable[[], bool] = never
+    ) -> None:
+        """Work until `until()` or, without `every`, until there is nothing left to do."""
+        while not until():
+            super().run(stream)
+            if not self._count_next_stretch():
+                if every is None:
+                    return
+                self._await_command(stream, every, until)
 
     def state(self) -> dict:
         """The counter's state after the last committed command, whose `seq` it includes."""
         return self.table.journal.last().get("state", _IDLE)
 
+    def progress(self) -> Progress:
+        """What the current count has committed."""
+        state = self.state()
+        if self._ledger.journal.last().get("start_seq") == state["start_seq"]:
+            return self._ledger.progress()
+        return Progress(line_offset=state["start_offset"])
+
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         before = self.state()
-        if before["seq"] is not None:
-            batch = batch.where(F.col("seq") > before["seq"])
-        states = materialize(self._advance(batch, before), "paced-states")
-        after = states.orderBy(F.desc("seq")).select(*_STATE_TYPES).first()
-        answers = self._answer(states.where(F.col("op") == "get_offset"))
-        self.table.append(answers, batch_id, state=after.asDict() if after else before)
-
-    def _advance(self, commands: DataFrame, before: dict) -> DataFrame:
-        """The state after each command, with the `steps` granted to the count so far."""
         initial = {name: F.lit(before[name]).cast(kind) for name, kind in _STATE_TYPES.items()}
-        states = materialize(job_states(commands, initial), "states")
-        slices = Slices.sample(states, "seq", key="start_seq")
-        paced = running(states, slices, steps=Total(F.col("is_active").cast("int")))
-        continues = F.col("start_seq").eqNullSafe(initial["start_seq"])
-        inherited = F.when(continues, initial["steps"]).otherwise(0)
-        return paced.withColumn("steps", F.col("steps") + inherited)
-
-    def _answer(self, questions: DataFrame) -> DataFrame:
-        first_line = F.coalesce("start_offset", F.lit(0))
-        steps_taken = F.col("steps") - F.col("is_active").cast("int")
-        next_line = F.coalesce(F.try_add(first_line, steps_taken * self._pace), F.lit(END_OF_FILE))
-        requests = questions.withColumnRenamed("current_file", "file_path")
-        totals = totals_below(
-            self._lines_of(requests.select("file_path")),
-            requests,
-            skipped=first_line,
-            reached=next_line,
-            whole=F.lit(END_OF_FILE),
+        is_past = (F.col("seq") <= initial["seq"]).eqNullSafe(True)
+        if n_skipped := batch.where(is_past).count():
+            log.warning("batch %d: skipped %d commands from past ranges", batch_id, n_skipped)
+        states = materialize(job_states(batch.where(~is_past), initial), "states")
+
+        is_current = F.col("start_seq").eqNullSafe(initial["start_seq"])
+        untouched = Progress(line_offset=F.col("start_offset"))
+        figures = (
+            F.when(is_current, committed).otherwise(fresh).cast("bigint").alias(name)
+            for name, committed, fresh in zip(Progress._fields, self.progress(), untouched)
         )
-
-        def between(lower: str, upper: str, figure: str) -> Column:
-            return F.col(upper)[figure] - F.col(lower)[figure]
-
-        return totals.select(
-            "seq",
-            "start_seq",
-            "file_path",
-            "is_active",
-            between("skipped", "reached", "n_lines").alias("lines_done"),
-            between("skipped", "reached", "total_words").alias("total_words"),
-            between("reached", "whole", "n_lines").alias("lines_left"),
+        answers = states.where(F.col("op") == "get_offset").select(
+            "seq", "start_seq", F.col("current_file").alias("file_path"), "is_active", *figures
         )
+        after = states.orderBy(F.desc("seq")).select(*_STATE_TYPES).first()
+        self.table.append(answers, batch_id, state=after.asDict() if after else before)
 
-    def _lines_of(self, files: DataFrame) -> DataFrame:
-        """The counted lines of at least these files. The texts are read only once for the job."""
-        lines = publish_once(
-            files.sparkSession, f"{self.path}/lines", lambda: line_counts(self._line_tasks)
-        )
-        if measure(files).fits_broadcast:
-            return lines.join(F.broadcast(files), "file_path", "left_semi")
-        return lines
+    def _count_next_stretch(self) -> bool:
+        """Count and commit the next lines, unless the count is stopped or finished."""
+        state, done, line_no = self.state(), self.progress(), F.col("line_no")
+        if not state["is_active"] or state["current_file"] is None:
+            return False
+        is_left = (F.col("file_path") == state["current_file"]) & (line_no >= done.line_offset)
+        left = self._line_tasks.where(is_left)
+        first = left.agg(F.min(line_no)).first()[0]
+        if first is None:
+            return False
+        stretch = counted_lines(left.where(line_no < first + self._lines_per_batch))
+        last, n_lines, n_words = stretch.agg(
+            F.max(line_no), F.count("*"), sum_or_zero("n_words")
+        ).first()
+        reached = Progress(last + 1, done.n_lines + n_lines, done.total_words + n_words)
+        self._ledger.save(reached, start_seq=state["start_seq"])
+        return True
+
+    def _await_command(self, stream: DataFrame, every: str, until: Callable[[], bool]) -> None:
+        n_batches = len(self.table.journal)
+        super().run(stream, every, lambda: len(self.table.journal) > n_batches or until())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,9 +76,9 @@ class AcknowledgedSink(BatchwiseJob):
         self.table.commit([name], batch_id=batch_id)
         self._events.append(event="acknowledged", batch_id=batch_id)
 
-    def events(self) -> list[dict]:
+    def events(self) -> Iterator[dict]:
         """What happened, in order: 'initialized', 'acknowledged', 'failed' and 'completed'."""
-        return list(self._events)
+        return iter(self._events)
 
 
 class Counter(BatchwiseJob):

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators import paging
+from tallymill.operators.joins import Size, enrich, measure
 from tallymill.sinks.results import result_writer
-from tallymill.sinks.tables import MergedTable, publish_once, read_published
+from tallymill.sinks.tables import AppendedTable, MergedTable, publish, read_published
 from tallymill.sources.schemas import SCHEMAS
 from tallymill.streaming.base import BatchwiseJob, StreamJob
 from tallymill.streaming.redelivery import first_deliveries
+from tallymill.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -34,14 +36,30 @@ class Notifier(StreamJob):
         self._seed = seed
         self._roster = f"{path}/roster"
         self._output = f"{path}/notifications"
+        self._on_call: tuple[DataFrame, Size] | None = None
 
     def staff(self, roster: DataFrame, contacts: DataFrame) -> None:
-        """Fix who is on call. The job keeps its first roster, so no restart changes a draw."""
-        publish_once(self.spark, self._roster, lambda: paging.on_call(roster, contacts))
+        """Say who is on call and how to reach them, before running.
+
+        The job keeps its first roster, so that no restart changes a draw, and warns of another.
+        The addresses are always those given here.
+        """
+        try:
+            places = read_published(self.spark, self._roster)
+        except FileNotFoundError:
+            places = publish(paging.number_places(roster), self._roster)
+        else:
+            kept = places.select(roster.columns)
+            if not kept.exceptAll(roster).union(roster.exceptAll(kept)).isEmpty():
+                log.warning("the roster has changed, but %s keeps its first one", self.path)
+        on_call = materialize(enrich(places, contacts, "engineer"), "on-call")
+        self._on_call = on_call, measure(on_call)
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:
-        roster = read_published(self.spark, self._roster)
-        assigned = paging.assign_roster(first_deliveries(stream, "event_id"), roster, self._seed)
+        if self._on_call is None:
+            raise RuntimeError("call staff() before run()")
+        alerts = first_deliveries(stream, "event_id")
+        assigned = paging.draw_places(alerts, *self._on_call, self._seed)
         status = F.when(F.isnotnull("email"), "sent").otherwise("failed")
         notifications = paging.with_notice(assigned).drop("slot").withColumn("status", status)
         writer = result_writer(notifications, "parquet", self._output).partitionBy("status")
@@ -63,6 +81,39 @@ class Notifier(StreamJob):
         return self.spark.read.schema(self.SCHEMA).parquet(self._output)
 
 
+class ServicePager(BatchwiseJob):
+    """Asks the caller's `lookup` whom to page for each alert, and appends a notification.
+
+    Batches must cover ascending ranges of `event_id`, and the notifications are numbered in that
+    order throughout. An alert from a past range is taken for a redelivery, and skipped with a
+    warning. If a call fails or times out, the run fails and its batch stays unpublished. The next
+    run begins with that batch. No mail is sent.
+    """
+
+    SCHEMA = "event_id bigint, notification_no bigint, email string, message string"
+
+    def __init__(self, spark: SparkSession, path: str, lookup: paging.Lookup) -> None:
+        super().__init__(spark, path)
+        self.table = AppendedTable(spark, f"{path}/notifications", self.SCHEMA)
+        self._lookup = lookup
+
+    def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
+        committed = self.table.journal.last()
+        n_sent, last_id = committed.get("n_sent", 0), committed.get("last_id")
+        is_new = F.lit(True) if last_id is None else F.col("event_id") > last_id
+        n_new, n_skipped, last_id = batch.agg(
+            F.count_distinct(F.when(is_new, F.col("event_id"))),
+            F.count_if(~is_new),
+            F.greatest(F.max("event_id"), F.lit(last_id)),
+        ).first()
+        if n_skipped:
+            log.warning("batch %d: skipped %d alerts from past ranges", batch_id, n_skipped)
+        alerts = paging.number_alerts(batch.where(is_new), n_new, "notification_no", n_sent)
+        answered = paging.ask_for_addresses(alerts, n_new, self._lookup, batch.columns)
+        notifications = paging.with_notice(answered.select("event_id", "notification_no", "email"))
+        self.table.append(notifications, batch_id, n_sent=n_sent + n_new, last_id=last_id)
+
+
 class Bursts(BatchwiseJob):
     """Groups each application's alerts into bursts, which end at a pause longer than `gap`.
 

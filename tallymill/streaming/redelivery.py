@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
 def first_deliveries(stream: DataFrame, *identity: str) -> DataFrame:
     """The first of the rows that agree in `identity`. Only that is kept in the stream's state."""
-    return combine_copies(stream).dropDuplicates(list(identity))
+    return combine_copies(stream, *identity).dropDuplicates(list(identity))
 
 
-def combine_copies(rows: DataFrame) -> DataFrame:
-    """Drop the exact copies that lie close together, without a shuffle.
+def combine_copies(rows: DataFrame, *identity: str) -> DataFrame:
+    """Keep one of the rows that agree in `identity` and lie close together, without a shuffle.
 
     On a stream, `dropDuplicates` sends every copy of a row to the same task, so a sender caught
     in a retry loop would swamp that task. No built-in operator thins a stream within its
@@ -24,7 +25,8 @@ def combine_copies(rows: DataFrame) -> DataFrame:
     # A nested function travels with the task, so executors need no copy of the package.
     def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+            keys = batch.select(identity).append_column("_place", pa.array(np.arange(len(batch))))
+            groups = pa.Table.from_batches([keys]).group_by(list(identity), use_threads=False)
+            yield batch.take(groups.aggregate([("_place", "min")])["_place_min"].combine_chunks())
 
     return rows.mapInArrow(distinct_rows, rows.schema)

@@ -2,18 +2,11 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.operators.word_counts import add_totals, total_words
-from tallymill.sinks.journal import Journal
-from tallymill.sinks.tables import MergedTable
 from tallymill.sources.text_folders import stream_lines
 from tallymill.streaming.base import BatchwiseJob
-from tallymill.streaming.word_counts import TOTAL_SCHEMA
-
-log = logging.getLogger(__name__)
+from tallymill.streaming.ledger import CountLedger
 
 
 class ResumableWordCount(BatchwiseJob):
@@ -26,8 +19,7 @@ class ResumableWordCount(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.table = MergedTable(spark, f"{path}/total", TOTAL_SCHEMA, add_totals, max_parts=1)
-        self._commands = Journal(spark, f"{path}/commands")
+        self.table = CountLedger(spark, path)
 
     def start(
         self,
@@ -37,43 +29,32 @@ class ResumableWordCount(BatchwiseJob):
         max_batches: int | None = None,
     ) -> None:
         """Begin counting `input_path`. It returns under the same conditions as `resume`."""
-        if len(self._commands):
-            raise FileExistsError(f"{self.path} already holds a count; resume it instead")
-        self._commands.append(command="start", path=input_path, bytes_per_batch=bytes_per_batch)
+        self.table.start(path=input_path, bytes_per_batch=bytes_per_batch)
         self._count(every, max_batches)
 
     def resume(self, every: str | None = None, max_batches: int | None = None) -> None:
         """Count on until stopped, `max_batches` are done or, without `every`, no input is left."""
-        self._record("resume")
+        self.table.record("resume")
         self._count(every, max_batches)
 
     def stop(self) -> None:
         """Ask the running count to stop once its current batch is committed."""
-        self._record("stop")
-
-    def is_stopped(self) -> bool:
-        return self._commands.last().get("command") == "stop"
+        self.table.record("stop")
 
     def offset(self) -> DataFrame:
         """One row: the `line_offset` and `total_words` committed so far, or zeros."""
-        return self.read().withColumnRenamed("n_lines", "line_offset")
+        return self.table.offset()
 
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.apply(total_words(batch), batch_id=batch_id)
-        log.info("committed batch %d of the count in %s", batch_id, self.path)
-
-    def _record(self, command: str) -> None:
-        if not len(self._commands):
-            raise FileNotFoundError(f"no count has been started in {self.path}")
-        self._commands.append(command=command)
+        self.table.count(batch, batch_id=batch_id)
 
     def _count(self, every: str | None, max_batches: int | None) -> None:
-        source = next(iter(self._commands))
+        source = self.table.settings()
         done_before = len(self.table.journal)
 
         def should_stop() -> bool:
             done = len(self.table.journal) - done_before
-            return self.is_stopped() or (max_batches is not None and done >= max_batches)
+            return self.table.is_stopped() or (max_batches is not None and done >= max_batches)
 
         lines = stream_lines(self.spark, source["path"], source["bytes_per_batch"])
         self.run(lines, every, until=should_stop)

@@ -8,7 +8,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.filesystem import OwnFolder
 
@@ -67,3 +68,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession, label)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """`materialize`, with the number of rows, which is noted while they are written."""
+    written = Observation()
+    table = materialize(rows.observe(written, F.count("*").alias("n_rows")), label)
+    return table, written.get["n_rows"]

@@ -22,7 +22,9 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+    session = build_session(
+        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "3g"}
+    )
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -40,14 +42,20 @@ def small_slices(monkeypatch):
     monkeypatch.setattr(slicing, "SAMPLES_PER_SLICE", 4)
 
 
+def stored_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return stored_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return stored_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -38,6 +38,18 @@ def test_a_few_huge_lines_do_not_upset_the_sample(spark):
     assert 1_000 < result.sampled_lines <= 2_000
 
 
+def test_the_sample_grows_with_the_table_and_keeps_its_budget(spark):
+    def estimate(n_lines, words_per_line):
+        text = f"repeat('word ', {words_per_line} + id % 3)"
+        tasks = spark.range(n_lines).selectExpr("'/f' file_path", "id line_no", f"{text} line_text")
+        return estimates.estimate_total_words(tasks).first()
+
+    for n_lines, words_per_line in [(400_000, 1), (30_000, 500)]:
+        result = estimate(n_lines, words_per_line)
+        assert 0.08 * n_lines < result.sampled_lines <= 0.1 * n_lines
+        assert result.estimated_words == pytest.approx(n_lines * (words_per_line + 1), rel=0.01)
+
+
 def test_vocabulary_sizes(spark, data_dir):
     tokens = defaultdict(Counter)
     for task in records(data_dir, "line_tasks"):

@@ -5,6 +5,7 @@ import threading
 import time
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException, SparkRuntimeException
 
 from tallymill.operators import joins, paging
@@ -105,3 +106,20 @@ def test_one_failed_call_fails_the_job(spark):
     answers = map_concurrent(spark.range(9).coalesce(1), lambda n: 1 // n, "id", "answer", "bigint")
     with pytest.raises(PythonException, match="ZeroDivisionError"):
         answers.collect()
+
+
+@pytest.mark.parametrize("limit", [10, 10_000])
+def test_the_query_depends_on_its_lookup_at_any_roster_size(spark, awkward_dir, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    with pytest.raises(PythonException, match="ZeroDivisionError"):
+        plans.pager_concurrent_lookup(spark, awkward_dir, lambda alert: 1 // 0).collect()
+    with pytest.raises(PythonException, match="TimeoutError"):
+        plans.pager_concurrent_lookup(spark, awkward_dir, lambda alert: time.sleep(3)).collect()
+
+
+def test_the_calls_are_made_by_many_tasks(spark, awkward_dir):
+    def own_task(alert):
+        return str(TaskContext.get().partitionId())
+
+    answers = tuples(plans.pager_concurrent_lookup(spark, awkward_dir, own_task))
+    assert len({task for _, _, task in answers}) >= min(4, spark.sparkContext.defaultParallelism)

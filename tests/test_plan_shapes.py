@@ -4,8 +4,10 @@ import re
 
 import pytest
 
-from tallymill.operators import joins
+from tallymill.operators import joins, slicing
 from tallymill.operators.elements import take_first
+from tallymill.operators.progress import count_from_offsets
+from tallymill.operators.running import assign_ids
 from tallymill.plans import elements, guitars, paging, players, progress, requests, word_counts
 from tallymill.plans.text_statistics import top_words_per_file, word_frequencies
 from tallymill.sources.tables import load_table
@@ -106,3 +108,22 @@ def test_the_roster_is_broadcast_only_while_it_is_small(spark, small_dir, monkey
     assert "SortMergeJoin" not in plan_of(paging.pager_seeded_assignment(spark, small_dir))
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10)
     assert "Broadcast" not in plan_of(paging.pager_seeded_assignment(spark, small_dir))
+
+
+def test_progress_marks_shuffle_files_and_not_lines(spark, small_dir):
+    plan = plan_of(progress.progress_marks(spark, small_dir))
+    steps = re.findall(r"Generate posexplode|Exchange \w+", plan)
+    assert steps[:2] == ["Generate posexplode", "Exchange hashpartitioning"]
+
+
+def test_files_that_no_count_asks_for_are_dropped_as_they_are_read(spark, small_dir):
+    tables = (load_table(spark, small_dir, name) for name in ("count_commands", "line_tasks"))
+    assert re.search("BroadcastHashJoin .* LeftSemi", plan_of(count_from_offsets(*tables)))
+
+
+def test_a_large_table_gets_more_tasks_than_the_session_has_partitions(spark, monkeypatch):
+    monkeypatch.setattr(slicing, "TARGET_SLICE_ROWS", 50)
+    rows = spark.range(1_000)
+    numbered = assign_ids(rows, slicing.Slices.sample(rows, "id"), "place")
+    assert re.search(r"hashpartitioning\(_slice#\d+, 20\)", plan_of(numbered))
+    assert numbered.where("id != place").isEmpty()

@@ -35,7 +35,6 @@ STATEMENTS = {
     progress.resumable_word_count: word_counts.WORD_TOTAL_SQL,
     progress.word_count_offset_report: progress.OFFSET_REPORT_SQL,
     progress.word_count_from_offsets: progress.COUNTS_FROM_OFFSETS_SQL,
-    progress.word_count_live_control: progress.OFFSET_ANSWERS_SQL,
     progress.count_job_states: progress.JOB_STATES_SQL,
     progress.word_count_in_rounds: progress.SAVED_PROGRESS_SQL,
     progress.progress_marks: progress.PROGRESS_MARKS_SQL,
@@ -88,6 +87,7 @@ STATEMENTS = {
     paging.pager_seeded_assignment: paging.ASSIGNMENT_SQL,
     paging.pager_application_pages: paging.PAGE_TEXTS_SQL,
     paging.pager_concurrent_lookup: paging.ADDRESS_REPLIES_SQL,
+    paging.pager_service_stream: paging.SERVICE_NOTIFICATIONS_SQL,
     paging.pager_engineer_load: paging.ENGINEER_LOAD_SQL,
     paging.stream_pager_bursts: paging.BURSTS_SQL,
 }

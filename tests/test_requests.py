@@ -2,8 +2,11 @@
 
 import json
 
+import pytest
+
 from tallymill.jobs import records as record_jobs
 from tallymill.jobs import stores as store_jobs
+from tallymill.jobs import word_count
 from tallymill.plans import requests
 from tallymill.sinks.tables import read_published
 from tallymill.sources.tables import table_path
@@ -100,33 +103,56 @@ def response_to(command, reply):
     return 200, None
 
 
-def test_every_request_gets_its_response(spark, data_dir):
-    expected = expected_responses(data_dir)
-    responses = tuples(requests.api_response_replay(spark, data_dir))
-    assert sorted(seq for seq, *_ in responses) == sorted(expected)
-    for seq, _, _, status, text in responses:
+def replay(spark, data_dir, output_path, count_path=None):
+    inputs = [table_path(data_dir, name) for name in ("api_requests", "guitars", "players")]
+    return store_jobs.replay_responses(spark, *inputs, str(output_path), count_path)
+
+
+def test_every_request_gets_its_response_and_every_listing_its_records(spark, data_dir, tmp_path):
+    expected, rows = expected_responses(data_dir), replay(spark, data_dir, tmp_path).collect()
+    responses = [row for row in rows if row.row_label == "response"]
+    members = [
+        (row, tuple(json.loads(row.body).values())) for row in rows if row.row_label != "response"
+    ]
+    assert sorted(row.seq for row in responses) == sorted(expected)
+    for seq, _, last_seq, status, text, listing in responses:
         wanted_status, wanted_body = expected[seq]
-        body = text and json.loads(text)
-        assert status == wanted_status
+        assert (last_seq, status) == (seq, wanted_status)
         if isinstance(wanted_body, list):
-            assert (body["asOf"], body["count"]) == (seq, len(wanted_body))
+            listed = [m for r, m in members if r.listing == listing and r.seq <= seq <= r.last_seq]
+            assert text is None and sorted(listed) == sorted(wanted_body)
         else:
-            assert body == wanted_body
+            assert (text and json.loads(text)) == wanted_body
 
 
-def test_a_listing_response_leads_to_its_members(spark, awkward_dir, tmp_path):
-    inputs = [table_path(awkward_dir, name) for name in ("api_requests", "guitars", "players")]
-    responses = store_jobs.replay_responses(spark, *inputs, str(tmp_path))
-    listings = responses.where("status = 200 AND op LIKE 'list%'")
-    one_of_each = {
-        (service, json.loads(text)["listing"]): seq
-        for seq, service, _, _, text in sorted(tuples(listings))
-    }
-    expected = expected_responses(awkward_dir)
-    assert len(one_of_each) > 6
-    for (service, _), seq in one_of_each.items():
-        members = store_jobs.read_listing(spark, str(tmp_path), service, seq)
-        assert_rows(members.drop("seq", "listing", "guitar_id"), expected[seq][1])
+def test_a_short_log_is_answered(spark, tmp_path, capsys):
+    # The requests are made up for the test.
+    uris = ["/api/guitar", "/api/guitar", "/api/player", "/api/test/get_offset", "/nowhere"]
+    log = [(seq, None, "GET", uri, None) for seq, uri in enumerate(uris)]
+    deliver(tmp_path / "api_requests.parquet", "api_requests", log)
+    deliver(tmp_path / "guitars.parquet", "guitars", [(7, "Elm", "1", 0), (8, "Elm", "1", 0)])
+    deliver(tmp_path / "players.parquet", "players", [("b", "Orc", 2)])
+    guitar = '{"make":"Elm","model":"1","quantity":0}'
+    assert_rows(
+        requests.api_response_replay(spark, str(tmp_path)),
+        [
+            *((seq, "response", seq, 200, None) for seq in range(3)),
+            (3, "response", 3, 200, '{"value":0}'),
+            (4, "response", 4, 404, None),
+            (0, "record:7", 1, 200, guitar),
+            (0, "record:8", 1, 200, guitar),
+            (2, "record:b", 2, 200, '{"nickname":"b","characterClass":"Orc","level":2}'),
+        ],
+    )
+
+    (tmp_path / "text").write_text("a\nb\nc\n")
+    word_count.count_file(spark, f"{tmp_path}/text", f"{tmp_path}/count", stop_offset=2)
+    answers = replay(spark, tmp_path, tmp_path / "out", f"{tmp_path}/count")
+    assert answers.where("seq = 3").first().body == '{"value":2}'
+    store_jobs.print_listing(spark, f"{tmp_path}/out", 1)
+    assert json.loads(capsys.readouterr().out) == [json.loads(guitar)] * 2
+    with pytest.raises(LookupError):
+        store_jobs.read_listing(spark, f"{tmp_path}/out", 3)
 
 
 # Made-up requests, some of them deliberately faulty.
@@ -174,3 +200,13 @@ def test_ingest_keeps_rejected_bodies_unchanged(spark, tmp_path):
             (2, WRITES[1][-1], None, None, None, "wrong_type", "quarantined"),
         ],
     )
+
+
+def test_bodies_beyond_the_parsers_limits_are_quarantined_as_malformed(spark, tmp_path):
+    extras = ["[" * 900 + "]" * 900, "1" * 900, "[" * 1_100 + "]" * 1_100, "1" * 1_100]
+    bodies = [f'{{"make": "Oak", "model": "1", "extra": {extra}}}' for extra in extras]
+    posts = [(seq, None, "POST", "/api/guitar", body) for seq, body in enumerate(bodies)]
+    log = deliver(tmp_path / "log", "api_requests", posts)
+    loaded = record_jobs.ingest_posts(spark, "guitar", log, f"{tmp_path}/out")
+    reasons = [None, None, "malformed", "malformed"]
+    assert_rows(loaded.select("seq", "reject_reason"), list(enumerate(reasons)))

@@ -1,5 +1,6 @@
 """Text folders, committed tables and scratch space."""
 
+import json
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -11,12 +12,14 @@ from tallymill.operators.word_counts import add_totals
 from tallymill.sinks.journal import Journal
 from tallymill.sinks.results import write_result
 from tallymill.sinks.tables import (
+    KEPT_SNAPSHOTS,
     AppendedTable,
     MergedTable,
     VersionedTable,
     publish,
     read_published,
 )
+from tallymill.sources.feeds import feed
 from tallymill.sources.schemas import SCHEMAS
 from tallymill.sources.tables import read_table, table_path
 from tallymill.sources.text_folders import BYTE_ORDER_MARK, read_lines, write_texts
@@ -57,18 +60,36 @@ def test_a_failed_write_leaves_the_previous_table_in_place(spark, tmp_path):
     with pytest.raises(Exception, match="broken on purpose"):
         publish(spark.range(5).where(F.raise_error("broken on purpose").isNull()), str(tmp_path))
     assert_rows(read_published(spark, str(tmp_path)), [(0,), (1,)])
+    assert_rows(spark.read.parquet(str(tmp_path)).select("id"), [(0,), (1,)])
+    assert not VersionedTable(spark, str(tmp_path)).unused_folders()
 
 
-def test_publishing_deletes_nothing(spark, tmp_path):
+def test_publishing_sets_the_old_version_aside_and_deletes_nothing(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
+    (tmp_path / "version=mine").mkdir()
     first = publish(spark.range(2), str(tmp_path))
-    table = VersionedTable(spark, str(tmp_path))
-    replaced = table.folders()
     publish(first.select((F.col("id") + 5).alias("id")), str(tmp_path))
     assert_rows(read_published(spark, str(tmp_path)), [(5,), (6,)])
-    assert_rows(first, [(0,), (1,)])
-    assert table.unused_folders() == replaced
+    (replaced,) = VersionedTable(spark, str(tmp_path)).unused_folders()
+    assert_rows(spark.read.parquet(replaced), [(0,), (1,)])
     assert (tmp_path / "notes.txt").read_text() == "keep me"
+    assert (tmp_path / "version=mine").is_dir()
+
+
+def test_plain_spark_reads_just_the_latest_version(spark, tmp_path):
+    for start in (0, 5):
+        rows = spark.range(start, start + 2).withColumn("parity", F.col("id") % 2)
+        publish(rows, str(tmp_path), partition_by=["parity"])
+    assert_rows(spark.read.parquet(str(tmp_path)).drop("version"), [(5, 1), (6, 0)])
+
+
+def test_hidden_text_files_are_reported(spark, tmp_path, caplog):
+    (tmp_path / "sub").mkdir()
+    for name in ("seen.txt", "_first.txt", "sub/.second.txt"):
+        (tmp_path / name).write_text("a line\n")
+    (tmp_path / "_SUCCESS").touch()
+    assert read_lines(spark, str(tmp_path)).count() == 1
+    assert [Path(record.args[0]).name for record in caplog.records] == ["_first.txt", ".second.txt"]
 
 
 def test_the_wrong_table_is_refused_as_input(spark, awkward_dir, tmp_path):
@@ -87,6 +108,36 @@ def test_a_redelivered_batch_is_appended_once(spark, tmp_path):
     assert_rows(table.read(), [(0,), (1,)])
 
 
+def test_reading_many_batches_opens_no_journal_record(spark, tmp_path, monkeypatch):
+    table = AppendedTable(spark, str(tmp_path), "id bigint")
+    for batch_id in range(12):
+        table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    table.stage(spark.range(99, 100))
+    monkeypatch.setattr(Journal, "_read", Mock(side_effect=AssertionError))
+    assert_rows(AppendedTable(spark, str(tmp_path), "id bigint").read(), [(n,) for n in range(12)])
+
+
+def test_a_merged_table_releases_only_its_own_old_snapshots(spark, tmp_path):
+    schema = "n_lines bigint, total_words bigint"
+    earlier, table = (MergedTable(spark, str(tmp_path), schema, add_totals, 1) for _ in range(2))
+    earlier.seed(frame(spark, schema, [(0, 0)]))
+    (seeded,) = earlier.folders()
+    for _ in range(10):
+        table.apply(frame(spark, schema, [(1, 2)]))
+    assert_rows(table.read(), [(10, 20)])
+    assert len(table.unused_folders()) == KEPT_SNAPSHOTS + 1
+    assert seeded in table.unused_folders()
+
+
+def test_a_feed_removes_its_copy_of_the_table(spark):
+    def feeds():
+        return list(Path(workspace.shared_folder(spark)).glob("feed-*"))
+
+    for _ in feed(spark.range(9)):
+        assert len(feeds()) == 1
+    assert not feeds()
+
+
 def test_a_merged_table_keeps_few_parts(spark, tmp_path):
     schema = "key string, n_lines bigint, total_words bigint"
     table = MergedTable(spark, str(tmp_path), schema, lambda t: add_totals(t, "key"), max_parts=3)
@@ -97,13 +148,14 @@ def test_a_merged_table_keeps_few_parts(spark, tmp_path):
 
 
 def test_results_can_be_stored_printed_or_discarded(spark, tmp_path, capsys):
-    rows = spark.range(4_711, 4_712)
+    rows = spark.range(2_500)
     write_result(rows, "parquet", str(tmp_path))
-    assert_rows(read_published(spark, str(tmp_path)), [(4_711,)])
+    assert_rows(read_published(spark, str(tmp_path)), [(n,) for n in range(2_500)])
     write_result(rows, "noop")
     assert capsys.readouterr().out == ""
     write_result(rows, "console")
-    assert "4711" in capsys.readouterr().out
+    printed = map(json.loads, capsys.readouterr().out.splitlines())
+    assert [row["id"] for row in printed] == list(range(2_500))
     with pytest.raises(ValueError, match="needs a path"):
         write_result(rows, "parquet")
 

@@ -93,6 +93,42 @@ def test_player_replies_and_listings(spark, awkward_dir):
     assert_rows(players.player_replay(spark, awkward_dir).drop("last_seq"), state.rows())
 
 
+def runs_of(answers):
+    """Fold (listing, seq, records by key) into one row for each run of equal records."""
+    finished, open_runs = [], {}
+    for listing, seq, returned in answers:
+        earlier, current = open_runs.get(listing, {}), {}
+        for member in returned.items():
+            first_seq, _, n_requests = earlier.pop(member, (seq, None, 0))
+            current[member] = first_seq, seq, n_requests + 1
+        finished.append((listing, earlier))
+        open_runs[listing] = current
+    return [
+        (listing, key, *run, *record)
+        for listing, runs in [*finished, *open_runs.items()]
+        for (key, record), run in runs.items()
+    ]
+
+
+def test_every_guitar_listing_is_answered_in_full(spark, data_dir):
+    store, answers = by_hand.Store(records(data_dir, "guitars")), []
+    for command in in_order(data_dir, "guitar_commands"):
+        if isinstance(listed := store.obey(command), list):
+            by_stock = "in_stock" if command.in_stock else "out_of_stock"
+            returned = {key: guitar for key, guitar in store.guitars.items() if guitar in listed}
+            answers.append(("all" if command.op == "list_all" else by_stock, command.seq, returned))
+    assert_rows(guitars.guitar_listing_replies(spark, data_dir), runs_of(answers))
+
+
+def test_every_player_listing_is_answered_in_full(spark, data_dir):
+    state, answers = by_hand.Registry(records(data_dir, "players")), []
+    for command in in_order(data_dir, "player_commands"):
+        if isinstance(listed := state.obey(command), list):
+            listing = "all" if command.op == "list_all" else f"class:{command.character_class}"
+            answers.append((listing, command.seq, {player[0]: player[1:] for player in listed}))
+    assert_rows(players.player_listing_replies(spark, data_dir), runs_of(answers))
+
+
 def test_a_log_can_be_replayed_in_two_stretches(spark, awkward_dir):
     stored = load_table(spark, awkward_dir, "guitars")
     log = load_table(spark, awkward_dir, "guitar_commands")
@@ -144,6 +180,7 @@ def test_a_new_export_replaces_the_old_one(spark, tmp_path):
         stored = deliver(tmp_path / model, "guitars", [(1, "Oak", model, 0)])
         exported = record_jobs.export_guitars(spark, stored, f"{tmp_path}/out")
     assert_rows(exported.drop("record_json"), [("Oak", "new", 0)])
+    assert_rows(spark.read.json(f"{tmp_path}/out", recursiveFileLookup=True), [("Oak", "new", 0)])
 
 
 def test_pretty_printed_files_are_ingested(spark, tmp_path):
