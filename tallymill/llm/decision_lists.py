@@ -27,12 +27,19 @@ Rule = tuple[Condition, ...]
 
 
 def learn_rules(
-    examples: Examples, is_target: np.ndarray, min_precision: float, min_support: int
+    examples: Examples,
+    is_target: np.ndarray,
+    min_precision: float,
+    min_support: int,
+    clearance: float = 0.0,
 ) -> list[Rule]:
     """Conjunctions that pick out the target examples, each learned from what the earlier ones left.
 
     A rule is grown on two thirds of these examples and pruned on the other third. Learning ends
     with the first rule that covers fewer than `min_support` targets or lacks `min_precision`.
+
+    Thresholds are chosen as if the other examples lay `clearance` of their standard deviations
+    nearer to the targets. That favours the statistics that part the two by a wide gap.
     """
     rules = []
     is_left = np.ones(len(is_target), bool)
@@ -40,7 +47,7 @@ def learn_rules(
         is_held = np.zeros_like(is_left)
         for members in (is_left & is_target, is_left & ~is_target):
             is_held[np.flatnonzero(members)[2::3]] = True
-        rule = _grow(examples, is_target, is_left & ~is_held)
+        rule = _grow(examples, is_target, is_left & ~is_held, clearance)
         rule = _prune(rule, examples, is_target, is_held)
         is_covered = _covers(rule, examples, is_left)
         covered, held = is_target[is_covered], is_target[is_covered & is_held]
@@ -59,17 +66,15 @@ def _covers(rule: Sequence[Condition], examples: Examples, among: np.ndarray) ->
     return among
 
 
-def _grow(examples: Examples, is_target: np.ndarray, among: np.ndarray) -> Rule:
+def _grow(examples: Examples, is_target: np.ndarray, among: np.ndarray, clearance: float) -> Rule:
     """Add the condition with the best information gain until only targets are covered."""
     rule = []
     while not is_target[among].all():
-        splits = [
-            _best_split(name, is_above, values[among], is_target[among])
+        gain, condition = max(
+            _best_split(name, is_above, values[among], is_target[among], clearance)
             for name, values in examples.items()
             for is_above in (True, False)
-            if np.ptp(values[among]) > 0
-        ]
-        gain, _, condition = max(splits, default=(0, 0, None))
+        )
         if gain <= 0:
             break
         rule.append(condition)
@@ -78,17 +83,17 @@ def _grow(examples: Examples, is_target: np.ndarray, among: np.ndarray) -> Rule:
 
 
 def _best_split(
-    name: str, is_above: bool, values: np.ndarray, is_target: np.ndarray
-) -> tuple[float, float, Condition]:
-    """The best gain, the relative width of the gap that its threshold halves, and its condition."""
-    order = np.argsort(-values if is_above else values)
+    name: str, is_above: bool, values: np.ndarray, is_target: np.ndarray, clearance: float
+) -> tuple[float, Condition]:
+    side = 1 if is_above else -1
+    values = values + ~is_target * side * clearance * values[~is_target].std()
+    order = np.argsort(-side * values)
     values = values[order]
-    ends = np.flatnonzero(np.diff(values))
+    ends = np.flatnonzero(np.diff(values, append=np.inf))
     hits = np.cumsum(is_target[order])[ends]
     gains = hits * np.log2(hits.clip(1) / (ends + 1) / is_target.mean())
-    inside, outside = values[ends[gains.argmax()] :][:2].tolist()
-    gap = abs(inside - outside) / (abs(inside) + abs(outside))
-    return gains.max(), gap, Condition(name, is_above, (inside + outside) / 2)
+    threshold = values[ends[gains.argmax()] :][:2].mean()
+    return gains.max(), Condition(name, is_above, float(threshold))
 
 
 def _prune(rule: Rule, examples: Examples, is_target: np.ndarray, among: np.ndarray) -> Rule:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.decision_lists import Rule, learn_rules
 from tallymill.llm.frames import labelled_sample, unused_name
-from tallymill.llm.text_statistics import SHARES, share, text_counts
+from tallymill.llm.text_statistics import statistics, text_counts
 from tallymill.operators.projection import compute_once
 
 MIN_WORDS = 20
@@ -31,18 +31,21 @@ def fit_quality_rules(
     max_examples: int = 20_000,
     min_precision: float = 0.8,
     min_support: int = 2,
+    clearance: float = 3.0,
 ) -> list[Rule]:
     """Learn rules that reject bad documents, from at most `max_examples` labelled ones.
 
-    See `labelled_sample` for the labels. Without both good and bad examples there are no rules.
+    See `labelled_sample` for the labels and `learn_rules` for the other parameters. Texts too short
+    for the base rules teach nothing. Without both good and bad examples there are no rules.
     """
-    counted = compute_once(
-        labelled_sample(docs, labels, max_examples), counts=text_counts(F.col("text"))
-    )
-    shares = [share(F.col("counts"), name) for name in SHARES]
-    rows = sorted(counted.select("doc_id", "is_good", *shares).collect())
-    is_good, *values = np.array([row[1:] for row in rows], float).reshape(-1, 1 + len(SHARES)).T
-    return learn_rules(dict(zip(SHARES, values)), is_good == 0, min_precision, min_support)
+    sample, counts = labelled_sample(docs, labels, max_examples), F.col("counts")
+    counted = compute_once(sample, counts=text_counts(F.col("text")))
+    figures = statistics(counts)
+    examples = counted.where(counts["n_words"] >= MIN_WORDS)
+    rows = sorted(examples.select("doc_id", "is_good", *figures.values()).collect())
+    is_good, *values = np.array([row[1:] for row in rows], float).reshape(-1, 1 + len(figures)).T
+    by_name = dict(zip(figures, values))
+    return learn_rules(by_name, is_good == 0, min_precision, min_support, clearance)
 
 
 def apply_quality_rules(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -68,8 +71,9 @@ def apply_quality_rules(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def first_match(rules: Sequence[Rule], counts: Column) -> Column:
     """The list as one CASE expression, whose value is the matching rule in words, or null."""
+    figures = statistics(counts)
     cases = F.when(F.lit(False), F.lit(None).cast("string"))
     for rule in rules:
-        tests = (condition.holds(share(counts, condition.statistic)) for condition in rule)
+        tests = (condition.holds(figures[condition.statistic]) for condition in rule)
         cases = cases.when(reduce(and_, tests), " and ".join(map(str, rule)))
     return cases

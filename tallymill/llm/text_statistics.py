@@ -1,4 +1,4 @@
-"""Counts and shares that describe a text's quality, from Spark's built-in functions alone."""
+"""Counts and ratios that describe a text's quality, from Spark's built-in functions alone."""
 
 from __future__ import annotations
 
@@ -18,21 +18,20 @@ _COUNTED_CHARACTERS = {
     "n_exclamations": r"[!?]+",
 }
 
-# Each share is the first count divided by the second.
-SHARES = {
+# Each of these statistics is the first count divided by the second.
+_RATIOS = {
     "mean_word_length": ("word_chars", "n_words"),
     "symbol_share": ("n_symbols", "word_chars"),
     "capital_share": ("n_capitals", "word_chars"),
     "digit_share": ("n_digits", "word_chars"),
     "exclamation_share": ("n_exclamations", "word_chars"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
     "duplicate_line_share": ("n_dup_lines", "n_lines"),
     "words_per_line": ("n_words", "n_lines"),
 }
 
 
 def text_counts(text: Column) -> Column:
-    """A struct of the counts that SHARES names and `n_repeat_words`. Null counts as empty.
+    """A struct of counts of a text's words, lines and characters. Null counts as empty.
 
     Lines end at LF and count only if they have a word. `n_dup_lines` are those equal to an earlier
     one. `n_repeat_words` are the words inside any run of REPEAT_WINDOW words that the text has
@@ -62,10 +61,16 @@ def text_counts(text: Column) -> Column:
     return _let(_let(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0), split), counts)
 
 
-def share(counts: Column, name: str) -> Column:
-    """One of SHARES, from the struct of `text_counts`. It is 0 for a text without words."""
-    part, whole = SHARES[name]
-    return counts[part] / F.greatest(counts[whole], F.lit(1))
+def statistics(counts: Column) -> dict[str, Column]:
+    """Figures that hardly depend on a text's length, from the struct of `text_counts`.
+
+    `word_variety` is log distinct words over log words. All are 0 for a text without words.
+    """
+    n_words, n_distinct = F.greatest(counts["n_words"], F.lit(1)), counts["n_distinct_words"]
+    return {"word_variety": F.log1p(n_distinct) / F.log1p(n_words)} | {
+        name: counts[part] / F.greatest(counts[whole], F.lit(1))
+        for name, (part, whole) in _RATIOS.items()
+    }
 
 
 def _repeat_words(hashes: Column) -> Column:
