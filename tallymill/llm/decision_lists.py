@@ -70,7 +70,7 @@ def _grow(examples: Examples, is_target: np.ndarray, among: np.ndarray, clearanc
     """Add the condition with the best information gain until only targets are covered."""
     rule = []
     while not is_target[among].all():
-        gain, condition = max(
+        gain, _, condition = max(
             _best_split(name, is_above, values[among], is_target[among], clearance)
             for name, values in examples.items()
             for is_above in (True, False)
@@ -84,16 +84,18 @@ def _grow(examples: Examples, is_target: np.ndarray, among: np.ndarray, clearanc
 
 def _best_split(
     name: str, is_above: bool, values: np.ndarray, is_target: np.ndarray, clearance: float
-) -> tuple[float, Condition]:
-    side = 1 if is_above else -1
-    values = values + ~is_target * side * clearance * values[~is_target].std()
-    order = np.argsort(-side * values)
+) -> tuple[float, float, Condition]:
+    """The best gain, the relative width of the gap that its threshold halves, and its condition."""
+    sign = 1 if is_above else -1
+    values = values + ~is_target * sign * clearance * values[~is_target].std()
+    order = np.argsort(-sign * values)
     values = values[order]
     ends = np.flatnonzero(np.diff(values, append=np.inf))
     hits = np.cumsum(is_target[order])[ends]
     gains = hits * np.log2(hits.clip(1) / (ends + 1) / is_target.mean())
-    threshold = values[ends[gains.argmax()] :][:2].mean()
-    return gains.max(), Condition(name, is_above, float(threshold))
+    sides = values[ends[gains.argmax()] :][:2]
+    gap = np.ptp(sides) / (np.abs(sides).sum() or 1)
+    return gains.max(), gap, Condition(name, is_above, float(sides.mean()))
 
 
 def _prune(rule: Rule, examples: Examples, is_target: np.ndarray, among: np.ndarray) -> Rule:
