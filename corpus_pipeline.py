@@ -7,6 +7,7 @@ columns of the documents table, and no others. An empty table stays empty throug
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ from tallymill.llm.line_dedup import remove_boilerplate
 from tallymill.llm.mixing import cycling_weights, plan_mix
 from tallymill.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from tallymill.llm.queries import load_corpus_table
+from tallymill.session import build_session
+from tallymill.sinks.tables import publish
+from tallymill.workspace import scratch_scope
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -80,3 +84,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = settle_steps(spark, name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="holds the documents and labels tables")
+    parser.add_argument("--publish-to", required=True, help="receives the training set")
+    options = parser.parse_args()
+    with scratch_scope():
+        publish(run(build_session(), options.data_dir), options.publish_to)
+
+
+if __name__ == "__main__":
+    main()
