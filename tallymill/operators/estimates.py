@@ -60,7 +60,8 @@ def _chance(n_rows: int, share: float) -> float:
     if n_rows <= ALWAYS_AFFORDABLE_LINES:
         return 1.0
     # Aiming six standard deviations low keeps the sample's random size within the budget.
-    return max(share, ALWAYS_AFFORDABLE_LINES / n_rows) * (1 - 6 / math.sqrt(ALWAYS_AFFORDABLE_LINES))
+    aim = 1 - 6 / math.sqrt(ALWAYS_AFFORDABLE_LINES)
+    return aim * max(share, ALWAYS_AFFORDABLE_LINES / n_rows)
 
 
 def _extrapolate(classes: Sequence[Row], share: float) -> dict[str, int]:

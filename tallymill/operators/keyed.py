@@ -28,12 +28,15 @@ def get_by_key(table: DataFrame, key: str, value: object) -> DataFrame:
 
 def next_free_id(table: DataFrame, key: str) -> int:
     """One more than the table's highest id, or 0 if it is empty."""
-    return table.agg(F.coalesce(F.max(key) + 1, F.lit(0))).first()[0]
+    highest = table.select(key).orderBy(F.desc(key)).first()
+    return 0 if highest is None else highest[0] + 1
 
 
-def number_new_records(table: DataFrame, new: DataFrame, key: str, order_by: str) -> DataFrame:
+def number_new_records(
+    table: DataFrame, new: DataFrame, key: str, order_by: str, n_rows: int | None = None
+) -> DataFrame:
     """Give `new` consecutive ids above the table's, in `order_by` order. Copies count once."""
-    slices = Slices.sample(new, order_by)
+    slices = Slices.sample(new, order_by, n_rows=n_rows)
     return assign_ids(slices.distinct(new), slices, key, start=next_free_id(table, key))
 
 

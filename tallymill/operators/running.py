@@ -7,6 +7,7 @@ once, and the summaries are combined before they are shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -102,7 +103,7 @@ class Upcoming:
     position: str
 
     def in_slice(self, rows: WindowSpec) -> Column:
-        # A frame that reaches to the end is evaluated anew for each row, so this one runs backwards.
+        # A frame up to the end is evaluated anew for each row, so this one runs backwards.
         return F.min(self.value).over(_up_to(rows.orderBy(F.desc(self.position)), 0))
 
     def summarize(self, position: Column) -> Column:
@@ -115,6 +116,26 @@ class Upcoming:
         return F.least(own, others)
 
 
+@dataclass(frozen=True)
+class Overall:
+    """`aggregate`, which is `F.sum`, `F.min` or `F.max`, of `value` over the whole group."""
+
+    aggregate: Callable[[Column], Column]
+    value: Column
+
+    def in_slice(self, rows: WindowSpec) -> Column:
+        return self.aggregate(self.value).over(_up_to(rows, Window.unboundedFollowing))
+
+    def summarize(self, position: Column) -> Column:
+        return self.aggregate(self.value)
+
+    def from_other_slices(self, summary: Column, slices: WindowSpec) -> Column:
+        return self.aggregate(summary).over(_up_to(slices, Window.unboundedFollowing))
+
+    def combine(self, own: Column, others: Column) -> Column:
+        return F.coalesce(others, own)
+
+
 def running(rows: DataFrame, slices: Slices, **measures: Measure) -> DataFrame:
     """Add one column for each measure. No two rows of a group may have the same position."""
     sliced = slices.assign(rows)

@@ -54,12 +54,12 @@ class Slices:
     def sample(
         cls, rows: DataFrame, *order: str, key: str | None = None, n_rows: int | None = None
     ) -> Slices:
-        """Choose cut points for `rows`. Passing a known `n_rows` saves counting them."""
+        """Choose cut points for `rows`. Passing `n_rows`, or a bound on it, saves a count."""
         keys = () if key is None else (key,)
         positions = rows.select(*keys, *order)
         n_rows = positions.count() if n_rows is None else n_rows
         n_slices = _slice_count(rows, n_rows)
-        cuts = _sample_cuts(positions, keys, n_slices / n_rows) if n_slices > 1 else []
+        cuts = _sample_cuts(positions, keys, n_slices, n_rows) if n_slices > 1 else []
         return cls(keys, order, tuple(cuts), positions.schema, n_rows)
 
     @cached_property
@@ -140,10 +140,14 @@ def _slice_count(rows: DataFrame, n_rows: int) -> int:
     return min(wanted, MAX_SLICES, n_rows // MIN_SLICE_ROWS)
 
 
-def _sample_cuts(positions: DataFrame, keys: Sequence[str], slices_per_row: float) -> list[dict]:
+def _sample_cuts(
+    positions: DataFrame, keys: Sequence[str], n_slices: int, n_rows: int
+) -> list[dict]:
     """Sort a sample of about SAMPLES_PER_SLICE rows a slice, and cut after every full run."""
-    sample = positions.sample(min(SAMPLES_PER_SLICE * slices_per_row, 1.0), seed=0)
-    ordered = sample.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("points"))
+    sample = positions.sample(min(SAMPLES_PER_SLICE * n_slices / n_rows, 1.0), seed=0)
+    # As a top-k, whose limit chance never reaches, the sample is gathered in one job and not two.
+    bounded = sample.orderBy(*sample.columns).limit(2 * SAMPLES_PER_SLICE * n_slices + 100)
+    ordered = bounded.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("points"))
 
     def ends_run(point: Column, index: Column) -> Column:
         run_start = F.get("points", index - (SAMPLES_PER_SLICE - 1))

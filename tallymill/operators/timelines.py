@@ -12,8 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import enrich
-from tallymill.operators.running import Following, Latest, Total, Upcoming, running
+from tallymill.operators.running import Following, Latest, Overall, Total, Upcoming, running
 from tallymill.operators.slicing import Slices
 from tallymill.workspace import materialize, materialize_counted
 
@@ -94,8 +93,7 @@ def listing_replies(changes: DataFrame, key: str, requests: DataFrame) -> DataFr
     ended = running(net, slices, end=Following(F.struct("listing", "n_earlier", "previous_seq")))
     end = F.when(F.col("end.listing") == F.col("listing"), F.col("end"))
     runs = ended.where(F.isnotnull("record")).withColumn("end", end)
-    totals = requests.groupBy("listing").agg(F.count("*").alias("n_all"), F.max("seq").alias("final"))
-    return enrich(runs, totals, "listing").select(
+    return runs.select(
         "listing",
         key,
         "first_seq",
@@ -111,16 +109,19 @@ def _net_changes(changes: DataFrame, key: str, requests: DataFrame) -> DataFrame
     rows = changes.select("listing", key, "seq", "before", "after")
     log, n_rows = materialize_counted(rows.unionByName(asked, True), "listing-log")
     asked_at, position = F.col("asked_at"), F.struct("seq")
+    n_asked = asked_at.isNotNull().cast("int")
     placed = running(
         log,
         Slices.sample(log, "seq", key, key="listing", n_rows=n_rows),
-        n_earlier=Total(asked_at.isNotNull().cast("int")),
+        n_earlier=Total(n_asked),
         previous_seq=Latest(asked_at),
+        n_all=Overall(F.sum, n_asked),
+        final=Overall(F.max, asked_at),
         first_seq=Upcoming(asked_at, "seq"),
     )
     return (
         placed.where(asked_at.isNull() & F.isnotnull("first_seq"))
-        .groupBy("listing", key, "n_earlier", "previous_seq", "first_seq")
+        .groupBy("listing", key, "n_earlier", "previous_seq", "n_all", "final", "first_seq")
         .agg(F.min_by("before", position).alias("old"), F.max_by("after", position).alias("record"))
         .where(~F.col("old").eqNullSafe(F.col("record")))
         .drop("old")

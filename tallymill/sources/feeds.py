@@ -30,7 +30,9 @@ def feed(
         folder.remove()
 
 
-def _deliver(rows: DataFrame, root: str, n_loads: int, ascending: str | None) -> Iterator[DataFrame]:
+def _deliver(
+    rows: DataFrame, root: str, n_loads: int, ascending: str | None
+) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     load_no = _by_range(rows, ascending, n_loads) if ascending else F.floor(F.rand(0) * n_loads)
     rows.withColumn("load_no", load_no).write.partitionBy("load_no").parquet(f"{root}/waiting")

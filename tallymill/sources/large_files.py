@@ -66,6 +66,9 @@ def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _splits(lines: DataFrame) -> DataFrame:
     """Each split's `first_row`, its `n_lines`, and the number of lines up to its `end`."""
-    sizes = lines.groupBy("split").agg(F.min("row").alias("first_row"), F.count("*").alias("n_lines"))
+    sizes = lines.groupBy("split").agg(
+        F.min("row").alias("first_row"), F.count("*").alias("n_lines")
+    )
     sizes, n_splits = materialize_counted(sizes, "splits")
-    return running(sizes, Slices.sample(sizes, "split", n_rows=n_splits), end=Total(F.col("n_lines")))
+    slices = Slices.sample(sizes, "split", n_rows=n_splits)
+    return running(sizes, slices, end=Total(F.col("n_lines")))

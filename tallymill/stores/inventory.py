@@ -143,14 +143,15 @@ def lost_adjustments(inventory: DataFrame, commands: DataFrame) -> DataFrame:
     return matched.select(*sent.columns, reason.alias("reason")).where(F.isnotnull("reason"))
 
 
-def timeline(inventory: DataFrame, commands: DataFrame) -> DataFrame:
+def timeline(inventory: DataFrame, commands: DataFrame, n_rows: int | None = None) -> DataFrame:
     """The guitars' timeline (see `operators.timelines`), with each row's `op`.
 
     It has a row for each stored guitar and each 'create', 'adjust' and 'find'. A command that
-    fails has neither a `before` nor an `after`.
+    fails has neither a `before` nor an `after`. `n_rows` is a bound on the number of commands, if
+    one is known.
     """
     op = F.col("op")
-    new = number_new_records(inventory, creates(commands), "guitar_id", "seq")
+    new = number_new_records(inventory, creates(commands), "guitar_id", "seq", n_rows)
     origins = inventory.unionByName(materialize(new, "new-guitars"), allowMissingColumns=True)
     beginnings = origins.select(
         "guitar_id",
@@ -160,7 +161,7 @@ def timeline(inventory: DataFrame, commands: DataFrame) -> DataFrame:
     )
     refused = commands.where((op == "create") & ~is_create()).select("seq", "op").distinct()
     return (
-        _visits(origins, commands.where(op.isin("adjust", "find")))
+        _visits(origins, commands.where(op.isin("adjust", "find")), n_rows)
         .unionByName(beginnings, allowMissingColumns=True)
         .unionByName(refused, allowMissingColumns=True)
     )
@@ -171,11 +172,11 @@ def change_timeline(inventory: DataFrame, commands: DataFrame) -> DataFrame:
     return timeline(inventory, commands.where(F.col("op") != "find"))
 
 
-def _visits(origins: DataFrame, commands: DataFrame) -> DataFrame:
+def _visits(origins: DataFrame, commands: DataFrame, n_rows: int | None) -> DataFrame:
     """Timeline rows for the commands that name a guitar. A find is a change of 0."""
     change = F.when(F.col("op") == "find", 0).otherwise(F.col("quantity")).alias("change")
     visits = commands.select("guitar_id", "seq", "op", change)
-    slices = Slices.sample(visits, "seq", key="guitar_id")
+    slices = Slices.sample(visits, "seq", key="guitar_id", n_rows=n_rows)
     guitars = origins.withColumnRenamed("seq", "since")
     matched = lookup_many(slices.distinct(visits), guitars, slices)
 
@@ -211,7 +212,7 @@ def listings_of(guitar: Column) -> list[Column]:
 
 
 def listing_requests(commands: DataFrame) -> DataFrame:
-    """Each complete 'list_all' and 'list_stock' command once, with the `listing` it asks for."""
+    """The complete 'list_all' and 'list_stock' commands, copies included, with their `listing`."""
     is_stock_list = F.col("op") == "list_stock"
     listing = first_match(
         [
@@ -221,12 +222,13 @@ def listing_requests(commands: DataFrame) -> DataFrame:
         ]
     )
     asked = commands.where(F.col("op").isin("list_all", "list_stock"))
-    return asked.select("seq", "op", listing.alias("listing")).dropna().distinct()
+    return asked.select("seq", "op", listing.alias("listing")).dropna()
 
 
 def list_sizes(guitar_timeline: DataFrame, commands: DataFrame) -> DataFrame:
     """Each listing request with the `n_records` that it returns at its moment."""
-    return timelines.listing_sizes(guitar_timeline, listing_requests(commands), listings_of)
+    requests = listing_requests(commands).distinct()
+    return timelines.listing_sizes(guitar_timeline, requests, listings_of)
 
 
 def list_members(guitar_timeline: DataFrame) -> DataFrame:
@@ -237,7 +239,8 @@ def list_members(guitar_timeline: DataFrame) -> DataFrame:
 def list_replies(guitar_timeline: DataFrame, commands: DataFrame) -> DataFrame:
     """The guitars that all listing requests return (see `timelines.listing_replies`)."""
     changes = timelines.listing_changes(guitar_timeline, listings_of)
-    replies = timelines.listing_replies(changes, "guitar_id", listing_requests(commands))
+    requests = listing_requests(commands).distinct()
+    replies = timelines.listing_replies(changes, "guitar_id", requests)
     return replies.select("*", "record.*").drop("record")
 
 

@@ -91,16 +91,17 @@ def net_changes(registry: DataFrame, commands: DataFrame) -> DataFrame:
     )
 
 
-def timeline(registry: DataFrame, commands: DataFrame) -> DataFrame:
+def timeline(registry: DataFrame, commands: DataFrame, n_rows: int | None = None) -> DataFrame:
     """The players' timeline (see `operators.timelines`), with each row's `op`.
 
-    It has a row for each stored player and each 'upsert', 'delete' and 'get'.
+    It has a row for each stored player and each 'upsert', 'delete' and 'get'. `n_rows` is a bound
+    on the number of commands, if one is known.
     """
     is_get = F.col("op").eqNullSafe("get")
     log = commands.where(_is_upsert() | _is_delete() | is_get).select(
         "nickname", "seq", "op", *_written()
     )
-    slices = Slices.sample(log, "seq", key="nickname")
+    slices = Slices.sample(log, "seq", key="nickname", n_rows=n_rows)
     rows = slices.distinct(log.unionByName(registry, allowMissingColumns=True))
     written = F.when(~is_get, F.struct(*_FIELDS))
     states = running(rows, slices, previous=Latest(written, earlier_only=True))
@@ -135,11 +136,11 @@ def listings_of(player: Column) -> list[Column]:
 
 
 def listing_requests(commands: DataFrame) -> DataFrame:
-    """Each complete 'list_all' and 'list_class' command once, with the `listing` it asks for."""
+    """The complete 'list_all' and 'list_class' commands, copies included, with their `listing`."""
     of_class = _class_listing(F.col("character_class"))
     listing = F.when(F.col("op") == "list_all", "all").otherwise(of_class)
     asked = commands.where(F.col("op").isin("list_all", "list_class"))
-    return asked.select("seq", "op", listing.alias("listing")).dropna().distinct()
+    return asked.select("seq", "op", listing.alias("listing")).dropna()
 
 
 def _class_listing(character_class: Column) -> Column:
@@ -148,7 +149,8 @@ def _class_listing(character_class: Column) -> Column:
 
 def list_sizes(player_timeline: DataFrame, commands: DataFrame) -> DataFrame:
     """Each listing request with the `n_records` that it returns at its moment."""
-    return timelines.listing_sizes(player_timeline, listing_requests(commands), listings_of)
+    requests = listing_requests(commands).distinct()
+    return timelines.listing_sizes(player_timeline, requests, listings_of)
 
 
 def list_members(player_timeline: DataFrame) -> DataFrame:
@@ -159,5 +161,6 @@ def list_members(player_timeline: DataFrame) -> DataFrame:
 def list_replies(player_timeline: DataFrame, commands: DataFrame) -> DataFrame:
     """The players that all listing requests return (see `timelines.listing_replies`)."""
     changes = timelines.listing_changes(player_timeline, listings_of)
-    replies = timelines.listing_replies(changes, "nickname", listing_requests(commands))
+    requests = listing_requests(commands).distinct()
+    replies = timelines.listing_replies(changes, "nickname", requests)
     return replies.select("*", "record.*").drop("record")

@@ -63,7 +63,7 @@ def decode(requests: DataFrame, service: str) -> DataFrame:
 
 
 def decode_all(requests: DataFrame) -> DataFrame:
-    """Decode every request in one pass: `seq`, and a struct for each service, null if not its own."""
+    """Decode all requests in one pass: `seq`, and a struct for each service, or else null."""
     rows = requests.select("seq", F.struct(*RAW_COLUMNS).alias("raw"))
     for service, decoder in _DECODERS.items():
         is_own = F.col("raw.uri").startswith(SERVICE_PREFIXES[service])

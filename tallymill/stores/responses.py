@@ -21,7 +21,7 @@ from tallymill.functions.values import first_match
 from tallymill.operators import timelines
 from tallymill.operators.json_records import RecordFormat
 from tallymill.stores import inventory, registry, requests
-from tallymill.workspace import materialize
+from tallymill.workspace import materialize, materialize_counted
 
 STATUS_OF_OUTCOME = {"ok": 200, "bad_request": 400, "not_found": 404}
 RESPONSE_LABEL = "response"
@@ -34,20 +34,20 @@ def answer_all(
     log: DataFrame, guitars: DataFrame, players: DataFrame, line_offset: int = 0
 ) -> DataFrame:
     """Replay a log against both stores. `line_offset` is what the counter reports when asked."""
-    decoded = materialize(requests.decode_all(log), "decoded")
-    guitar = _Service("guitar", inventory, inventory.GUITAR_RECORD, "guitar_id", guitars, decoded)
-    player = _Service("player", registry, registry.PLAYER_RECORD, "nickname", players, decoded)
-
-    asked = materialize(guitar.listing_requests().union(player.listing_requests()), "listings")
-    changes = guitar.listing_changes().union(player.listing_changes())
-    records = timelines.listing_replies(changes, "row_label", asked).select(
-        "first_seq", "row_label", "last_seq", F.lit(200), "record", "listing"
-    )
+    decoded, n_rows = materialize_counted(requests.decode_all(log), "decoded")
+    guitar = _Service("guitar", inventory, inventory.GUITAR_RECORD, "guitar_id", decoded)
+    player = _Service("player", registry, registry.PLAYER_RECORD, "nickname", decoded)
+    guitar_past, player_past = guitar.timeline(guitars, n_rows), player.timeline(players, n_rows)
+
+    plain = _stateless_responses(decoded, line_offset)
+    plain = plain.union(guitar.listing_responses()).union(player.listing_responses())
+    plain = materialize(plain.distinct(), "responses")
+    changes = guitar.listing_changes(guitar_past).union(player.listing_changes(player_past))
+    records = timelines.listing_replies(changes, "row_label", plain.where(F.isnotnull("listing")))
+    records = records.select("first_seq", "row_label", "last_seq", F.lit(200), "record", "listing")
     return (
-        _stateless_responses(decoded, line_offset)
-        .union(guitar.lookups("find", status_if_absent=404))
-        .union(player.lookups("get", status_if_absent=200))
-        .union(_responses(asked, F.lit(200), F.lit(None), F.col("listing")))
+        plain.union(guitar.lookups(guitar_past, "find", status_if_absent=404))
+        .union(player.lookups(player_past, "get", status_if_absent=200))
         .union(records)
     )
 
@@ -75,30 +75,27 @@ class _Service:
     """A store's part in the replay, with its keys and records as they are sent."""
 
     def __init__(
-        self,
-        name: str,
-        store: ModuleType,
-        record: RecordFormat,
-        key: str,
-        stored: DataFrame,
-        decoded: DataFrame,
+        self, name: str, store: ModuleType, record: RecordFormat, key: str, decoded: DataFrame
     ) -> None:
         self._store, self._record, self._key = store, record, key
         self._listing = F.concat(F.lit(f"{name}/"), "listing").alias("listing")
         self._commands = requests.accepted(decoded.select("seq", f"{name}.*"))
-        self._timeline = materialize(store.timeline(stored, self._commands), "timeline")
 
-    def lookups(self, op: str, status_if_absent: int) -> DataFrame:
+    def timeline(self, stored: DataFrame, n_rows: int) -> DataFrame:
+        return materialize(self._store.timeline(stored, self._commands, n_rows), "timeline")
+
+    def lookups(self, timeline: DataFrame, op: str, status_if_absent: int) -> DataFrame:
         status = F.when(F.isnull("after"), status_if_absent).otherwise(200)
-        return _responses(self._timeline.where(F.col("op") == op), status, self._json("after"))
+        return _responses(timeline.where(F.col("op") == op), status, self._json("after"))
 
-    def listing_requests(self) -> DataFrame:
-        return self._store.listing_requests(self._commands).select("seq", self._listing)
+    def listing_responses(self) -> DataFrame:
+        asked = self._store.listing_requests(self._commands)
+        return _responses(asked, F.lit(200), F.lit(None), self._listing)
 
-    def listing_changes(self) -> DataFrame:
+    def listing_changes(self, timeline: DataFrame) -> DataFrame:
         label = F.concat(F.lit(RECORD_LABEL), F.col(self._key).cast("string")).alias("row_label")
-        changes = timelines.listing_changes(self._timeline, self._store.listings_of)
-        return changes.select(self._listing, label, "seq", self._json("before"), self._json("after"))
+        changes = timelines.listing_changes(timeline, self._store.listings_of)
+        return changes.select(self._listing, label, "seq", *map(self._json, ("before", "after")))
 
     def _json(self, state: str) -> Column:
         def field(name: str) -> Column:

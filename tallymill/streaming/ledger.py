@@ -1,4 +1,4 @@
-"""The durable state of a resumable count: the commands that it was given and how far it has come."""
+"""The durable state of a resumable count: its commands, and how far it has come."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ class Progress(NamedTuple):
 
 
 class CountLedger(BatchTable):
-    """Two journals in the count's folder, so any process can stop the count or ask for its offset."""
+    """Two journals in the count's folder, so any process can stop it or ask for its offset."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, "n_lines bigint, total_words bigint")

@@ -47,7 +47,10 @@ TABLES = {
 EXPECTED = {
     "numbered_lines": ("file_id line_no line_text", [(1, 0, "a . b"), (1, 1, ""), (2, 0, "b b")]),
     "words_per_line": ("line_no n_words", [(0, 2), (1, 3), (3, 0)]),
-    "words_per_folder": ("folder n_lines total_words", [("/", 3, 6), ("/d/", 3, 6), ("/d/e/", 1, 2)]),
+    "words_per_folder": (
+        "folder n_lines total_words",
+        [("/", 3, 6), ("/d/", 3, 6), ("/d/e/", 1, 2)],
+    ),
     "word_frequencies": ("*", [("a", 1, 1), (".", 1, 1), ("b", 3, 2)]),
     "running_words_per_file": ("*", [("/f", 0, 1, 2), ("/f", 1, 2, 5), ("/f", 3, 3, 5)]),
     "missing_line_ranges": ("*", [("/f", 2, 2, 1), ("/f", 4, 5, 2)]),
