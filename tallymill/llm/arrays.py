@@ -94,7 +94,8 @@ class Ragged(NamedTuple):
         return pa.LargeListArray.from_arrays(self.bounds, signed(self.values))
 
     def to_binaries(self) -> pa.Array:
-        buffers = [None, pa.py_buffer(self.bounds * self.values.itemsize), pa.py_buffer(self.values)]
+        offsets = self.bounds * self.values.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.values)]
         return pa.Array.from_buffers(pa.large_binary(), len(self.bounds) - 1, buffers)
 
 

@@ -1,4 +1,4 @@
-"""Read a web page as blocks of text, each with its place in the tree and what its markup implies."""
+"""Read a web page as blocks of text, each with its place in the tree and in the page's layout."""
 
 from __future__ import annotations
 
@@ -33,12 +33,12 @@ _IMPLIED_ENDS = {
 
 # Words in a class, id or role that are customary for what surrounds an article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb"
-    " breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies"
-    " copyright dialog disclaimer foot footer gdpr login masthead menu menubar modal nav navbar"
-    " navigation newsletter notice notices pager pagination popup promo recommended related replies"
-    " reply respond search share sharing side sidebar signup social sponsor sponsored subscribe"
-    " toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner"
+    " breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie"
+    " cookies copyright dialog disclaimer foot footer gdpr login masthead menu menubar modal nav"
+    " navbar navigation newsletter notice notices pager pagination popup promo recommended related"
+    " replies reply respond search share sharing side sidebar signup social sponsor sponsored"
+    " subscribe toolbar topbar widget".split()
 )
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)

@@ -76,7 +76,7 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float]) -> DataFrame:
     """Add `text`, the content blocks of `html` joined by spaces, `n_blocks` and `n_content_blocks`.
 
     Every page is read whole and by itself, so repeated rows give the same text. Null, and a page
-    with nothing but boilerplate, give an empty text. Broken markup is read as far as it makes sense.
+    with nothing but boilerplate, give an empty text. Broken markup never fails the job.
     """
 
     def extract(html: str | None) -> tuple[str, int, int]:

@@ -86,7 +86,8 @@ def _build_index(docs: DataFrame, width: int, threshold: float) -> _Index:
     spark, ratio = docs.sparkSession, Fraction(threshold).limit_denominator(10_000)
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
 
-    outlines = settle(shingles.shingle_sets(docs, width, PROOF_MARGIN * (1 - threshold)), "outlines")
+    proof_share = PROOF_MARGIN * (1 - threshold)
+    outlines = settle(shingles.shingle_sets(docs, width, proof_share), "outlines")
     members = settle(_fold_equal_sets(outlines), "members")
     leaders = members.where((F.col("doc_id") == F.col("set_id")) & (F.col("n_shingles") > 0))
     linkable = settle(_linkable(leaders, outlines, ratio), "linkable")

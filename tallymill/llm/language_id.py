@@ -140,7 +140,7 @@ def _maximise(
 
 
 def _letter_grams(texts: pa.Array, classes: np.ndarray) -> Ragged:
-    """The buckets of each text's n-grams, in lower case with one blank for each run of non-letters."""
+    """The buckets of each text's n-grams, in lower case with a blank between runs of letters."""
     lead = np.arange(GRAM_LENGTH - 1)
     points = code_points(padded(pc.utf8_lower(texts), " " * len(lead), " "))
     is_letter = classes.take(points.values) == LETTER

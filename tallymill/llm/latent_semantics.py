@@ -62,7 +62,7 @@ def _sum_over(
 
 
 def _counts(texts: pa.Array, n_terms: int) -> np.ndarray:
-    """Term counts. Each word is two terms, itself and its shape, so that style counts as topic does.
+    """Term counts. Each word is two terms, itself and its shape, so style counts as topic does.
 
     The shape is that of its first and last byte, and whether it repeats the word before it.
     """

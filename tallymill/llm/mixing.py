@@ -97,8 +97,10 @@ def cycling_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> Data
     return numbered.select("source", F.get(F.lit(list(cycle)), turn).alias("weight"))
 
 
-def _targets(sizes: DataFrame, weights: DataFrame, budget: int | None, max_epochs: int) -> DataFrame:
-    """(source, source_size, target), by raising the words per unit of weight until all are shared."""
+def _targets(
+    sizes: DataFrame, weights: DataFrame, budget: int | None, max_epochs: int
+) -> DataFrame:
+    """(source, source_size, target), by raising the words per unit of weight while any remain."""
     weight, cap = F.col("weight"), F.col("source_size") * max_epochs
     weights = weights.where(weight > 0).groupBy("source").agg(F.max(weight).alias("weight"))
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))

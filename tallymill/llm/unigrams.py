@@ -102,7 +102,9 @@ def _score_common(docs: DataFrame, counts: DataFrame, smoothing: float) -> DataF
             sums = found.holding(logs[found.values]).sums()
             yield block["doc_id"], tokens.sizes, found.sizes, sums, rare.to_lists()
 
-    schema = "doc_id bigint, n_tokens bigint, n_common bigint, common_sum double, rare array<bigint>"
+    schema = (
+        "doc_id bigint, n_tokens bigint, n_common bigint, common_sum double, rare array<bigint>"
+    )
     return emit_rows(docs.select(valid_text(), "doc_id"), schema, compute)
 
 
