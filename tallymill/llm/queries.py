@@ -52,8 +52,11 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 NEAR_DUPLICATE_CLASSES_SQL = f"""
 WITH RECURSIVE worded AS (SELECT doc_id, {_LOWER_WORDS} AS words FROM documents),
 members AS (
-    SELECT DISTINCT doc_id, array_to_string(words[i:i + 3], ' ') AS shingle
-    FROM worded, range(1, greatest(len(words) - 3, least(len(words), 1)) + 1) AS starts(i)
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[i:i + 3], ' ')
+        FOR i IN range(1, greatest(len(words) - 3, least(len(words), 1)) + 1)
+    ]) AS shingle
+    FROM worded
 ),
 sizes AS (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN members USING (doc_id) GROUP BY ALL
@@ -124,10 +127,12 @@ WITH split AS (
         ) AS lines
     FROM documents
 ),
-repeated AS (
-    SELECT doc_id, i FROM split, range(1, len(words) - 6) AS starts(i)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, array_to_string(words[i:i + 7], ' ')) > 1
+windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 6)) AS i,
+        unnest([array_to_string(words[n:n + 7], ' ') FOR n IN range(1, len(words) - 6)]) AS run
+    FROM split
 ),
+repeated AS (SELECT doc_id, i FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
 covered AS (
     SELECT doc_id, count(DISTINCT i + step) AS n FROM repeated, range(8) AS steps(step) GROUP BY ALL
 )
