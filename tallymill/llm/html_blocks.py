@@ -40,6 +40,10 @@ _FURNITURE_WORDS = frozenset(
     " replies reply respond search share sharing side sidebar signup social sponsor sponsored"
     " subscribe toolbar topbar widget".split()
 )
+# Such words make a header the article's own, and not the site's.
+_STORY_WORDS = frozenset("article entry post story".split())
+# A class such as "has-sidebar" or "tag-social" describes an element without saying what it is.
+_DESCRIPTIONS = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -57,10 +61,12 @@ class Element:
         self.depth = parent.depth + 1 if parent else 0
         within_article = bool(parent and parent.in_article)
         self.in_article = within_article or tag == "article"
-        self.is_main = tag == "main" or "main" in names and len(names) == 1
+        self.is_main = tag == "main" or names == {"main"}
+        self.in_main = self.is_main or bool(parent and parent.in_main)
         # An article within an article is a comment on it.
         self.is_furniture = tag in _FURNITURE_TAGS or tag == "article" and within_article
-        self.is_header = (tag == "header" or "header" in names) and not within_article
+        is_own = within_article or self.in_main or not names.isdisjoint(_STORY_WORDS)
+        self.is_header = (tag == "header" or "header" in names) and not is_own
         self.is_suspect = tag == "form" or not names.isdisjoint(_FURNITURE_WORDS)
         self.has_title, self.has_main = tag == "h1", tag == "main"
         self.n_chars = self.weight = self.density = 0
@@ -115,9 +121,9 @@ class _BlockReader(HTMLParser):
             self.handle_data(" " if tag == "br" else "")
             return
         _, element, is_unseen = self._open[-1]
-        names, is_hidden = _read_attributes(dict(attrs)) if attrs else (frozenset(), False)
+        names, is_hidden = _read_attributes(tag, dict(attrs)) if attrs else (frozenset(), False)
         if tag in ("html", "body"):
-            names = frozenset()
+            names, is_hidden = frozenset(), False
         stands_alone = not self._parts and element.tag not in PROSE_TAGS
         if tag in _BLOCK_TAGS or stands_alone and not names.isdisjoint(_FURNITURE_WORDS):
             element = Element(tag, element, names)
@@ -148,9 +154,11 @@ class _BlockReader(HTMLParser):
             self._parts, self._link_chars = [], 0
 
 
-def _read_attributes(attributes: dict[str, str | None]) -> tuple[frozenset[str], bool]:
+def _read_attributes(tag: str, attributes: dict[str, str | None]) -> tuple[frozenset[str], bool]:
     """The words of an element's class, id and role, and whether it is hidden."""
-    named = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+    # A heading's id only repeats its text.
+    telling = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    named = _DESCRIPTIONS.sub("", " ".join(attributes.get(name) or "" for name in telling))
     is_hidden = (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
@@ -160,7 +168,7 @@ def _read_attributes(attributes: dict[str, str | None]) -> tuple[frozenset[str],
 
 
 def _mark_furniture(elements: list[Element], blocks: list[Block]) -> None:
-    """Whole pages get wrapped in a form or a "has-sidebar" class, which must not condemn them."""
+    """Whole pages get wrapped in a form or a "sidebar-layout", which must not condemn them."""
     for block in blocks:
         block.element.n_chars += len(block.text)
     for element in reversed(elements[1:]):
@@ -169,7 +177,8 @@ def _mark_furniture(elements: list[Element], blocks: list[Block]) -> None:
         element.parent.has_main |= element.has_main
     for element in elements[1:]:
         has_most = 2 * element.n_chars > elements[0].n_chars
-        is_wrapper = element.has_main or element.has_title and has_most
+        is_article = element.tag == "article"
+        is_wrapper = element.has_main or element.has_title and (has_most or is_article)
         is_marked = (element.is_suspect or element.is_header) and not is_wrapper
         element.is_furniture |= is_marked or element.parent.is_furniture
 
@@ -181,8 +190,7 @@ def _mark_story(elements: list[Element], blocks: list[Block]) -> None:
         if not element.is_furniture:
             weight = len(text) * (1 - link_share)
             element.weight += weight
-            is_leaf = element.parent and element.n_chars == len(text)
-            container = element.parent if is_leaf or element.tag in PROSE_TAGS else element
+            container = _container(element, len(text))
             container.density += weight
             if container.parent:
                 container.parent.density += weight / 2
@@ -205,3 +213,10 @@ def _mark_story(elements: list[Element], blocks: list[Block]) -> None:
     for element in elements[1:]:
         is_fellow = element.tag == best.tag == "article" and element.parent is best.parent
         element.in_story |= is_fellow or element.parent.in_story
+
+
+def _container(element: Element, n_chars: int) -> Element:
+    """The innermost element in which a block of `n_chars` stands together with other text."""
+    while element.parent and element.n_chars == n_chars:
+        element = element.parent
+    return element

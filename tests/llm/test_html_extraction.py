@@ -29,7 +29,7 @@ LAYOUTS = [
     f"<div class='c1'>{LINKS}</div><div class='c2'>{STORY}</div><div class='c3'>{COMMENTS}</div>"
     "<div class='c4'>&copy; Nobody. All rights reserved.</div>",
     f"<table><tr><td>{LINKS}<td>{STORY}<tr><td colspan=2>&copy; Nobody</table>",
-    f"<body class='has-sidebar'><form><div class='with-sidebar'><div>{STORY}</div>"
+    f"<body class='has-sidebar'><form><div class='sidebar-layout'><div>{STORY}</div>"
     f"<div class='sidebar'><p>{NOISE}</p></div></div></form>",
     f"<article><header><h1>Title</h1></header><p>{ONE}<div class='ad'>{NOISE}</div><p>Yes.<p>{TWO}"
     f"{LINKS}<form><label>Your name</label><input><button>Send</button></form>"
@@ -39,6 +39,16 @@ LAYOUTS = [
     f"<div>{LINKS}</div><div><h1>Title</h1><div>{ONE}<br><br>Yes.<br>{TWO}</div></div>",
     f"<div>{LINKS}</div><div><h1>Title</h1><section><p>{ONE}</p><p>Yes.</p></section>"
     f"<section><p>{TWO}</p></section></div><div><a href='/'>Home</a> | 2025</div>",
+    f"<article class='post comments-open'>{STORY}</article><ol class='comments'>{COMMENTS}</ol>",
+    f"<div class='has-sidebar'><h2 id='related'>Title</h2><p>{ONE}<p>Yes.<p>{TWO}</div>{LINKS}",
+    f"<div id='header'><h1>Site</h1></div><div class='post'><div class='post-header'><h2>Title</h2>"
+    f"</div><p>{ONE}</p><blockquote><p>Yes.</p></blockquote><p>{TWO}</p></div>",
+    f"<main><header><h1>Title</h1></header><p>{ONE}<ul><li>Yes.</ul><p>{TWO}</main>",
+    f"<div>{LINKS}</div><div><div><h1>Title</h1></div><div><p>{ONE}</p></div><div><p>Yes.</p></div>"
+    f"<div><p>{TWO}</p></div></div><div><p>We use cookies. <a href='/ok'>Accept</a></p></div>",
+    f"{LINKS}{STORY}{LINKS}",
+    f"<div class='x'><article><h3><a href='/1'>Teaser</a></h3><p>Short words.</p></article></div>"
+    f"<div class='y'>{STORY}</div>",
 ]
 
 DETAILS = {
