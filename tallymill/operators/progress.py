@@ -14,7 +14,7 @@ from tallymill.operators.joins import measure
 from tallymill.operators.running import Latest, Total, running
 from tallymill.operators.slicing import SLICE, Slices
 from tallymill.operators.word_counts import explode_lines, line_counts, sum_or_zero, text_totals
-from tallymill.workspace import materialize
+from tallymill.workspace import materialize, materialize_counted
 
 END_OF_FILE = 2**63 - 1
 
@@ -207,20 +207,9 @@ def job_states(commands: DataFrame, initial: Mapping[str, Column] | None = None)
     `start_offset` come from the latest 'start'. The counter begins inactive and without a job,
     unless `initial` gives other values for these columns.
     """
-    op = F.col("op")
-    switch = first_match([(op.isin("start", "resume"), True), (op == "stop", False)])
-    job = F.struct(
-        F.col("file_path").alias("current_file"),
-        F.col("seq").alias("start_seq"),
-        start_offset().alias("start_offset"),
-    )
     slices = Slices.sample(commands, "seq")
-    states = running(
-        slices.distinct(commands.select("seq", "op", "file_path", "line_offset")),
-        slices,
-        switch=Latest(switch),
-        job=Latest(F.when(op == "start", job)),
-    )
+    distinct = slices.distinct(commands.select("seq", "op", "file_path", "line_offset"))
+    states = running(distinct, slices, **_control_state())
     initial = initial or {"is_active": F.lit(False)}
     return states.select(
         "seq",
@@ -231,3 +220,49 @@ def job_states(commands: DataFrame, initial: Mapping[str, Column] | None = None)
             for name in ("current_file", "start_seq", "start_offset")
         ),
     )
+
+
+def inbox_offsets(inbox: DataFrame) -> DataFrame:
+    """Answer each 'get_offset' in the joint log of many counters' commands and lines.
+
+    A 'start' begins a new count of the 'line' messages that follow it, skipping as many as its
+    offset says. Lines that arrive during a stop wait, and are counted on 'resume'. An unreadable
+    line has no words. The answer is the `line_offset` passed, with the `n_lines` and `total_words`
+    counted, all of which are 0 before a counter's first start.
+    """
+    op, skipped = F.col("op"), F.col("start_offset")
+    n_words = F.when(op == "line", word_count(F.col("line_text"))).alias("n_words")
+    messages = inbox.select("counter_id", "seq", "op", "file_path", "line_offset", n_words)
+    by_counter = Slices.sample(messages, "seq", key="counter_id")
+    states = running(by_counter.distinct(messages), by_counter, **_control_state())
+    states = states.select("counter_id", "seq", "op", "n_words", "switch", "job.*")
+
+    rows, n_rows = materialize_counted(states, "states")
+    by_count = Slices.sample(rows, "seq", key="start_seq", n_rows=n_rows)
+    is_line = (op == "line") & F.isnotnull("start_seq")
+    rows = materialize(running(rows, by_count, received=Total(is_line.cast("int"))), "received")
+    words = Total(F.when(F.col("received") > skipped, F.col("n_words")))
+    rows = materialize(running(rows, by_count, words=words), "words")
+    reached = F.when(F.col("switch"), F.struct("received", "words"))
+    answers = running(rows, by_count, done=Latest(reached)).where(op == "get_offset")
+    return answers.select(
+        "seq",
+        "counter_id",
+        F.col("current_file").alias("file_path"),
+        F.coalesce("switch", F.lit(False)).alias("is_active"),
+        F.coalesce("done.received", F.lit(0)).alias("line_offset"),
+        F.greatest(F.col("done.received") - skipped, F.lit(0)).alias("n_lines"),
+        F.coalesce("done.words", F.lit(0)).alias("total_words"),
+    )
+
+
+def _control_state() -> dict[str, Latest]:
+    """`switch`, whether the counter was last turned on, and `job`, from its latest 'start'."""
+    op = F.col("op")
+    switch = first_match([(op.isin("start", "resume"), True), (op == "stop", False)])
+    job = F.struct(
+        F.col("file_path").alias("current_file"),
+        F.col("seq").alias("start_seq"),
+        start_offset().alias("start_offset"),
+    )
+    return {"switch": Latest(switch), "job": Latest(F.when(op == "start", job))}

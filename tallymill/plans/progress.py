@@ -103,6 +103,39 @@ def word_count_live_control(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(feed(commands, ascending="seq"))
 
 
+def count_inbox_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offset and totals that each of many counters reports whenever its inbox asks for them."""
+    return progress.inbox_offsets(load_table(spark, data_dir, "count_inbox"))
+
+
+INBOX_OFFSETS_SQL = f"""
+WITH messages AS (SELECT DISTINCT * FROM count_inbox),
+states AS (
+    SELECT seq, counter_id, op, {sql.words("line_text")} AS n_words,
+           max(seq) FILTER (op = 'start') OVER log AS start_seq,
+           arg_max(op, seq) FILTER (op IN ('start', 'stop', 'resume')) OVER log <> 'stop' AS is_on
+    FROM messages
+    WINDOW log AS (PARTITION BY counter_id ORDER BY seq)
+),
+lines AS (
+    SELECT *, row_number() OVER (PARTITION BY start_seq ORDER BY seq) AS place
+    FROM states WHERE op = 'line'
+),
+questions AS (
+    SELECT *, max(seq) FILTER (is_on) OVER (PARTITION BY counter_id ORDER BY seq) AS last_on
+    FROM states QUALIFY op = 'get_offset'
+)
+SELECT q.seq, q.counter_id, job.file_path, coalesce(q.is_on, false) AS is_active,
+       count(place) AS line_offset,
+       count(*) FILTER (place > coalesce(job.line_offset, 0)) AS n_lines,
+       {sql.total("if(place > coalesce(job.line_offset, 0), l.n_words, 0)")} AS total_words
+FROM questions q
+LEFT JOIN messages job ON job.seq = q.start_seq
+LEFT JOIN lines l ON l.start_seq = q.start_seq AND l.seq <= q.last_on
+GROUP BY ALL
+"""
+
+
 def count_job_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each control command, whether the counter is active and which file it is on."""
     return progress.job_states(load_table(spark, data_dir, "count_commands")).drop("start_offset")

@@ -16,6 +16,10 @@ SCHEMAS = {
     "count_commands": (
         "seq bigint, sent_at timestamp_ntz, op string, file_path string, line_offset bigint"
     ),
+    "count_inbox": (
+        "seq bigint, sent_at timestamp_ntz, counter_id bigint, op string, file_path string,"
+        " line_offset bigint, line_text string"
+    ),
     "guitars": "guitar_id bigint, make string, model string, quantity bigint",
     "guitar_commands": (
         "seq bigint, sent_at timestamp_ntz, op string, guitar_id bigint, make string,"

@@ -65,6 +65,7 @@ def build(seed=7):
         "pager_roster": [(40, "ada"), (-2, "bo"), (7, "cy"), (8, "ada")],
         "pager_contacts": [("ada", "ada@example.com"), ("Bo", "bo@example.com"), ("cy", "")],
         "stream_elements": [(n, *element(rng)) for n in positions(rng, 400)],
+        "count_inbox": log(rng, 600, inbox_message),
     }
 
 
@@ -141,6 +142,14 @@ def count_command(rng):
     return op, maybe(rng, hot(rng, [*PATHS, "/unknown"])), offset
 
 
+def inbox_message(rng):
+    counter_id = hot(rng, range(12))
+    if rng.random() < 0.6:
+        return counter_id, "line", None, None, maybe(rng, line(rng))
+    op = rng.choice(["start", "stop", "resume", "STOP", "get_offset", "get_offset"])
+    return counter_id, op, maybe(rng, "/a"), maybe(rng, rng.choice([-1, 0, 1, 3, 2**62])), None
+
+
 def guitar(rng):
     return rng.choice(["Oak", "oak", "Oak ", "", "Ü"]), rng.choice(["914", "", 'a"\\\n\r\u2028b'])
 

@@ -35,6 +35,7 @@ STATEMENTS = {
     progress.resumable_word_count: word_counts.WORD_TOTAL_SQL,
     progress.word_count_offset_report: progress.OFFSET_REPORT_SQL,
     progress.word_count_from_offsets: progress.COUNTS_FROM_OFFSETS_SQL,
+    progress.count_inbox_offsets: progress.INBOX_OFFSETS_SQL,
     progress.count_job_states: progress.JOB_STATES_SQL,
     progress.word_count_in_rounds: progress.SAVED_PROGRESS_SQL,
     progress.progress_marks: progress.PROGRESS_MARKS_SQL,

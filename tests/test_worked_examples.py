@@ -10,6 +10,7 @@ from tests.helpers import assert_rows
 
 NOON = datetime(2025, 3, 1, 12)
 NO_GUITAR = (None, None, None, None)
+INBOX_OPS = "line start line line stop line get_offset resume get_offset".split()
 
 TABLES = {
     "text_files": [(1, "/d/a", NOON, "a . b\r\n\n"), (2, "/d/e/b", NOON, "b b")],
@@ -25,6 +26,7 @@ TABLES = {
         (3, None, "stop", None, None),
         (4, None, "start", "/none", -1),
     ],
+    "count_inbox": [(seq, None, 7, op, "/f", 1, "a b") for seq, op in enumerate(INBOX_OPS)],
     "guitars": [(4, "Oak", "One", 0)],
     "guitar_commands": [
         (1, None, "find", 4, *NO_GUITAR),
@@ -56,6 +58,7 @@ EXPECTED = {
     "missing_line_ranges": ("*", [("/f", 2, 2, 1), ("/f", 4, 5, 2)]),
     "safe_resume_offsets": ("*", [("/f", 2, 5, 1)]),
     "word_count_from_offsets": ("*", [(2, "/f", 1, True, 2, 3), (4, "/none", 0, False, 0, 0)]),
+    "count_inbox_offsets": ("*", [(6, 7, "/f", False, 2, 1, 2), (8, 7, "/f", True, 3, 2, 4)]),
     "count_job_states": (
         "seq is_active current_file",
         [(1, True, None), (2, True, "/f"), (3, False, "/f"), (4, True, "/none")],
