@@ -1,6 +1,6 @@
 """A log-frequency Bloom filter (Talbot and Osborne, 2007).
 
-A count c is quantised to the level 1 + floor(log2 c), and its key is inserted once for each level up
+A count c is quantised to the level 1 + floor(log2 c), and its key is inserted for each level up
 to that one. Reading probes level 1, 2 and so on until one is absent. So a level is never too low,
 and is too high by d with a probability that falls geometrically in d. All bits of an entry lie in
 one 64-bit word, which makes a probe one memory access.
@@ -17,8 +17,6 @@ BITS_PER_ENTRY = 12
 BITS_PER_PROBE = 5
 
 MAX_LEVEL = 63
-# A key's shard is chosen by the bits above these.
-SHARD_SHIFT = 8
 
 _LEVEL_SALTS = np.arange(MAX_LEVEL + 1, dtype=np.uint64) * GOLDEN
 
@@ -31,7 +29,8 @@ def quantise(counts: np.ndarray) -> np.ndarray:
 
 
 def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    return ((keys >> SHARD_SHIFT) % n_shards).astype(np.int64)
+    """Shards are equal ranges of keys, so sorted keys are in the order of their shards."""
+    return ((keys >> 32) * n_shards >> 32).astype(np.int32)
 
 
 def build_shard(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:

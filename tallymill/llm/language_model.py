@@ -18,16 +18,14 @@ from pyspark.sql import functions as F
 
 from tallymill.llm import bloom
 from tallymill.llm.arrays import Ragged, ngram_hashes
-from tallymill.llm.blocks import Columns, emit_rows, valid_text
+from tallymill.llm.blocks import BLOCK_BYTES, ROW_BYTES, Columns, emit_rows, valid_text
 from tallymill.llm.frames import settle
 from tallymill.llm.unigrams import tokens_of
 
-# There is one shard for this many bytes of text, times the order: about a million n-grams.
+# For each order there is one shard for this many bytes of text, or about two million n-grams.
 SHARD_TEXT_BYTES = 16 * 2**20
 # A larger filter stays where it is, and the n-grams travel to its shards.
 MAX_BROADCAST_BYTES = 256 * 2**20
-# About this many n-grams are then probed by one task.
-PROBES_PER_TASK = 2_000_000
 
 # The lowest bits of a key hold the length of its history.
 _ORDER_BITS = 3
@@ -72,10 +70,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Store the n-grams of up to `order` tokens. With no rows, every text has probability 1."""
     if not (1 <= order <= 2**_ORDER_BITS and 0 <= context_weight < 1 and added_count > 0):
-        raise ValueError("need order from 1 to 8, context_weight below 1 and a positive added_count")
+        raise ValueError("need order from 1 to 8, context_weight below 1 and added_count above 0")
     texts = docs.select(valid_text())
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_shards = order * text_bytes // SHARD_TEXT_BYTES + 1
+    n_shards = order * _total_bytes(docs, per_row=1) // SHARD_TEXT_BYTES + 1
     schema = "shard bigint, words binary, n_bytes bigint, n_unigrams bigint, unigram_mass double"
     parts = _count_by_shard(texts, order, n_shards)
     shards = settle(parts.groupBy("shard").applyInArrow(_build_shard, schema), "filter")
@@ -90,12 +87,17 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The filter is broadcast if it fits MAX_BROADCAST_BYTES. The scores are the same either way.
     """
-    texts = docs.select(valid_text(), "doc_id")
+    texts = docs.select(valid_text(), F.col("doc_id").cast("bigint"))
     if model.n_bytes <= MAX_BROADCAST_BYTES:
         return _score_by_broadcast(texts, model)
     return _score_by_shuffle(texts, model)
 
 
+def _total_bytes(docs: DataFrame, per_row: int) -> int:
+    n_bytes, n_rows = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    return (n_bytes or 0) + per_row * n_rows
+
+
 def _keys_of(texts: pa.Array, order: int) -> Ragged:
     """For each token in turn, the keys of the n-grams that end at it, shortest first."""
     tokens = tokens_of(texts)
@@ -103,19 +105,22 @@ def _keys_of(texts: pa.Array, order: int) -> Ragged:
     return Ragged(np.stack(keys, axis=1).ravel(), tokens.bounds * order)
 
 
+def _split_by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, Ragged]:
+    """The shards that any of the sorted `keys` belong to, and the keys of each."""
+    shards, sizes = np.unique(bloom.shard_of(keys, n_shards), return_counts=True)
+    return shards, Ragged.of_sizes(keys, sizes)
+
+
 def _count_by_shard(texts: DataFrame, order: int, n_shards: int) -> DataFrame:
     """A block's distinct keys and their counts, packed into one row for each shard."""
 
     def compute(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in blocks:
             keys, counts = np.unique(_keys_of(block["text"], order).values, return_counts=True)
-            shard = bloom.shard_of(keys, n_shards)
-            by_shard = np.argsort(shard)
-            shards, sizes = np.unique(shard, return_counts=True)
-            columns = keys[by_shard], counts[by_shard].astype(np.uint32)
-            yield shards, *(Ragged.of_sizes(column, sizes).to_binaries() for column in columns)
+            shards, parts = _split_by_shard(keys, n_shards)
+            yield shards, parts.to_binaries(), parts.holding(counts.astype(np.uint32)).to_binaries()
 
-    return emit_rows(texts, "shard bigint, keys binary, counts binary", compute)
+    return emit_rows(texts, "shard int, keys binary, counts binary", compute)
 
 
 def _build_shard(
@@ -148,7 +153,7 @@ def _score_by_broadcast(texts: DataFrame, model: LanguageModel) -> DataFrame:
     def compute(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in blocks:
             keys = _keys_of(block["text"], smoothing.order)
-            places, distinct = pd.factorize(keys.values)
+            distinct, places = np.unique(keys.values, return_inverse=True)
             levels = keys.holding(bloom.read_levels(Ragged(*shared.value), distinct)[places])
             yield _scores(block["doc_id"], levels, smoothing)
 
@@ -168,39 +173,50 @@ def _gather(model: LanguageModel) -> Ragged:
 
 
 def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Probe each distinct key once at its shard, and join the levels back to the texts."""
-    smoothing = model.smoothing
-
-    def list_keys(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for block in blocks:
-            yield block["doc_id"], _keys_of(block["text"], smoothing.order).to_lists()
-
-    def score(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for block in blocks:
-            yield _scores(block["doc_id"], Ragged.of_lists(block["levels"]), smoothing)
-
-    keyed = emit_rows(texts, "doc_id bigint, keys array<bigint>", list_keys)
-    keyed = settle(keyed.withColumn("row", F.monotonically_increasing_id()), "keys")
-    uses = keyed.select("row", "doc_id", F.posexplode("keys").alias("place", "key"))
-    levels = settle(_probe_shards(settle(uses.select("key").distinct(), "keys"), model), "levels")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "level")))["level"]
-    by_text = uses.join(levels, "key").groupBy("row", "doc_id").agg(in_order.alias("levels"))
-    return emit_rows(by_text.select("levels", "doc_id"), _SCORES, score)
-
-
-def _probe_shards(keys: DataFrame, model: LanguageModel) -> DataFrame:
-    def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        words = np.frombuffer(shard["words"][0].as_py() if len(shard) else bytes(8), np.uint64)
-        own = Ragged.of_sizes(words, [len(words)])
-        levels = bloom.read_levels(own, asked["key"].to_numpy().view(np.uint64))
-        return pa.table({"key": asked["key"], "level": levels})
-
-    n_lanes = keys.count() // (model.n_shards * PROBES_PER_TASK) + 1
-    shard = F.shiftrightunsigned("key", bloom.SHARD_SHIFT) % model.n_shards
-    asked = keys.withColumns({"shard": shard, "lane": F.pmod(F.hash("key"), F.lit(n_lanes))})
-    shards = model.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
-    together = asked.groupBy("shard", "lane").cogroup(shards.groupBy("shard", "lane"))
-    return together.applyInArrow(probe, "key bigint, level tinyint")
+    """Each block of texts sends its distinct keys to their shards, and gets their levels back."""
+    smoothing, n_shards = model.smoothing, model.n_shards
+
+    def ask(rows: pa.Table) -> pa.Table:
+        keys = np.sort(pd.unique(_keys_of(rows["text"].combine_chunks(), smoothing.order).values))
+        shards, parts = _split_by_shard(keys, n_shards)
+        packed = parts.to_binaries().cast(pa.binary())
+        block = pa.repeat(rows["block"][0], len(shards))
+        return pa.table({"payload": packed, "shard": shards, "block": block})
+
+    def score(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        keys = _keys_of(rows["text"].combine_chunks(), smoothing.order)
+        _, places = np.unique(keys.values, return_inverse=True)
+        levels = Ragged.of_bytes(replies.sort_by("shard")["levels"].combine_chunks()).values
+        columns = _scores(rows["doc_id"], keys.holding(levels[places]), smoothing)
+        return pa.table(list(columns), names=["doc_id", "n_tokens", "score"])
+
+    n_blocks = _total_bytes(texts, per_row=ROW_BYTES) // BLOCK_BYTES + 1
+    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks))
+    blocks = settle(texts.withColumn("block", block), "blocks").groupBy("block")
+    questions = blocks.applyInArrow(ask, "payload binary, shard int, block bigint")
+    n_lanes = max(1, smoothing.order * n_blocks * BLOCK_BYTES // (n_shards * SHARD_TEXT_BYTES))
+    replies = settle(_probe_shards(questions, model, n_lanes), "levels")
+    return blocks.cogroup(replies.groupBy("block")).applyInArrow(score, _SCORES)
+
+
+def _probe_shards(questions: DataFrame, model: LanguageModel, n_lanes: int) -> DataFrame:
+    """A task receives one shard's words, and then streams through its lane of the questions."""
+
+    def probe(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        words = np.zeros(1, np.uint64)
+        for part in parts:
+            if not part["block"][0].is_valid:
+                words, part = np.frombuffer(part["payload"][0].as_py(), np.uint64), part[1:]
+            asked, shard = Ragged.of_bytes(part["payload"]), Ragged.of_sizes(words, [len(words)])
+            levels = bloom.read_levels(shard, asked.values.view(np.uint64))
+            yield part["block"], part["shard"], Ragged(levels, asked.bounds // 8).to_binaries()
+
+    lanes = F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))).alias("lane")
+    shards = model.shards.select(F.col("words").alias("payload"), "shard", lanes)
+    rows = questions.withColumn("lane", F.col("block") % n_lanes).unionByName(shards, True)
+    task = (F.col("shard") * n_lanes + F.col("lane")).cast("int")
+    dealt = rows.repartitionById(model.n_shards * n_lanes, task).sortWithinPartitions("block")
+    return emit_rows(dealt, "block bigint, shard int, levels binary", probe)
 
 
 def _scores(doc_ids: pa.Array, levels: Ragged, smoothing: Smoothing) -> Columns:

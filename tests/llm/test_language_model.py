@@ -75,7 +75,7 @@ def test_a_roomy_filter_scores_as_the_quantised_counts_do(spark, monkeypatch, or
 
 def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, monkeypatch):
     monkeypatch.setattr(language_model, "SHARD_TEXT_BYTES", 20_000)
-    monkeypatch.setattr(language_model, "PROBES_PER_TASK", 5_000)
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 50_000)
     model = fit_language_model(documents(spark, TRAINING))
     rows = [*enumerate(SCORED), (0, SCORED[0]), (None, SCORED[1])]
     docs = frame(spark, "doc_id bigint, text string", rows)
@@ -91,7 +91,8 @@ def test_the_model_grows_with_the_corpus_and_learns_word_order(spark):
     model = fit_language_model(documents(spark, texts))
     assert model.n_bytes > 3 * fit_language_model(documents(spark, texts[:10])).n_bytes
     backwards = " ".join(reversed(fresh.split()))
-    in_order, out_of_order = by_id(score_texts(documents(spark, [fresh, backwards]), model), "score")
+    scored = score_texts(documents(spark, [fresh, backwards]), model)
+    in_order, out_of_order = by_id(scored, "score")
     assert out_of_order < 1.5 * in_order < 0
 
 
