@@ -74,7 +74,7 @@ def fit_language_model(
     texts = docs.select(valid_text())
     n_shards = order * _total_bytes(docs, per_row=1) // SHARD_TEXT_BYTES + 1
     schema = "shard bigint, words binary, n_bytes bigint, n_unigrams bigint, unigram_mass double"
-    parts = _count_by_shard(texts, order, n_shards)
+    parts = _count_by_shard(texts, order, n_shards).repartitionById(n_shards, "shard")
     shards = settle(parts.groupBy("shard").applyInArrow(_build_shard, schema), "filter")
     totals = shards.agg(F.sum("n_bytes"), F.sum("n_unigrams"), F.sum("unigram_mass")).first()
     n_bytes, n_unigrams, mass = (total or 0 for total in totals)
