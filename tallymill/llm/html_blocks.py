@@ -45,6 +45,7 @@ _STORY_WORDS = frozenset("article entry post story".split())
 # A class such as "has-sidebar" or "tag-social" describes an element without saying what it is.
 _DESCRIPTIONS = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # An article or main element is believed if it has this share of the text outside the furniture.
@@ -95,9 +96,15 @@ def read_blocks(html: str | None) -> list[Block]:
 
 
 def _defuse(html: str) -> str:
-    """Rewrite the two things on which the standard parser raises, as a browser reads them."""
-    html = re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", html) if "&#" in html else html
-    return html.replace("<![", "<! [")
+    """Rewrite, as a browser would read it, what the standard parser can't be given.
+
+    It raises on huge character numbers and on unknown marked sections, and it takes quadratic time
+    over tags and comments that never end.
+    """
+    if unfinished := _TAG_START.search(html, html.rfind(">") + 1):
+        html = html[: unfinished.start()]
+    html = re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", html)
+    return html.replace("<![", "<! [") + "<!-- -->"
 
 
 class _BlockReader(HTMLParser):

@@ -60,6 +60,9 @@ DETAILS = {
     "<article><p>un<b>bro</b>ken <a href=x>link</a> in text<br>next": "unbroken link in text next",
     "<article><ul><li>one<li>two</ul><table><tr><td>3<td>4</table></article>": "one two 3 4",
     "</div></p><article><![bogus]><p>1 < 2 &#" + "9" * 5_000 + ";": "1 < 2 �",
+    "<p>Cut off." + "<a " * 100_000: "Cut off.",
+    "<p>Cut off." + "<!-- <b>" * 100_000: "Cut off.",
+    "<p>Cut off.<script>if (a <b) {": "Cut off.",
     "<div>" * 20_000 + "deep.": "deep.",
     "<article>" + "<p>Line.</p><div class=ad>Buy</div>" * 20_000: " ".join(["Line."] * 20_000),
 }
