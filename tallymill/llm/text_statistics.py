@@ -78,10 +78,22 @@ def _repeat_words(hashes: Column) -> Column:
         has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(has_repeats, _let(_repeated_starts(windows), _covered_words)).otherwise(0)
 
-    n_windows = F.size(hashes) - (REPEAT_WINDOW - 1)
-    starts = F.sequence(F.lit(1), n_windows)
-    windows = F.transform(starts, lambda start: F.xxhash64(F.slice(hashes, start, REPEAT_WINDOW)))
-    return F.when(n_windows > 1, _let(windows, count)).otherwise(0)
+    windows = _window_hashes(hashes, REPEAT_WINDOW)
+    return F.when(F.size(hashes) > REPEAT_WINDOW, _let(windows, count)).otherwise(0)
+
+
+def _window_hashes(hashes: Column, width: int) -> Column:
+    """The hash of each run of `width` words, from those of two shorter runs that cover it."""
+    if width == 1:
+        return hashes
+    shift = width // 2
+
+    def combine(halves: Column) -> Column:
+        n_runs = F.size(halves) - shift
+        first, second = F.slice(halves, 1, n_runs), F.slice(halves, 1 + shift, n_runs)
+        return F.zip_with(first, second, lambda a, b: F.xxhash64(a, b))
+
+    return _let(_window_hashes(hashes, width - shift), combine)
 
 
 def _repeated_starts(windows: Column) -> Column:
