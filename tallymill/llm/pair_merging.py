@@ -99,7 +99,7 @@ class PairMerger:
         return n_ids
 
     def _merge_long(self, ids: list[int]) -> list[int]:
-        """Merge in a linked list with a heap of pairs. -1 marks the ends and what is merged away."""
+        """Merge in a linked list with a heap of pairs. -1 marks the ends and the merged parts."""
         ids = [-1, *ids, -1]
         following, previous = list(range(1, len(ids) + 1)), list(range(-1, len(ids)))
 
