@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm import bloom
 from tallymill.llm.arrays import Ragged, ngram_hashes
-from tallymill.llm.blocks import BLOCK_BYTES, ROW_BYTES, Columns, emit_rows, valid_text
+from tallymill.llm.blocks import BLOCK_BYTES, Columns, emit_rows, valid_text
 from tallymill.llm.frames import settle
 from tallymill.llm.unigrams import tokens_of
 
@@ -72,7 +72,7 @@ def fit_language_model(
     if not (1 <= order <= 2**_ORDER_BITS and 0 <= context_weight < 1 and added_count > 0):
         raise ValueError("need order from 1 to 8, context_weight below 1 and added_count above 0")
     texts = docs.select(valid_text())
-    n_shards = order * _total_bytes(docs, per_row=1) // SHARD_TEXT_BYTES + 1
+    n_shards = order * _total_bytes(docs) // SHARD_TEXT_BYTES + 1
     schema = "shard bigint, words binary, n_bytes bigint, n_unigrams bigint, unigram_mass double"
     parts = _count_by_shard(texts, order, n_shards).repartitionById(n_shards, "shard")
     shards = settle(parts.groupBy("shard").applyInArrow(_build_shard, schema), "filter")
@@ -93,9 +93,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return _score_by_shuffle(texts, model)
 
 
-def _total_bytes(docs: DataFrame, per_row: int) -> int:
+def _total_bytes(docs: DataFrame) -> int:
+    """The bytes of the texts, and one for each end token."""
     n_bytes, n_rows = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
-    return (n_bytes or 0) + per_row * n_rows
+    return (n_bytes or 0) + n_rows
 
 
 def _keys_of(texts: pa.Array, order: int) -> Ragged:
@@ -176,27 +177,31 @@ def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """Each block of texts sends its distinct keys to their shards, and gets their levels back."""
     smoothing, n_shards = model.smoothing, model.n_shards
 
-    def ask(rows: pa.Table) -> pa.Table:
-        keys = np.sort(pd.unique(_keys_of(rows["text"].combine_chunks(), smoothing.order).values))
-        shards, parts = _split_by_shard(keys, n_shards)
-        packed = parts.to_binaries().cast(pa.binary())
-        block = pa.repeat(rows["block"][0], len(shards))
-        return pa.table({"payload": packed, "shard": shards, "block": block})
+    def pack(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for block in blocks:
+            yield [pa.ListArray.from_arrays([0, len(block)], column) for column in block.columns]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for packed, block in zip(*batch.columns):
+                keys = np.sort(pd.unique(_keys_of(packed.values, smoothing.order).values))
+                shards, parts = _split_by_shard(keys, n_shards)
+                yield parts.to_binaries(), shards, pa.repeat(block, len(shards))
 
-    def score(rows: pa.Table, replies: pa.Table) -> pa.Table:
-        keys = _keys_of(rows["text"].combine_chunks(), smoothing.order)
+    def score(block: pa.Table, replies: pa.Table) -> pa.Table:
+        keys = _keys_of(block["texts"][0].values, smoothing.order)
         _, places = np.unique(keys.values, return_inverse=True)
         levels = Ragged.of_bytes(replies.sort_by("shard")["levels"].combine_chunks()).values
-        columns = _scores(rows["doc_id"], keys.holding(levels[places]), smoothing)
+        columns = _scores(block["doc_ids"][0].values, keys.holding(levels[places]), smoothing)
         return pa.table(list(columns), names=["doc_id", "n_tokens", "score"])
 
-    n_blocks = _total_bytes(texts, per_row=ROW_BYTES) // BLOCK_BYTES + 1
-    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks))
-    blocks = settle(texts.withColumn("block", block), "blocks").groupBy("block")
-    questions = blocks.applyInArrow(ask, "payload binary, shard int, block bigint")
-    n_lanes = max(1, smoothing.order * n_blocks * BLOCK_BYTES // (n_shards * SHARD_TEXT_BYTES))
-    replies = settle(_probe_shards(questions, model, n_lanes), "levels")
-    return blocks.cogroup(replies.groupBy("block")).applyInArrow(score, _SCORES)
+    blocks = emit_rows(texts, "texts array<string>, doc_ids array<bigint>", pack)
+    blocks = settle(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
+    schema = "payload binary, shard int, block bigint"
+    questions = emit_rows(blocks.select("texts", "block"), schema, ask)
+    n_lanes = smoothing.order * blocks.count() * BLOCK_BYTES // (n_shards * SHARD_TEXT_BYTES)
+    replies = settle(_probe_shards(questions, model, max(1, n_lanes)), "levels")
+    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(score, _SCORES)
 
 
 def _probe_shards(questions: DataFrame, model: LanguageModel, n_lanes: int) -> DataFrame:
@@ -213,7 +218,8 @@ def _probe_shards(questions: DataFrame, model: LanguageModel, n_lanes: int) -> D
 
     lanes = F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))).alias("lane")
     shards = model.shards.select(F.col("words").alias("payload"), "shard", lanes)
-    rows = questions.withColumn("lane", F.col("block") % n_lanes).unionByName(shards, True)
+    lane = F.pmod(F.xxhash64("block"), F.lit(n_lanes))
+    rows = questions.withColumn("lane", lane).unionByName(shards, allowMissingColumns=True)
     task = (F.col("shard") * n_lanes + F.col("lane")).cast("int")
     dealt = rows.repartitionById(model.n_shards * n_lanes, task).sortWithinPartitions("block")
     return emit_rows(dealt, "block bigint, shard int, levels binary", probe)

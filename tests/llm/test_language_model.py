@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallymill.llm import bloom, language_model, queries, unigrams
+from tallymill.llm import blocks, bloom, language_model, queries, unigrams
 from tallymill.llm.arrays import Ragged
 from tallymill.llm.language_model import fit_language_model, score_texts
 from tests.helpers import frame, records
@@ -75,9 +75,10 @@ def test_a_roomy_filter_scores_as_the_quantised_counts_do(spark, monkeypatch, or
 
 def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, monkeypatch):
     monkeypatch.setattr(language_model, "SHARD_TEXT_BYTES", 20_000)
-    monkeypatch.setattr(language_model, "BLOCK_BYTES", 50_000)
+    for module in (blocks, language_model):
+        monkeypatch.setattr(module, "BLOCK_BYTES", 20_000)
     model = fit_language_model(documents(spark, TRAINING))
-    rows = [*enumerate(SCORED), (0, SCORED[0]), (None, SCORED[1])]
+    rows = [*enumerate(SCORED + TRAINING * 3), (0, SCORED[0]), (None, SCORED[1])]
     docs = frame(spark, "doc_id bigint, text string", rows)
     expected = Counter(score_texts(docs, model).collect())
     monkeypatch.setattr(language_model, "MAX_BROADCAST_BYTES", 0)
