@@ -20,7 +20,7 @@ from tallymill.llm import bloom
 from tallymill.llm.arrays import Ragged, ngram_hashes
 from tallymill.llm.blocks import BLOCK_BYTES, Columns, emit_rows, valid_text
 from tallymill.llm.frames import settle
-from tallymill.llm.unigrams import tokens_of
+from tallymill.llm.unigrams import identified_texts, tokens_of
 
 # For each order there is one shard for this many bytes of text, or about two million n-grams.
 SHARD_TEXT_BYTES = 16 * 2**20
@@ -29,7 +29,7 @@ MAX_BROADCAST_BYTES = 256 * 2**20
 
 # The lowest bits of a key hold the length of its history.
 _ORDER_BITS = 3
-_SCORES = "doc_id bigint, n_tokens bigint, score double"
+_SCORES = "doc_id bigint, text_hash bigint, n_tokens bigint, score double"
 
 
 class Smoothing(NamedTuple):
@@ -83,11 +83,11 @@ def fit_language_model(
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """(doc_id, n_tokens, score) for each row, the score being its text's log10 probability.
+    """(doc_id, text_hash, n_tokens, score) for each row, with its log10 probability as score.
 
     The filter is broadcast if it fits MAX_BROADCAST_BYTES. The scores are the same either way.
     """
-    texts = docs.select(valid_text(), F.col("doc_id").cast("bigint"))
+    texts = identified_texts(docs)
     if model.n_bytes <= MAX_BROADCAST_BYTES:
         return _score_by_broadcast(texts, model)
     return _score_by_shuffle(texts, model)
@@ -156,7 +156,7 @@ def _score_by_broadcast(texts: DataFrame, model: LanguageModel) -> DataFrame:
             keys = _keys_of(block["text"], smoothing.order)
             distinct, places = np.unique(keys.values, return_inverse=True)
             levels = keys.holding(bloom.read_levels(Ragged(*shared.value), distinct)[places])
-            yield _scores(block["doc_id"], levels, smoothing)
+            yield _scores(block.columns[1:], levels, smoothing)
 
     return emit_rows(texts, _SCORES, compute)
 
@@ -192,10 +192,11 @@ def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
         keys = _keys_of(block["texts"][0].values, smoothing.order)
         _, places = np.unique(keys.values, return_inverse=True)
         levels = Ragged.of_bytes(replies.sort_by("shard")["levels"].combine_chunks()).values
-        columns = _scores(block["doc_ids"][0].values, keys.holding(levels[places]), smoothing)
-        return pa.table(list(columns), names=["doc_id", "n_tokens", "score"])
+        identities = [block[name][0].values for name in ("ids", "hashes")]
+        columns = _scores(identities, keys.holding(levels[places]), smoothing)
+        return pa.table(list(columns), names=["doc_id", "text_hash", "n_tokens", "score"])
 
-    blocks = emit_rows(texts, "texts array<string>, doc_ids array<bigint>", pack)
+    blocks = emit_rows(texts, "texts array<string>, ids array<bigint>, hashes array<bigint>", pack)
     blocks = settle(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
     schema = "payload binary, shard int, block bigint"
     questions = emit_rows(blocks.select("texts", "block"), schema, ask)
@@ -225,5 +226,5 @@ def _probe_shards(questions: DataFrame, model: LanguageModel, n_lanes: int) -> D
     return emit_rows(dealt, "block bigint, shard int, levels binary", probe)
 
 
-def _scores(doc_ids: pa.Array, levels: Ragged, smoothing: Smoothing) -> Columns:
-    return doc_ids, levels.sizes // smoothing.order, smoothing.log_probabilities(levels)
+def _scores(identities: Columns, levels: Ragged, smoothing: Smoothing) -> Columns:
+    return *identities, levels.sizes // smoothing.order, smoothing.log_probabilities(levels)

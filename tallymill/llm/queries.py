@@ -41,7 +41,9 @@ def load_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 
 
 def _in_fold(fold: int, n_folds: int) -> Column:
-    return (F.crc32(F.col("doc_id").cast("string")) % n_folds == fold).alias("held_out")
+    """Whether a row is held out from learning, as one without an id always is."""
+    remainder = F.crc32(F.col("doc_id").cast("string")) % n_folds
+    return F.coalesce(remainder == fold, F.lit(True)).alias("held_out")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,13 +152,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a bigram model, with a tenth held out.
 
     `base_score` is that under exact unigram counts, which the model can be measured against.
+    Every row gets one result, whether its id is repeated or null. A row without an id is held out.
     """
     docs, held_out = load_corpus_table(spark, data_dir), _in_fold(0, 10)
     training = docs.where(~held_out)
     unigrams = count_unigrams(training)
-    baseline = score_unigrams(docs, unigrams).drop("n_tokens")
-    scores = score_texts(docs, fit_language_model(training))
-    return scores.join(baseline, "doc_id").select(
+    row = F.struct("doc_id", "text_hash").alias("row")
+    baseline = score_unigrams(docs, unigrams).select(row, "n_known", "unigram_score")
+    scores = score_texts(docs, fit_language_model(training)).select("*", row)
+    return scores.join(baseline.dropDuplicates(["row"]), "row").select(
         "doc_id",
         held_out,
         "n_tokens",

@@ -38,6 +38,12 @@ def tokens_of(texts: pa.Array) -> Ragged:
     return Ragged.of_sizes(np.insert(words.values, words.bounds[1:], END_TOKEN), words.sizes + 1)
 
 
+def identified_texts(docs: DataFrame) -> DataFrame:
+    """(text, doc_id, text_hash). The hash tells apart the texts of a repeated or null id."""
+    text_hash = F.xxhash64("text").alias("text_hash")
+    return docs.select(valid_text(), F.col("doc_id").cast("bigint"), text_hash)
+
+
 def count_keys(docs: DataFrame, keys_of: Callable[[pa.Array], Ragged]) -> DataFrame:
     """(key, count) over all texts. Blocks and then tasks add up their own before the shuffle."""
 
@@ -57,7 +63,7 @@ def count_unigrams(docs: DataFrame) -> Unigrams:
 
 
 def score_unigrams(docs: DataFrame, unigrams: Unigrams, smoothing: float = 0.1) -> DataFrame:
-    """(doc_id, n_tokens, n_known, unigram_score) for each row.
+    """(doc_id, text_hash, n_tokens, n_known, unigram_score) for each row.
 
     The score is the sum of log10((count + `smoothing`) / total) over its tokens, where the total
     leaves room for one unknown token. The common tokens, which would be the hot keys of a join,
@@ -81,7 +87,8 @@ def score_unigrams(docs: DataFrame, unigrams: Unigrams, smoothing: float = 0.1)
         return (
             partial.join(found, "row", "left")
             .fillna(0, ["n_rare", "rare_sum"])
-            .select("doc_id", n_tokens, n_known.alias("n_known"), score.alias("unigram_score"))
+            .withColumns({"n_known": n_known, "unigram_score": score})
+            .select("doc_id", "text_hash", "n_tokens", "n_known", "unigram_score")
         )
 
     return settle_steps(docs.sparkSession, "unigram-scores", steps)
@@ -100,12 +107,13 @@ def _score_common(docs: DataFrame, counts: DataFrame, smoothing: float) -> DataF
             places = keys.get_indexer(signed(tokens.values))
             found, rare = tokens.holding(places).where(places >= 0), tokens.where(places < 0)
             sums = found.holding(logs[found.values]).sums()
-            yield block["doc_id"], tokens.sizes, found.sizes, sums, rare.to_lists()
+            yield *block.columns[1:], tokens.sizes, found.sizes, sums, rare.to_lists()
 
     schema = (
-        "doc_id bigint, n_tokens bigint, n_common bigint, common_sum double, rare array<bigint>"
+        "doc_id bigint, text_hash bigint, n_tokens bigint, n_common bigint, common_sum double,"
+        " rare array<bigint>"
     )
-    return emit_rows(docs.select(valid_text(), "doc_id"), schema, compute)
+    return emit_rows(identified_texts(docs), schema, compute)
 
 
 def _commonest(counts: DataFrame) -> DataFrame:

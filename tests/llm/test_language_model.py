@@ -11,7 +11,7 @@ import pytest
 from tallymill.llm import blocks, bloom, language_model, queries, unigrams
 from tallymill.llm.arrays import Ragged
 from tallymill.llm.language_model import fit_language_model, score_texts
-from tests.helpers import frame, records
+from tests.helpers import deliver, frame, records
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, lower_words, prose, with_clashes
 
 TRAINING = [*(prose(n % 30, 80, "ka lo mi") for n in range(60)), *ODD_TEXTS]
@@ -126,3 +126,14 @@ def test_the_query_learns_only_from_documents_that_are_not_held_out(spark, small
     assert baseline == list(unigram_scores(training, texts))
     exact = sum(model_scores(training, texts, 2))
     assert sum(row.score for row in rows) == pytest.approx(exact, rel=0.01)
+
+
+def test_the_query_scores_each_row_of_a_repeated_or_null_id_once(spark, tmp_path):
+    rows = [(1, "a b"), (1, "a b"), (1, "b c"), (None, "a z"), (None, "y z"), (2, None)]
+    deliver(tmp_path / "documents.parquet", "doc_id bigint, text string", rows)
+    training = [text for doc_id, text in rows if doc_id is not None]
+    found = queries.language_model_scores(spark, str(tmp_path)).drop("train_tokens", "score")
+    found = list(map(tuple, found.collect()))
+    for (doc_id, _), scores in zip(rows, unigram_scores(training, [text for _, text in rows])):
+        found.remove((doc_id, doc_id is None, *scores))
+    assert found == []
