@@ -4,6 +4,10 @@ A count c is quantised to the level 1 + floor(log2 c), and its key is inserted f
 to that one. Reading probes level 1, 2 and so on until one is absent. So a level is never too low,
 and is too high by d with a probability that falls geometrically in d. All bits of an entry lie in
 one 64-bit word, which makes a probe one memory access.
+
+A key's upper half chooses its shard, and the shard knows it by its lower half, its tag. So a key
+travels to its shard in four bytes. In a shard of two million keys, equal tags add about 0.1% to the
+false positives.
 """
 
 from __future__ import annotations
@@ -33,6 +37,11 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return ((keys >> 32) * n_shards >> 32).astype(np.int32)
 
 
+def tags_of(keys: np.ndarray) -> np.ndarray:
+    """Within one shard, a tag can stand wherever its key is asked for."""
+    return keys.astype(np.uint32)
+
+
 def build_shard(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """The words of a filter that is sized for these keys."""
     words = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + 1, np.uint64)
@@ -57,7 +66,7 @@ def read_levels(shards: Ragged, keys: np.ndarray) -> np.ndarray:
 
 
 def _locate(keys: np.ndarray, level: int, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    hashes = mix(keys + _LEVEL_SALTS[level])
+    hashes = mix(tags_of(keys) + _LEVEL_SALTS[level])
     bits = np.zeros_like(hashes)
     for probe in range(BITS_PER_PROBE):
         bits |= np.uint64(1) << (hashes >> 6 * probe & 63)

@@ -26,9 +26,8 @@ from tallymill.llm.unigrams import identified_texts, tokens_of
 SHARD_TEXT_BYTES = 16 * 2**20
 # A larger filter stays where it is, and the n-grams travel to its shards.
 MAX_BROADCAST_BYTES = 256 * 2**20
+MAX_ORDER = 8
 
-# The lowest bits of a key hold the length of its history.
-_ORDER_BITS = 3
 _SCORES = "doc_id bigint, text_hash bigint, n_tokens bigint, score double"
 
 
@@ -69,7 +68,7 @@ def fit_language_model(
     docs: DataFrame, order: int = 2, context_weight: float = 0.3, added_count: float = 0.1
 ) -> LanguageModel:
     """Store the n-grams of up to `order` tokens. With no rows, every text has probability 1."""
-    if not (1 <= order <= 2**_ORDER_BITS and 0 <= context_weight < 1 and added_count > 0):
+    if not (1 <= order <= MAX_ORDER and 0 <= context_weight < 1 and added_count > 0):
         raise ValueError("need order from 1 to 8, context_weight below 1 and added_count above 0")
     texts = docs.select(valid_text())
     n_shards = order * _total_bytes(docs) // SHARD_TEXT_BYTES + 1
@@ -100,16 +99,19 @@ def _total_bytes(docs: DataFrame) -> int:
 
 
 def _keys_of(texts: pa.Array, order: int) -> Ragged:
-    """For each token in turn, the keys of the n-grams that end at it, shortest first."""
+    """For each token in turn, the keys of the n-grams that end at it, shortest first.
+
+    The keys of unigrams are even, and all others are odd.
+    """
     tokens = tokens_of(texts)
-    keys = [grams << _ORDER_BITS | n for n, grams in enumerate(ngram_hashes(tokens, order))]
+    keys = [(grams + n) << 1 | min(n, 1) for n, grams in enumerate(ngram_hashes(tokens, order))]
     return Ragged(np.stack(keys, axis=1).ravel(), tokens.bounds * order)
 
 
 def _split_by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, Ragged]:
-    """The shards that any of the sorted `keys` belong to, and the keys of each."""
+    """The shards that any of the sorted `keys` belong to, and the keys' tags for each."""
     shards, sizes = np.unique(bloom.shard_of(keys, n_shards), return_counts=True)
-    return shards, Ragged.of_sizes(keys, sizes)
+    return shards, Ragged.of_sizes(bloom.tags_of(keys), sizes)
 
 
 def _count_by_shard(texts: DataFrame, order: int, n_shards: int) -> DataFrame:
@@ -121,22 +123,22 @@ def _count_by_shard(texts: DataFrame, order: int, n_shards: int) -> DataFrame:
             shards, parts = _split_by_shard(keys, n_shards)
             yield shards, parts.to_binaries(), parts.holding(counts.astype(np.uint32)).to_binaries()
 
-    return emit_rows(texts, "shard int, keys binary, counts binary", compute)
+    return emit_rows(texts, "shard int, tags binary, counts binary", compute)
 
 
 def _build_shard(
     group: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The parts are added up as they arrive, so only the shard's distinct keys are held."""
-    keys, counts = np.empty(0, np.uint64), np.empty(0)
+    """The parts are added up as they arrive, so only the shard's distinct tags are held."""
+    tags, counts = np.empty(0, np.uint32), np.empty(0)
     for part in parts:
-        more_keys = Ragged.of_bytes(part["keys"]).values.view(np.uint64)
+        more_tags = Ragged.of_bytes(part["tags"]).values.view(np.uint32)
         more_counts = Ragged.of_bytes(part["counts"]).values.view(np.uint32)
-        places, keys = pd.factorize(np.concatenate([keys, more_keys]))
+        places, tags = pd.factorize(np.concatenate([tags, more_tags]))
         counts = np.bincount(places, np.concatenate([counts, more_counts]))
     levels = bloom.quantise(counts)
-    words = bloom.build_shard(keys, levels)
-    unigram_levels = levels[keys % 2**_ORDER_BITS == 0]
+    words = bloom.build_shard(tags, levels)
+    unigram_levels = levels[tags % 2 == 0]
     shard = {
         "shard": group[0].as_py(),
         "words": words.tobytes(),
@@ -214,8 +216,8 @@ def _probe_shards(questions: DataFrame, model: LanguageModel, n_lanes: int) -> D
             if not part["block"][0].is_valid:
                 words, part = np.frombuffer(part["payload"][0].as_py(), np.uint64), part[1:]
             asked, shard = Ragged.of_bytes(part["payload"]), Ragged.of_sizes(words, [len(words)])
-            levels = bloom.read_levels(shard, asked.values.view(np.uint64))
-            yield part["block"], part["shard"], Ragged(levels, asked.bounds // 8).to_binaries()
+            levels = bloom.read_levels(shard, asked.values.view(np.uint32).astype(np.uint64))
+            yield part["block"], part["shard"], Ragged(levels, asked.bounds // 4).to_binaries()
 
     lanes = F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))).alias("lane")
     shards = model.shards.select(F.col("words").alias("payload"), "shard", lanes)

@@ -63,6 +63,14 @@ def test_a_level_is_never_too_low_and_seldom_too_high():
     assert bloom.quantise(np.array([1, 2, 3, 4, 7, 8])).tolist() == [1, 2, 2, 3, 3, 4]
 
 
+def test_a_full_shard_answers_tags_as_it_answers_keys():
+    stored, absent = np.random.default_rng(1).integers(2**64, size=(2, 2**21), dtype=np.uint64) | 1
+    words = bloom.build_shard(bloom.tags_of(stored), np.ones(len(stored), int))
+    shard = Ragged.of_sizes(words, [len(words)])
+    assert bloom.read_levels(shard, stored).min() == 1
+    assert (bloom.read_levels(shard, absent) > 0).mean() < 0.015
+
+
 @pytest.mark.parametrize("order", [2, 3])
 def test_a_roomy_filter_scores_as_the_quantised_counts_do(spark, monkeypatch, order):
     monkeypatch.setattr(bloom, "BITS_PER_ENTRY", 3_000)
