@@ -2,8 +2,9 @@
 
 The lexicon is the terms of middling inverse document frequency. A signature is the hash of a text's
 sorted distinct terms that lie in it. Any edit to those terms changes the signature, so further ones
-are taken over random subsets of the lexicon, which an edit may miss. The subsets get steadily
-smaller, and so the share of equal signatures falls gradually as two texts grow apart.
+are taken over random subsets of the lexicon, which an edit may miss. Each random draw deals the
+lexicon into subsets of a half, a quarter and so on. Whatever a text's length, some subsets thus
+hold just a few of its terms, and the number of equal signatures tells what two texts share.
 
 Terms are the runs of ASCII letters, digits and characters beyond ASCII, in lower case.
 """
@@ -24,15 +25,17 @@ from tallymill.llm.blocks import Columns, add_columns, emit_rows, valid_text
 from tallymill.llm.frames import settle, unused_name
 from tallymill.llm.unigrams import count_keys
 
-N_LEXICONS = 48
-# The subsets halve in size after this many.
-LEXICONS_PER_HALVING = 6
+N_DRAWS = 12
+SUBSETS_PER_DRAW = 16
 # A text with fewer terms in the lexicon is signed by all its terms, lest unrelated texts agree.
 MIN_TERMS = 5
 # A larger lexicon is joined instead.
 MAX_BROADCAST_TERMS = 2_000_000
 
 _IS_TERM_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
+# A term's subset is the number of leading zeros among this many random bits.
+_DRAWN_BITS = SUBSETS_PER_DRAW - 1
+_SUBSET_OF = np.array([_DRAWN_BITS - n.bit_length() for n in range(2**_DRAWN_BITS)], np.uint8)
 _SCHEMA = "signatures array<bigint>, fingerprint string"
 
 
@@ -47,10 +50,11 @@ def build_lexicon(docs: DataFrame, min_idf: float = 2.0, max_idf: float = 10.0)
 
 
 def add_fingerprints(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add `signatures`, one for each subset of the lexicon, and `fingerprint`, their hex digits.
+    """Add `signatures`, one for each subset of the lexicon, and `fingerprint`, their short form.
 
-    The first subset is the whole lexicon, which makes its signature a key for near copies. A
-    signature is 0 if the text has no term in the subset, as all of a null or empty text's are.
+    The first subset is the whole lexicon, which makes its signature a key for near copies. The
+    fingerprint has that one's 16 hex digits, and four of each other's. A signature is 0 if the
+    text has no term in the subset, as all of a null or empty text's are.
     Equal texts get equal fingerprints, and every text is read whole.
     """
     if lexicon.count() > MAX_BROADCAST_TERMS:
@@ -69,11 +73,14 @@ def add_fingerprints(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """The share of equal `signatures` among those that either text has, or 1 if neither has any."""
-    compared = F.zip_with(left, right, lambda a, b: F.when((a != 0) | (b != 0), a == b))
-    agreements = F.array_compact(compared)
-    n_equal = F.size(F.array_remove(agreements, False))
-    return F.coalesce(F.try_divide(n_equal, F.size(agreements)), F.lit(1.0))
+    """From two texts' `signatures`, estimate the Jaccard similarity J of their signed terms.
+
+    A draw is expected to have -log2(1 - J) subsets that hold common terms and no others. Texts
+    that differ in more than 2 ** SUBSETS_PER_DRAW / 4 terms are rated too low. Equal signatures
+    give 1, as those of two texts without terms do.
+    """
+    n_equal = F.size(F.array_intersect(F.array_remove(left, 0), F.array_remove(right, 0)))
+    return F.when(left == right, 1.0).otherwise(1 - F.pow(0.5, n_equal / N_DRAWS))
 
 
 def _add_by_join(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -105,13 +112,25 @@ def _distinct_terms(texts: pa.Array) -> Ragged:
 
 
 def _sign(terms: Ragged) -> Columns:
-    """Subset n holds the terms whose hash, times an odd number of its own, falls below a limit."""
-    multipliers = mix(np.arange(1, N_LEXICONS + 1, dtype=np.uint64) * GOLDEN) | 1
-    signatures = np.empty((len(terms.sizes), N_LEXICONS), np.uint64)
-    for n, multiplier in enumerate(multipliers):
-        limit = np.uint64(int(2 ** (64 - n / LEXICONS_PER_HALVING)) - 1)
-        subset = terms.where(terms.values * multiplier <= limit)
-        placed = subset.values + (subset.places() + 1).view(np.uint64) * multiplier
-        signatures[:, n] = subset.holding(mix(placed)).sums()
-    rows = Ragged.of_sizes(signatures.ravel(), np.full(len(signatures), N_LEXICONS))
-    return rows.to_lists(), [row.tobytes().hex() for row in signatures.astype(">u8")]
+    multipliers = mix(np.arange(1, N_DRAWS + 1, dtype=np.uint64) * GOLDEN) | 1
+    whole = _hash_rows(terms, GOLDEN)[:, None]
+    subsets = np.hstack([_sign_subsets(terms, multiplier) for multiplier in multipliers])
+    signatures = np.hstack([whole, subsets])
+    rows = Ragged.of_sizes(signatures.ravel(), np.full(len(signatures), signatures.shape[1]))
+    short_forms = zip(whole.astype(">u8"), subsets.astype(">u2"))
+    return rows.to_lists(), [(key.tobytes() + rest.tobytes()).hex() for key, rest in short_forms]
+
+
+def _sign_subsets(terms: Ragged, multiplier: np.uint64) -> np.ndarray:
+    """Each text's signatures under one draw, which an odd multiplier of the terms' hashes makes."""
+    n_texts = len(terms.sizes)
+    subset = _SUBSET_OF[terms.values * multiplier >> 64 - _DRAWN_BITS]
+    cells = subset.astype(np.int64) * n_texts + terms.per_value(np.arange(n_texts))
+    sizes = np.bincount(cells, minlength=SUBSETS_PER_DRAW * n_texts)
+    dealt = Ragged.of_sizes(terms.values[np.argsort(subset, kind="stable")], sizes)
+    return _hash_rows(dealt, multiplier).reshape(SUBSETS_PER_DRAW, n_texts).T
+
+
+def _hash_rows(terms: Ragged, salt: np.uint64) -> np.ndarray:
+    """The hash of each row's sequence of terms, or 0 for an empty row."""
+    return terms.holding(mix(terms.values + (terms.places() + 1).view(np.uint64) * salt)).sums()
