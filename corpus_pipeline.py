@@ -35,15 +35,14 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share. Every row stays, and a null text stays null.
+    """Remove the lines that many sources share, and the documents that had no other words.
 
-    A document with nothing but such lines is itself a widespread copy. It is passed on whole, so
-    that the next stage can keep one of its kind.
+    So a text that many sources carry in full is boilerplate, and no copy of it stays. A text that
+    loses no line is passed on as it is, even a null or empty one.
     """
-    cleaned = remove_boilerplate(docs.select(*DOCUMENT_COLUMNS, F.col("text").alias("whole")))
-    text = F.when(F.col("text").rlike(WORD_PATTERN), F.col("text")).otherwise(F.col("whole"))
-    changes = {"text": text, "n_chars": F.length(text).cast("bigint")}
-    return cleaned.withColumns(changes).select(DOCUMENT_COLUMNS)
+    is_emptied = (F.col("n_removed_lines") > 0) & ~F.col("text").rlike(WORD_PATTERN)
+    cleaned = remove_boilerplate(docs.select(DOCUMENT_COLUMNS)).where(~is_emptied)
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
