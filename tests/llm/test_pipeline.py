@@ -5,18 +5,20 @@ from collections import Counter
 import corpus_pipeline
 from tallymill.llm.byte_bpe import read_vocabulary
 from tests.helpers import deliver
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, edited, prose, with_clashes
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, by_id, documents, edited, prose, with_clashes
 
 LABELS = "doc_id bigint, quality int"
 
 CLEAN = {n: prose(n, 200) for n in range(30)} | {30: prose(30, 20_000)}
 JUNK = {100 + n: prose(100 + n, 200).replace(" ", "### ") for n in range(9)}
-COPIES = {200 + n: CLEAN[29] for n in range(10)} | {210: edited(CLEAN[1], 0, 1)}
+# An id's last digit is its source: these copies lie on two sources, and the notices on all ten.
+COPIES = {200 + 5 * n: CLEAN[29] for n in range(10)} | {250: edited(CLEAN[1], 0, 1)}
+NOTICES = {400 + n: prose(400, 200) for n in range(10)}
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     signed = {n: f"{CLEAN[n]}\nShare this page" for n in range(20)}
-    texts = CLEAN | signed | JUNK | COPIES | dict(enumerate(ODD_TEXTS, start=300))
+    texts = CLEAN | signed | JUNK | COPIES | NOTICES | dict(enumerate(ODD_TEXTS, start=300))
     rows = [(n, text, None, f"s{n % 10}" if n else None, None) for n, text in texts.items()]
     labels = [*((n, 1) for n in range(15)), *((n, 0) for n in range(100, 106))]
     deliver(tmp_path / "labels.parquet", LABELS, labels)
@@ -28,7 +30,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
         stage(spark, with_clashes(docs), str(tmp_path)).write.parquet(path)
         results[name] = spark.read.parquet(path).collect()
 
-    assert {row.doc_id for row in results["quality_rules"]} == set(CLEAN | COPIES)
+    assert {row.doc_id for row in results["quality_rules"]} == set(CLEAN | COPIES | NOTICES)
     assert {row.doc_id: row.text for row in results["line_dedup"]} == CLEAN | COPIES
     assert all(row.n_chars == len(row.text) for row in results["line_dedup"])
     assert {row.doc_id: row.text for row in results["near_duplicates"]} == CLEAN
@@ -41,6 +43,11 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
         assert row.round_trips
 
 
+def test_texts_that_lose_no_line_pass_the_line_stage_unchanged(spark, tmp_path):
+    stripped = corpus_pipeline.strip_boilerplate(spark, documents(spark, ODD_TEXTS), str(tmp_path))
+    assert by_id(stripped, "text") == ODD_TEXTS
+
+
 def test_an_empty_corpus_gives_an_empty_training_set(spark, tmp_path):
     deliver(tmp_path / "documents.parquet", DOCUMENTS, [])
     deliver(tmp_path / "labels.parquet", LABELS, [])
