@@ -84,7 +84,8 @@ def read_blocks(html: str | None) -> list[Block]:
     """The visible text in page order, with references decoded and white space collapsed.
 
     A block's element tells whether the markup puts it among the furniture (`is_furniture`), and
-    whether in the part of the page that most likely holds the article (`in_story`).
+    whether in the part of the page that most likely holds the article (`in_story`). Named anchors,
+    a heading's link within the page and any link in the story's title don't count as links.
     """
     reader = _BlockReader()
     reader.feed(_defuse(html or ""))
@@ -92,7 +93,10 @@ def read_blocks(html: str | None) -> list[Block]:
     reader.end_block()
     _mark_furniture(reader.elements, reader.blocks)
     _mark_story(reader.elements, reader.blocks)
-    return reader.blocks
+    return [
+        Block(text, 0 if element.in_story and element.tag == "h1" else link_share, element)
+        for text, link_share, element in reader.blocks
+    ]
 
 
 def _defuse(html: str) -> str:
@@ -117,13 +121,11 @@ class _BlockReader(HTMLParser):
         self._n_open = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
+        self._anchor_is_link = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCK_TAGS and not self._open[-1][2]:
-            self.end_block()
-            ended = _IMPLIED_ENDS.get(tag, ())
-            while (innermost := self._open[-1][1].tag) == "p" or innermost in ended:
-                self.handle_endtag(innermost)
+        if tag in _BLOCK_TAGS:
+            self._make_way_for(tag)
         if tag in _VOID_TAGS:
             self.handle_data(" " if tag == "br" else "")
             return
@@ -131,6 +133,8 @@ class _BlockReader(HTMLParser):
         names, is_hidden = _read_attributes(tag, dict(attrs)) if attrs else (frozenset(), False)
         if tag in ("html", "body"):
             names, is_hidden = frozenset(), False
+        if tag == "a":
+            self._anchor_is_link = _is_link(dict(attrs).get("href"), element)
         stands_alone = not self._parts and element.tag not in PROSE_TAGS
         if tag in _BLOCK_TAGS or stands_alone and not names.isdisjoint(_FURNITURE_WORDS):
             element = Element(tag, element, names)
@@ -139,6 +143,9 @@ class _BlockReader(HTMLParser):
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        # A browser supplies the missing start tag of these two, so they still part words.
+        if tag in ("br", "p") and not self._n_open[tag]:
+            self.handle_data(" ")
         while self._n_open[tag]:
             closed, element, is_unseen = self._open[-1]
             if element is not self._open[-2][1] and not is_unseen:
@@ -151,7 +158,7 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1][2] and (self._parts or data.strip()):
             self._parts.append(data)
-            if self._n_open["a"]:
+            if self._n_open["a"] and self._anchor_is_link:
                 self._link_chars += len(data.strip())
 
     def end_block(self) -> None:
@@ -160,6 +167,20 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(text, min(1, self._link_chars / len(text)), self._open[-1][1]))
             self._parts, self._link_chars = [], 0
 
+    def _make_way_for(self, tag: str) -> None:
+        """End the block, and the elements whose end tag may be left out before `tag`."""
+        ended = {"p", *_IMPLIED_ENDS.get(tag, ())}
+        while self._open[-1][0] in ended:
+            self.handle_endtag(self._open[-1][0])
+        if not self._open[-1][2]:
+            self.end_block()
+            while (innermost := self._open[-1][1].tag) in ended:
+                self.handle_endtag(innermost)
+
+
+def _is_link(href: str | None, element: Element) -> bool:
+    return href is not None and not (href.startswith("#") and element.tag in HEADINGS)
+
 
 def _read_attributes(tag: str, attributes: dict[str, str | None]) -> tuple[frozenset[str], bool]:
     """The words of an element's class, id and role, and whether it is hidden."""

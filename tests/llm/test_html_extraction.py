@@ -51,6 +51,14 @@ LAYOUTS = [
     f"<div class='y'>{STORY}</div>",
 ]
 
+ANCHORED = [
+    f"{LINKS}<article><a name='top'>{STORY}</article>",
+    f"<div><h1><a href='/'>Site</a></h1></div><article><h1><a href='/title'>Title</a></h1>"
+    f"<p>{ONE}<p>Yes.<p>{TWO}</article>",
+    f"<article><h2><a href='#title'>Title</a></h2><p>{ONE}<p>Yes.<p>{TWO}"
+    "<p><a href='#title'>Back to top</a><h3><a href='/next'>Next story</a></h3></article>",
+]
+
 DETAILS = {
     None: "",
     "": "",
@@ -60,6 +68,8 @@ DETAILS = {
     "<article><p>un<b>bro</b>ken <a href=x>link</a> in text<br>next": "unbroken link in text next",
     "<article><ul><li>one<li>two</ul><table><tr><td>3<td>4</table></article>": "one two 3 4",
     "</div></p><article><![bogus]><p>1 < 2 &#" + "9" * 5_000 + ";": "1 < 2 �",
+    "<article>one</p>two</br>three</article>": "one two three",
+    "<article><ul><li hidden>no<li>One.</ul><p hidden>no<p>Two.</article>": "One. Two.",
     "<p>Cut off." + "<a " * 100_000: "Cut off.",
     "<p>Cut off." + "<!-- <b>" * 100_000: "Cut off.",
     "<p>Cut off.<script>if (a <b) {": "Cut off.",
@@ -83,6 +93,10 @@ def test_the_story_is_found_in_many_layouts(spark, weights):
     assert extract(spark, LAYOUTS, weights) == [STORY_TEXT] * len(LAYOUTS)
 
 
+def test_anchors_and_titles_that_link_to_themselves_are_not_navigation(spark, weights):
+    assert extract(spark, ANCHORED, weights) == [STORY_TEXT] * len(ANCHORED)
+
+
 def test_odd_and_broken_pages(spark, weights):
     assert extract(spark, DETAILS, weights) == list(DETAILS.values())
 
