@@ -37,12 +37,14 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and the documents that had no other words.
 
-    So a text that many sources carry in full is boilerplate, and no copy of it stays. A text that
-    loses no line is passed on as it is, even a null or empty one.
+    A text and its exact and near copies count for one source. So they keep their own lines, and
+    the next stage keeps one of them. A text that loses no line is passed on as it is, even a null
+    or empty one.
     """
     is_emptied = (F.col("n_removed_lines") > 0) & ~F.col("text").rlike(WORD_PATTERN)
-    cleaned = remove_boilerplate(docs.select(DOCUMENT_COLUMNS)).where(~is_emptied)
-    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(DOCUMENT_COLUMNS)
+    cleaned = remove_boilerplate(docs.select(DOCUMENT_COLUMNS), spare_copies=True)
+    kept = cleaned.where(~is_emptied)
+    return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.copied_lines import outside_copies
 from tallymill.llm.frames import broadcast_if_small, row_digest, settle, settle_steps, unused_name
 from tallymill.operators.projection import compute_once
 
@@ -22,23 +23,48 @@ _WHITE_SPACE = " \t\n\v\f\r"
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: str = "source", min_sites: int = 8, precision: int = 12
+    docs: DataFrame,
+    site: str = "source",
+    min_sites: int = 8,
+    precision: int = 12,
+    spare_copies: bool = False,
 ) -> DataFrame:
     """Take the lines that occur on `min_sites` or more sites out of `text`.
 
     Every row stays, with `n_lines` and `n_removed_lines` added. A text that loses no line is
     unchanged, one that loses all is empty, and null stays null and has no lines. The sketches
     have 2 ** `precision` registers.
+
+    With `spare_copies`, the exact and edited copies of a line's commonest text add nothing to its
+    spread, so a text doesn't become boilerplate by being copied.
     """
-    key, removed, lines = (unused_name(docs, stem) for stem in ("key", "removed", "lines"))
+
+    def widespread(occurrences: DataFrame, counted: DataFrame) -> DataFrame:
+        boilerplate = settle(widespread_lines(counted, min_sites, precision), "boilerplate")
+        return occurrences.join(broadcast_if_small(boilerplate), "line_hash", "left_semi")
 
     def find_removals() -> DataFrame:
         occurrences = settle(_occurrences(docs, site), "lines")
-        boilerplate = settle(widespread_lines(occurrences, min_sites, precision), "boilerplate")
-        hits = occurrences.join(broadcast_if_small(boilerplate), "line_hash", "left_semi")
-        return hits.groupBy("document").agg(F.collect_set("line_no")).toDF(key, removed)
+        hits = widespread(occurrences, counted=occurrences)
+        if spare_copies:
+            hits = settle(hits, "hits")
+            before = {"document": row_digest("doc_id", "text"), "whole": F.col("text")}
+            whole = docs.select("doc_id", "text").withColumns(before)
+            cut = _cut(whole, settle(_removals(hits), "removals")).where("n_removed_lines > 0")
+            texts = cut.select("document", "whole", F.col("text").alias("rest"))
+            hits = widespread(hits, counted=outside_copies(hits, texts))
+        return _removals(hits)
+
+    return _cut(docs, settle_steps(docs.sparkSession, "removals", find_removals))
 
-    removals = broadcast_if_small(settle_steps(docs.sparkSession, "removals", find_removals))
+
+def _removals(hits: DataFrame) -> DataFrame:
+    return hits.groupBy("document").agg(F.collect_set("line_no").alias("line_nos"))
+
+
+def _cut(docs: DataFrame, removals: DataFrame) -> DataFrame:
+    key, removed, lines = (unused_name(docs, stem) for stem in ("key", "removed", "lines"))
+    removals = broadcast_if_small(removals.toDF(key, removed))
     joined = docs.join(removals, row_digest("doc_id", "text") == F.col(key), "left")
     line_numbers = F.sequence(F.lit(0), F.array_size(lines) - 1)
     kept = F.transform(F.array_except(line_numbers, removed), lambda n: F.get(lines, n))

@@ -11,13 +11,15 @@ LABELS = "doc_id bigint, quality int"
 
 CLEAN = {n: prose(n, 200) for n in range(30)} | {30: prose(30, 20_000)}
 JUNK = {100 + n: prose(100 + n, 200).replace(" ", "### ") for n in range(9)}
-# An id's last digit is its source: these copies lie on two sources, and the notices on all ten.
-COPIES = {200 + 5 * n: CLEAN[29] for n in range(10)} | {250: edited(CLEAN[1], 0, 1)}
-NOTICES = {400 + n: prose(400, 200) for n in range(10)}
+# An id's last digit is its source: the copies and the notices lie on all ten.
+COPIES = {200 + n: CLEAN[29] for n in range(10)} | {210: edited(CLEAN[1], 0, 1)}
+NOTICE = prose(400, 200)
+NOTICES = {400 + n: NOTICE for n in range(10)}
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     signed = {n: f"{CLEAN[n]}\nShare this page" for n in range(20)}
+    signed |= {n: f"{signed[n]}\n{NOTICE}" for n in range(10, 20)}
     texts = CLEAN | signed | JUNK | COPIES | NOTICES | dict(enumerate(ODD_TEXTS, start=300))
     rows = [(n, text, None, f"s{n % 10}" if n else None, None) for n, text in texts.items()]
     labels = [*((n, 1) for n in range(15)), *((n, 0) for n in range(100, 106))]
@@ -43,6 +45,24 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
         assert row.round_trips
 
 
+def test_one_whole_copy_stays_of_a_text_that_every_source_carries(spark, tmp_path):
+    story, report = ("\n".join(prose(seed + n, 50) for n in range(4)) for seed in (500, 600))
+    opening, sequel = story.split("\n", 1)
+    bodies = [
+        *[story] * 10,
+        *(edited(story, n, 1) for n in range(5)),
+        *(f"Edition {n}\n{report}" for n in range(10)),
+        *(CLEAN[n] for n in range(10)),
+        *(f"{opening}\n{edited(sequel, n, 20)}" for n in range(10)),
+    ]
+    texts = [f"{body}\nShare this page" for body in [*bodies, ""]]
+    docs = documents(spark, texts, source=lambda n: f"s{n % 10}")
+    stripped = corpus_pipeline.strip_boilerplate(spark, docs, str(tmp_path))
+    assert by_id(stripped, "text") == bodies
+    kept = corpus_pipeline.keep_one_of_each_group(spark, stripped, str(tmp_path))
+    assert by_id(kept, "text") == [story, bodies[15], *bodies[25:]]
+
+
 def test_texts_that_lose_no_line_pass_the_line_stage_unchanged(spark, tmp_path):
     stripped = corpus_pipeline.strip_boilerplate(spark, documents(spark, ODD_TEXTS), str(tmp_path))
     assert by_id(stripped, "text") == ODD_TEXTS
