@@ -6,6 +6,10 @@ are taken over random subsets of the lexicon, which an edit may miss. Each rando
 lexicon into subsets of a half, a quarter and so on. Whatever a text's length, some subsets thus
 hold just a few of its terms, and the number of equal signatures tells what two texts share.
 
+The lexicon says little about a text that is very short, or whose many near copies have made its
+terms common. So every text also gets secondary signatures, for which all terms are the lexicon.
+The less of either text the lexicon covers, the more a comparison rests on those.
+
 Terms are the runs of ASCII letters, digits and characters beyond ASCII, in lower case.
 """
 
@@ -22,13 +26,17 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import GOLDEN, Ragged, Words, mix, signed
 from tallymill.llm.blocks import Columns, add_columns, emit_rows, valid_text
-from tallymill.llm.frames import settle, unused_name
+from tallymill.llm.frames import broadcast_if_small, row_digest, settle, settle_steps, unused_name
 from tallymill.llm.unigrams import count_keys
 
 N_DRAWS = 12
 SUBSETS_PER_DRAW = 16
-# A text with fewer terms in the lexicon is signed by all its terms, lest unrelated texts agree.
-MIN_TERMS = 5
+# A text with fewer terms in the lexicon is keyed by all its terms, lest unrelated texts agree.
+MIN_KEY_TERMS = 5
+# The lexicon's weight rises from 0 to 1 between these shares of a text's terms that lie in it.
+COVERED_SHARES = (0.1, 0.3)
+# For that share, a shorter text counts as having this many terms.
+SHORT_TEXT_TERMS = 20
 # A larger lexicon is joined instead.
 MAX_BROADCAST_TERMS = 2_000_000
 
@@ -36,17 +44,30 @@ _IS_TERM_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(25
 # A term's subset is the number of leading zeros among this many random bits.
 _DRAWN_BITS = SUBSETS_PER_DRAW - 1
 _SUBSET_OF = np.array([_DRAWN_BITS - n.bit_length() for n in range(2**_DRAWN_BITS)], np.uint8)
-_SCHEMA = "signatures array<bigint>, fingerprint string"
+_SCHEMA = (
+    "signatures array<bigint>, secondary_signatures array<bigint>, lexicon_weight double,"
+    " fingerprint string"
+)
 
 
 def build_lexicon(docs: DataFrame, min_idf: float = 2.0, max_idf: float = 10.0) -> DataFrame:
-    """The hashes (`key`) of the terms with ln(rows / rows that have the term) within the band.
+    """The hashes (`key`) of the terms with ln(texts / texts that have the term) within the band.
 
-    All rows count, null texts and repeated rows too. A term of only one row is left out.
+    Each distinct text counts once, null too. A term of only one text is left out.
     """
-    idf = F.log(F.lit(docs.count()) / F.col("count"))
-    in_band = (F.col("count") > 1) & idf.between(min_idf, max_idf)
-    return settle(count_keys(docs, _distinct_terms).where(in_band).select("key"), "lexicon")
+
+    def steps() -> DataFrame:
+        texts = docs.select("text", row_digest("text").alias("digest"))
+        copies = settle(texts.groupBy("digest").count(), "copies")
+        # Only the repeated texts need a shuffle to be made distinct.
+        repeated = broadcast_if_small(copies.where(F.col("count") > 1).select("digest"))
+        single = texts.join(repeated, "digest", "left_anti").select("text")
+        folded = texts.join(repeated, "digest", "left_semi").select("text").distinct()
+        idf = F.log(F.lit(copies.count()) / F.col("count"))
+        in_band = (F.col("count") > 1) & idf.between(min_idf, max_idf)
+        return count_keys(single.union(folded), _distinct_terms).where(in_band).select("key")
+
+    return settle_steps(docs.sparkSession, "lexicon", steps)
 
 
 def add_fingerprints(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -56,6 +77,9 @@ def add_fingerprints(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     fingerprint has that one's 16 hex digits, and four of each other's. A signature is 0 if the
     text has no term in the subset, as all of a null or empty text's are.
     Equal texts get equal fingerprints, and every text is read whole.
+
+    `secondary_signatures` has one for each subset of all terms, and ends the fingerprint likewise.
+    `lexicon_weight`, from 0 to 1, is how far the terms in the lexicon can stand for the text.
     """
     if lexicon.count() > MAX_BROADCAST_TERMS:
         return _add_by_join(docs, lexicon)
@@ -66,14 +90,30 @@ def add_fingerprints(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
         for block in blocks:
             terms = _distinct_terms(block)
             is_known = known.get_indexer(signed(terms.values)) >= 0
-            has_few = terms.where(is_known).sizes < MIN_TERMS
-            yield _sign(terms.where(is_known | terms.per_value(has_few)))
+            yield _sign(terms, terms.where(is_known))
 
     return add_columns(docs, valid_text(), _SCHEMA, compute)
 
 
+def sketch() -> Column:
+    """Those of the columns of `add_fingerprints` that `likeness` compares, as one value."""
+    return F.struct("signatures", "secondary_signatures", "lexicon_weight")
+
+
 def likeness(left: Column, right: Column) -> Column:
-    """From two texts' `signatures`, estimate the Jaccard similarity J of their signed terms.
+    """From the `sketch` of each of two texts, estimate the Jaccard similarity of their terms.
+
+    The terms in the lexicon count by the smaller `lexicon_weight`, and all terms by the rest.
+    """
+    weight = F.least(left["lexicon_weight"], right["lexicon_weight"])
+    primary, secondary = (
+        _jaccard(left[name], right[name]) for name in ("signatures", "secondary_signatures")
+    )
+    return F.when(weight == 1, primary).otherwise(weight * primary + (1 - weight) * secondary)
+
+
+def _jaccard(left: Column, right: Column) -> Column:
+    """From two texts' signatures, estimate the Jaccard similarity J of their signed terms.
 
     A draw is expected to have -log2(1 - J) subsets that hold common terms and no others. Texts
     that differ in more than 2 ** SUBSETS_PER_DRAW / 4 terms are rated too low. Equal signatures
@@ -90,17 +130,19 @@ def _add_by_join(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
             yield terms.per_value(block[1].to_numpy()), signed(terms.values)
 
     def sign(blocks: Iterator[pa.Array]) -> Iterator[Columns]:
-        for terms in map(Ragged.of_lists, blocks):
-            yield _sign(terms.holding(terms.values.view(np.uint64)).distinct())
+        for block in blocks:
+            keys, is_known = (field.to_numpy(False) for field in block.flatten().flatten())
+            sizes = pc.list_value_length(block).fill_null(0).to_numpy()
+            terms = Ragged.of_sizes(keys.view(np.uint64), sizes)
+            yield _sign(terms.distinct(), terms.where(is_known).distinct())
 
     row, chosen = unused_name(docs, "row"), unused_name(docs, "terms")
     numbered = settle(docs.withColumn(row, F.monotonically_increasing_id()), "texts")
-    known = F.collect_list(F.when(F.col("is_known"), F.col("key")))
     terms = (
         emit_rows(numbered.select(valid_text(), row), f"{row} bigint, key bigint", list_terms)
         .join(lexicon.withColumn("is_known", F.lit(True)), "key", "left")
         .groupBy(row)
-        .agg(F.when(F.size(known) >= MIN_TERMS, known).otherwise(F.collect_list("key")))
+        .agg(F.collect_list(F.struct("key", F.isnotnull("is_known").alias("is_known"))))
         .toDF(row, chosen)
     )
     joined = numbered.join(terms, row, "left")
@@ -111,14 +153,26 @@ def _distinct_terms(texts: pa.Array) -> Ragged:
     return Words.find(pc.utf8_lower(texts), _IS_TERM_BYTE).hashes().distinct()
 
 
-def _sign(terms: Ragged) -> Columns:
+def _sign(terms: Ragged, known: Ragged) -> Columns:
     multipliers = mix(np.arange(1, N_DRAWS + 1, dtype=np.uint64) * GOLDEN) | 1
-    whole = _hash_rows(terms, GOLDEN)[:, None]
-    subsets = np.hstack([_sign_subsets(terms, multiplier) for multiplier in multipliers])
-    signatures = np.hstack([whole, subsets])
-    rows = Ragged.of_sizes(signatures.ravel(), np.full(len(signatures), signatures.shape[1]))
-    short_forms = zip(whole.astype(">u8"), subsets.astype(">u2"))
-    return rows.to_lists(), [(key.tobytes() + rest.tobytes()).hex() for key, rest in short_forms]
+    has_few = known.sizes < MIN_KEY_TERMS
+    whole = np.where(has_few, _hash_rows(terms, GOLDEN), _hash_rows(known, GOLDEN))[:, None]
+    primary, secondary = (
+        np.hstack([_sign_subsets(chosen, multiplier) for multiplier in multipliers])
+        for chosen in (known, terms)
+    )
+    covered = known.sizes / np.maximum(terms.sizes, SHORT_TEXT_TERMS)
+    short_forms = zip(whole.astype(">u8"), np.hstack([primary, secondary]).astype(">u2"))
+    return (
+        _to_lists(np.hstack([whole, primary])),
+        _to_lists(secondary),
+        np.interp(covered, COVERED_SHARES, (0, 1)),
+        [(key.tobytes() + rest.tobytes()).hex() for key, rest in short_forms],
+    )
+
+
+def _to_lists(rows: np.ndarray) -> pa.Array:
+    return Ragged.of_sizes(rows.ravel(), np.full(len(rows), rows.shape[1])).to_lists()
 
 
 def _sign_subsets(terms: Ragged, multiplier: np.uint64) -> np.ndarray:
