@@ -20,6 +20,10 @@ from tallymill.streaming.control import ControlledCount
 from tallymill.streaming.resumable import ResumableWordCount
 from tallymill.workspace import scratch_folder
 
+# The pace of a replayed command log. Each load costs a micro-batch, and most files are short.
+COMMAND_LOADS = 12
+LINES_BETWEEN_LOADS = 10
+
 
 def resumable_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the uploaded texts as a stream of files, stopping after one batch and resuming."""
@@ -100,7 +104,7 @@ def word_count_live_control(spark: SparkSession, data_dir: str) -> DataFrame:
     line_tasks = load_table(spark, data_dir, "line_tasks")
     job = ControlledCount(spark, scratch_folder(spark, "controlled-count"), line_tasks)
     commands = load_table(spark, data_dir, "count_commands")
-    return job.catch_up(feed(commands, ascending="seq"))
+    return job.interleave(feed(commands, COMMAND_LOADS, ascending="seq"), LINES_BETWEEN_LOADS)
 
 
 def count_inbox_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,11 +65,23 @@ class ControlledCount(BatchwiseJob):
         """Work until `until()` or, without `every`, until there is nothing left to do."""
         while not until():
             super().run(stream)
-            if not self._count_next_stretch():
+            if not self._count_next_stretch(self._lines_per_batch):
                 if every is None:
                     return
                 self._await_command(stream, every, until)
 
+    def interleave(self, deliveries: Iterable[DataFrame], lines_between: int) -> DataFrame:
+        """As `catch_up`, but count at most `lines_between` lines before the next delivery.
+
+        Commands thus meet a count in progress. After the last of them it runs to its end.
+        """
+        for stream in deliveries:
+            super().run(stream)
+            self._count_next_stretch(lines_between)
+        while self._count_next_stretch(self._lines_per_batch):
+            pass
+        return self.read()
+
     def state(self) -> dict:
         """The counter's state after the last committed command, whose `seq` it includes."""
         return self.table.journal.last().get("state", _IDLE)
@@ -101,7 +113,7 @@ class ControlledCount(BatchwiseJob):
         after = states.orderBy(F.desc("seq")).select(*_STATE_TYPES).first()
         self.table.append(answers, batch_id, state=after.asDict() if after else before)
 
-    def _count_next_stretch(self) -> bool:
+    def _count_next_stretch(self, max_lines: int) -> bool:
         """Count and commit the next lines, unless the count is stopped or finished."""
         state, done, line_no = self.state(), self.progress(), F.col("line_no")
         if not state["is_active"] or state["current_file"] is None:
@@ -111,7 +123,7 @@ class ControlledCount(BatchwiseJob):
         first = left.agg(F.min(line_no)).first()[0]
         if first is None:
             return False
-        stretch = counted_lines(left.where(line_no < first + self._lines_per_batch))
+        stretch = counted_lines(left.where(line_no < first + max_lines))
         last, n_lines, n_words = stretch.agg(
             F.max(line_no), F.count("*"), sum_or_zero("n_words")
         ).first()

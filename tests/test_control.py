@@ -79,6 +79,18 @@ def test_a_polling_count_wakes_up_for_a_start(spark, counter):
     assert not spark.streams.active
 
 
+def test_replayed_commands_meet_a_count_in_progress(spark, tmp_path):
+    ops = ["start", "get_offset", "stop", "get_offset", "resume", "get_offset"]
+    commands = [(seq, None, op, "/a", 0) for seq, op in enumerate(ops)]
+    deliver(tmp_path / "count_commands.parquet", "count_commands", commands)
+    tasks = [("/a", number, 999, "x y", None) for number in range(1000)]
+    deliver(tmp_path / "line_tasks.parquet", "line_tasks", tasks)
+    answers = sorted(progress.word_count_live_control(spark, str(tmp_path)).collect())
+    assert [answer.is_active for answer in answers] == [True, False, True]
+    assert 0 < answers[0].n_lines < answers[1].n_lines < answers[2].n_lines < 1000
+    assert all(answer.total_words == 2 * answer.line_offset for answer in answers)
+
+
 def test_each_answer_is_the_true_total_up_to_its_offset(spark, data_dir):
     commands = {command.seq: command for command in records(data_dir, "count_commands")}
     tasks = records(data_dir, "line_tasks")
