@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 from uuid import uuid4
 
@@ -49,6 +49,18 @@ class Location:
         with closing(self._file_system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def starts_with(self, prefix: bytes) -> bool:
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
+            return bytes(stream.readNBytes(len(prefix))) == prefix
+
+    def create_joined(self, parts: Iterable[tuple[Location, int]]) -> None:
+        """Create this file by streaming the bytes of each part, from the offset beside it."""
+        with closing(self._file_system.create(self._hadoop_path, False)) as joined:
+            for part, offset in parts:
+                with closing(part._file_system.open(part._hadoop_path)) as stream:
+                    stream.seek(offset)
+                    stream.transferTo(joined)
+
     def create_text(self, text: str) -> None:
         """Create this file, which appears whole or not at all."""
         draft = Location(self.spark, f"{self.path}.{uuid4().hex}.draft")

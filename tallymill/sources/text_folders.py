@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.filesystem import Location
+from tallymill.workspace import scratch_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -68,6 +69,25 @@ def write_texts(texts: DataFrame, column: str, path: str, texts_per_file: int =
     )
 
 
+def write_single_file(texts: DataFrame, column: str, order: str, path: str) -> None:
+    """Create the file `path`, whose lines are those of the texts by ascending `order`.
+
+    Ranges of the texts are sorted and written in parallel. Only joining their bytes is serial.
+    """
+    spark, signature = texts.sparkSession, BYTE_ORDER_MARK.encode()
+    with scratch_scope():
+        folder = scratch_folder(spark, "parts")
+        write_texts(texts.repartitionByRange(order).sortWithinPartitions(order), column, folder)
+        names = [name for name in Location(spark, folder).names() if name.startswith("part-")]
+        names.sort(key=lambda name: int(name.split("-")[1]))
+        parts = (Location(spark, f"{folder}/{name}") for name in names)
+        # A signature belongs only at the head of the whole file.
+        Location(spark, path).create_joined(
+            (part, len(signature) if place and part.starts_with(signature) else 0)
+            for place, part in enumerate(filter(Location.size_in_bytes, parts))
+        )
+
+
 def _report_hidden(spark: SparkSession, path: str) -> None:
     for hidden in Location(spark, path).hidden_paths():
         log.warning("skipping %s, whose name hides it from Spark", hidden)
