@@ -16,6 +16,8 @@ from tallymill.llm.copied_lines import outside_copies
 from tallymill.llm.frames import broadcast_if_small, row_digest, settle, settle_steps, unused_name
 from tallymill.operators.projection import compute_once
 
+# On fewer sites, most shared lines are those of copied texts and not of unrelated ones.
+MIN_SITES = 4
 # An estimate is trusted if it lies this many of the sketch's standard errors from the threshold.
 TRUSTED_ERRORS = 6
 
@@ -25,7 +27,7 @@ _WHITE_SPACE = " \t\n\v\f\r"
 def remove_boilerplate(
     docs: DataFrame,
     site: str = "source",
-    min_sites: int = 8,
+    min_sites: int = MIN_SITES,
     precision: int = 12,
     spare_copies: bool = False,
 ) -> DataFrame:

@@ -180,7 +180,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that eight or more sources have."""
+    """Each document without the lines that four or more sources have."""
     cleaned = remove_boilerplate(load_corpus_table(spark, data_dir))
     return cleaned.select("doc_id", "source", "text", "n_lines", "n_removed_lines")
 
@@ -195,7 +195,7 @@ lines AS (
     FROM numbered
 ),
 spread AS (
-    SELECT content, content <> '' AND count(DISTINCT source) >= 8 AS is_removed
+    SELECT content, content <> '' AND count(DISTINCT source) >= 4 AS is_removed
     FROM lines GROUP BY content
 ),
 cleaned AS (

@@ -38,6 +38,12 @@ def test_the_threshold_is_exact_where_the_sketches_are_not(spark):
     assert by_id(cleaned, "text")[0] == "\n".join(f"on {n} sites" for n in spreads if n < 300)
 
 
+def test_by_default_a_line_goes_from_four_sites_on(spark):
+    texts = [*["on three sites\nAll rights reserved."] * 3, "own\nAll rights reserved."]
+    cleaned = remove_boilerplate(documents(spark, texts, source=str))
+    assert by_id(cleaned, "text") == [*["on three sites"] * 3, "own"]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_boilerplate(documents(spark, [])).collect() == []
 
