@@ -47,7 +47,7 @@ def add_columns(
     fields = list(to_arrow_type(struct_type))
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        blocks = (batch[start:end] for batch in batches for start, end in _block_bounds(batch))
+        blocks = (batch[start:end] for batch in batches for start, end in block_bounds(batch))
         for columns in compute(blocks):
             yield _struct(columns, fields)
 
@@ -66,7 +66,7 @@ def emit_rows(
     fields = list(to_arrow_type(DataType.fromDDL(schema)))
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (batch[start:end] for batch in batches for start, end in _block_bounds(batch[0]))
+        blocks = (batch[start:end] for batch in batches for start, end in block_bounds(batch[0]))
         for columns in compute(blocks):
             yield pa.RecordBatch.from_struct_array(_struct(columns, fields))
 
@@ -79,7 +79,7 @@ def _limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_LIMIT_SETTING, _BATCH_BYTES)
 
 
-def _block_bounds(column: pa.Array) -> Iterator[tuple[int, int]]:
+def block_bounds(column: pa.Array) -> Iterator[tuple[int, int]]:
     length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
     sizes = length(column).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
     starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // BLOCK_BYTES, prepend=-1))
