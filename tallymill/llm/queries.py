@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm import byte_bpe
+from tallymill.llm.clustering import cluster_vectors
+from tallymill.llm.divergence import audit_sources
 from tallymill.llm.html_extraction import extract_main_text, fit_block_classifier
 from tallymill.llm.jaccard_join import similarity_classes
 from tallymill.llm.language_id import fit_language_profiles, identify_languages
@@ -17,22 +19,24 @@ from tallymill.llm.line_dedup import remove_boilerplate
 from tallymill.llm.mixing import cycling_weights, plan_mix
 from tallymill.llm.quality_classifier import fit_quality_model, score_quality
 from tallymill.llm.quality_rules import REPORTED_COUNTS, apply_quality_rules, fit_quality_rules
+from tallymill.llm.toxicity import fit_toxicity_model, score_toxicity
 from tallymill.llm.unigrams import count_unigrams, score_unigrams
 from tallymill.sources.tables import table_path
 
 CORPUS_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality bigint",
+    "embeddings": "vec_id bigint, embedding array<double>",
+    "labels": "doc_id bigint, quality bigint, toxic bigint",
     "pages": "page_id bigint, url string, html string",
 }
 
 # A document counts as good from this score on, which errs towards keeping it.
 MIN_GOOD_SCORE = 0.3
+MIN_TOXIC_SCORE = 0.5
 
 _WORDS = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
-_LOWER_WORDS = _WORDS.format(
-    "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-)
+_LOWER_TEXT = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_LOWER_WORDS = _WORDS.format(_LOWER_TEXT)
 
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -207,3 +211,59 @@ SELECT doc_id, source, kept AS text, coalesce(n_lines, 0) AS n_lines,
     coalesce(n_removed, 0) AS n_removed_lines
 FROM documents LEFT JOIN cleaned USING (doc_id)
 """
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each 64-dimensional embedding's cluster and distance after ten rounds of k-means with 8."""
+    embeddings = load_corpus_table(spark, data_dir, "embeddings")
+    return cluster_vectors(embeddings, dimensions=64, n_clusters=8, n_rounds=10, seed=3).members
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic by its worst window, with a fifth held out."""
+    docs, held_out = load_corpus_table(spark, data_dir), _in_fold(0, 5)
+    model = fit_toxicity_model(docs, load_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= MIN_TOXIC_SCORE).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out, "score", predicted)
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source lies from the others of a language, and the terms that it favours."""
+    return audit_sources(load_corpus_table(spark, data_dir))
+
+
+SOURCE_DIVERGENCES_SQL = rf"""
+WITH docs AS (
+    SELECT row_number() OVER () AS row_no, coalesce(lang, '') AS lang,
+        coalesce(source, '') AS source,
+        regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+),
+occurrences AS (SELECT row_no, lang, source, unnest(terms) AS term FROM docs),
+kept AS (SELECT lang, term FROM occurrences GROUP BY ALL HAVING count(DISTINCT row_no) >= 30),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+counts AS (
+    SELECT lang, source, term, count(row_no)::HUGEINT AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN occurrences USING (lang, source, term)
+    GROUP BY ALL
+),
+shares AS (
+    SELECT *, 1 + 1000000000 * (n + 5) // sum(n + 5) OVER own AS p,
+        1 + 1000000000 * (sum(n) OVER (PARTITION BY lang, term) + 5)
+            // (sum(n) OVER (PARTITION BY lang) + 5 * count(*) OVER own) AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)
+),
+findings AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item,
+        coalesce(sum(abs(x.p - y.p)), 0)::BIGINT AS value
+    FROM sources a
+    JOIN sources b ON a.lang = b.lang AND a.source <> b.source
+    LEFT JOIN shares x ON x.lang = a.lang AND x.source = a.source
+    LEFT JOIN shares y ON y.lang = b.lang AND y.source = b.source AND y.term = x.term
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q)::BIGINT FROM shares WHERE n > 0 AND p > q
+)
+SELECT *, row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM findings QUALIFY part = 'pair' OR rank <= 50
+"""
