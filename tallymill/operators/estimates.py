@@ -3,80 +3,72 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.paths import enclosing_folders, parent_folder
-from tallymill.functions.text import line_tokens, word_count
+from tallymill.functions.text import line_tokens
 from tallymill.functions.values import seeded_fraction
 from tallymill.operators.vocabulary import explode_tokens
-from tallymill.operators.word_counts import counted_lines, distinct_lines
+from tallymill.operators.word_counts import count_words, counted_lines, distinct_lines
 from tallymill.sources.sequences import figures_row
 
 ALWAYS_AFFORDABLE_LINES = 2_000
 
 # Even an empty line has a word, so every line weighs about one short word more than its length.
 _BASE_WEIGHT = 4
+# Each class of lengths is dealt into this many lots by a hash. Weights double from one class to the
+# next, so there are at most 32 classes.
+_N_LOTS = 1_024
 
 
-def estimate_total_words(
-    line_tasks: DataFrame, share: float = 0.1, long_line: int = 1_024, seed: int = 0
-) -> DataFrame:
+def estimate_total_words(line_tasks: DataFrame, share: float = 0.1, seed: int = 0) -> DataFrame:
     """One row: the exact `n_lines`, the `sampled_lines` and the `estimated_words`.
 
-    The sample's budget is `share` of the lines, or ALWAYS_AFFORDABLE_LINES if that is more. One
-    pass over the text notes every line's length and counts the words of the lines that a seeded
-    hash draws. Their words are scaled up by length, for each class of similar lengths.
-
-    A few huge lines could upset that, so lines of about `long_line` characters or more are counted
-    too. Their classes enter the sample whole, from the longest down, while the budget lasts.
+    The sample's budget is `share` of the distinct lines, or ALWAYS_AFFORDABLE_LINES if that is
+    more. A first pass looks only at lengths, and tells how many distinct lines each lot has. Each
+    class then gives its lines with the lowest hashes, in whole lots, so the sample's size is known
+    before a word is counted and no number of copies changes it. A second pass counts the words of
+    exactly those lines, which are scaled up by length within each class.
     """
-    weight = F.length("line_text").cast("bigint") + _BASE_WEIGHT
-    is_drawn = seeded_fraction(["file_path", "line_no"], seed) < _chance(line_tasks.count(), share)
-    n_words = F.when(is_drawn | (F.col("weight") >= long_line), word_count(F.col("line_text")))
-    census = (
-        line_tasks.withColumn("weight", weight)
-        .select("file_path", "line_no", "weight", n_words.alias("n_words"))
-        .distinct()
-        .groupBy(F.floor(F.log2("weight")).alias("size_class"))
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.sum("weight").alias("weight"),
-            F.count("n_words").alias("n_counted"),
-            F.sum("n_words").alias("counted_words"),
-            F.count_if(is_drawn).alias("n_drawn"),
-            F.sum(F.when(is_drawn, F.col("weight"))).alias("drawn_weight"),
-            F.sum(F.when(is_drawn, F.col("n_words"))).alias("drawn_words"),
-        )
+    lines = line_tasks.withColumns(
+        {
+            "weight": F.length("line_text").cast("bigint") + _BASE_WEIGHT,
+            "lot": F.floor(seeded_fraction(["file_path", "line_no"], seed) * _N_LOTS),
+        }
+    ).withColumn("size_class", F.floor(F.log2("weight")).cast("int"))
+    described = ["file_path", "line_no", "size_class", "lot", "weight"]
+    sizes = F.count("*").alias("n_lines"), F.sum("weight").alias("weight")
+    census = lines.select(described).distinct().groupBy("size_class", "lot").agg(*sizes)
+    lots = census.toArrow().to_pandas().sort_values(["size_class", "lot"])
+    n_lines, weights = int(lots["n_lines"].sum()), lots.groupby("size_class")["weight"].sum()
+
+    last_lots = _last_lots(lots, max(ALWAYS_AFFORDABLE_LINES, share * n_lines))
+    drawn = lines.where(F.col("lot") <= F.get(F.lit(last_lots), "size_class"))
+    counted = count_words(drawn).select(*described, "n_words").distinct()
+    sample = counted.groupBy("size_class").agg(*sizes, F.sum("n_words").alias("n_words")).collect()
+    words = math.fsum(c.n_words * (weights[c.size_class] / c.weight) for c in sample)
+    return figures_row(
+        line_tasks.sparkSession,
+        n_lines=n_lines,
+        sampled_lines=sum(c.n_lines for c in sample),
+        estimated_words=round(words),
     )
-    # Weights double from one class to the next, so there are at most 32 classes.
-    return figures_row(line_tasks.sparkSession, **_extrapolate(sorted(census.collect()), share))
-
-
-def _chance(n_rows: int, share: float) -> float:
-    """The chance that stays within the budget however many of `n_rows` rows are copies."""
-    if n_rows <= ALWAYS_AFFORDABLE_LINES:
-        return 1.0
-    # Aiming six standard deviations low keeps the sample's random size within the budget.
-    aim = 1 - 6 / math.sqrt(ALWAYS_AFFORDABLE_LINES)
-    return aim * max(share, ALWAYS_AFFORDABLE_LINES / n_rows)
-
-
-def _extrapolate(classes: Sequence[Row], share: float) -> dict[str, int]:
-    n_lines, n_sampled = sum(c.n_lines for c in classes), sum(c.n_drawn for c in classes)
-    budget = max(ALWAYS_AFFORDABLE_LINES, share * n_lines)
-    drawn = [c for c in classes if c.n_drawn]
-    density = sum(c.drawn_words for c in drawn) / max(1, sum(c.drawn_weight for c in drawn))
-    words = 0.0
-    for c in reversed(classes):
-        if c.n_counted == c.n_lines and n_sampled + c.n_lines - c.n_drawn <= budget:
-            n_sampled += c.n_lines - c.n_drawn
-            words += c.counted_words
-        else:
-            words += c.weight * (c.drawn_words / c.drawn_weight if c.n_drawn else density)
-    return {"n_lines": n_lines, "sampled_lines": n_sampled, "estimated_words": round(words)}
+
+
+def _last_lots(lots: pd.DataFrame, budget: float) -> list[int]:
+    """The last lot that each of the 32 classes gives to the sample, or -1.
+
+    Every class gives its first lot. Further ones follow while the budget lasts, at a pace in
+    proportion to the length of their lines, so a few huge lines are all counted.
+    """
+    first_lot = lots.groupby("size_class")["lot"].transform("min")
+    turn = (lots["lot"] - first_lot) / 2.0 ** lots["size_class"]
+    queue = lots.loc[turn.sort_values(kind="stable").index]
+    taken = queue[queue["n_lines"].cumsum() <= budget]
+    return taken.groupby("size_class")["lot"].max().reindex(range(32), fill_value=-1).tolist()
 
 
 def estimate_vocabulary(line_tasks: DataFrame, precision: int = 14) -> DataFrame:

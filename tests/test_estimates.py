@@ -4,10 +4,11 @@ import statistics
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill.jobs import learning
 from tallymill.models.alert_source import AlertSourceModel
-from tallymill.operators import estimates
+from tallymill.operators import estimates, word_counts
 from tallymill.plans import paging, text_statistics
 from tallymill.sources.tables import load_table, table_path
 from tests import by_hand
@@ -50,6 +51,30 @@ def test_the_sample_grows_with_the_table_and_keeps_its_budget(spark):
         assert result.estimated_words == pytest.approx(n_lines * (words_per_line + 1), rel=0.01)
 
 
+@pytest.mark.parametrize("n_lines", [10, 2_000, 9_000])
+def test_copies_neither_shrink_the_sample_nor_upset_it(spark, n_lines):
+    tasks = spark.range(90_000).selectExpr("'/f' file_path", f"id % {n_lines} line_no")
+    tasks = tasks.withColumn("line_text", F.expr("repeat('ab ', int(line_no % 9) + 1)"))
+    result = estimates.estimate_total_words(tasks).first()
+    assert result == estimates.estimate_total_words(tasks.distinct()).first()
+    assert 0.99 * min(n_lines, 2_000) <= result.sampled_lines <= 2_000
+    assert result.estimated_words == pytest.approx(sum(n % 9 + 1 for n in range(n_lines)), rel=0.02)
+
+
+def test_words_are_counted_in_exactly_the_sampled_lines(spark, monkeypatch):
+    n_counted = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def noted_word_count(text):
+        n_counted.add(1)
+        return len(text.split())
+
+    monkeypatch.setattr(word_counts, "word_count", noted_word_count)
+    text = "repeat('word ', 300 + int(id % 200)) line_text"
+    tasks = spark.range(30_000).selectExpr("'/f' file_path", "id line_no", text)
+    assert estimates.estimate_total_words(tasks).first().sampled_lines == n_counted.value <= 3_000
+
+
 def test_vocabulary_sizes(spark, data_dir):
     tokens = defaultdict(Counter)
     for task in records(data_dir, "line_tasks"):
