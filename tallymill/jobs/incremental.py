@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,9 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.keyed import latest_per_key
 from tallymill.operators.word_counts import counted_lines, text_totals
-from tallymill.sinks.tables import MergedTable, publish_once
+from tallymill.sinks.tables import publish, publish_once, read_published
 from tallymill.sources.tables import read_table
 
-PATH_TOTALS_SCHEMA = (
-    "file_path string, file_id bigint, modified_at timestamp_ntz, n_lines bigint,"
-    " total_words bigint"
-)
-
 
 def recount_uploads(spark: SparkSession, load_path: str, totals_path: str) -> DataFrame:
     """Merge one load of uploaded files into the table of word totals per path."""
@@ -29,14 +25,13 @@ def merge_load(text_files: DataFrame, totals_path: str) -> DataFrame:
     The newest version has the latest `modified_at`, and then the highest `file_id`. The order of
     the loads therefore doesn't matter, and merging a load again changes nothing.
     """
-
-    def newest(versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, "file_path", "modified_at", "file_id")
-
-    totals = MergedTable(text_files.sparkSession, totals_path, PATH_TOTALS_SCHEMA, newest)
-    counted = text_totals(text_files, "file_text")
-    totals.apply(counted.select("file_path", "file_id", "modified_at", "n_lines", "total_words"))
-    return totals.read()
+    spark = text_files.sparkSession
+    versions = text_totals(text_files, "file_text").select(
+        "file_path", "file_id", "modified_at", "n_lines", "total_words"
+    )
+    with suppress(FileNotFoundError):
+        versions = versions.unionByName(read_published(spark, totals_path))
+    return publish(latest_per_key(versions, "file_path", "modified_at", "file_id"), totals_path)
 
 
 def count_in_rounds(

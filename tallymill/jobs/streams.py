@@ -16,9 +16,8 @@ from tallymill.sinks.results import Sink
 from tallymill.sources.schemas import SCHEMAS
 from tallymill.sources.tables import read_table, stream_table
 from tallymill.streaming.base import StreamJob
-from tallymill.streaming.control import ControlledCount
+from tallymill.streaming.control import LiveCounters
 from tallymill.streaming.elements import AcknowledgedSink, Incrementer
-from tallymill.streaming.file_count import DEFAULT_BATCH_LINES
 from tallymill.streaming.paging import Bursts, Notifier, ServicePager
 from tallymill.streaming.stores import LiveRegistry, LiveStock, LiveStore, RequestFanout
 from tallymill.streaming.word_counts import FileCompletion, HourlyWords, WordTotal
@@ -65,10 +64,14 @@ def keep_live(
     job_path: str,
     every: str | None = None,
     bytes_per_batch: int | None = None,
+    batches_per_snapshot: int = 1,
 ) -> DataFrame:
-    """Keep a store up to date under arriving commands, beginning from its stored table."""
+    """Keep a store up to date under arriving commands, beginning from its stored table.
+
+    The whole store is published at <job_path>/table every `batches_per_snapshot` batches.
+    """
     job_class, kind, stored_kind = _STORES[store]
-    job = job_class(spark, job_path)
+    job = job_class(spark, job_path, batches_per_snapshot)
     job.seed(read_table(spark, stored_path, stored_kind))
     return _run(job, commands_path, kind, every, bytes_per_batch)
 
@@ -119,19 +122,26 @@ def increment_elements(
     Incrementer(spark, job_path, sink).run(elements, every)
 
 
-def control_count(
+def control_counts(
     spark: SparkSession,
-    commands_path: str,
-    lines_path: str,
+    inbox_path: str,
     job_path: str,
-    lines_per_batch: int = DEFAULT_BATCH_LINES,
     every: str | None = None,
     bytes_per_batch: int | None = None,
 ) -> DataFrame:
-    """Drive a count from arriving control commands, and answer each offset request."""
-    line_tasks = read_table(spark, lines_path, "line_tasks")
-    job = ControlledCount(spark, job_path, line_tasks, lines_per_batch)
-    return _run(job, commands_path, "count_commands", every, bytes_per_batch)
+    """Drive many counts from arriving lines and commands, and answer each offset request.
+
+    At the end, the total of every count that was started is published at <job_path>/result.
+    """
+    counters = LiveCounters(spark, job_path)
+    answers = _run(counters, inbox_path, "count_inbox", every, bytes_per_batch)
+    counters.publish_totals()
+    return answers
+
+
+def counter_totals(spark: SparkSession, job_path: str) -> DataFrame:
+    """Publish the totals that `control_counts` has reached, even while it is running elsewhere."""
+    return LiveCounters(spark, job_path).publish_totals()
 
 
 def deliver_elements(

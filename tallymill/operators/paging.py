@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.values import seeded_draw, to_whole_seconds
@@ -93,36 +93,15 @@ def ask_for_addresses(
     return map_concurrent(spread, lookup, F.struct(*shown), "email")
 
 
-def burst_fragments(events: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
-    """Sum up each application's events in every clock interval of length `gap`.
-
-    Events that close together always share a burst. After this step an application has at most
-    one row an interval, however many alerts it raised.
-    """
+def bursts(events: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
+    """Each application's runs of events that lie at most `gap` apart, in a table or a stream."""
+    session = F.session_window("raised_at", f"{gap.total_seconds()} seconds")
     return (
-        events.where(F.isnotnull("raised_at"))
-        .groupBy("application", F.window("raised_at", f"{gap.total_seconds()} seconds"))
+        events.groupBy("application", session)
         .agg(
             F.min("raised_at").alias("first_at"),
             F.max("raised_at").alias("last_at"),
             F.count("*").alias("n_events"),
         )
-        .drop("window")
-    )
-
-
-def merge_bursts(fragments: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
-    """Join an application's fragments or bursts that overlap or lie at most `gap` apart."""
-    in_time = Window.partitionBy("application").orderBy("first_at")
-    reach = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(gap)
-    return (
-        fragments.withColumn("is_apart", F.col("first_at") > reach)
-        .withColumn("burst_no", F.count_if("is_apart").over(in_time))
-        .groupBy("application", "burst_no")
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("n_events").alias("n_events"),
-        )
-        .drop("burst_no")
+        .drop("session_window")
     )

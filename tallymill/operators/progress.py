@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -200,26 +199,16 @@ def count_from_offsets(commands: DataFrame, line_tasks: DataFrame) -> DataFrame:
     )
 
 
-def job_states(commands: DataFrame, initial: Mapping[str, Column] | None = None) -> DataFrame:
+def job_states(commands: DataFrame) -> DataFrame:
     """Each control command once, with the state of the counter just after it.
 
-    'start' and 'resume' set `is_active` and 'stop' clears it. `start_seq`, `current_file` and
-    `start_offset` come from the latest 'start'. The counter begins inactive and without a job,
-    unless `initial` gives other values for these columns.
+    'start' and 'resume' set `is_active` and 'stop' clears it. `current_file`, `start_seq` and
+    `start_offset` come from the latest 'start'. The counter begins inactive and without a job.
     """
     slices = Slices.sample(commands, "seq")
     distinct = slices.distinct(commands.select("seq", "op", "file_path", "line_offset"))
-    states = running(distinct, slices, **_control_state())
-    initial = initial or {"is_active": F.lit(False)}
-    return states.select(
-        "seq",
-        "op",
-        F.coalesce("switch", initial["is_active"]).alias("is_active"),
-        *(
-            F.when(F.isnotnull("job"), F.col("job")[name]).otherwise(initial.get(name)).alias(name)
-            for name in ("current_file", "start_seq", "start_offset")
-        ),
-    )
+    is_active = F.coalesce("switch", F.lit(False)).alias("is_active")
+    return running(distinct, slices, **_control_state()).select("seq", "op", is_active, "job.*")
 
 
 def inbox_offsets(inbox: DataFrame) -> DataFrame:

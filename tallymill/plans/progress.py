@@ -16,21 +16,17 @@ from tallymill.sinks.tables import publish
 from tallymill.sources.feeds import feed
 from tallymill.sources.tables import load_table, table_path
 from tallymill.sources.text_folders import write_texts
-from tallymill.streaming.control import ControlledCount
+from tallymill.streaming.control import LiveCounters
 from tallymill.streaming.resumable import ResumableWordCount
 from tallymill.workspace import scratch_folder
 
-# The pace of a replayed command log. Each load costs a micro-batch, and most files are short.
-COMMAND_LOADS = 12
-LINES_BETWEEN_LOADS = 10
-
 
 def resumable_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the uploaded texts as a stream of files, stopping after one batch and resuming."""
     texts = load_table(spark, data_dir, "text_files")
     root = scratch_folder(spark, "resumable-count")
     inbox, job = f"{root}/input", f"{root}/job"
-    write_texts(texts, "file_text", inbox, texts_per_file=texts.count() // 16 + 1)
+    write_texts(texts, "file_text", inbox, texts.count() // 16 + 1, streamed=True)
     bytes_per_batch = math.ceil(0.4 * Location(spark, inbox).size_in_bytes()) + 1
     ResumableWordCount(spark, job).start(inbox, bytes_per_batch, max_batches=1)
     return word_count.resume_count(spark, job)
@@ -49,11 +45,11 @@ def word_count_offset_report(
     inbox, count = f"{root}/input", ResumableWordCount(spark, f"{root}/job")
 
     offsets = {"before_start": count.offset()}
-    write_texts(texts.where(is_early), "file_text", inbox)
+    write_texts(texts.where(is_early), "file_text", inbox, streamed=True)
     count.start(inbox)
     count.stop()
     offsets["stopped"] = count.offset()
-    write_texts(texts.where(~is_early), "file_text", inbox)
+    write_texts(texts.where(~is_early), "file_text", inbox, streamed=True)
     count.resume()
     offsets["resumed"] = count.offset()
     count.resume()
@@ -100,11 +96,36 @@ GROUP BY seq, file_path, start_offset
 
 
 def word_count_live_control(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers to the offset requests of a count that obeys a stream of control commands."""
-    line_tasks = load_table(spark, data_dir, "line_tasks")
-    job = ControlledCount(spark, scratch_folder(spark, "controlled-count"), line_tasks)
-    commands = load_table(spark, data_dir, "count_commands")
-    return job.interleave(feed(commands, COMMAND_LOADS, ascending="seq"), LINES_BETWEEN_LOADS)
+    """The answer to each offset request of many live counters, and the total of each count."""
+    counters = LiveCounters(spark, scratch_folder(spark, "live-counters"))
+    answers = counters.catch_up(feed(load_table(spark, data_dir, "count_inbox"), ascending="seq"))
+    return answers.union(counters.publish_totals())
+
+
+COUNTER_REPLIES_SQL = f"""
+WITH states AS (
+    SELECT *, max(seq) FILTER (op = 'start') OVER log AS start_seq,
+           arg_max(op, seq) FILTER (op IN ('start', 'stop', 'resume')) OVER log <> 'stop' AS is_on
+    FROM (SELECT DISTINCT * FROM count_inbox)
+    WINDOW log AS (PARTITION BY counter_id ORDER BY seq)
+),
+lines AS (
+    SELECT seq, start_seq, {sql.words("line_text")} AS n_words,
+           row_number() OVER (PARTITION BY start_seq ORDER BY seq) AS place
+    FROM states WHERE op = 'line'
+),
+reports AS (
+    SELECT *, if(op = 'start', max(seq) FILTER (is_on) OVER (PARTITION BY start_seq),
+                 max(seq) FILTER (is_on) OVER (PARTITION BY start_seq ORDER BY seq)) AS last_on
+    FROM states QUALIFY op IN ('start', 'get_offset')
+)
+SELECT r.seq, r.counter_id, r.op, job.file_path, count(place) AS lines_passed,
+       {sql.total("if(place > coalesce(job.line_offset, 0), n_words, 0)")} AS total_words
+FROM reports r
+LEFT JOIN states job ON job.seq = r.start_seq
+LEFT JOIN lines l ON l.start_seq = r.start_seq AND l.seq <= r.last_on
+GROUP BY ALL
+"""
 
 
 def count_inbox_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

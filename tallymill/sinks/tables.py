@@ -10,7 +10,6 @@ from __future__ import annotations
 import logging
 import re
 from abc import ABC, abstractmethod
-from collections import deque
 from collections.abc import Callable, Sequence
 from uuid import uuid4
 
@@ -24,11 +23,8 @@ from tallymill.sources.sequences import empty_source
 
 log = logging.getLogger(__name__)
 
-# A merged table keeps this many replaced snapshots, for readers that are still at work on them.
-KEPT_SNAPSHOTS = 3
-
 # Spark and other tools pass over a name that begins with '_', and enter one of the form key=value.
-_WRITTEN_HERE = re.compile(r"(?:_draft-|_retired-|data-|version=v)[0-9a-f]{32}")
+_WRITTEN_HERE = re.compile(r"(?:_draft-|_retired-|version=v)[0-9a-f]{32}")
 _VERSION_PREFIX = "version=v"
 
 
@@ -87,10 +83,15 @@ class VersionedTable:
         return Location(self.spark, f"{self.path}/{name}")
 
 
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make `rows` the content of the Parquet table at `path`, and return them as stored."""
+def publish(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **facts: object
+) -> DataFrame:
+    """Make `rows` the content of the Parquet table at `path`, and return them as stored.
+
+    `facts` about the rows are committed with them, as part of the journal's record.
+    """
     table = VersionedTable(rows.sparkSession, path)
-    folder = table.replace(rows, "parquet", partition_by, schema=rows.schema.jsonValue())
+    folder = table.replace(rows, "parquet", partition_by, schema=rows.schema.jsonValue(), **facts)
     log.info("published %s", folder)
     return _read(rows.sparkSession, [folder], rows.schema)
 
@@ -160,62 +161,3 @@ class AppendedTable(BatchTable):
     def append(self, rows: DataFrame, batch_id: int, **facts: object) -> None:
         if not self.holds(batch_id):
             self.commit([self.stage(rows)], batch_id=batch_id, **facts)
-
-
-class MergedTable(BatchTable):
-    """A keyed table that takes changes at a cost in proportion to the changes.
-
-    `merge` folds rows of the table's schema into one row for each key, and must give the same
-    result whether it sees the rows at once or partly folded. Changes are stored beside the last
-    snapshot and folded in by readers. Once there are `max_parts` parts, a new snapshot is made.
-    Of the parts that it has written itself, the table removes those replaced KEPT_SNAPSHOTS ago.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        merge: Callable[[DataFrame], DataFrame],
-        max_parts: int = 32,
-    ) -> None:
-        super().__init__(spark, path, schema)
-        self.merge = merge
-        self.max_parts = max_parts
-        self._own_parts: list[OwnFolder] = []
-        self._replaced: deque[list[OwnFolder]] = deque()
-
-    def is_new(self) -> bool:
-        return not len(self.journal)
-
-    def seed(self, rows: DataFrame, **facts: object) -> None:
-        """Set the initial content, which must have one row for each key."""
-        self.commit([self._stage(rows)], **facts)
-
-    def apply(self, changes: DataFrame, **facts: object) -> None:
-        """Merge `changes` into the table, committing them together with `facts`."""
-        parts = self.names()
-        if len(parts) < self.max_parts:
-            self.commit([*parts, self._stage(self.merge(changes))], **facts)
-            return
-        self.commit([self._stage(self.merge(self._scan(parts).unionByName(changes)))], **facts)
-        self._replaced.append(self._own_parts[:-1])
-        del self._own_parts[:-1]
-        if len(self._replaced) > KEPT_SNAPSHOTS:
-            for part in self._replaced.popleft():
-                part.remove()
-
-    def read(self) -> DataFrame:
-        parts = self.names()
-        return self._scan(parts) if len(parts) == 1 else self.merge(self._scan(parts))
-
-    def _stage(self, rows: DataFrame) -> str:
-        part = OwnFolder(self.spark, self.path, "data")
-        self._own_parts.append(part)
-        rows.write.parquet(part.path, mode="append")
-        return part.path.rpartition("/")[2]
-
-    def _scan(self, names: Sequence[str]) -> DataFrame:
-        if not names:
-            return empty_source(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{n}" for n in names))

@@ -60,6 +60,11 @@ def is_create() -> Column:
     return (F.col("op") == "create") & F.isnotnull("make") & F.isnotnull("model")
 
 
+def is_adjustment() -> Column:
+    """Whether a command is a complete 'adjust'."""
+    return (F.col("op") == "adjust") & F.isnotnull("guitar_id") & F.isnotnull("quantity")
+
+
 def creates(commands: DataFrame) -> DataFrame:
     """The complete 'create' commands, copies included."""
     quantity = F.coalesce("quantity", F.lit(0)).cast("bigint").alias("quantity")
@@ -68,8 +73,8 @@ def creates(commands: DataFrame) -> DataFrame:
 
 def adjustments(commands: DataFrame) -> DataFrame:
     """The complete 'adjust' commands, copies included."""
-    complete = (F.col("op") == "adjust") & F.isnotnull("guitar_id") & F.isnotnull("quantity")
-    return commands.where(complete).select("seq", "guitar_id", F.col("quantity").cast("bigint"))
+    quantity = F.col("quantity").cast("bigint")
+    return commands.where(is_adjustment()).select("seq", "guitar_id", quantity)
 
 
 def insert_guitars(inventory: DataFrame, commands: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymill.filesystem import Location
-from tallymill.sinks.results import discard
 from tallymill.sinks.tables import BatchTable
+from tallymill.sources.sequences import empty_source
 from tallymill.workspace import scratch_scope
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -24,6 +25,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Each task merges its own sessions before the shuffle, so a busy key's rows never gather.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 # A local file system keeps checksums of its own, and there the default file manager starts
@@ -46,15 +49,6 @@ def never() -> bool:
     return False
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that is read several times, which would else be computed anew each time."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
 class StreamJob(ABC):
     """A job whose checkpoint and output lie under `path`. Running it again continues it."""
 
@@ -76,6 +70,38 @@ class StreamJob(ABC):
             self.run(stream)
         return self.read()
 
+    def last_batch(self) -> int:
+        """The number of the last batch that Spark has committed, or -1."""
+        commits = Location(self.spark, f"{self.path}/checkpoint/commits")
+        names = commits.names() if commits.exists() else []
+        return max((int(name) for name in names if name.isdigit()), default=-1)
+
+    def _read_state(
+        self, schema: str, value: str = "value", batch_id: int | None = None
+    ) -> DataFrame:
+        """The keys and values of the query's last stateful step, by default as last committed."""
+        nothing = empty_source(self.spark, schema)
+        batch_id = self.last_batch() if batch_id is None else batch_id
+        if batch_id < 0:
+            return nothing
+        state = self.spark.read.load(f"{self.path}/checkpoint", "statestore", batchId=batch_id)
+        # Spark names the values after their aggregates, so two of them can have one name.
+        named = F.col(value).cast(nothing.schema[len(state.schema["key"].dataType) :])
+        state = state.select("key", named.alias("value"))
+        return state.select("key.*", "value.*").toDF(*nothing.columns)
+
+    def _follow(
+        self, writer: DataStreamWriter, every: str | None, attend: Callable[[], object] = never
+    ) -> None:
+        """Run a query to its end, calling `attend` every now and then and once it has ended."""
+        query = self._start(writer, every)
+        try:
+            while not query.awaitTermination(_IDLE_CHECK_SECONDS):
+                attend()
+        finally:
+            query.stop()
+        attend()
+
     def _start(self, writer: DataStreamWriter, every: str | None) -> StreamingQuery:
         checkpoint = Location(self.spark, f"{self.path}/checkpoint")
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
@@ -92,16 +118,10 @@ class BatchwiseJob(StreamJob):
     """A job that commits each micro-batch to its `table`, exactly once."""
 
     table: BatchTable
-    output_mode = "append"
-    is_stateful = False
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job. If Spark keeps state for it, set `is_stateful`."""
-        return stream
 
     @abstractmethod
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Process one batch of the prepared stream, committing to `table` as the last step."""
+        """Process one batch of the stream, committing to `table` as the last step."""
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -116,14 +136,10 @@ class BatchwiseJob(StreamJob):
             if not self.table.holds(batch_id):
                 with scratch_scope():
                     self.commit_batch(batch, batch_id)
-            elif self.is_stateful:
-                # The output was committed before a crash, but Spark's own state may not have been.
-                discard(batch)
             if until():
                 stop.hold()
 
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(deliver)
-        stop.supervise(self._start(writer, every), until)
+        stop.supervise(self._start(stream.writeStream.foreachBatch(deliver), every), until)
 
 
 class _StopAtBoundary:

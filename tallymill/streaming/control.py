@@ -1,136 +1,167 @@
-"""A running word count that is driven by a stream of control commands."""
+"""Many live word counters, driven by one ordered stream of their lines and commands.
+
+- 'start' begins a new, running count of `file_path`, and discards any waiting lines. The words of
+  its first `line_offset` lines are left out. Messages before the first start change nothing.
+- 'line' passes at once while the count runs. An unreadable line has no words.
+- 'stop' makes further lines wait, and 'resume' passes them.
+- 'get_offset' asks how far the count has come.
+
+Other ops do nothing. A line becomes its word count in the task that reads it.
+"""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.progress import job_states
-from tallymill.operators.word_counts import counted_lines, sum_or_zero
-from tallymill.sinks.tables import AppendedTable
-from tallymill.streaming.base import BatchwiseJob, never
-from tallymill.streaming.file_count import DEFAULT_BATCH_LINES
-from tallymill.streaming.ledger import CountLedger, Progress
-from tallymill.workspace import materialize
-
-log = logging.getLogger(__name__)
-
-_STATE_TYPES = {
-    "seq": "bigint",
-    "is_active": "boolean",
-    "current_file": "string",
-    "start_seq": "bigint",
-    "start_offset": "bigint",
-}
-_IDLE = dict.fromkeys(_STATE_TYPES) | {"is_active": False}
-
-
-class ControlledCount(BatchwiseJob):
-    """Obeys 'start', 'stop' and 'resume' commands, and answers each 'get_offset'.
-
-    The job takes the commands that are waiting, counts the next stretch of its file if it is then
-    active, commits that progress, and looks for commands again. A 'start' abandons the count before
-    it and begins a new one, of its file from its offset. Only counting moves the offset.
-
-    An answer gives the count's `start_seq`, `file_path` and `is_active`, with the progress that it
-    had committed when the question arrived: none, if it arrived together with the 'start'. Batches
-    must cover ascending ranges of `seq`. A command from a past range is taken for a redelivery,
-    and skipped with a warning.
+from tallymill.functions.text import word_count
+from tallymill.functions.values import first_match
+from tallymill.operators.progress import start_offset
+from tallymill.sinks.results import result_writer
+from tallymill.sinks.tables import publish
+from tallymill.streaming.base import StreamJob
+from tallymill.streaming.ordered_scan import Machine, OrderedScan, pack, state_schema, unpack
+
+OPS = ("start", "stop", "resume", "get_offset", "line")
+START, STOP, RESUME, GET_OFFSET, LINE = range(len(OPS))
+
+
+@dataclass
+class WordCounter(Machine):
+    """One counter. Lines that are received but not passed are waiting for a 'resume'.
+
+    A message is (counter_id, seq, op, amount, file_path). The amount is a start's offset, or a
+    line's words.
     """
 
-    SCHEMA = (
-        "seq bigint, start_seq bigint, file_path string, is_active boolean, line_offset bigint,"
-        " n_lines bigint, total_words bigint"
+    STATE = (
+        "start_seq bigint, file_path string, line_offset bigint, is_running boolean,"
+        " lines_received bigint, words_received bigint, lines_passed bigint, total_words bigint"
     )
+    OUTPUT = (
+        "seq bigint, counter_id bigint, op string, file_path string, lines_passed bigint,"
+        " total_words bigint"
+    )
+
+    start_seq: int | None = None
+    file_path: str | None = None
+    line_offset: int = 0
+    is_running: bool = True
+    lines_received: int = 0
+    words_received: int = 0
+    lines_passed: int = 0
+    total_words: int = 0
+
+    def take(self, message: tuple) -> tuple | None:
+        """A 'get_offset' gives its answer, and a 'start' the total of the count that it ends."""
+        counter_id, seq, op, amount, file_path = message
+        if op == GET_OFFSET:
+            return seq, counter_id, OPS[op], *self._progress()
+        if op == START:
+            ended = self.start_seq, counter_id, OPS[op], *self._progress()
+            self._become(WordCounter(seq, file_path, amount))
+            return None if ended[0] is None else ended
+        if op == LINE:
+            self.lines_received += 1
+            self.words_received += amount if self.lines_received > self.line_offset else 0
+        else:
+            self.is_running = op == RESUME
+        if self.is_running:
+            self.lines_passed, self.total_words = self.lines_received, self.words_received
+        return None
+
+    @classmethod
+    def summarise(cls, messages: Sequence[tuple]) -> tuple:
+        """What the messages make of a fresh counter, and those since their last start, packed."""
+        fresh = cls()
+        for message in messages:
+            fresh.take(message)
+        since = messages[0][1] if fresh.start_seq is None else fresh.start_seq
+        seqs, ops, amounts = zip(*(message[1:4] for message in messages if message[1] >= since))
+        return astuple(fresh), since, RESUME in ops, [pack(seqs), pack(ops), pack(amounts)]
+
+    def leap(self, summary: tuple, after: float) -> None:
+        """The messages are unpacked only if redelivered or skipped lines end among them."""
+        fields, since, has_resume, packed = summary
+        fresh = WordCounter(*fields)
+        to_skip = self.line_offset - self.lines_received
+        if since > after and fresh.start_seq is not None:
+            self._become(fresh)
+        elif since > after and not 0 < to_skip < fresh.lines_received:
+            counts_words = to_skip <= 0
+            if self.is_running or has_resume:
+                self.is_running = fresh.is_running
+                self.lines_passed = self.lines_received + fresh.lines_passed
+                self.total_words = self.words_received + counts_words * fresh.total_words
+            self.lines_received += fresh.lines_received
+            self.words_received += counts_words * fresh.words_received
+        else:
+            for seq, op, amount in zip(*map(unpack, packed)):
+                if seq > after:
+                    self.take((None, seq, op, amount, None))
+
+    def _progress(self) -> tuple[str | None, int, int]:
+        if self.start_seq is None:
+            return None, 0, 0
+        return self.file_path, self.lines_passed, self.total_words
+
+    def _become(self, other: WordCounter) -> None:
+        vars(self).update(vars(other))
+
+
+class LiveCounters(StreamJob):
+    """Obeys the messages of a `count_inbox` stream, whose batches cover ascending ranges of `seq`.
+
+    Each counter's progress is kept in Spark's state. Before the next batch begins, a batch's
+    answers, and the totals of the counts that it ends, are appended to <path>/replies.
+    """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        line_tasks: DataFrame,
-        lines_per_batch: int = DEFAULT_BATCH_LINES,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.table = AppendedTable(spark, f"{path}/answers", self.SCHEMA)
-        self._ledger = CountLedger(spark, path)
-        self._line_tasks = line_tasks
-        self._lines_per_batch = lines_per_batch
-
-    def run(
-        self, stream: DataFrame, every: str | None = None, until: Callable[[], bool] = never
-    ) -> None:
-        """Work until `until()` or, without `every`, until there is nothing left to do."""
-        while not until():
-            super().run(stream)
-            if not self._count_next_stretch(self._lines_per_batch):
-                if every is None:
-                    return
-                self._await_command(stream, every, until)
-
-    def interleave(self, deliveries: Iterable[DataFrame], lines_between: int) -> DataFrame:
-        """As `catch_up`, but count at most `lines_between` lines before the next delivery.
-
-        Commands thus meet a count in progress. After the last of them it runs to its end.
-        """
-        for stream in deliveries:
-            super().run(stream)
-            self._count_next_stretch(lines_between)
-        while self._count_next_stretch(self._lines_per_batch):
-            pass
-        return self.read()
-
-    def state(self) -> dict:
-        """The counter's state after the last committed command, whose `seq` it includes."""
-        return self.table.journal.last().get("state", _IDLE)
-
-    def progress(self) -> Progress:
-        """What the current count has committed."""
-        state = self.state()
-        if self._ledger.journal.last().get("start_seq") == state["start_seq"]:
-            return self._ledger.progress()
-        return Progress(line_offset=state["start_offset"])
-
-    def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
-        before = self.state()
-        initial = {name: F.lit(before[name]).cast(kind) for name, kind in _STATE_TYPES.items()}
-        is_past = (F.col("seq") <= initial["seq"]).eqNullSafe(True)
-        if n_skipped := batch.where(is_past).count():
-            log.warning("batch %d: skipped %d commands from past ranges", batch_id, n_skipped)
-        states = materialize(job_states(batch.where(~is_past), initial), "states")
-
-        is_current = F.col("start_seq").eqNullSafe(initial["start_seq"])
-        untouched = Progress(line_offset=F.col("start_offset"))
-        figures = (
-            F.when(is_current, committed).otherwise(fresh).cast("bigint").alias(name)
-            for name, committed, fresh in zip(Progress._fields, self.progress(), untouched)
+        self._replies = f"{path}/replies"
+
+    def run(self, stream: DataFrame, every: str | None = None) -> None:
+        scan = OrderedScan(self.spark)
+        replies = scan.apply(counter_messages(stream), WordCounter())
+        self._follow(result_writer(replies, "parquet", self._replies), every, scan.report_skipped)
+
+    def read(self) -> DataFrame:
+        """The answer to each 'get_offset' so far."""
+        return self._read_replies().where(F.col("op") == "get_offset")
+
+    def counters(self) -> DataFrame:
+        """Each counter that has been started, with its state after the last committed batch."""
+        schema = f"counter_id bigint, {state_schema(WordCounter)}"
+        return self._read_state(schema, "value.groupState").where(F.isnotnull("start_seq"))
+
+    def publish_totals(self) -> DataFrame:
+        """Publish at <path>/result, under each start's `seq`, where its count ended or now is."""
+        replies = self._read_replies()
+        current = self.counters().withColumns({"seq": F.col("start_seq"), "op": F.lit("start")})
+        # A batch's replies appear just before its state does, so a count can be in both.
+        totals = (
+            replies.where(F.col("op") == "start")
+            .union(current.select(replies.columns))
+            .groupBy("seq", "counter_id", "op", "file_path")
+            .agg(*(F.max(name).alias(name) for name in ("lines_passed", "total_words")))
         )
-        answers = states.where(F.col("op") == "get_offset").select(
-            "seq", "start_seq", F.col("current_file").alias("file_path"), "is_active", *figures
-        )
-        after = states.orderBy(F.desc("seq")).select(*_STATE_TYPES).first()
-        self.table.append(answers, batch_id, state=after.asDict() if after else before)
-
-    def _count_next_stretch(self, max_lines: int) -> bool:
-        """Count and commit the next lines, unless the count is stopped or finished."""
-        state, done, line_no = self.state(), self.progress(), F.col("line_no")
-        if not state["is_active"] or state["current_file"] is None:
-            return False
-        is_left = (F.col("file_path") == state["current_file"]) & (line_no >= done.line_offset)
-        left = self._line_tasks.where(is_left)
-        first = left.agg(F.min(line_no)).first()[0]
-        if first is None:
-            return False
-        stretch = counted_lines(left.where(line_no < first + max_lines))
-        last, n_lines, n_words = stretch.agg(
-            F.max(line_no), F.count("*"), sum_or_zero("n_words")
-        ).first()
-        reached = Progress(last + 1, done.n_lines + n_lines, done.total_words + n_words)
-        self._ledger.save(reached, start_seq=state["start_seq"])
-        return True
-
-    def _await_command(self, stream: DataFrame, every: str, until: Callable[[], bool]) -> None:
-        n_batches = len(self.table.journal)
-        super().run(stream, every, lambda: len(self.table.journal) > n_batches or until())
+        return publish(totals, f"{self.path}/result")
+
+    def _read_replies(self) -> DataFrame:
+        return self.spark.read.schema(WordCounter.OUTPUT).parquet(self._replies)
+
+
+def counter_messages(inbox: DataFrame) -> DataFrame:
+    """The known messages of an inbox as `WordCounter` takes them, with no text of a line."""
+    op = F.col("op")
+    n_words = F.coalesce(word_count(F.col("line_text")), F.lit(0))
+    return inbox.where(op.isin(*OPS)).select(
+        F.col("counter_id").alias("key"),
+        "seq",
+        first_match((op == name, code) for code, name in enumerate(OPS)).alias("op"),
+        first_match([(op == "line", n_words), (op == "start", start_offset())], 0).alias("amount"),
+        F.when(op == "start", F.col("file_path")).alias("file_path"),
+    )

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tallymill.operators import paging
 from tallymill.operators.joins import Size, enrich, measure
 from tallymill.sinks.results import result_writer
-from tallymill.sinks.tables import AppendedTable, MergedTable, publish, read_published
+from tallymill.sinks.tables import AppendedTable, publish, read_published
 from tallymill.sources.schemas import SCHEMAS
 from tallymill.streaming.base import BatchwiseJob, StreamJob
+from tallymill.streaming.live_tables import LiveSummary
 from tallymill.streaming.redelivery import first_deliveries
 from tallymill.workspace import materialize
 
@@ -114,26 +115,19 @@ class ServicePager(BatchwiseJob):
         self.table.append(notifications, batch_id, n_sent=n_sent + n_new, last_id=last_id)
 
 
-class Bursts(BatchwiseJob):
+class Bursts(LiveSummary):
     """Groups each application's alerts into bursts, which end at a pause longer than `gap`.
 
-    No burst is ever closed: each batch is merged with the stored ones, so a late alert can
-    extend an old burst or join two.
+    No burst ever leaves Spark's state, so a late alert can extend an old burst or join two.
     """
 
     SCHEMA = "application string, first_at timestamp_ntz, last_at timestamp_ntz, n_events bigint"
-    is_stateful = True
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = paging.BURST_GAP) -> None:
         super().__init__(spark, path)
         self._gap = gap
-        self.table = MergedTable(
-            spark, f"{path}/bursts", self.SCHEMA, lambda parts: paging.merge_bursts(parts, gap)
-        )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def aggregate(self, stream: DataFrame) -> DataFrame:
         timed = stream.where(F.isnotnull("raised_at"))
-        return first_deliveries(timed.select("event_id", "application", "raised_at"), "event_id")
-
-    def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.apply(paging.burst_fragments(batch, self._gap), batch_id=batch_id)
+        alerts = first_deliveries(timed.select("event_id", "application", "raised_at"), "event_id")
+        return paging.bursts(alerts, self._gap)

@@ -5,8 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import IntegralType
+
+# A key's numbers are remembered in blocks of 2 ** BLOCK_BITS, which go to different tasks.
+BLOCK_BITS = 20
 
 
 def first_deliveries(stream: DataFrame, *identity: str) -> DataFrame:
@@ -14,6 +21,52 @@ def first_deliveries(stream: DataFrame, *identity: str) -> DataFrame:
     return combine_copies(stream, *identity).dropDuplicates(list(identity))
 
 
+def first_by_number(stream: DataFrame, key: str, number: str) -> DataFrame:
+    """The other columns of the first row with each `key` and integer `number`, which isn't null.
+
+    It suits numbers that fill up without gaps in the end, in whatever order they come. The state
+    holds only the edges of a block's runs of numbers, so a complete block takes two integers.
+    """
+
+    def keep_new(
+        _: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        edges = np.array(state.get[0] if state.exists else [], np.int32)
+        for frame in frames:
+            places, rows = np.unique(frame["_place"].to_numpy(), return_index=True)
+            is_new = np.searchsorted(edges, places, side="right") % 2 == 0
+            # An edge that two neighbouring runs share cancels out.
+            own_edges = np.setxor1d(places[is_new], places[is_new] + 1, assume_unique=True)
+            edges = np.setxor1d(edges, own_edges, assume_unique=True)
+            yield pd.DataFrame({name: frame[name].to_numpy()[rows[is_new]] for name in names})
+        state.update((edges.tolist(),))
+
+    fields = stream.drop(key, number).schema
+    names = fields.names
+    # pandas rounds the integers of a column with nulls and can't hold every date, but keeps text.
+    carried = [
+        F.col(field.name)
+        if isinstance(field.dataType, IntegralType) and not field.nullable
+        else F.col(field.name).cast("string")
+        for field in fields
+    ]
+    placed = stream.select(
+        key,
+        F.shiftright(number, BLOCK_BITS).alias("_block"),
+        F.pmod(number, F.lit(2**BLOCK_BITS)).cast("int").alias("_place"),
+        *carried,
+    )
+    schema = placed.select(names).schema
+    return (
+        combine_copies(placed, key, "_block", "_place")
+        .groupBy(key, "_block")
+        .applyInPandasWithState(
+            keep_new, schema, "edges array<int>", "append", GroupStateTimeout.NoTimeout
+        )
+        .select(*(F.col(field.name).cast(field.dataType) for field in fields))
+    )
+
+
 def combine_copies(rows: DataFrame, *identity: str) -> DataFrame:
     """Keep one of the rows that agree in `identity` and lie close together, without a shuffle.
 
@@ -22,11 +75,10 @@ def combine_copies(rows: DataFrame, *identity: str) -> DataFrame:
     partitions. This one lets through one copy for each Arrow batch, by default 10,000 rows.
     """
 
-    # A nested function travels with the task, so executors need no copy of the package.
     def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.select(identity).append_column("_place", pa.array(np.arange(len(batch))))
+            keys = batch.select(identity).append_column("_row", pa.array(np.arange(len(batch))))
             groups = pa.Table.from_batches([keys]).group_by(list(identity), use_threads=False)
-            yield batch.take(groups.aggregate([("_place", "min")])["_place_min"].combine_chunks())
+            yield batch.take(groups.aggregate([("_row", "min")])["_row_min"].combine_chunks())
 
     return rows.mapInArrow(distinct_rows, rows.schema)

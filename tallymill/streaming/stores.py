@@ -2,118 +2,142 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.keyed import next_free_id
 from tallymill.sinks.results import result_writer
-from tallymill.sinks.tables import MergedTable
+from tallymill.sinks.tables import VersionedTable, publish_once, read_published
 from tallymill.sources.schemas import SCHEMAS
 from tallymill.stores import inventory, registry
 from tallymill.stores.requests import service_of
-from tallymill.streaming.base import BatchwiseJob, StreamJob
+from tallymill.streaming.base import StreamJob
+from tallymill.streaming.live_tables import LiveTable
+from tallymill.streaming.ordered_scan import Machine, OrderedScan, pack, unpack
 from tallymill.streaming.redelivery import first_deliveries
 
-log = logging.getLogger(__name__)
 
+class SeededTable(LiveTable):
+    """A live table that begins with stored rows, which enter its state with the first batch."""
 
-class LiveRegistry(BatchwiseJob):
+    def seed(self, rows: DataFrame) -> None:
+        """Begin with these rows, unless the job has begun already. Call it before `run`."""
+        publish_once(self.spark, self._opening_path, lambda: rows)
+
+    @property
+    def _opening_path(self) -> str:
+        return f"{self.path}/opening"
+
+    def _opening(self) -> DataFrame:
+        return read_published(self.spark, self._opening_path)
+
+    def _opening_stream(self) -> DataFrame:
+        reader = self.spark.readStream.schema(self._opening().schema)
+        return reader.parquet(*VersionedTable(self.spark, self._opening_path).folders())
+
+
+class LiveRegistry(SeededTable):
     """The player registry under upserts and deletes that may arrive in any order, and again.
 
     Each nickname keeps its write with the highest `seq`. That needs no memory of the commands
-    seen, and a stored delete keeps a late upsert from bringing the player back.
+    seen. A delete stays in the state, where it keeps a late upsert from bringing the player back.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        schema = f"{SCHEMAS['players']}, seq bigint"
-        self.table = MergedTable(spark, f"{path}/registry", schema, registry.last_writes)
+    STATE = (
+        "nickname string, latest struct<seq: bigint, character_class: string, player_level: bigint>"
+    )
 
-    def seed(self, players: DataFrame) -> None:
-        """Begin with these players, unless the job has begun already."""
-        if self.table.is_new():
-            self.table.seed(players)
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        writes = registry.writes(stream).unionByName(
+            self._opening_stream(), allowMissingColumns=True
+        )
+        return writes.groupBy("nickname").agg(
+            F.max(F.struct("seq", "character_class", "player_level"))
+        )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return registry.writes(stream)
+    def present(self, state: DataFrame) -> DataFrame:
+        return registry.present(state.select("nickname", "latest.*")).drop("seq")
 
-    def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.apply(batch, batch_id=batch_id)
 
-    def read(self) -> DataFrame:
-        return registry.present(self.table.read()).drop("seq")
+class LiveStock(SeededTable):
+    """The stock of a fixed set of guitars under adjustments that may arrive in any order.
 
+    The state also holds the `seq` of every adjustment, which is how each counts only once.
+    """
 
-class LiveStock(BatchwiseJob):
-    """The stock of a fixed set of guitars under adjustments that may arrive in any order."""
+    STATE = f"{SCHEMAS['guitars']}, n_changes bigint"
 
-    is_stateful = True
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        stored = self._opening_stream().withColumn("n_changes", F.lit(0))
+        changes = first_deliveries(inventory.adjustments(stream), "seq")
+        changes = changes.drop("seq").withColumn("n_changes", F.lit(1))
+        return inventory.settle(stored.unionByName(changes, allowMissingColumns=True))
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        schema = f"{SCHEMAS['guitars']}, n_changes bigint"
-        self.table = MergedTable(spark, f"{path}/stock", schema, inventory.settle)
+    def present(self, state: DataFrame) -> DataFrame:
+        return state.where(F.isnotnull("make"))
 
-    def seed(self, guitars: DataFrame) -> None:
-        """Begin with these guitars, unless the job has begun already."""
-        if self.table.is_new():
-            self.table.seed(guitars.withColumn("n_changes", F.lit(0).cast("bigint")))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(inventory.adjustments(stream), "seq")
+@dataclass
+class IdCounter(Machine):
+    """Turns the store's commands into postings (see `inventory.postings`), giving out the ids.
 
-    def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy("guitar_id").agg(
-            F.sum("quantity").alias("quantity"), F.count("*").alias("n_changes")
-        )
-        no_text = F.lit(None).cast("string")
-        self.table.apply(sums.withColumns({"make": no_text, "model": no_text}), batch_id=batch_id)
+    A message is (0, seq, guitar_id, make, model, quantity), and only an adjustment has an id.
+    """
 
-    def read(self) -> DataFrame:
-        return self.table.read().where(F.isnotnull("make"))
+    STATE = "next_id bigint"
+    OUTPUT = SCHEMAS["guitars"]
+
+    next_id: int
+
+    def take(self, message: tuple) -> tuple | None:
+        _, _, guitar_id, *record = message
+        if guitar_id is None:
+            guitar_id, self.next_id = self.next_id, self.next_id + 1
+        return (guitar_id, *record) if guitar_id < self.next_id else None
+
+    @classmethod
+    def summarise(cls, messages: Sequence[tuple]) -> bytes:
+        return pack([seq for _, seq, guitar_id, *_ in messages if guitar_id is None])
 
+    def leap(self, summary: bytes, after: float) -> None:
+        self.next_id += sum(seq > after for seq in unpack(summary))
 
-class LiveStore(BatchwiseJob):
+
+class LiveStore(SeededTable):
     """The whole guitar store under batches that cover ascending ranges of `seq`.
 
-    Each batch's changes are committed in one step with the next free id and the highest `seq`
-    applied. A command at or below that `seq` is taken for a redelivery, and skipped with a warning.
+    The next free id and the balances are two states of one query, so Spark commits them together.
+    A command from a past range is taken for a redelivery, and skipped with a warning.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        self.table = MergedTable(spark, f"{path}/inventory", SCHEMAS["guitars"], inventory.settle)
-
-    def seed(self, guitars: DataFrame) -> None:
-        """Begin with these guitars, unless the job has begun already."""
-        if self.table.is_new():
-            self.table.seed(guitars, next_id=next_free_id(guitars, "guitar_id"))
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("op").isin("create", "adjust")).drop("sent_at", "in_stock")
-
-    def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
-        committed = self.table.journal.last()
-        next_id, last_seq = committed.get("next_id", 0), committed.get("last_seq")
-        is_new = F.lit(True) if last_seq is None else F.col("seq") > last_seq
-        n_created, n_skipped, last_seq = batch.agg(
-            F.count_distinct(F.when(is_new & inventory.is_create(), F.col("seq"))),
-            F.count_if(~is_new),
-            F.greatest(F.max("seq"), F.lit(last_seq)),
-        ).first()
-        if n_skipped:
-            log.warning("batch %d: skipped %d commands from past ranges", batch_id, n_skipped)
-        self.table.apply(
-            inventory.postings(batch.where(is_new), next_id),
-            batch_id=batch_id,
-            next_id=next_id + n_created,
-            last_seq=last_seq,
+    STATE = SCHEMAS["guitars"]
+
+    @cached_property
+    def _scan(self) -> OrderedScan:
+        return OrderedScan(self.spark)
+
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        is_create = inventory.is_create()
+        messages = stream.where(is_create | inventory.is_adjustment()).select(
+            F.lit(0).cast("bigint").alias("key"),
+            "seq",
+            F.when(~is_create, F.col("guitar_id")).alias("guitar_id"),
+            *(F.when(is_create, F.col(name)).alias(name) for name in ("make", "model")),
+            F.coalesce("quantity", F.lit(0)).alias("quantity"),
         )
+        postings = self._scan.apply(messages, IdCounter(next_free_id(self._opening(), "guitar_id")))
+        return inventory.settle(postings.unionByName(self._opening_stream()))
 
-    def read(self) -> DataFrame:
-        return self.table.read().where(F.isnotnull("make"))
+    def present(self, state: DataFrame) -> DataFrame:
+        return state.where(F.isnotnull("make"))
+
+    def between_batches(self) -> None:
+        self._scan.report_skipped()
+        super().between_batches()
 
 
 class RequestFanout(StreamJob):

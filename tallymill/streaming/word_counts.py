@@ -1,113 +1,91 @@
 """Live totals over arriving line tasks. Each line counts once, however late it comes again.
 
-Lines are reduced to their word counts first, so neither the shuffle nor the state holds text.
+Lines are reduced to their word counts first, so neither the shuffle nor the state holds text. The
+lines seen are kept as runs of their numbers, so the state grows with a file's gaps and not with
+its length.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.operators.word_counts import add_totals, count_words, sum_counts
-from tallymill.sinks.tables import AppendedTable, MergedTable
-from tallymill.streaming.base import BatchwiseJob, cached
-from tallymill.streaming.redelivery import first_deliveries
+from tallymill.sinks.results import discard
+from tallymill.sinks.tables import AppendedTable
+from tallymill.streaming.live_tables import LiveSummary, LiveTable
+from tallymill.streaming.redelivery import first_by_number
 
 TOTAL_SCHEMA = "n_lines bigint, total_words bigint"
 
 
-def _new_lines(line_tasks: DataFrame, *keep: str) -> DataFrame:
+def _new_lines(line_tasks: DataFrame, *keep: Column | str) -> DataFrame:
     counted = count_words(line_tasks).select("file_path", "line_no", "n_words", *keep)
-    return first_deliveries(counted, "file_path", "line_no")
+    return first_by_number(counted.fillna({"n_words": 0}), "file_path", "line_no")
 
 
-class WordTotal(BatchwiseJob):
+class WordTotal(LiveSummary):
     """Publishes the grand total, `n_lines` and `total_words`, after every batch."""
 
-    is_stateful = True
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        self.table = MergedTable(spark, f"{path}/total", TOTAL_SCHEMA, add_totals, max_parts=1)
+    SCHEMA = TOTAL_SCHEMA
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return _new_lines(stream)
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        return sum_counts(_new_lines(stream))
 
-    def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.apply(sum_counts(batch), batch_id=batch_id)
+    def read(self) -> DataFrame:
+        return add_totals(super().read())
 
 
-class HourlyWords(BatchwiseJob):
+class HourlyWords(LiveSummary):
     """Keeps the lines and words read in each clock hour. A late line corrects its own hour."""
 
-    is_stateful = True
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        self.table = MergedTable(
-            spark,
-            f"{path}/hours",
-            f"hour_start timestamp_ntz, {TOTAL_SCHEMA}",
-            lambda totals: add_totals(totals, "hour_start"),
-        )
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return _new_lines(stream.where(F.isnotnull("read_at")), "read_at")
+    SCHEMA = f"hour_start timestamp_ntz, {TOTAL_SCHEMA}"
 
-    def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def aggregate(self, stream: DataFrame) -> DataFrame:
         # Unlike `date_trunc`, a window never passes through the session's time zone.
-        lines = batch.select(
-            F.window("read_at", "1 hour")["start"].alias("hour_start"),
-            F.lit(1).alias("n_lines"),
-            F.col("n_words").alias("total_words"),
-        )
-        self.table.apply(lines, batch_id=batch_id)
+        hour_start = F.window("read_at", "1 hour")["start"].alias("hour_start")
+        timed = stream.where(F.isnotnull("read_at"))
+        return sum_counts(_new_lines(timed, hour_start), by=["hour_start"])
 
 
-class FileCompletion(BatchwiseJob):
+class FileCompletion(LiveTable):
     """Tracks each file's count, and reports its total in the batch that brings its last line."""
 
-    SCHEMA = "file_path string, n_lines bigint, expected_lines bigint, total_words bigint"
-    output_mode = "update"
-    is_stateful = True
+    STATE = "file_path string, n_lines bigint, expected_lines bigint, total_words bigint"
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        self.table = MergedTable(spark, f"{path}/progress", self.SCHEMA, self._furthest)
-        self._reports = AppendedTable(
-            spark, f"{path}/reports", f"file_path string, {TOTAL_SCHEMA}, batch_id bigint"
-        )
+    @cached_property
+    def _reports(self) -> AppendedTable:
+        schema = f"file_path string, {TOTAL_SCHEMA}, batch_id bigint"
+        return AppendedTable(self.spark, f"{self.path}/reports", schema)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def aggregate(self, stream: DataFrame) -> DataFrame:
         return (
-            _new_lines(stream, "last_idx")
-            .groupBy("file_path")
+            _new_lines(stream, F.col("file_path").alias("file"), "last_idx")
+            .groupBy(F.col("file").alias("file_path"))
             .agg(
                 F.count("*").alias("n_lines"),
-                (F.max("last_idx") + 1).alias("expected_lines"),
+                F.max(F.col("last_idx") + 1).alias("expected_lines"),
                 F.sum("n_words").alias("total_words"),
             )
         )
 
-    def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as updated:
-            completed = updated.where(F.col("n_lines") == F.col("expected_lines"))
-            stamp = F.lit(batch_id).cast("bigint")
-            self._reports.append(
-                completed.drop("expected_lines").withColumn("batch_id", stamp), batch_id
-            )
-            self.table.apply(updated, batch_id=batch_id)
+    def present(self, state: DataFrame) -> DataFrame:
+        return state.withColumn("is_complete", F.col("n_lines").eqNullSafe(F.col("expected_lines")))
 
-    def read(self) -> DataFrame:
-        is_complete = F.col("n_lines").eqNullSafe(F.col("expected_lines"))
-        return self.table.read().withColumn("is_complete", is_complete)
+    def write_changes(self, changes: DataFrame) -> DataStreamWriter:
+        def report(totals: DataFrame, batch_id: int) -> None:
+            if self._reports.holds(batch_id):
+                # The report was made before a crash, but Spark's own state may not have been saved.
+                discard(totals)
+            else:
+                stamped = totals.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                self._reports.append(stamped.drop("expected_lines", "is_complete"), batch_id)
+
+        return self.present(changes).where("is_complete").writeStream.foreachBatch(report)
 
     def reports(self) -> DataFrame:
         """The totals of the completed files, each with the `batch_id` that completed it."""
         return self._reports.read()
-
-    @staticmethod
-    def _furthest(states: DataFrame) -> DataFrame:
-        """None of a file's figures ever falls, so its latest state is their maximum."""
-        figures = ("n_lines", "expected_lines", "total_words")
-        return states.groupBy("file_path").agg(*(F.max(name).alias(name) for name in figures))

@@ -39,10 +39,20 @@ def frame(spark, schema, rows):
 def deliver(folder, schema, rows):
     """Add one Parquet file to a folder, and return the folder's path."""
     Path(folder).mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(schema, rows), Path(folder) / f"{uuid4().hex}.parquet")
+    draft = Path(folder) / f"_{uuid4().hex}.parquet"
+    pq.write_table(arrow_table(schema, rows), draft)
+    draft.rename(draft.with_name(draft.name[1:]))
     return str(folder)
 
 
+def forget_last_commit(job_path):
+    """Leave a checkpoint as a crash would, just before Spark has committed its last batch."""
+    commits = Path(job_path.removeprefix("file:"), "checkpoint/commits")
+    last = max(commits.glob("[0-9]*"), key=lambda commit: int(commit.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
 def tuples(table):
     table = table if isinstance(table, pa.Table) else table.toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns)))

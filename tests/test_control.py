@@ -1,109 +1,191 @@
-"""A running count under start, stop and resume commands."""
+"""Live counters against a model that takes one message at a time."""
 
+import math
+import random
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
-from itertools import count
+from dataclasses import replace
+from itertools import pairwise
+from types import SimpleNamespace
 
 import pytest
 
 from tallymill.jobs import streams
 from tallymill.plans import progress
-from tallymill.sources.tables import read_table, stream_table
-from tallymill.streaming.control import ControlledCount
+from tallymill.sinks.tables import read_published
+from tallymill.sources.tables import load_table
+from tallymill.streaming import control, ordered_scan
+from tallymill.streaming.control import LiveCounters, WordCounter
 from tests import by_hand
-from tests.helpers import assert_rows, deliver, records
-
-
-class Counter:
-    """A count of eight lines of two words, two lines a stretch, which restarts for every run."""
-
-    def __init__(self, spark, folder):
-        self.spark, self.inbox, self.path = spark, f"{folder}/inbox", f"{folder}/job"
-        tasks = [("/a", number, 7, "x y", None) for number in [*range(8), 3]]
-        self.lines = deliver(folder / "lines", "line_tasks", tasks)
-        self._seq = count()
-
-    def job(self):
-        return ControlledCount(self.spark, self.path, self._tasks(), lines_per_batch=2)
-
-    def commands(self):
-        return stream_table(self.spark, self.inbox, "count_commands")
-
-    def send(self, *ops):
-        deliver(self.inbox, "count_commands", [(next(self._seq), None, op, "/a", 1) for op in ops])
-
-    def run(self, up_to_line=99, every=None):
-        job = self.job()
-        job.run(self.commands(), every, until=lambda: job.progress().line_offset >= up_to_line)
-        return job.progress()
-
-    def _tasks(self):
-        return read_table(self.spark, self.lines, "line_tasks")
+from tests.helpers import assert_rows, deliver, forget_last_commit, plan_of, records
+
+
+def replies(messages):
+    """The answers and the totals, with each count's lines held in plain lists."""
+
+    def reply(seq, counter_id, op, count):
+        if count is None:
+            return seq, counter_id, op, None, 0, 0
+        readable = [line for line in count.passed[count.skipped :] if line is not None]
+        n_words = sum(map(by_hand.word_count, readable))
+        return seq, counter_id, op, count.path, len(count.passed), n_words
+
+    current, started, answers = {}, [], []
+    for seq, _, counter_id, op, path, offset, line in sorted(set(messages)):
+        count = current.get(counter_id)
+        if op == "start":
+            count = SimpleNamespace(path=path, skipped=max(offset or 0, 0), passed=[], waiting=None)
+            current[counter_id] = count
+            started.append((seq, counter_id, op, count))
+        elif op == "get_offset":
+            answers.append(reply(seq, counter_id, op, count))
+        elif count and op == "line":
+            (count.passed if count.waiting is None else count.waiting).append(line)
+        elif count and op == "stop":
+            count.waiting = count.waiting or []
+        elif count and op == "resume":
+            count.passed, count.waiting = count.passed + (count.waiting or []), None
+    return answers, [reply(*start) for start in started]
+
+
+def made_up_inbox(seed, n_messages):
+    """Counter 0 gets over a third of the messages, and is rarely started anew."""
+    rng, messages = random.Random(seed), []
+    for seq in sorted(rng.sample(range(-50, 2 * n_messages), n_messages)):
+        counter_id = rng.choice([0, 0, 0, 1, 2, 3, 2**62])
+        weights = [3 if counter_id else 0.3, 6, 6, 12, 60, 2]
+        (op,) = rng.choices([*control.OPS, "STOP"], weights)
+        path, offset = rng.choice(["/a", "/b", None]), rng.choice([None, -2, 0, 3, 40, 2**62 + 1])
+        line = rng.choice([None, "", "  ", " a  b ", "word " * rng.randrange(400)])
+        messages.append((seq, None, counter_id, op, path, offset, line))
+    return messages
 
 
 @pytest.fixture
-def counter(spark, tmp_path):
-    return Counter(spark, tmp_path)
-
-
-def test_only_counting_moves_the_offset(spark, counter):
-    counter.send("get_offset", "start", "get_offset")
-    assert counter.run(up_to_line=3) == (3, 2, 4)
-    counter.send("stop", "get_offset", "pause", "pause", "get_offset")
-    assert counter.run() == (3, 2, 4)
-    counter.send("resume")
-    assert counter.run() == (8, 7, 14)
-    counter.send("get_offset", "start", "get_offset", "stop")
+def folders(tmp_path):
+    return f"{tmp_path}/inbox", f"{tmp_path}/job"
+
+
+def test_only_passed_lines_move_the_offset(spark, folders):
+    loads = [
+        ["line", "resume", "get_offset", "start", "line", "get_offset", "line", "stop", "line"],
+        ["get_offset", "line", "pause", "get_offset", "resume", "get_offset"],
+        ["stop", "line", "start", "get_offset", "line", "line"],
+    ]
+    seqs = iter(range(99))
+    for ops in loads:
+        deliver(folders[0], "count_inbox", [(next(seqs), None, 7, o, "/a", 1, "x y") for o in ops])
+        answers = streams.control_counts(spark, *folders)
+    figures = ["seq", "file_path", "lines_passed", "total_words"]
     assert_rows(
-        streams.control_count(spark, counter.inbox, counter.lines, counter.path),
+        answers.select(figures),
         [
-            (0, None, None, False, 0, 0, 0),
-            (2, 1, "/a", True, 1, 0, 0),
-            (4, 1, "/a", False, 3, 2, 4),
-            (7, 1, "/a", False, 3, 2, 4),
-            (9, 1, "/a", True, 8, 7, 14),
-            (11, 10, "/a", True, 1, 0, 0),
+            (2, None, 0, 0),
+            (5, "/a", 1, 0),
+            (9, "/a", 2, 2),
+            (12, "/a", 2, 2),
+            (14, "/a", 4, 6),
+            (18, "/a", 0, 0),
         ],
     )
-    assert counter.job().progress() == (1, 0, 0)
-
+    totals = spark.read.parquet(f"{folders[1]}/result")
+    assert_rows(totals.select(figures), [(3, "/a", 4, 6), (17, "/a", 2, 2)])
+
+
+@pytest.mark.parametrize("cuts, span_bits", [([], 16), ([], 3), ([1, 700, 1_411], 5)])
+def test_replies_do_not_depend_on_batches_or_crashes(spark, folders, monkeypatch, cuts, span_bits):
+    monkeypatch.setattr(ordered_scan, "SPAN_BITS", span_bits)
+    (inbox, job), messages = folders, made_up_inbox(0, 2_000)
+    for start, end in pairwise([0, *cuts, len(messages)]):
+        load = messages[start:end] + messages[start:end:9]
+        random.Random(start).shuffle(load)
+        for part in (load[::2], load[1::2]):
+            deliver(inbox, "count_inbox", part)
+        answers, totals = replies(messages[:end])
+        assert_rows(streams.control_counts(spark, inbox, job), answers)
+        assert_rows(read_published(spark, f"{job}/result"), totals)
+        forget_last_commit(job)
+    assert sum(answer[-1] > 0 for answer in answers) > len(answers) / 4
+
+
+def test_messages_from_past_batches_are_skipped_with_a_warning(spark, folders, caplog):
+    messages = made_up_inbox(1, 600)
+    for load in (messages[:300], messages[:300:4] + messages[300:]):
+        deliver(folders[0], "count_inbox", load)
+        answers = streams.control_counts(spark, *folders)
+    assert_rows(answers, replies(messages)[0])
+    assert_rows(streams.counter_totals(spark, folders[1]), replies(messages)[1])
+    n_past = sum(message[3] != "STOP" for message in messages[:300:4])
+    assert f"skipped {n_past} commands" in caplog.text
+
+
+def test_a_leap_over_a_summary_equals_taking_its_messages():
+    rng = random.Random(2)
+    for _ in range(3_000):
+        ops = rng.choices(range(len(control.OPS)), [1, 3, 3, 1, 12], k=14)
+        messages = [(0, seq, op, rng.randrange(7), f"/{seq}") for seq, op in enumerate(ops)]
+        n_taken, stepping = rng.randrange(13), WordCounter()
+        for message in messages[:n_taken]:
+            stepping.take(message)
+        leaping = replace(stepping)
+        again = [message for message in messages[:n_taken] if rng.random() < 0.1]
+        after = n_taken - 1 if n_taken else -math.inf
+        leaping.leap(WordCounter.summarise(again + messages[n_taken:]), after)
+        for message in messages[n_taken:]:
+            stepping.take(message)
+        assert leaping == stepping
+
+
+@pytest.mark.parametrize("numbers", [[], [5], [2**63 - 1, -(2**63), 0, 7, 7]])
+def test_packed_numbers_come_back(numbers):
+    assert ordered_scan.unpack(ordered_scan.pack(numbers)) == numbers
+
+
+def test_a_busy_counter_sends_its_state_one_row_for_each_span(spark, folders, monkeypatch):
+    n_messages, queries = 3 * 2**ordered_scan.SPAN_BITS, []
+    op = "CASE WHEN id = 0 THEN 'start' WHEN id % 4 = 1 THEN 'get_offset' ELSE 'line' END AS op"
+    columns = "id AS seq", "0L AS counter_id", op, "70000L AS line_offset", "'a b' AS line_text"
+    spark.range(n_messages).selectExpr(*columns).write.parquet(folders[0])
+    start = LiveCounters._start
+    monkeypatch.setattr(LiveCounters, "_start", lambda *a: queries.append(start(*a)) or queries[0])
+    assert streams.control_counts(spark, *folders).count() == n_messages // 4
+
+    n_lines = 3 * n_messages // 4 - 1
+    totals = read_published(spark, f"{folders[1]}/result")
+    assert_rows(totals, [(0, 0, "start", None, n_lines, 2 * (n_lines - 70_000))])
+    into_state = r"WithState.*\n.*Sort.*\n.*Exchange hashpartitioning\(key.*\n.*InArrow \[span"
+    assert re.search(into_state, plan_of(queries[0]))
+
+
+def test_no_line_keeps_its_text(spark, small_dir):
+    messages = control.counter_messages(load_table(spark, small_dir, "count_inbox"))
+    assert [name for name, kind in messages.dtypes if kind == "string"] == ["file_path"]
+    assert messages.where(f"op != {control.START} AND file_path IS NOT NULL").isEmpty()
+
+
+def test_a_polling_counter_answers_while_it_runs(spark, folders):
+    def await_answers(n_answers):
+        while not running.done() and (job.last_batch() < 0 or job.read().count() < n_answers):
+            time.sleep(0.2)
 
-def test_a_polling_count_wakes_up_for_a_start(spark, counter):
-    counter.send("resume")
+    job = LiveCounters(spark, folders[1])
+    ops = ["start", "line", "get_offset", "line", "get_offset"]
+    messages = [(seq, None, 0, op, "/a", 0, "x y") for seq, op in enumerate(ops)]
+    deliver(folders[0], "count_inbox", messages[:3])
     with ThreadPoolExecutor() as pool:
-        running = pool.submit(counter.run, up_to_line=3, every="100 milliseconds")
-        while not running.done() and counter.job().state()["seq"] is None:
-            time.sleep(0.2)
-        counter.send("start")
-        assert running.result() == (3, 2, 4)
-    assert not spark.streams.active
-
-
-def test_replayed_commands_meet_a_count_in_progress(spark, tmp_path):
-    ops = ["start", "get_offset", "stop", "get_offset", "resume", "get_offset"]
-    commands = [(seq, None, op, "/a", 0) for seq, op in enumerate(ops)]
-    deliver(tmp_path / "count_commands.parquet", "count_commands", commands)
-    tasks = [("/a", number, 999, "x y", None) for number in range(1000)]
-    deliver(tmp_path / "line_tasks.parquet", "line_tasks", tasks)
-    answers = sorted(progress.word_count_live_control(spark, str(tmp_path)).collect())
-    assert [answer.is_active for answer in answers] == [True, False, True]
-    assert 0 < answers[0].n_lines < answers[1].n_lines < answers[2].n_lines < 1000
-    assert all(answer.total_words == 2 * answer.line_offset for answer in answers)
-
-
-def test_each_answer_is_the_true_total_up_to_its_offset(spark, data_dir):
-    commands = {command.seq: command for command in records(data_dir, "count_commands")}
-    tasks = records(data_dir, "line_tasks")
-    answers = progress.word_count_live_control(spark, data_dir).collect()
-    asked = [seq for seq, command in commands.items() if command.op == "get_offset"]
-    assert sorted(answer.seq for answer in answers) == sorted(asked)
-    for answer in answers:
-        starts = [seq for seq in commands if seq < answer.seq and commands[seq].op == "start"]
-        assert answer.start_seq == max(starts, default=None)
-        first = max(commands[answer.start_seq].line_offset or 0, 0) if starts else 0
-        counted = [
-            by_hand.word_count(task.line_text)
-            for task in tasks
-            if task.file_path == answer.file_path and first <= task.line_no < answer.line_offset
-        ]
-        assert (answer.n_lines, answer.total_words) == (len(counted), sum(counted))
+        running = pool.submit(streams.control_counts, spark, *folders, "100 milliseconds")
+        try:
+            await_answers(1)
+            deliver(folders[0], "count_inbox", messages[3:])
+            await_answers(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert_rows(running.result(), replies(messages)[0])
+
+
+def test_the_query_counts_every_start(spark, data_dir):
+    messages = [tuple(vars(message).values()) for message in records(data_dir, "count_inbox")]
+    answers, totals = replies(messages)
+    assert_rows(progress.word_count_live_control(spark, data_dir), answers + totals)
