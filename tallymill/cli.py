@@ -20,6 +20,7 @@ from tallymill.plans import (
     players,
     progress,
     requests,
+    single_file,
     text_statistics,
     word_counts,
 )
@@ -42,7 +43,15 @@ def _entry_points(*modules: ModuleType) -> dict[str, Callable]:
 
 
 QUERIES = _entry_points(
-    word_counts, progress, text_statistics, elements, requests, guitars, players, paging
+    word_counts,
+    progress,
+    single_file,
+    text_statistics,
+    elements,
+    requests,
+    guitars,
+    players,
+    paging,
 )
 
 

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_CONCAT_CAPABILITY = "fs.capability.paths.concat"
+
+
+class Address(NamedTuple):
+    scheme: str
+    authority: str
+    path: str
+
 
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
@@ -15,7 +24,8 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = self._path_class(path)
         self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def is_local(self) -> bool:
@@ -24,6 +34,13 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def resolve(self) -> Address:
+        """Where this really is, behind the default file system and any mount table."""
+        if not self.exists():
+            raise FileNotFoundError(self.path)
+        uri = self._file_system.resolvePath(self._hadoop_path).toUri()
+        return Address(uri.getScheme(), uri.getAuthority() or "", uri.getPath())
+
     def names(self) -> list[str]:
         """The sorted names of this folder's entries."""
         entries = self._file_system.listStatus(self._hadoop_path)
@@ -49,16 +66,22 @@ class Location:
         with closing(self._file_system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def starts_with(self, prefix: bytes) -> bool:
-        with closing(self._file_system.open(self._hadoop_path)) as stream:
-            return bytes(stream.readNBytes(len(prefix))) == prefix
+    def can_concat(self) -> bool:
+        return self._file_system.hasPathCapability(self._hadoop_path, _CONCAT_CAPABILITY)
+
+    def create_by_concat(self, parts: Sequence[Location]) -> None:
+        """Let the store make this file of the parts, which lie beside it and are used up."""
+        paths = self.spark.sparkContext._gateway.new_array(self._path_class, len(parts))
+        paths[:] = [part._hadoop_path for part in parts]
+        # Some stores append to the target and others replace it, which is the same if it is empty.
+        self._file_system.create(self._hadoop_path, False).close()
+        self._file_system.concat(self._hadoop_path, paths)
 
-    def create_joined(self, parts: Iterable[tuple[Location, int]]) -> None:
-        """Create this file by streaming the bytes of each part, from the offset beside it."""
+    def create_joined(self, parts: Iterable[Location]) -> None:
+        """Create this file by streaming the bytes of the parts."""
         with closing(self._file_system.create(self._hadoop_path, False)) as joined:
-            for part, offset in parts:
+            for part in parts:
                 with closing(part._file_system.open(part._hadoop_path)) as stream:
-                    stream.seek(offset)
                     stream.transferTo(joined)
 
     def create_text(self, text: str) -> None:

@@ -5,10 +5,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.operators.word_counts import total_words, total_words_by_sentence
 from tallymill.sinks.tables import publish
+from tallymill.sources.large_files import IndexedFile
+from tallymill.sources.line_numbers import LineCensus
 from tallymill.sources.text_folders import read_lines
+from tallymill.sources.text_source import tree_uri
 from tallymill.streaming.file_count import DEFAULT_BATCH_LINES, FileCount
 from tallymill.streaming.ledger import CountLedger
 from tallymill.streaming.resumable import ResumableWordCount
@@ -26,6 +30,20 @@ def count_by_sentence(spark: SparkSession, input_path: str, output_path: str) ->
     return _publish_total(total_words_by_sentence(read_lines(spark, input_path)), output_path)
 
 
+def ingest_folder(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Load every file below a folder, whatever its name, as numbered line tasks.
+
+    The path is taken literally, and may name a single file. The tasks are published at
+    <output_path>/lines. A file that can't be read whole as UTF-8 gives none. It is listed with the
+    reason at <output_path>/unreadable, and a warning says so.
+    """
+    census = LineCensus(spark, tree_uri(spark, input_path))
+    report_path = f"{output_path}/unreadable"
+    if n_unreadable := publish(census.unreadable(), report_path).count():
+        log.warning("%d files could not be read; see %s", n_unreadable, report_path)
+    return publish(census.lines().withColumn("read_at", F.localtimestamp()), f"{output_path}/lines")
+
+
 def start_count(
     spark: SparkSession,
     input_path: str,
@@ -49,6 +67,13 @@ def resume_count(
     return _publish_total(count.read(), f"{job_path}/result")
 
 
+def index_file(
+    spark: SparkSession, input_path: str, index_path: str, stretch_lines: int | None = None
+) -> DataFrame:
+    """Index one text file by line number and byte position, unless its index is up to date."""
+    return IndexedFile(spark, input_path, index_path, stretch_lines).index
+
+
 def count_file(
     spark: SparkSession,
     input_path: str,
@@ -56,9 +81,13 @@ def count_file(
     start_offset: int = 0,
     stop_offset: int | None = None,
     lines_per_batch: int = DEFAULT_BATCH_LINES,
+    index_path: str | None = None,
 ) -> DataFrame:
-    """Count one text file between two line offsets, and publish the total at <job_path>/result."""
-    FileCount(spark, job_path).start(input_path, start_offset, lines_per_batch)
+    """Count one text file between two line offsets, and publish the total at <job_path>/result.
+
+    With the `index_path` of an earlier count or of `index_file`, only those lines are read.
+    """
+    FileCount(spark, job_path).start(input_path, start_offset, lines_per_batch, index_path)
     return resume_file_count(spark, job_path, stop_offset)
 
 

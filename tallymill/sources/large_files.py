@@ -1,74 +1,84 @@
-"""One large text file, addressed by line number."""
+"""One large text file, addressed by line number through a sparse index."""
 
 from __future__ import annotations
 
+import logging
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.running import Total, running
-from tallymill.operators.slicing import Slices
-from tallymill.sinks.tables import publish_once
-from tallymill.workspace import materialize_counted
+from tallymill.sinks.tables import VersionedTable, publish, read_published
+from tallymill.sources.byte_ranges import FileTree
+from tallymill.sources.line_numbers import LineCensus, numbered_lines
+from tallymill.sources.text_source import range_bytes, split_options, tree_uri
+from tallymill.workspace import scratch_scope
+
+log = logging.getLogger(__name__)
 
-# The lines are stored in one folder for each 2 ** _REGION_BITS bytes of the file.
-_REGION_BITS = 32
+DEFAULT_STRETCH_LINES = 10_000
 
 
 class IndexedFile:
-    """The lines of a UTF-8 file, any stretch of which can be read without the others.
+    """A file whose lines can be read from any number on, without the text before them.
 
-    Spark's text reader can't begin at a line, so the file's splits are read side by side, once,
-    into a table below `index_path`. Adding up the splits' line counts then places every line, and
-    no text is shuffled. Lines end as `sources.text_folders` says.
+    The table at `index_path` has a row for each stretch of lines: its `first_line`, `first_byte`,
+    `n_lines` and `n_bytes`, and the `file_lines`. It holds no text. It is committed together with
+    the file's `stamp`, and is built anew if that has changed or another `stretch_lines` is given.
+    A compressed file can't be entered in the middle, so its readers unpack the earlier text too.
     """
 
-    def __init__(self, spark: SparkSession, path: str, index_path: str) -> None:
-        self._lines = publish_once(
-            spark, f"{index_path}/lines", lambda: _placed_lines(spark, path), ["region"]
-        )
-        self._splits = publish_once(spark, f"{index_path}/splits", lambda: _splits(self._lines))
-        self.n_lines = self._splits.agg(F.max("end")).first()[0] or 0
+    def __init__(
+        self, spark: SparkSession, path: str, index_path: str, stretch_lines: int | None = None
+    ) -> None:
+        if stretch_lines is not None and stretch_lines < 1:
+            raise ValueError("stretch_lines must be positive")
+        self._spark, self._uri = spark, tree_uri(spark, path)
+        files = FileTree(self._uri).files()
+        if len(files) != 1:
+            raise ValueError(f"{path} must be one file, but has {len(files)}")
+        self._file = files[0]
+        self.stamp = [self._uri, *self._file]
+
+        commits = VersionedTable(spark, index_path).journal
+        stored = commits.last()
+        self._stretch_lines = stretch_lines or stored.get("stretch_lines", DEFAULT_STRETCH_LINES)
+        if (stored.get("stamp"), stored.get("stretch_lines")) != (self.stamp, self._stretch_lines):
+            log.info("indexing %s", path)
+            self._build(index_path, self._stretch_lines)
+        self.n_lines: int = commits.last()["n_lines"]
+        self.index = read_published(spark, index_path)
 
     def lines(self, start: int, stop: int) -> DataFrame:
-        """The `line_text` of the 0-based lines from `start` up to, but without, `stop`."""
-        first_line, first_row = F.col("end") - F.col("n_lines"), F.col("first_row")
-        first, last = (
-            self._splits.where((F.col("end") > start) & (first_line < stop))
+        """`line_no` and `line_text` of the 0-based lines from `start` up to, but without, `stop`.
+
+        Only the stretches that hold them are read, with neighbouring ones joined into ranges.
+        """
+        share = max(min(stop, self.n_lines) - start, 0) / max(self.n_lines, 1)
+        expected_bytes = math.ceil(share * self._file.file_bytes)
+        step = range_bytes(expected_bytes, split_options(self._spark))
+        first_line, line_no = F.col("first_line"), F.col("line_no")
+        ranges = (
+            self.index.where((first_line > start - self._stretch_lines) & (first_line < stop))
+            .groupBy(F.expr(f"int(first_byte div {step:d})").alias("task_no"))
             .agg(
-                F.min(F.struct("split", (first_row + start - first_line).alias("row"))),
-                F.max(F.struct("split", (first_row + stop - first_line).alias("row"))),
+                F.min("first_byte").alias("start"),
+                F.max(F.col("first_byte") + F.col("n_bytes")).alias("end"),
+                F.min(first_line).alias("first_line"),
+                F.max("file_lines").alias("file_lines"),
             )
-            .first()
+            .withColumns({name: F.lit(value) for name, value in self._file._asdict().items()})
+            .repartitionById(expected_bytes // step + 1, "task_no")
         )
-        if first is None:
-            return self._lines.select("line_text").limit(0)
-        split, row = F.col("split"), F.col("row")
-        return self._lines.where(
-            F.col("region").between(first.split >> _REGION_BITS, last.split >> _REGION_BITS)
-            & split.between(first.split, last.split)
-            & ((split > first.split) | (row >= first.row))
-            & ((split < last.split) | (row < last.row))
-        ).select("line_text")
-
-
-def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with the byte at which its `split` starts, and a `row` that counts up within it."""
-    text = spark.read.text(path, recursiveFileLookup=True)
-    if len(text.inputFiles()) != 1:
-        raise ValueError(f"{path} must be one file, whose name doesn't begin with '_' or '.'")
-    split = F.col("_metadata.file_block_start")
-    return text.select(
-        split.alias("split"),
-        F.monotonically_increasing_id().alias("row"),
-        F.col("value").alias("line_text"),
-    ).withColumn("region", F.shiftright("split", _REGION_BITS))
-
+        numbered = numbered_lines(self._uri, ranges).select(line_no, "line_text")
+        return numbered.where((line_no >= start) & (line_no < stop))
 
-def _splits(lines: DataFrame) -> DataFrame:
-    """Each split's `first_row`, its `n_lines`, and the number of lines up to its `end`."""
-    sizes = lines.groupBy("split").agg(
-        F.min("row").alias("first_row"), F.count("*").alias("n_lines")
-    )
-    sizes, n_splits = materialize_counted(sizes, "splits")
-    slices = Slices.sample(sizes, "split", n_rows=n_splits)
-    return running(sizes, slices, end=Total(F.col("n_lines")))
+    def _build(self, index_path: str, stretch_lines: int) -> None:
+        with scratch_scope():
+            census = LineCensus(self._spark, self._uri)
+            if census.any_fault:
+                raise OSError(census.any_fault)
+            # In this order, the statistics of the stored row groups lead a reader to its lines.
+            stretches = census.stretches(stretch_lines).drop("file_path").orderBy("first_line")
+            facts = {"stamp": self.stamp, "stretch_lines": stretch_lines, "n_lines": census.n_lines}
+            publish(stretches, index_path, **facts)

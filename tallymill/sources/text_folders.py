@@ -1,19 +1,22 @@
 """Folders of UTF-8 text files.
 
 Lines end at LF, CRLF or CR. Large files are split among tasks, so no file has to fit in memory.
-A byte-order mark at the very start of a file is its encoding signature and not part of its text.
-Spark can't read files whose names begin with '_' or '.', so each reader warns of any that it skips.
+`read_lines` takes every file and every character. The other two readers are Spark's own. They drop
+a byte-order mark at the head of a file, and pass over names that begin with '_' or '.', which is
+how a sender hides a file from a stream until it is complete. They warn of each such name.
 """
 
 from __future__ import annotations
 
 import logging
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.filesystem import Location
-from tallymill.workspace import scratch_folder, scratch_scope
+from tallymill.sources import text_source
+from tallymill.sources.byte_ranges import FileTree
 
 log = logging.getLogger(__name__)
 
@@ -24,9 +27,19 @@ _ROWS_PER_PARTITION = 2**33
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One `line_text` row for each line of the file, or of the files below the folder."""
-    _report_hidden(spark, path)
-    return spark.read.text(path, recursiveFileLookup=True).toDF("line_text")
+    """One `line_text` row for each line of the file, or of all the files below the folder.
+
+    The path is taken literally, and a file that can't be read fails the job. On a store that Arrow
+    can't open, Spark's own reader steps in, with a warning.
+    """
+    uri = text_source.tree_uri(spark, path)
+    try:
+        FileTree(uri)
+    except (OSError, pa.ArrowException) as error:
+        log.warning("reading only the visible files of %s: %s", path, error)
+        _report_hidden(spark, path)
+        return spark.read.text(path, recursiveFileLookup=True).toDF("line_text")
+    return text_source.scan(spark, uri, "line_text string")
 
 
 def stream_lines(spark: SparkSession, path: str, bytes_per_batch: int | None = None) -> DataFrame:
@@ -45,49 +58,33 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select("_metadata.file_path", F.col("value").alias("file_text"))
 
 
-def write_texts(texts: DataFrame, column: str, path: str, texts_per_file: int = 2**30) -> None:
+def write_texts(
+    texts: DataFrame, column: str, path: str, texts_per_file: int = 2**30, streamed: bool = False
+) -> None:
     """Add the texts to the folder `path` so that `read_lines` returns exactly their lines.
 
-    Texts are packed many to a file, because a file for each would cripple the file system.
+    Texts are packed many to a file, because a file for each would cripple the file system. If they
+    are to be `streamed`, it is `stream_lines` that returns exactly their lines.
     """
     text = F.col(column)
     # The writer ends every text with LF, which also completes a final CR to one terminator.
     body_bytes = F.octet_length(text) - text.endswith("\n").cast("int")
     body = F.substring(text.cast("binary"), 1, body_bytes).cast("string")
-    # A text's own byte-order mark survives at the head of a file only behind a signature.
-    opens_file = F.col("_row") % _ROWS_PER_PARTITION % texts_per_file == 0
-    signed = F.when(
-        opens_file & text.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), body)
-    )
+    if streamed:
+        # A text's own byte-order mark survives at the head of a file only behind a second one.
+        opens_file = F.col("_row") % _ROWS_PER_PARTITION % texts_per_file == 0
+        is_exposed = opens_file & text.startswith(BYTE_ORDER_MARK)
+        body = F.when(is_exposed, F.concat(F.lit(BYTE_ORDER_MARK), body)).otherwise(body)
     (
         texts.where(text != "")
         .withColumn("_row", F.monotonically_increasing_id())
-        .select(signed.otherwise(body).alias("value"))
+        .select(body.alias("value"))
         .write.option("maxRecordsPerFile", texts_per_file)
         .mode("append")
         .text(path)
     )
 
 
-def write_single_file(texts: DataFrame, column: str, order: str, path: str) -> None:
-    """Create the file `path`, whose lines are those of the texts by ascending `order`.
-
-    Ranges of the texts are sorted and written in parallel. Only joining their bytes is serial.
-    """
-    spark, signature = texts.sparkSession, BYTE_ORDER_MARK.encode()
-    with scratch_scope():
-        folder = scratch_folder(spark, "parts")
-        write_texts(texts.repartitionByRange(order).sortWithinPartitions(order), column, folder)
-        names = [name for name in Location(spark, folder).names() if name.startswith("part-")]
-        names.sort(key=lambda name: int(name.split("-")[1]))
-        parts = (Location(spark, f"{folder}/{name}") for name in names)
-        # A signature belongs only at the head of the whole file.
-        Location(spark, path).create_joined(
-            (part, len(signature) if place and part.starts_with(signature) else 0)
-            for place, part in enumerate(filter(Location.size_in_bytes, parts))
-        )
-
-
 def _report_hidden(spark: SparkSession, path: str) -> None:
     for hidden in Location(spark, path).hidden_paths():
         log.warning("skipping %s, whose name hides it from Spark", hidden)

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import SparkSession
 
+from tallymill.sources.byte_ranges import FileChangedError
 from tallymill.sources.large_files import IndexedFile
 from tallymill.streaming.ledger import CountLedger, Progress
 
@@ -18,26 +17,41 @@ class FileCount:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.ledger = CountLedger(spark, path)
 
-    @cached_property
-    def file(self) -> IndexedFile:
-        ledger = self.ledger
-        return IndexedFile(ledger.spark, ledger.settings()["path"], f"{ledger.path}/index")
-
     def start(
-        self, input_path: str, start_offset: int = 0, lines_per_batch: int = DEFAULT_BATCH_LINES
+        self,
+        input_path: str,
+        start_offset: int = 0,
+        lines_per_batch: int = DEFAULT_BATCH_LINES,
+        index_path: str | None = None,
     ) -> None:
-        """Set up a count that skips the first `start_offset` lines. `resume` then does the work."""
+        """Set up a count that skips the first `start_offset` lines. `resume` then does the work.
+
+        Counts that name the same `index_path` share the file's index. By default each has its own.
+        """
         if start_offset < 0 or lines_per_batch < 1:
             raise ValueError("start_offset can't be negative, and lines_per_batch must be positive")
-        self.ledger.start(path=input_path, start_offset=start_offset, batch=lines_per_batch)
+        self.ledger.start(
+            path=input_path,
+            start_offset=start_offset,
+            batch=lines_per_batch,
+            index_path=index_path or f"{self.ledger.path}/index",
+        )
 
     def resume(self, stop_offset: int | None = None) -> Progress:
-        """Count on until `stop_offset` lines are passed, the file ends or someone says stop."""
-        self.ledger.record("resume")
-        settings, n_lines = self.ledger.settings(), self.file.n_lines
-        if not len(self.ledger.journal):
-            self.ledger.save(Progress(line_offset=min(settings["start_offset"], n_lines)))
-        end = n_lines if stop_offset is None else min(stop_offset, n_lines)
-        while (offset := self.ledger.progress().line_offset) < end and not self.ledger.is_stopped():
-            self.ledger.count(self.file.lines(offset, min(offset + settings["batch"], end)))
-        return self.ledger.progress()
+        """Count on until `stop_offset` lines are passed, the file ends or someone says stop.
+
+        A count can't go on in a file that has changed, since its total is that of the old text.
+        """
+        ledger = self.ledger
+        ledger.record("resume")
+        settings = ledger.settings()
+        file = IndexedFile(ledger.spark, settings["path"], settings["index_path"])
+        facts = {"file_lines": file.n_lines, "stamp": file.stamp}
+        if not len(ledger.journal):
+            ledger.save(Progress(line_offset=min(settings["start_offset"], file.n_lines)), **facts)
+        if ledger.journal.last()["stamp"] != file.stamp:
+            raise FileChangedError(f"{settings['path']} has changed; start a new count")
+        end = file.n_lines if stop_offset is None else min(stop_offset, file.n_lines)
+        while (offset := ledger.progress().line_offset) < end and not ledger.is_stopped():
+            ledger.count(file.lines(offset, min(offset + settings["batch"], end)), **facts)
+        return ledger.progress()

@@ -50,9 +50,12 @@ class CountLedger(BatchTable):
     def progress(self) -> Progress:
         return Progress(**self.journal.last().get("progress", {}))
 
-    def save(self, progress: Progress, **facts: object) -> None:
+    def save(self, progress: Progress, file_lines: int | None = None, **facts: object) -> None:
+        """Commit and log the progress, as line i of n if there is a known number of lines."""
         self.commit([], progress=progress._asdict(), **facts)
-        log.info("%s is at line %d, with %d lines and %d words counted", self.path, *progress)
+        offset, *counted = progress
+        place = offset if file_lines is None else f"{offset} of {file_lines}"
+        log.info("%s is at line %s, with %d lines and %d words counted", self.path, place, *counted)
 
     def count(self, lines: DataFrame, **facts: object) -> None:
         """Count the next lines, and commit the progress that they make."""

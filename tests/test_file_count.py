@@ -1,12 +1,19 @@
 """Counting one large file from a line offset, with a stop inside it."""
 
 import gzip
+import os
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill.jobs import word_count
 from tallymill.sinks.tables import read_published
+from tallymill.sources import large_files
+from tallymill.sources.byte_ranges import FileChangedError
 from tallymill.sources.large_files import IndexedFile
+from tallymill.sources.line_numbers import numbered_lines
 from tallymill.streaming.ledger import CountLedger
 from tests import by_hand
 from tests.helpers import assert_rows
@@ -31,21 +38,64 @@ def job(tmp_path):
     return f"{tmp_path}/job"
 
 
+@pytest.mark.parametrize("stretch_lines", [1, 7, 5_000])
+def test_the_index_places_every_stretch(spark, text_path, job, stretch_lines):
+    sizes = list(map(len, TEXT.encode().splitlines(keepends=True)))
+    stretches = {n: sizes[n : n + stretch_lines] for n in range(0, len(sizes), stretch_lines)}
+    assert_rows(
+        word_count.index_file(spark, text_path, job, stretch_lines),
+        [(n, sum(sizes[:n]), len(own), sum(own), len(LINES)) for n, own in stretches.items()],
+    )
+
+
 def test_any_stretch_of_lines_can_be_read_across_splits(spark, text_path, job):
-    file = IndexedFile(spark, text_path, job)
+    file = IndexedFile(spark, text_path, job, stretch_lines=50)
     assert file.n_lines == len(LINES)
-    assert read_published(spark, f"{job}/splits").count() > 10
+    assert file.lines(0, 5_000).select(F.spark_partition_id()).distinct().count() > 10
     for start, stop in [(0, 1), (0, 500), (500, 5_000), (77, 78), (1_200, 1_201), (9, 9)]:
-        assert_rows(file.lines(start, stop), [(line,) for line in LINES[start:stop]])
+        assert_rows(file.lines(start, stop), list(enumerate(LINES))[start:stop])
     assert_rows(file.lines(5_000, 5_001), [])
 
 
+def test_a_count_by_a_stored_index_reads_only_its_stretches(spark, tmp_path, monkeypatch):
+    path, index_path, ranges = f"{tmp_path}/text", f"{tmp_path}/index", []
+    Path(path).write_text("two words\n" * 1_000)
+    word_count.index_file(spark, path, index_path, 100)
+
+    def recording(uri, wanted):
+        ranges.extend(wanted.select("start", "end").collect())
+        return numbered_lines(uri, wanted)
+
+    monkeypatch.setattr(large_files, "numbered_lines", recording)
+    monkeypatch.setattr(large_files, "LineCensus", Mock(side_effect=AssertionError))
+    counted = word_count.count_file(spark, path, f"{tmp_path}/job", 650, 800, index_path=index_path)
+    assert_rows(counted, [(150, 300)])
+    assert ranges == [(6_000, 8_000)]
+
+
+def test_a_changed_file_is_never_counted_by_its_old_index(spark, tmp_path):
+    path, index_path = tmp_path / "text", f"{tmp_path}/index"
+    path.write_text("a\nb\nc\nd\n")
+    before = path.stat()
+    word_count.count_file(spark, str(path), f"{tmp_path}/old", 0, 2, index_path=index_path)
+    opened = IndexedFile(spark, str(path), index_path)
+
+    path.write_text("a b\nc d\n")
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+    with pytest.raises(Exception, match="has changed since it was listed"):
+        opened.lines(0, 4).collect()
+    with pytest.raises(FileChangedError, match="start a new count"):
+        word_count.resume_file_count(spark, f"{tmp_path}/old")
+    anew = word_count.count_file(spark, str(path), f"{tmp_path}/new", 1, index_path=index_path)
+    assert_rows(anew, [(1, 2)])
+
+
 def test_a_count_stops_inside_the_file_and_resumes(spark, text_path, job, caplog):
     caplog.set_level("INFO", "tallymill")
     stopped = word_count.count_file(spark, text_path, job, 100, 650, lines_per_batch=400)
     assert_rows(stopped, total(LINES[100:650]))
     assert word_count.count_offset(spark, job).first().line_offset == 650
-    assert "is at line 500, with 400 lines" in caplog.text
+    assert f"is at line 500 of {len(LINES)}, with 400 lines" in caplog.text
     for _ in range(2):
         assert_rows(word_count.resume_file_count(spark, job), total(LINES[100:]))
     assert_rows(read_published(spark, f"{job}/result"), total(LINES[100:]))
@@ -54,9 +104,9 @@ def test_a_count_stops_inside_the_file_and_resumes(spark, text_path, job, caplog
 def test_a_stop_from_outside_ends_the_count_after_its_batch(spark, text_path, job, monkeypatch):
     count = CountLedger.count
 
-    def count_and_be_stopped(ledger, lines):
+    def count_and_be_stopped(ledger, lines, **facts):
         word_count.stop_count(spark, job)
-        count(ledger, lines)
+        count(ledger, lines, **facts)
 
     monkeypatch.setattr(CountLedger, "count", count_and_be_stopped)
     assert_rows(word_count.count_file(spark, text_path, job, lines_per_batch=9), total(LINES[:9]))

@@ -11,6 +11,7 @@ from tallymill.plans import (
     players,
     progress,
     requests,
+    single_file,
     text_statistics,
     word_counts,
 )
@@ -35,6 +36,7 @@ STATEMENTS = {
     progress.resumable_word_count: word_counts.WORD_TOTAL_SQL,
     progress.word_count_offset_report: progress.OFFSET_REPORT_SQL,
     progress.word_count_from_offsets: progress.COUNTS_FROM_OFFSETS_SQL,
+    progress.word_count_live_control: progress.COUNTER_REPLIES_SQL,
     progress.count_inbox_offsets: progress.INBOX_OFFSETS_SQL,
     progress.count_job_states: progress.JOB_STATES_SQL,
     progress.word_count_in_rounds: progress.SAVED_PROGRESS_SQL,
@@ -43,6 +45,8 @@ STATEMENTS = {
     progress.skip_corpus_lines: progress.REMAINING_LINES_SQL,
     progress.missing_line_ranges: progress.MISSING_RANGES_SQL,
     progress.safe_resume_offsets: progress.RESUME_OFFSETS_SQL,
+    single_file.word_count_single_file: single_file.FILE_STAGES_SQL,
+    single_file.text_file_line_index: single_file.LINE_INDEX_SQL,
     text_statistics.word_frequencies: text_statistics.WORD_FREQUENCIES_SQL,
     text_statistics.top_words_per_file: text_statistics.TOP_WORDS_SQL,
     elements.integer_range_source: elements.INTEGER_RANGE_SQL,

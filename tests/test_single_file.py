@@ -1,15 +1,37 @@
 """Joining texts into one file."""
 
+from unittest.mock import Mock
+
 import pytest
 
-from tallymill.sources.text_folders import BYTE_ORDER_MARK, write_single_file
+from tallymill.filesystem import Location
+from tallymill.sinks.single_file import write_single_file
+from tallymill.sources.text_folders import BYTE_ORDER_MARK
 from tests.helpers import frame
 
 
+@pytest.fixture(params=["mounted", "concatenating", "plain"])
+def store(request, monkeypatch):
+    """The local file system, made to look like each kind of store."""
+    locate = Location.__init__
+
+    def locate_without_checksums(location, spark, path):
+        locate(location, spark, path)
+        location._file_system = location._file_system.getRawFileSystem()
+
+    if request.param == "concatenating":
+        monkeypatch.setattr(Location, "__init__", locate_without_checksums)
+    if request.param != "mounted":
+        monkeypatch.setattr(Location, "is_local", lambda location: False)
+    if request.param != "plain":
+        monkeypatch.setattr(Location, "create_joined", Mock(side_effect=AssertionError))
+
+
 @pytest.mark.parametrize("mark", ["", BYTE_ORDER_MARK])
-def test_parts_are_joined_in_order_under_one_signature(spark, tmp_path, configure, mark):
+def test_parts_are_joined_in_order_and_unchanged(spark, tmp_path, configure, store, mark):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     lines = [f"{mark}line {n}" for n in range(40)]
     rows = list(enumerate([*[None, ""] * 10, *lines]))[::-1]
     write_single_file(frame(spark, "n bigint, text string", rows), "text", "n", f"{tmp_path}/all")
-    assert (tmp_path / "all").read_bytes().decode() == mark + "\n".join(lines) + "\n"
+    assert (tmp_path / "all").read_bytes().decode() == "\n".join(lines) + "\n"
+    assert not list(tmp_path.glob("_*"))

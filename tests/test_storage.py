@@ -8,22 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill import workspace
-from tallymill.operators.word_counts import add_totals
 from tallymill.sinks.journal import Journal
 from tallymill.sinks.results import write_result
-from tallymill.sinks.tables import (
-    KEPT_SNAPSHOTS,
-    AppendedTable,
-    MergedTable,
-    VersionedTable,
-    publish,
-    read_published,
-)
+from tallymill.sinks.tables import AppendedTable, VersionedTable, publish, read_published
 from tallymill.sources.feeds import feed
 from tallymill.sources.schemas import SCHEMAS
 from tallymill.sources.tables import read_table, table_path
-from tallymill.sources.text_folders import BYTE_ORDER_MARK, read_lines, write_texts
-from tallymill.stores.inventory import settle
+from tallymill.sources.text_folders import BYTE_ORDER_MARK, read_lines, stream_lines, write_texts
 from tests import by_hand
 from tests.helpers import assert_rows, frame, records
 
@@ -32,14 +23,16 @@ from tests.helpers import assert_rows, frame, records
 def test_texts_survive_the_trip_through_a_folder(spark, awkward_dir, tmp_path, texts_per_file):
     texts = [file.file_text for file in records(awkward_dir, "text_files")]
     rows = frame(spark, "text string", [(text,) for text in texts]).repartition(3)
-    write_texts(rows, "text", str(tmp_path), texts_per_file)
+    write_texts(rows, "text", f"{tmp_path}/batch", texts_per_file)
+    write_texts(rows, "text", f"{tmp_path}/stream", texts_per_file, streamed=True)
     expected = [(line,) for text in texts for line in by_hand.lines(text)]
-    assert_rows(read_lines(spark, str(tmp_path)), expected)
+    assert_rows(read_lines(spark, f"{tmp_path}/batch"), expected)
+    assert_rows(spark.read.text(f"{tmp_path}/stream"), expected)
 
 
 def test_a_large_file_is_split_among_tasks_without_harm(spark, tmp_path, configure):
-    text = "ab c\r\n\r\nd\re \n" * 500
-    (tmp_path / "large.txt").write_bytes((BYTE_ORDER_MARK + text).encode())
+    text = BYTE_ORDER_MARK + "ab c\r\n\r\nd\re \n" * 500
+    (tmp_path / "large.txt").write_bytes(text.encode())
     configure({"spark.sql.files.maxPartitionBytes": "301"})
     lines = read_lines(spark, str(tmp_path))
     assert lines.select(F.spark_partition_id()).distinct().count() > 13
@@ -83,20 +76,21 @@ def test_plain_spark_reads_just_the_latest_version(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path)).drop("version"), [(5, 1), (6, 0)])
 
 
-def test_hidden_text_files_are_reported(spark, tmp_path, caplog):
+def test_hidden_text_files_are_read_in_batch_and_reported_by_a_stream(spark, tmp_path, caplog):
     (tmp_path / "sub").mkdir()
     for name in ("seen.txt", "_first.txt", "sub/.second.txt"):
         (tmp_path / name).write_text("a line\n")
     (tmp_path / "_SUCCESS").touch()
-    assert read_lines(spark, str(tmp_path)).count() == 1
+    assert read_lines(spark, str(tmp_path)).count() == 3
+    stream_lines(spark, str(tmp_path))
     assert [Path(record.args[0]).name for record in caplog.records] == ["_first.txt", ".second.txt"]
 
 
 def test_the_wrong_table_is_refused_as_input(spark, awkward_dir, tmp_path):
     with pytest.raises(ValueError, match="lacks guitar_id, make, model, quantity"):
         read_table(spark, table_path(awkward_dir, "players"), "guitars")
-    live = MergedTable(spark, str(tmp_path), SCHEMAS["guitars"], settle)
-    live.seed(frame(spark, "guitars", [(1, "Oak", "One", 0)]))
+    live = AppendedTable(spark, str(tmp_path), SCHEMAS["guitars"])
+    live.append(frame(spark, "guitars", [(1, "Oak", "One", 0)]), 0)
     with pytest.raises(FileNotFoundError, match="no table has been published"):
         read_table(spark, str(tmp_path), "guitars")
 
@@ -117,18 +111,6 @@ def test_reading_many_batches_opens_no_journal_record(spark, tmp_path, monkeypat
     assert_rows(AppendedTable(spark, str(tmp_path), "id bigint").read(), [(n,) for n in range(12)])
 
 
-def test_a_merged_table_releases_only_its_own_old_snapshots(spark, tmp_path):
-    schema = "n_lines bigint, total_words bigint"
-    earlier, table = (MergedTable(spark, str(tmp_path), schema, add_totals, 1) for _ in range(2))
-    earlier.seed(frame(spark, schema, [(0, 0)]))
-    (seeded,) = earlier.folders()
-    for _ in range(10):
-        table.apply(frame(spark, schema, [(1, 2)]))
-    assert_rows(table.read(), [(10, 20)])
-    assert len(table.unused_folders()) == KEPT_SNAPSHOTS + 1
-    assert seeded in table.unused_folders()
-
-
 def test_a_feed_removes_its_copy_of_the_table(spark):
     def feeds():
         return list(Path(workspace.shared_folder(spark)).glob("feed-*"))
@@ -138,15 +120,6 @@ def test_a_feed_removes_its_copy_of_the_table(spark):
     assert not feeds()
 
 
-def test_a_merged_table_keeps_few_parts(spark, tmp_path):
-    schema = "key string, n_lines bigint, total_words bigint"
-    table = MergedTable(spark, str(tmp_path), schema, lambda t: add_totals(t, "key"), max_parts=3)
-    for n in range(1, 6):
-        table.apply(frame(spark, schema, [("a", 1, 2), ("a", 1, 3), (None, 1, 0)]))
-        assert_rows(table.read(), [("a", 2 * n, 5 * n), (None, n, 0)])
-        assert len(table.folders()) <= 3
-
-
 def test_results_can_be_stored_printed_or_discarded(spark, tmp_path, capsys):
     rows = spark.range(2_500)
     write_result(rows, "parquet", str(tmp_path))
