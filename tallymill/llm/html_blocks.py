@@ -1,4 +1,4 @@
-"""Read a web page as blocks of text, each with its place in the tree and in the page's layout."""
+"""Read a web page as blocks of text, each with its place in the tree of elements."""
 
 from __future__ import annotations
 
@@ -10,12 +10,12 @@ from typing import NamedTuple
 # Element names of the HTML standard, by the part that they play here.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _LAYOUT_TAGS = frozenset(
     "address article body center details div dl fieldset figure form header hgroup hr html legend"
     " main ol section summary table tbody tfoot thead tr ul".split()
 )
-_BLOCK_TAGS = PROSE_TAGS | _FURNITURE_TAGS | _LAYOUT_TAGS
+_BLOCK_TAGS = PROSE_TAGS | FURNITURE_TAGS | _LAYOUT_TAGS
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title"
@@ -30,73 +30,74 @@ _IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-
-# Words in a class, id or role that are customary for what surrounds an article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner"
-    " breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie"
-    " cookies copyright dialog disclaimer foot footer gdpr login masthead menu menubar modal nav"
-    " navbar navigation newsletter notice notices pager pagination popup promo recommended related"
-    " replies reply respond search share sharing side sidebar signup social sponsor sponsored"
-    " subscribe toolbar topbar widget".split()
-)
-# Such words make a header the article's own, and not the site's.
-_STORY_WORDS = frozenset("article entry post story".split())
+_EMPHASIS_TAGS = ("b", "cite", "strong")
+
+# Words in a class, id or role that are customary for each kind of thing around an article.
+FURNITURE_WORDS = {
+    kind: frozenset(words.split())
+    for kind, words in {
+        "advert": "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor"
+        " sponsored",
+        "comments": "comment commentlist comments discussion replies reply respond responses",
+        "footer": "contentinfo copyright disclaimer foot footer",
+        "navigation": "breadcrumb breadcrumbs login masthead menu menubar nav navbar navigation"
+        " pager pagination search share sharing social toolbar topbar",
+        "notice": "alert alertdialog banner consent cookie cookies dialog gdpr modal newsletter"
+        " notice notices popup signup subscribe",
+        "side": "complementary recommended related side sidebar widget",
+    }.items()
+}
+_ALL_FURNITURE_WORDS = frozenset().union(*FURNITURE_WORDS.values())
+# Such words are customary for the article itself, and for an element that only holds others.
+STORY_WORDS = frozenset("article entry post story".split())
+WRAPPER_WORDS = frozenset("container content grid layout page wrap wrapper".split())
 # A class such as "has-sidebar" or "tag-social" describes an element without saying what it is.
 _DESCRIPTIONS = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _TAG_START = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# An article or main element is believed if it has this share of the text outside the furniture.
-MIN_LANDMARK_SHARE = 0.2
-# Text counts this many times over when it stands with the page's title.
-TITLE_BONUS = 3
-
 
 class Element:
-    """A block-level element. `n_chars` and `weight` cover everything inside it."""
+    """A block-level element, with the `names` in its class, id and role.
+
+    It `is_named_in_passing` if its only furniture word is part of an id such as 'side-effects'.
+    """
 
-    def __init__(self, tag: str, parent: Element | None, names: frozenset[str]) -> None:
-        self.tag, self.parent = tag, parent
+    def __init__(
+        self,
+        tag: str,
+        parent: Element | None,
+        class_words: frozenset[str] = frozenset(),
+        id_words: frozenset[str] = frozenset(),
+    ) -> None:
+        self.tag, self.parent, self.names = tag, parent, class_words | id_words
         self.depth = parent.depth + 1 if parent else 0
-        within_article = bool(parent and parent.in_article)
-        self.in_article = within_article or tag == "article"
-        self.is_main = tag == "main" or names == {"main"}
-        self.in_main = self.is_main or bool(parent and parent.in_main)
-        # An article within an article is a comment on it.
-        self.is_furniture = tag in _FURNITURE_TAGS or tag == "article" and within_article
-        is_own = within_article or self.in_main or not names.isdisjoint(_STORY_WORDS)
-        self.is_header = (tag == "header" or "header" in names) and not is_own
-        self.is_suspect = tag == "form" or not names.isdisjoint(_FURNITURE_WORDS)
-        self.has_title, self.has_main = tag == "h1", tag == "main"
-        self.n_chars = self.weight = self.density = 0
-        self.in_story = False
+        n_telling = len(id_words & _ALL_FURNITURE_WORDS)
+        has_other_words = bool(id_words - _ALL_FURNITURE_WORDS - WRAPPER_WORDS)
+        by_id_alone = class_words.isdisjoint(_ALL_FURNITURE_WORDS)
+        self.is_named_in_passing = n_telling > 0 and has_other_words and by_id_alone
 
 
 class Block(NamedTuple):
+    """A run of text. It `is_emphasised` if it begins in bold or as a citation."""
+
     text: str
     link_share: float
+    is_emphasised: bool
     element: Element
 
 
 def read_blocks(html: str | None) -> list[Block]:
     """The visible text in page order, with references decoded and white space collapsed.
 
-    A block's element tells whether the markup puts it among the furniture (`is_furniture`), and
-    whether in the part of the page that most likely holds the article (`in_story`). Named anchors,
-    a heading's link within the page and any link in the story's title don't count as links.
+    Named anchors, and a heading's link within the page, don't count as links.
     """
     reader = _BlockReader()
     reader.feed(_defuse(html or ""))
     reader.close()
     reader.end_block()
-    _mark_furniture(reader.elements, reader.blocks)
-    _mark_story(reader.elements, reader.blocks)
-    return [
-        Block(text, 0 if element.in_story and element.tag == "h1" else link_share, element)
-        for text, link_share, element in reader.blocks
-    ]
+    return reader.blocks
 
 
 def _defuse(html: str) -> str:
@@ -114,14 +115,13 @@ def _defuse(html: str) -> str:
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.elements = [Element("", None, frozenset())]
         self.blocks: list[Block] = []
         # For each open tag: its name, the innermost block-level element, and whether it is unseen.
-        self._open = [("", self.elements[0], False)]
+        self._open = [("", Element("", None), False)]
         self._n_open = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
-        self._anchor_is_link = False
+        self._anchor_is_link = self._is_emphasised = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS:
@@ -130,15 +130,12 @@ class _BlockReader(HTMLParser):
             self.handle_data(" " if tag == "br" else "")
             return
         _, element, is_unseen = self._open[-1]
-        names, is_hidden = _read_attributes(tag, dict(attrs)) if attrs else (frozenset(), False)
-        if tag in ("html", "body"):
-            names, is_hidden = frozenset(), False
+        names, is_hidden = _read_attributes(tag, dict(attrs))
         if tag == "a":
             self._anchor_is_link = _is_link(dict(attrs).get("href"), element)
         stands_alone = not self._parts and element.tag not in PROSE_TAGS
-        if tag in _BLOCK_TAGS or stands_alone and not names.isdisjoint(_FURNITURE_WORDS):
-            element = Element(tag, element, names)
-            self.elements.append(element)
+        if tag in _BLOCK_TAGS or stands_alone and any(own & _ALL_FURNITURE_WORDS for own in names):
+            element = Element(tag, element, *names)
         self._open.append((tag, element, is_unseen or is_hidden or tag in _UNSEEN_TAGS))
         self._n_open[tag] += 1
 
@@ -157,6 +154,8 @@ class _BlockReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1][2] and (self._parts or data.strip()):
+            if not self._parts:
+                self._is_emphasised = self._open[-1][0] in _EMPHASIS_TAGS
             self._parts.append(data)
             if self._n_open["a"] and self._anchor_is_link:
                 self._link_chars += len(data.strip())
@@ -164,7 +163,8 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         if self._parts:
             text = " ".join("".join(self._parts).split())
-            self.blocks.append(Block(text, min(1, self._link_chars / len(text)), self._open[-1][1]))
+            link_share = min(1, self._link_chars / len(text))
+            self.blocks.append(Block(text, link_share, self._is_emphasised, self._open[-1][1]))
             self._parts, self._link_chars = [], 0
 
     def _make_way_for(self, tag: str) -> None:
@@ -182,69 +182,21 @@ def _is_link(href: str | None, element: Element) -> bool:
     return href is not None and not (href.startswith("#") and element.tag in HEADINGS)
 
 
-def _read_attributes(tag: str, attributes: dict[str, str | None]) -> tuple[frozenset[str], bool]:
-    """The words of an element's class, id and role, and whether it is hidden."""
-    # A heading's id only repeats its text.
-    telling = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
-    named = _DESCRIPTIONS.sub("", " ".join(attributes.get(name) or "" for name in telling))
+def _read_attributes(
+    tag: str, attributes: dict[str, str | None]
+) -> tuple[list[frozenset[str]], bool]:
+    """The words of an element's class and role, those of its id, and whether it is hidden."""
+
+    def words(*names: str) -> frozenset[str]:
+        named = _DESCRIPTIONS.sub("", " ".join(attributes.get(name) or "" for name in names))
+        return frozenset(map(str.lower, _NAME_WORDS.findall(named)))
+
+    if tag in ("html", "body") or not attributes:
+        return [], False
     is_hidden = (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     )
-    return frozenset(map(str.lower, _NAME_WORDS.findall(named))), is_hidden
-
-
-def _mark_furniture(elements: list[Element], blocks: list[Block]) -> None:
-    """Whole pages get wrapped in a form or a "sidebar-layout", which must not condemn them."""
-    for block in blocks:
-        block.element.n_chars += len(block.text)
-    for element in reversed(elements[1:]):
-        element.parent.n_chars += element.n_chars
-        element.parent.has_title |= element.has_title
-        element.parent.has_main |= element.has_main
-    for element in elements[1:]:
-        has_most = 2 * element.n_chars > elements[0].n_chars
-        is_article = element.tag == "article"
-        is_wrapper = element.has_main or element.has_title and (has_most or is_article)
-        is_marked = (element.is_suspect or element.is_header) and not is_wrapper
-        element.is_furniture |= is_marked or element.parent.is_furniture
-
-
-def _mark_story(elements: list[Element], blocks: list[Block]) -> None:
-    """The story is the best article with its fellows, else the main part, else the densest text."""
-    titled = set()
-    for text, link_share, element in blocks:
-        if not element.is_furniture:
-            weight = len(text) * (1 - link_share)
-            element.weight += weight
-            container = _container(element, len(text))
-            container.density += weight
-            if container.parent:
-                container.parent.density += weight / 2
-            if element.tag == "h1":
-                titled.add(container)
-    for element in reversed(elements[1:]):
-        element.parent.weight += element.weight
-
-    def claim(element: Element) -> float:
-        return element.weight * (TITLE_BONUS if element.has_title else 1)
-
-    least = MIN_LANDMARK_SHARE * elements[0].weight
-    credible = [e for e in elements if e.weight > (0 if e.has_title else least)]
-    articles = [e for e in credible if e.tag == "article"]
-    if landmarks := articles or [e for e in credible if e.is_main]:
-        best = max(landmarks, key=claim)
-    else:
-        best = max(elements, key=lambda e: e.density * (TITLE_BONUS if e in titled else 1))
-    best.in_story = True
-    for element in elements[1:]:
-        is_fellow = element.tag == best.tag == "article" and element.parent is best.parent
-        element.in_story |= is_fellow or element.parent.in_story
-
-
-def _container(element: Element, n_chars: int) -> Element:
-    """The innermost element in which a block of `n_chars` stands together with other text."""
-    while element.parent and element.n_chars == n_chars:
-        element = element.parent
-    return element
+    # A heading's id only repeats its text.
+    return [words("class", "role"), words() if tag in HEADINGS else words("id")], is_hidden

@@ -1,128 +1,82 @@
 """Extract the main text of web pages by a minimum cut between content and boilerplate.
 
-Each block of text is a node. Its log-odds of being content, from a logistic classifier and from the
-markup around it, are its terminal capacity. Blocks that follow each other, or that are siblings,
-are tied by an edge that weakens with their distance in the tree. The cut then keeps a short line
-amid an article and drops a lone sentence amid the menus.
+Each block of text is a node. Its log-odds of being content, which a classifier gives from its text,
+markup and place (see `html_features`), are its terminal capacity. Blocks that follow each other, or
+that are siblings, are tied by an edge that weakens with their distance in the tree. The cut then
+keeps a doubtful line amid an article and drops a doubtful one amid the menus.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
-from operator import mul
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.arrays import Ragged
 from tallymill.llm.blocks import Columns, add_columns, emit_rows, valid_text
-from tallymill.llm.frames import sample_keys
-from tallymill.llm.html_blocks import PROSE_TAGS, Block, Element, read_blocks
+from tallymill.llm.html_blocks import Block, Element, read_blocks
+from tallymill.llm.html_features import N_FEATURES, describe
 from tallymill.llm.min_cut import source_side
+from tallymill.llm.perceptron import Perceptron, fit_perceptron
 
-# The classifier's features, each with the weight that is expected of it before any page is seen.
-PRIOR_WEIGHTS = {
-    "bias": -2.0,
-    "log2_chars": 0.25,
-    "link_tenths": -0.5,
-    "is_prose_tag": 0.5,
-    "ends_sentence": 0.5,
-}
-PRIOR_STRENGTH = 0.5
-NEWTON_STEPS = 20
-
-# What the markup adds to a block's log-odds.
-STORY_EVIDENCE = 3.5
-FURNITURE_EVIDENCE = -10.0
 # The cost, in log-odds, of parting two neighbouring blocks of the same element.
 SMOOTHNESS = 2.0
 MAX_TREE_DISTANCE = 8
 
 _CAPACITY_UNITS = 100
-_SENTENCE_ENDS = tuple(".!?。！？")
 
 
-def fit_block_classifier(pages: DataFrame, max_pages: int = 1_000) -> list[float]:
-    """Learn the weights of the features from at most `max_pages` pages, chosen by `page_id`.
+def fit_block_classifier(examples: DataFrame, max_blocks: int = 100_000) -> Perceptron:
+    """Learn from pages with `html` and their `main_text`, your own or `composed_pages`.
 
-    The pages label themselves: blocks in the story are content, and those in the furniture are
-    not. Only a histogram of the features is collected. Without any blocks, the weights are
-    PRIOR_WEIGHTS.
+    A block is content if the main text has it. At most `max_blocks` distinct blocks, chosen by a
+    hash, are collected, so repeated pages and the order of rows change nothing. Null is an empty
+    page or text. Without any blocks, the classifier prefers nothing and every text comes out empty.
     """
 
-    def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        seen = Counter(
-            (_features(block), not block.element.is_furniture)
-            for batch in blocks
-            for html in batch["html"].to_pylist()
-            for block in read_blocks(html)
-            if block.element.is_furniture or block.element.in_story
-        )
-        yield [key[0] for key in seen], [key[1] for key in seen], list(seen.values())
-
-    chosen = F.broadcast(sample_keys(pages.select("page_id").distinct(), "page_id", max_pages))
-    sample = pages.select("page_id", "html").join(chosen, "page_id", "left_semi")
-    sample = sample.groupBy("page_id").agg(F.max("html").alias("html")).select(valid_text("html"))
-    counted = emit_rows(sample, "features array<int>, is_content boolean, n bigint", count)
-    cells = sorted(counted.groupBy("features", "is_content").sum("n").collect())
-    if not cells:
-        return list(PRIOR_WEIGHTS.values())
-    return _fit_logistic(*(np.array(column, float) for column in zip(*cells))).tolist()
-
-
-def extract_main_text(pages: DataFrame, weights: Sequence[float]) -> DataFrame:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            features, labels = [], []
+            for html, main_text in zip(*batch.to_pydict().values()):
+                blocks, main_text = read_blocks(html), f" {' '.join((main_text or '').split())} "
+                features += [row.tobytes() for row in np.array(describe(blocks), np.float16)]
+                labels += [f" {block.text} " in main_text for block in blocks]
+            yield features, labels
+
+    pages = examples.select(valid_text("html"), valid_text("main_text"))
+    blocks = emit_rows(pages, "features binary, is_content boolean", label).distinct()
+    sample = blocks.orderBy(F.xxhash64("features", "is_content")).limit(max_blocks).toArrow()
+    features = Ragged.of_bytes(sample["features"].combine_chunks()).values.view(np.float16)
+    labels = sample["is_content"].to_numpy()
+    return fit_perceptron(features.reshape(-1, N_FEATURES).astype(float), labels)
+
+
+def extract_main_text(pages: DataFrame, classifier: Perceptron) -> DataFrame:
     """Add `text`, the content blocks of `html` joined by spaces, `n_blocks` and `n_content_blocks`.
 
     Every page is read whole and by itself, so repeated rows give the same text. Null, and a page
-    with nothing but boilerplate, give an empty text. Broken markup never fails the job.
+    with nothing but boilerplate, give an empty text. Of equally cheap cuts the one with the least
+    content is taken. Broken markup never fails the job.
     """
 
-    def extract(html: str | None) -> tuple[str, int, int]:
-        blocks = read_blocks(html)
-        preferences = [round(_CAPACITY_UNITS * _log_odds(block, weights)) for block in blocks]
-        is_content = source_side(preferences, _smoothness_edges(blocks))
-        content = [block.text for block, is_kept in zip(blocks, is_content) if is_kept]
-        return " ".join(content), len(blocks), len(content)
-
     def compute(batches: Iterator[pa.Array]) -> Iterator[Columns]:
-        return (list(zip(*map(extract, batch.to_pylist()))) for batch in batches)
+        for batch in batches:
+            yield list(zip(*(_extract(html, classifier) for html in batch.to_pylist())))
 
     schema = "text string, n_blocks int, n_content_blocks int"
     return add_columns(pages, valid_text("html"), schema, compute)
 
 
-def _features(block: Block) -> tuple[int, ...]:
-    return (
-        1,
-        min(len(block.text).bit_length(), 10),
-        round(10 * block.link_share),
-        int(block.element.tag in PROSE_TAGS),
-        int(block.text.endswith(_SENTENCE_ENDS)),
-    )
-
-
-def _fit_logistic(features: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Minimise the mean log loss plus a pull towards the prior, by damped Newton steps."""
-    prior = np.array(list(PRIOR_WEIGHTS.values()))
-    weights, weighted = prior.copy(), features.T * counts / counts.sum()
-    for _ in range(NEWTON_STEPS):
-        predicted = 1 / (1 + np.exp(-features @ weights))
-        gradient = weighted @ (predicted - labels) + PRIOR_STRENGTH * (weights - prior)
-        curvature = weighted * predicted * (1 - predicted) @ features
-        weights -= np.linalg.solve(curvature + PRIOR_STRENGTH * np.eye(len(prior)), gradient) / 2
-    return weights
-
-
-def _log_odds(block: Block, weights: Sequence[float]) -> float:
-    learned = sum(map(mul, _features(block), weights))
-    if block.element.is_furniture:
-        return learned + FURNITURE_EVIDENCE
-    if block.element.in_story:
-        return learned + STORY_EVIDENCE
-    # A title often stands just outside the element that holds its story.
-    return learned if block.element.tag == "h1" else learned - STORY_EVIDENCE
+def _extract(html: str | None, classifier: Perceptron) -> tuple[str, int, int]:
+    blocks = read_blocks(html)
+    log_odds = classifier.log_odds(np.array(describe(blocks), float).reshape(-1, N_FEATURES))
+    preferences = (_CAPACITY_UNITS * log_odds).round().astype(int).tolist()
+    is_content = source_side(preferences, _smoothness_edges(blocks))
+    content = [block.text for block, is_kept in zip(blocks, is_content) if is_kept]
+    return " ".join(content), len(blocks), len(content)
 
 
 def _smoothness_edges(blocks: Sequence[Block]) -> Iterator[tuple[int, int, int]]:

@@ -12,6 +12,7 @@ from tallymill.llm import byte_bpe
 from tallymill.llm.clustering import cluster_vectors
 from tallymill.llm.divergence import audit_sources
 from tallymill.llm.html_extraction import extract_main_text, fit_block_classifier
+from tallymill.llm.html_layouts import composed_pages
 from tallymill.llm.jaccard_join import similarity_classes
 from tallymill.llm.language_id import fit_language_profiles, identify_languages
 from tallymill.llm.language_model import fit_language_model, score_texts
@@ -95,7 +96,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without the boilerplate around it."""
     pages = load_corpus_table(spark, data_dir, "pages")
     n_chars = F.length("text").cast("bigint").alias("n_chars")
-    extracted = extract_main_text(pages, fit_block_classifier(pages))
+    extracted = extract_main_text(pages, fit_block_classifier(composed_pages(spark)))
     return extracted.select("page_id", "url", "text", n_chars, "n_blocks", "n_content_blocks")
 
 

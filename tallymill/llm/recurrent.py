@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tallymill.llm.descent import sigmoid
+
 
 class Network(NamedTuple):
     """The weights. Each direction's rows are its reset gates, update gates and candidates."""
@@ -102,26 +104,5 @@ class Pass:
         return d_network, d_inputs[:, 0] + d_inputs[::-1, 1]
 
 
-class Adam:
-    """Moves weights against their gradients, in place (Kingma and Ba, 2015)."""
-
-    def __init__(self, network: Network, decays: tuple[float, float] = (0.9, 0.99)) -> None:
-        self._network, self._decays, self._n_steps = network, decays, 0
-        self._moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in network]
-
-    def step(self, gradients: Network, rate: float) -> None:
-        self._n_steps += 1
-        first, second = self._decays
-        rate *= (1 - second**self._n_steps) ** 0.5 / (1 - first**self._n_steps)
-        for weights, gradient, (mean, square) in zip(self._network, gradients, self._moments):
-            mean += (1 - first) * (gradient - mean)
-            square += (1 - second) * (gradient**2 - square)
-            weights -= rate * mean / (np.sqrt(square) + 1e-8)
-
-
-def sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * values)
-
-
 def _both_ways(inputs: np.ndarray) -> np.ndarray:
     return np.stack([inputs, inputs[::-1]], axis=1)

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.blocks import Columns, add_columns, valid_text
+from tallymill.llm.descent import sigmoid
 from tallymill.llm.frames import sample_keys, settle
-from tallymill.llm.recurrent import Network, sigmoid
+from tallymill.llm.recurrent import Network
 from tallymill.llm.toxicity_model import Judgement, Training, Weights, train
 from tallymill.workspace import scratch_scope
 

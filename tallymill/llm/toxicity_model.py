@@ -14,7 +14,8 @@ import pyarrow as pa
 
 from tallymill.llm.arrays import Ragged
 from tallymill.llm.blocks import block_bounds
-from tallymill.llm.recurrent import Adam, Network, Pass, sigmoid
+from tallymill.llm.descent import Adam, sigmoid
+from tallymill.llm.recurrent import Network, Pass
 from tallymill.llm.word_windows import GRAM_BITS, Reading
 
 # A pass takes this many windows, so that its arrays stay in the processor's cache.

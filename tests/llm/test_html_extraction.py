@@ -5,11 +5,15 @@ import random
 import re
 from itertools import product
 
+import numpy as np
 import pytest
 
 from tallymill.llm import html_extraction, queries
-from tallymill.llm.html_extraction import PRIOR_WEIGHTS, extract_main_text, fit_block_classifier
+from tallymill.llm.html_extraction import extract_main_text, fit_block_classifier
+from tallymill.llm.html_features import N_FEATURES
+from tallymill.llm.html_layouts import composed_pages
 from tallymill.llm.min_cut import source_side
+from tallymill.llm.perceptron import Perceptron
 from tests.helpers import frame, records
 from tests.llm.corpora import by_id, keeps_clashes, prose, with_clashes
 
@@ -59,6 +63,24 @@ ANCHORED = [
     "<p><a href='#title'>Back to top</a><h3><a href='/next'>Next story</a></h3></article>",
 ]
 
+LESSER_STORY = STORY.replace("h1>", "h2>")
+MISLEADING = [
+    f"{LINKS}<article class='post comments-open'>{LESSER_STORY}</article>",
+    f"<form>{LINKS}<div>{LESSER_STORY}</div></form>",
+    f"<nav>{LINKS}</nav><form action='/'>{LESSER_STORY}</form><footer>&copy; Nobody</footer>",
+    f"<div class='content-sidebar-wrap'><div>{LESSER_STORY}</div><aside>{NOISE}</aside></div>",
+    f"<div class='content-sidebar-wrap'>{LESSER_STORY}</div><div id='comments'>{COMMENTS}</div>",
+    f"<nav>{LINKS}</nav><article><article>{STORY}</article></article>",
+    f"<article class='outer'><article>{LESSER_STORY}</article>{LINKS}</article>",
+    f"<article><h1>Title</h1><p>{ONE}</p><section id='side-effects'><h2>Yes.</h2><p>{TWO}</p>"
+    "</section></article>",
+    f"<article><h1>Title</h1><section id='social-history'><p>{ONE}</section><p>Yes.<p>{TWO}",
+    f"<main>{STORY}<section><h2>What readers say</h2>{COMMENTS}</section></main>",
+    f"<main>{STORY}<div class='x7'>{COMMENTS}</div></main>",
+    f"<main><div>{STORY}</div><section><h2>3 Comments</h2>{f'<p>{NOISE}</p>' * 3}</section></main>",
+    f"<div id='left-sidebar'><p>{NOISE}</div><div>{STORY}</div><div id='site-footer'><p>{NOISE}",
+]
+
 DETAILS = {
     None: "",
     "": "",
@@ -78,46 +100,61 @@ DETAILS = {
 }
 
 
-@pytest.fixture(scope="module", params=["prior", "fitted"])
-def weights(request, spark, medium_dir):
-    if request.param == "prior":
-        return list(PRIOR_WEIGHTS.values())
-    return fit_block_classifier(queries.load_corpus_table(spark, medium_dir, "pages"))
+@pytest.fixture(scope="module")
+def classifier(spark):
+    return fit_block_classifier(composed_pages(spark))
+
+
+def extract(spark, pages, classifier):
+    return by_id(extract_main_text(frame(spark, PAGES, list(enumerate(pages))), classifier), "text")
+
+
+def test_the_story_is_found_in_many_layouts(spark, classifier):
+    assert extract(spark, LAYOUTS, classifier) == [STORY_TEXT] * len(LAYOUTS)
+
+
+def test_anchors_and_titles_that_link_to_themselves_are_not_navigation(spark, classifier):
+    assert extract(spark, ANCHORED, classifier) == [STORY_TEXT] * len(ANCHORED)
+
 
+def test_misleading_markup_loses_no_story_and_keeps_no_comment(spark, classifier):
+    assert extract(spark, MISLEADING, classifier) == [STORY_TEXT] * len(MISLEADING)
 
-def extract(spark, pages, weights):
-    return by_id(extract_main_text(frame(spark, PAGES, list(enumerate(pages))), weights), "text")
 
+def test_odd_and_broken_pages(spark, classifier):
+    assert extract(spark, DETAILS, classifier) == list(DETAILS.values())
 
-def test_the_story_is_found_in_many_layouts(spark, weights):
-    assert extract(spark, LAYOUTS, weights) == [STORY_TEXT] * len(LAYOUTS)
 
+def test_held_out_layouts_come_out_whole_and_need_the_learned_weights(spark, classifier):
+    def share_right(weights):
+        pages = extract_main_text(composed_pages(spark, 500, seed=1), weights)
+        return pages.where("text = main_text").count() / 500
 
-def test_anchors_and_titles_that_link_to_themselves_are_not_navigation(spark, weights):
-    assert extract(spark, ANCHORED, weights) == [STORY_TEXT] * len(ANCHORED)
+    assert share_right(classifier) > 0.85
+    assert share_right(Perceptron(*map(np.zeros_like, classifier))) < 0.1
 
 
-def test_odd_and_broken_pages(spark, weights):
-    assert extract(spark, DETAILS, weights) == list(DETAILS.values())
+def test_the_labels_and_not_the_markup_decide_what_is_learned(spark):
+    examples = frame(spark, "html string, main_text string", [(LAYOUTS[0], NOISE), (None, None)])
+    contrary = fit_block_classifier(with_clashes(examples, "features"))
+    assert extract(spark, LAYOUTS[:1], contrary) == [f"{NOISE} {NOISE}"]
 
 
 def test_neighbours_decide_a_doubtful_block(spark, monkeypatch):
     page = f"<article><p>{ONE}</p><div><a href=x>see</a></div><p>{TWO}</p></article>"
-    weights = [-2.0, 0.25, -0.3, 0.5, 0.5]
-    assert extract(spark, [page], weights) == [f"{ONE} see {TWO}"]
+    by_length = Perceptron(np.eye(N_FEATURES, 1), np.zeros(1), np.array([10]), np.array([-3]))
+    assert extract(spark, [page], by_length) == [f"{ONE} see {TWO}"]
     monkeypatch.setattr(html_extraction, "SMOOTHNESS", 0)
-    assert extract(spark, [page], weights) == [f"{ONE} {TWO}"]
+    assert extract(spark, [page], by_length) == [f"{ONE} {TWO}"]
 
 
-def test_nulls_repeats_clashes_and_empty_tables(spark):
+def test_nulls_repeats_clashes_and_empty_tables(spark, classifier):
     rows = [(1, LAYOUTS[0]), (1, LAYOUTS[0]), (None, LAYOUTS[1]), (2, None)]
-    pages = with_clashes(frame(spark, PAGES, rows), "text", "features")
-    extracted = extract_main_text(pages, fit_block_classifier(pages))
+    extracted = extract_main_text(with_clashes(frame(spark, PAGES, rows), "text"), classifier)
     assert sorted(row.text for row in extracted.collect()) == ["", *[STORY_TEXT] * 3]
     assert keeps_clashes(extracted)
-    nothing = frame(spark, PAGES, [])
-    assert fit_block_classifier(nothing) == list(PRIOR_WEIGHTS.values())
-    assert extract(spark, [], list(PRIOR_WEIGHTS.values())) == []
+    assert extract(spark, [], classifier) == []
+    assert extract(spark, LAYOUTS[:1], fit_block_classifier(composed_pages(spark, 0))) == [""]
 
 
 @pytest.mark.parametrize("seed", range(3))
