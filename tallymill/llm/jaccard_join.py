@@ -6,8 +6,11 @@ compared by 64-bit hashes.
 
 1. Equal sets are folded into one, which goes by its smallest doc_id.
 2. Sets whose prefix can hold only unshared shingles are put aside, as they have no partner.
-3. The others are ordered rare-first and joined on their prefix shingles. A candidate must pass the
-   length, positional and suffix filters, and is then verified once.
+3. The others are ordered rare-first, and their prefix shingles are posted. A posting is dropped if
+   its size and position rule out all the shingle's other sets, as they do among texts that share a
+   template but have too much of their own.
+4. The smaller set's short indexing prefix is joined with the larger one's whole prefix. A candidate
+   must pass the length, positional and suffix filters, and is then verified once.
 
 A row without an id is ignored. Rows with the same id are one document, and if their texts differ,
 the same one of them stands for it in every run. An empty table gives empty results.
@@ -51,7 +54,7 @@ def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Jo
     """Every link between different sets. For their groups, `similarity_classes` is cheaper."""
     index = _build_index(docs, width, threshold)
     apart = index.postings.withColumn("component", F.col("entry.doc_id"))
-    verified = _verify(_pairs_across_components(apart, index.threshold), index)
+    verified = _verify(_pairs_across_components(apart.drop("pivot"), index.threshold), index)
     return Join(verified.where("is_link").drop("is_link"), index.members)
 
 
@@ -98,9 +101,11 @@ def _build_index(docs: DataFrame, width: int, threshold: float) -> _Index:
         sets = settle(sets.join(wanted, ["doc_id", "digest"], "left_semi"), "sets")
         return shingles.order_rare_first(sets)
 
+    def post() -> DataFrame:
+        return _promising(settle(shingles.prefix_postings(ordered, ratio), "prefixes"), ratio)
+
     ordered = settle_steps(spark, "ordered", order)
-    postings = settle(shingles.prefix_postings(ordered, ratio), "postings")
-    return _Index(ratio, members.drop("digest"), ordered, postings)
+    return _Index(ratio, members.drop("digest"), ordered, settle_steps(spark, "postings", post))
 
 
 def _fold_equal_sets(outlines: DataFrame) -> DataFrame:
@@ -133,6 +138,41 @@ def _linkable(leaders: DataFrame, outlines: DataFrame, threshold: Fraction) -> D
     )
 
 
+def _promising(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """The postings that may match an indexed one, each with its shingle's `pivot`.
+
+    The pivot is the indexed set with the fewest rarer shingles.
+    """
+    size, reach = F.col("entry.size"), _reach(threshold)
+    is_indexed = _is_indexed(threshold)
+    extremes = (
+        postings.groupBy("shingle")
+        .agg(
+            F.min(F.when(is_indexed, F.col("entry"))).alias("pivot"),
+            F.min(F.when(is_indexed, size)).alias("least_size"),
+            F.max(F.when(is_indexed, reach)).alias("most_reach"),
+            F.count("*").alias("n_postings"),
+        )
+        .where((F.col("n_postings") > 1) & F.isnotnull("least_size"))
+    )
+    return (
+        postings.join(settle(extremes, "extremes"), "shingle")
+        .where((reach >= F.col("least_size")) & (size <= F.col("most_reach")))
+        .select("shingle", "entry", "pivot")
+    )
+
+
+def _reach(threshold: Fraction) -> Column:
+    """The size of the largest partner whose first common shingle can be the `entry`'s."""
+    left, sum_of_parts = "(entry.size - entry.position)", sum(threshold.as_integer_ratio())
+    return F.expr(f"{left} * {sum_of_parts} div {threshold.numerator} - entry.size")
+
+
+def _is_indexed(threshold: Fraction) -> Column:
+    """Whether the `entry` lies in the indexing prefix, which suffices for partners no smaller."""
+    return _reach(threshold) >= F.col("entry.size")
+
+
 def _linked_components(index: _Index) -> DataFrame:
     tried = settle(_verify(_pairs_with_pivots(index), index), "tried")
     components = connected_components(tried.where("is_link"))
@@ -151,51 +191,53 @@ def _linked_components(index: _Index) -> DataFrame:
 
 
 def _pairs_with_pivots(index: _Index) -> DataFrame:
-    """Pair each posting with its shingle's pivot: the set with the fewest rarer shingles."""
-    pivots = (
-        index.postings.groupBy("shingle")
-        .agg(F.min("entry").alias("other"), F.count("*").alias("n_postings"))
-        .where(F.col("n_postings") > 1)
-    )
-    return _candidates(index.postings.join(settle(pivots, "pivots"), "shingle"), index.threshold)
+    return _candidates(index.postings.withColumnRenamed("pivot", "other"), index.threshold)
 
 
 def _pairs_across_components(postings: DataFrame, threshold: Fraction) -> DataFrame:
     """All candidates whose sets lie in different components.
 
-    One of the two lies outside the component that has most of the shingle's postings, so that
-    component is never joined with itself. A frequent shingle's join is spread over a grid of cells.
+    A shingle's join is a grid of cells, with its indexed postings dealt over the rows and all its
+    postings over the columns. One of two such sets lies outside the shingle's largest component.
+    That component has rows and columns of its own, and the cells where they cross stay empty.
     """
+    is_indexed = _is_indexed(threshold)
     contested = (
         postings.groupBy("shingle", "component")
-        .count()
+        .agg(F.count("*").alias("column"), F.count_if(is_indexed).alias("row"))
         .groupBy("shingle")
         .agg(
-            F.max_by("component", "count").alias("largest"),
-            F.sum("count").alias("n_all"),
-            (F.sum("count") - F.max("count")).alias("n_outside"),
+            F.max(F.struct("column", "row", "component")).alias("largest"),
+            F.struct(*(F.sum(axis).alias(axis) for axis in ("column", "row"))).alias("everyone"),
         )
-        .where(F.col("n_outside") > 0)
+        .where(F.col("everyone.column") > F.col("largest.column"))
     )
     postings = postings.join(broadcast_if_small(settle(contested, "contested")), "shingle")
-    n_rows, n_columns = (F.ceil(F.col(name) / CELL_POSTINGS) for name in ("n_outside", "n_all"))
-    draw = F.xxhash64("entry.doc_id")
-    outside = postings.where(F.col("component") != F.col("largest")).select(
-        "shingle",
-        F.pmod(draw, n_rows).alias("row"),
-        F.explode(F.sequence(F.lit(0), n_columns - 1)).alias("column"),
-        "entry",
-        "component",
-    )
-    everyone = postings.select(
-        "shingle",
-        F.explode(F.sequence(F.lit(0), n_rows - 1)).alias("row"),
-        F.pmod(draw, n_columns).alias("column"),
-        F.col("entry").alias("other"),
-        F.col("component").alias("other_component"),
+    indexed = _into_cells(postings.where(is_indexed), "row", "column")
+    probing = _into_cells(postings, "column", "row").withColumnsRenamed(
+        {"entry": "other", "component": "other_component"}
     )
-    matches = outside.join(everyone, ["shingle", "row", "column"])
-    return _candidates(matches.where(F.col("component") != F.col("other_component")), threshold)
+    matches = indexed.join(probing, ["shingle", "row", "column"])
+    is_apart = F.col("component") != F.col("other_component")
+    is_no_larger = F.col("entry.size") <= F.col("other.size")
+    return _candidates(matches.where(is_apart & is_no_larger), threshold)
+
+
+def _into_cells(postings: DataFrame, dealt: str, crossed: str) -> DataFrame:
+    """Give each posting one place on the `dealt` axis, and repeat it along the `crossed` one."""
+
+    def n_places(axis: str) -> tuple[Column, Column]:
+        inside = F.col("largest")[axis]
+        outside = F.col("everyone")[axis] - inside
+        return F.ceil(outside / CELL_POSTINGS), F.ceil(inside / CELL_POSTINGS)
+
+    is_inside, draw = F.col("component") == F.col("largest.component"), F.xxhash64("entry.doc_id")
+    outside, inside = n_places(dealt)
+    place = F.when(is_inside, outside + F.pmod(draw, inside)).otherwise(F.pmod(draw, outside))
+    outside, inside = n_places(crossed)
+    n_crossed = F.when(is_inside, outside).otherwise(outside + inside)
+    along = F.explode(F.when(n_crossed > 0, F.sequence(F.lit(0), n_crossed - 1))).alias(crossed)
+    return postings.select("shingle", place.alias(dealt), along, "entry", "component")
 
 
 def _candidates(matches: DataFrame, threshold: Fraction) -> DataFrame:

@@ -103,6 +103,23 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypa
     assert len(verified) == len(set(verified)) < 10 * 600
 
 
+def test_matches_among_texts_of_one_template_grow_with_their_number(spark, monkeypatch):
+    candidates, n_matches = jaccard_join._candidates, []
+
+    def counting(matches, threshold):
+        n_matches[-1] += matches.count()
+        return candidates(matches, threshold)
+
+    monkeypatch.setattr(jaccard_join, "_candidates", counting)
+    for n_texts in (200, 1_600):
+        own = (" ".join(f"w{n}x{place}" for place in range(2 + n % 25)) for n in range(n_texts))
+        docs = documents(spark, [f"{prose(0, 90)} {words}" for words in own])
+        n_matches.append(0)
+        classes = similarity_classes(docs, 4, 0.85)
+        assert classes.where("component_id = 0").count() == n_texts * 12 // 25
+    assert 0 < n_matches[1] <= 8 * n_matches[0]
+
+
 def test_one_document_of_each_class_stays(spark):
     text, other = prose(0, 200), prose(1, 200)
     rows = [(5, text), (2, edited(text, 0, 1)), (2, edited(text, 0, 1)), (9, text.upper())]
