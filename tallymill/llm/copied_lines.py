@@ -1,9 +1,14 @@
 """Tell a line that spreads with the copies of one text from one that unrelated texts share.
 
-A line's original is the most often repeated text that has it. Each other text with the line is
-compared with that one alone, by shingles of words, so a group of copies costs in proportion to its
-size. A text is a copy if it is nearly the same as a whole, or if the lines that it doesn't share
-widely are edits of the original's. A page that only has the original's template is neither.
+A line has up to two originals: the longest text that has it, and the most often repeated one. Every
+other text with the line is compared with those alone, by shingles of words, so a group of copies
+costs in proportion to its size. A text is a copy, whatever its length, if an original contains
+nearly all of it, or if the lines that it doesn't share widely are edits of the original's. A page
+that has the original's template around a text of its own is neither.
+
+Documents are told apart by a digest of id and text. So an id may be null, repeated rows are one
+document, and of tied originals the one with the greater digest wins in every run. Sources play no
+part here, null ones included. Texts are compared whole, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -15,78 +20,110 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.arrays import Ragged, ngram_hashes, word_hashes
-from tallymill.llm.blocks import Columns, emit_rows, valid_text
-from tallymill.llm.frames import broadcast_if_small, row_digest, settle
+from tallymill.llm.arrays import Ragged, mix, ngram_hashes, word_hashes
+from tallymill.llm.blocks import ROW_BYTES, Columns, emit_rows, valid_text
+from tallymill.llm.frames import broadcast_if_small, join_spread, row_digest, settle
 
 SHINGLE_WIDTH = 3
-# Whole texts are nearly the same from this Jaccard similarity on.
-MIN_JACCARD = 0.8
+# A text is an excerpt or a near copy if the original has this share of its shingles.
+MIN_CONTAINED_SHARE = 0.8
 # Lines are edits if the original has this share of their shingles. A third of the words may be new.
 MIN_EDITED_SHARE = 0.25
-# Texts whose lengths differ by more than this factor are not copies of each other.
-MAX_LENGTH_RATIO = 4
+# The texts that are compared with one original meet it in lanes of about this many bytes.
+LANE_BYTES = 2**22
+
+_ORIGINALS = ("longest", "commonest")
 
 
 def outside_copies(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
-    """The `occurrences` (document, line_hash, ...) that aren't in a copy of their line's original.
+    """The `occurrences` (document, line_hash, ...) that aren't in a copy of their line's originals.
 
     `texts` has each `document` with its `whole` text, and the `rest` without those lines.
     """
-    measures = {"digest": row_digest("whole"), "size": F.octet_length("whole").cast("bigint")}
-    texts = settle(texts.withColumns(measures), "texts")
-    originals = settle(_originals(occurrences, texts), "originals")
-    traced = settle(occurrences.join(broadcast_if_small(originals), "line_hash"), "traced")
+    sets = settle(_shingle_sets(texts), "shingles")
+    originals = settle(_originals(occurrences, sets), "originals")
+    traced = settle(join_spread(occurrences, originals, "line_hash"), "traced")
 
-    keys, sizes = ["document", "original"], ("size", "original_size")
-    wanted = traced.where(F.col("document") != F.col("original")).select(*keys, "original_size")
+    is_longest = F.col("document") == F.col("longest")
     pairs = (
-        texts.join(broadcast_if_small(settle(wanted.distinct(), "wanted")), "document")
-        .where(F.greatest(*sizes) <= MAX_LENGTH_RATIO * F.least(*sizes))
-        .select(*keys, "whole", "rest")
+        traced.where(~is_longest)
+        .select("document", F.explode(F.array(*_ORIGINALS)).alias("original"))
+        .where(F.col("document") != F.col("original"))
     )
-    named = texts.select("document", "whole").toDF("original", "text")
-    chosen = broadcast_if_small(originals.select("original"))
-    original_texts = settle(named.join(chosen, "original", "left_semi").distinct(), "texts")
-    compared = settle(pairs, "pairs").join(broadcast_if_small(original_texts), "original")
-    compared = compared.select(*map(valid_text, ("whole", "rest", "text")), *keys)
-    copies = settle(emit_rows(compared, "document binary, original binary", _copies), "copies")
-    return settle(traced.join(broadcast_if_small(copies), keys, "left_anti"), "outside")
-
-
-def _originals(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
-    """(line_hash, original, original_size), the same in every run."""
-    distinct = texts.groupBy("digest", "size").agg(
-        F.count("*").alias("n_rows"), F.min("document").alias("document")
+    copies = broadcast_if_small(settle(_copies(settle(pairs.distinct(), "pairs"), sets), "copies"))
+    others = traced.where(~is_longest)
+    for original in _ORIGINALS:
+        others = others.join(copies.toDF("document", original), ["document", original], "left_anti")
+    return settle(traced.where(is_longest).unionByName(others).drop(*_ORIGINALS), "outside")
+
+
+def _shingle_sets(texts: DataFrame) -> DataFrame:
+    """A shingle takes 32 bits, the lowest of which says whether the rest has it too."""
+
+    def compute(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for block in blocks:
+            whole, rest = _shingles(block["whole"]), _shingles(block["rest"])
+            in_rest = np.concatenate(list(map(_are_among, whole.rows(), rest.rows())))
+            marked = whole.holding(whole.values | in_rest)
+            yield block["document"], block["digest"], whole.sizes, marked.to_binaries()
+
+    digest = row_digest("whole").alias("digest")
+    texts = texts.select(valid_text("whole"), valid_text("rest"), "document", digest)
+    return emit_rows(texts, "document binary, digest binary, size bigint, shingles binary", compute)
+
+
+def _originals(occurrences: DataFrame, sets: DataFrame) -> DataFrame:
+    distinct = sets.groupBy("digest", "size").agg(
+        F.count_distinct("document").alias("n_copies"), F.max("document").alias("document")
     )
     return (
         occurrences.join(distinct, "document")
         .groupBy("line_hash")
-        .agg(F.max(F.struct("n_rows", "document", "size")).alias("top"))
-        .select("line_hash", "top.document", "top.size")
-        .toDF("line_hash", "original", "original_size")
+        .agg(
+            F.max(F.struct("size", "document"))["document"].alias("longest"),
+            F.max(F.struct("n_copies", "size", "document"))["document"].alias("commonest"),
+        )
     )
 
 
-def _copies(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for block in blocks:
-        whole, rest, original = (_shingles(block[name]) for name in ("whole", "rest", "text"))
-        common = _n_common(whole, original)
-        is_near = common >= MIN_JACCARD * (whole.sizes + original.sizes - common)
-        # A text without a rest is judged by all its lines.
-        is_edit = np.where(
-            rest.sizes > 0,
-            _n_common(rest, original) >= MIN_EDITED_SHARE * rest.sizes,
-            common >= MIN_EDITED_SHARE * whole.sizes,
-        )
-        yield block.select(["document", "original"]).filter(is_near | is_edit).columns
+def _copies(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose document is a copy. An original is sent once a lane, and not once a pair."""
+    n_lanes = F.ceil(F.sum(4 * F.col("size") + ROW_BYTES) / LANE_BYTES).alias("n_lanes")
+    paired = sets.join(broadcast_if_small(pairs), "document")
+    lanes = broadcast_if_small(settle(paired.groupBy("original").agg(n_lanes), "lanes"))
+    members = paired.join(lanes, "original").select(
+        "original", F.pmod(F.xxhash64("document"), "n_lanes").alias("lane"), "shingles", "document"
+    )
+    originals = (
+        sets.select(F.col("document").alias("original"), F.col("shingles").alias("known"))
+        .join(lanes, "original")
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
+    )
+    meetings = members.groupBy("original", "lane").cogroup(originals.groupBy("original", "lane"))
+    return meetings.applyInArrow(_keep_copies, "document binary, original binary")
+
+
+def _keep_copies(members: pa.Table, original: pa.Table) -> pa.Table:
+    packed = Ragged.of_bytes(members["shingles"].combine_chunks())
+    texts = Ragged(packed.values.view(np.int32), packed.bounds // 4)
+    known = np.frombuffer(original["known"][0].as_buffer(), np.int32)
+    is_common, in_rest = _are_among(texts.values >> 1, known >> 1).astype(int), texts.values & 1
+    n_common, n_rest, n_edited = (
+        texts.holding(marks).sums() for marks in (is_common, in_rest, is_common & in_rest)
+    )
+    # A text without a rest is judged by all its lines.
+    least_common = np.where(n_rest > 0, MIN_CONTAINED_SHARE, MIN_EDITED_SHARE) * texts.sizes
+    is_edit = (n_rest > 0) & (n_edited >= MIN_EDITED_SHARE * n_rest)
+    return members.select(["document", "original"]).filter((n_common >= least_common) | is_edit)
 
 
 def _shingles(texts: pa.Array) -> Ragged:
     words = word_hashes(texts)
-    return words.holding(ngram_hashes(words, SHINGLE_WIDTH)[-1]).distinct()
+    hashes = mix(ngram_hashes(words, SHINGLE_WIDTH)[-1]).astype(np.int32)
+    return words.holding(hashes & ~1).distinct()
 
 
-def _n_common(left: Ragged, right: Ragged) -> np.ndarray:
-    rows = zip(left.rows(), right.rows())
-    return np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in rows])
+def _are_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    if not len(ascending):
+        return np.zeros(len(values), bool)
+    return ascending.take(np.searchsorted(ascending, values), mode="clip") == values

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import measure
+from tallymill.operators.joins import enrich, measure
+from tallymill.operators.running import Total, running
+from tallymill.operators.slicing import Slices
 from tallymill.workspace import scratch_folder, scratch_scope
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session, what the setting was when each of the steps that are now running began.
+_cleanup_before: dict[SparkSession, list[str]] = {}
+_cleanup_lock = threading.Lock()
+
 
 def settle(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to the shared folder and release the shuffles that made them.
@@ -25,15 +34,23 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
 def settle_steps(spark: SparkSession, label: str, steps: Callable[[], DataFrame]) -> DataFrame:
     """`settle` what `steps` returns, and then remove the tables that it made on the way."""
     path = f"{scratch_folder(spark, label)}/rows"
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    with _releasing_shuffles(spark), scratch_scope():
+        rows = steps()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Whichever thread leaves the block last gives the session its own setting back."""
+    with _cleanup_lock:
+        _cleanup_before.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
     try:
-        with scratch_scope():
-            rows = steps()
-            rows.write.parquet(path)
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
-    return spark.read.schema(rows.schema).parquet(path)
+        with _cleanup_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, _cleanup_before[spark].pop())
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -41,6 +58,17 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if measure(table).fits_broadcast else table
 
 
+def join_spread(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The inner join with a table that is unique on `key`, an integer or string.
+
+    If the table is too large to broadcast, the rows of each hot key are dealt over many tasks. That
+    doesn't rest on adaptive execution, which leaves a join alone when the next step has its key.
+    """
+    is_matched = unused_name(rows, "is_matched")
+    marked = table.withColumn(is_matched, F.lit(True))
+    return enrich(rows, marked, key).where(is_matched).drop(is_matched)
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}
@@ -76,3 +104,27 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     chosen = F.broadcast(sample_keys(verdicts, "doc_id", max_examples))
     examples = docs.select("doc_id", "text").join(chosen, "doc_id")
     return examples.groupBy("doc_id", "is_good").agg(F.max("text").alias("text"))
+
+
+def with_positions(rows: DataFrame, name: str = "position") -> DataFrame:
+    """Add each row's 0-based place in the order in which one job wrote these rows to files.
+
+    A scan returns files and their splits in any order. The place comes from the numbers in a file's
+    name and the row's index in it, so the rows must be all those of the files. Rows that don't come
+    straight from files are taken in their present order.
+    """
+    try:
+        stored = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return with_positions(settle(rows, "rows"), name)
+    file, index, start = (unused_name(rows, stem) for stem in ("file", "index", "start"))
+    placed = rows.withColumns({file: stored["file_path"], index: stored["row_index"]})
+    numbers = {
+        label: F.regexp_extract(file, r"/part-(\d+)-[^/]*-c(\d+)\.[^/]*$", group).try_cast("bigint")
+        for group, label in enumerate(["task", "turn"], start=1)
+    }
+    files = settle(placed.groupBy(file).count().withColumns(numbers), "files")
+    ends = running(files, Slices.sample(files, *numbers, file), end=Total(F.col("count")))
+    starts = ends.select(file, (F.col("end") - F.col("count")).alias(start))
+    joined = placed.join(broadcast_if_small(starts), file)
+    return joined.withColumn(name, F.col(start) + F.col(index)).drop(file, index, start)

@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.copied_lines import outside_copies
-from tallymill.llm.frames import broadcast_if_small, row_digest, settle, settle_steps, unused_name
+from tallymill.llm.frames import (
+    broadcast_if_small,
+    join_spread,
+    row_digest,
+    settle,
+    settle_steps,
+    unused_name,
+)
 from tallymill.operators.projection import compute_once
 
 # On fewer sites, most shared lines are those of copied texts and not of unrelated ones.
@@ -37,13 +44,13 @@ def remove_boilerplate(
     unchanged, one that loses all is empty, and null stays null and has no lines. The sketches
     have 2 ** `precision` registers.
 
-    With `spare_copies`, the exact and edited copies of a line's commonest text add nothing to its
-    spread, so a text doesn't become boilerplate by being copied.
+    With `spare_copies`, the copies and excerpts of a line's originals (see `copied_lines`) add
+    nothing to its spread, so a text doesn't become boilerplate by being copied.
     """
 
     def widespread(occurrences: DataFrame, counted: DataFrame) -> DataFrame:
         boilerplate = settle(widespread_lines(counted, min_sites, precision), "boilerplate")
-        return occurrences.join(broadcast_if_small(boilerplate), "line_hash", "left_semi")
+        return join_spread(occurrences, boilerplate, "line_hash")
 
     def find_removals() -> DataFrame:
         occurrences = settle(_occurrences(docs, site), "lines")
@@ -83,7 +90,7 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, precision: int) ->
 
     Every task sketches the sites of its own lines, and the aggregation merges these HyperLogLog
     sketches, so the commonest line costs one sketch for each task. Lines whose estimate is too
-    near the threshold to decide are then counted exactly.
+    near the threshold to decide are then counted exactly, each task finding its distinct sites.
     """
     if min_sites < 2:
         raise ValueError("min_sites must be at least 2")
@@ -94,7 +101,7 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, precision: int) ->
     estimates = settle(sketches.where(F.col("n_sites") >= min_sites - margin), "estimates")
     is_certain = F.col("n_sites") > min_sites + margin
     counted = (
-        occurrences.join(broadcast_if_small(estimates.where(~is_certain)), "line_hash", "left_semi")
+        join_spread(occurrences, estimates.where(~is_certain).select("line_hash"), "line_hash")
         .groupBy("line_hash")
         .agg(F.count_distinct("site").alias("n_sites"))
         .where(F.col("n_sites") >= min_sites)

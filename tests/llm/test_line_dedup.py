@@ -1,8 +1,12 @@
 """Removing the lines that many sites share."""
 
+import random
+from collections import defaultdict
+
 import pytest
+from pyspark.sql import functions as F
 
-from tallymill.llm import queries
+from tallymill.llm import line_dedup, queries
 from tallymill.llm.line_dedup import remove_boilerplate
 from tallymill.operators import joins
 from tests.helpers import assert_matches_sql, assert_rows, frame
@@ -38,6 +42,37 @@ def test_the_threshold_is_exact_where_the_sketches_are_not(spark):
     assert by_id(cleaned, "text")[0] == "\n".join(f"on {n} sites" for n in spreads if n < 300)
 
 
+def test_random_texts_lose_the_lines_that_sets_of_sites_say(spark):
+    rng, sites = random.Random(0), defaultdict(set)
+    lines = [f"{pad}line {n}{pad}" for n in range(60) for pad in ("", " ", "\t\r")] + ["", " "]
+    rows = [
+        (n, rng.choice([None, *"aaaaabcdefgh"]), "\n".join(rng.choices(lines, k=rng.randrange(6))))
+        for n in range(150)
+    ]
+    for _, site, text in rows:
+        for line in text.split("\n"):
+            sites[line.strip()] |= {site} if site and line.strip() else set()
+    kept = ([one for one in text.split("\n") if len(sites[one.strip()]) < 4] for *_, text in rows)
+    assert by_id(remove_boilerplate(frame(spark, DOCS, rows)), "text") == list(map("\n".join, kept))
+
+
+def test_no_task_gets_all_of_a_hot_line_near_the_threshold(spark, monkeypatch, configure):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    join, largest = line_dedup.join_spread, []
+
+    def measuring(*arguments):
+        by_task = join(*arguments).groupBy(F.spark_partition_id()).count()
+        largest.append(by_task.agg(F.max("count")).first()[0])
+        return join(*arguments)
+
+    monkeypatch.setattr(line_dedup, "join_spread", measuring)
+    text = "concat('a', id, '\\nfooter\\nb', id) AS text"
+    docs = spark.range(9_000).selectExpr("id AS doc_id", "id % 4 AS source", text)
+    assert remove_boilerplate(docs).where("n_removed_lines = 1").count() == 9_000
+    assert len(largest) == 2 and max(largest) < 9_000 / 2
+
+
 def test_by_default_a_line_goes_from_four_sites_on(spark):
     texts = [*["on three sites\nAll rights reserved."] * 3, "own\nAll rights reserved."]
     cleaned = remove_boilerplate(documents(spark, texts, source=str))
