@@ -79,9 +79,16 @@ def _limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_LIMIT_SETTING, _BATCH_BYTES)
 
 
-def block_bounds(column: pa.Array) -> Iterator[tuple[int, int]]:
+def _sizes(column: pa.Array) -> np.ndarray:
+    if pa.types.is_struct(column.type):
+        return sum(map(_sizes, column.flatten()))
     length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
-    sizes = length(column).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
+    return length(column).fill_null(0).to_numpy().astype(np.int64)
+
+
+def block_bounds(column: pa.Array) -> Iterator[tuple[int, int]]:
+    """The first row of each block of a column, and the row after its last."""
+    sizes = _sizes(column) + ROW_BYTES
     starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // BLOCK_BYTES, prepend=-1))
     return pairwise([*starts.tolist(), len(column)])
 

@@ -30,24 +30,19 @@ from tallymill.llm.frames import broadcast_if_small, row_digest, settle, settle_
 from tallymill.llm.unigrams import count_keys
 
 N_DRAWS = 12
-SUBSETS_PER_DRAW = 16
-# A text with fewer terms in the lexicon is keyed by all its terms, lest unrelated texts agree.
-MIN_KEY_TERMS = 5
 # The lexicon's weight rises from 0 to 1 between these shares of a text's terms that lie in it.
 COVERED_SHARES = (0.1, 0.3)
-# For that share, a shorter text counts as having this many terms.
-SHORT_TEXT_TERMS = 20
 # A larger lexicon is joined instead.
 MAX_BROADCAST_TERMS = 2_000_000
 
 _IS_TERM_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
-# A term's subset is the number of leading zeros among this many random bits.
-_DRAWN_BITS = SUBSETS_PER_DRAW - 1
-_SUBSET_OF = np.array([_DRAWN_BITS - n.bit_length() for n in range(2**_DRAWN_BITS)], np.uint8)
-_SCHEMA = (
-    "signatures array<bigint>, secondary_signatures array<bigint>, lexicon_weight double,"
-    " fingerprint string"
-)
+_FIELDS = {
+    "signatures": "array<bigint>",
+    "secondary_signatures": "array<bigint>",
+    "lexicon_weight": "double",
+    "fingerprint": "string",
+}
+_STRUCT = f"struct<{', '.join(map(': '.join, _FIELDS.items()))}>"
 
 
 def build_lexicon(docs: DataFrame, min_idf: float = 2.0, max_idf: float = 10.0) -> DataFrame:
@@ -71,28 +66,44 @@ def build_lexicon(docs: DataFrame, min_idf: float = 2.0, max_idf: float = 10.0)
 
 
 def add_fingerprints(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add `signatures`, one for each subset of the lexicon, and `fingerprint`, their short form.
+    """Add `signatures`, `secondary_signatures`, `lexicon_weight` and `fingerprint`.
 
-    The first subset is the whole lexicon, which makes its signature a key for near copies. The
-    fingerprint has that one's 16 hex digits, and four of each other's. A signature is 0 if the
-    text has no term in the subset, as all of a null or empty text's are.
-    Equal texts get equal fingerprints, and every text is read whole.
+    The signatures begin with that of the whole lexicon, which is a key for near copies, and the
+    secondary ones with that of all terms. Every text has both keys. A key over no terms is 0, as
+    both of a null or empty text's are. One signature follows for each subset that has a term of the
+    text, so there are as many as its length needs. The fingerprint has the keys' 16 hex digits, and
+    four of each other signature's. The weight, from 0 to 1, is how far the terms in the lexicon can
+    stand for the text.
 
-    `secondary_signatures` has one for each subset of all terms, and ends the fingerprint likewise.
-    `lexicon_weight`, from 0 to 1, is how far the terms in the lexicon can stand for the text.
+    Every text is read whole. Equal texts get equal results, and an empty table stays empty.
+    """
+    name = unused_name(docs, "signed")
+    signed_docs = fingerprint_columns(docs, lexicon, **{name: "text"})
+    return signed_docs.withColumns({field: F.col(name)[field] for field in _FIELDS}).drop(name)
+
+
+def fingerprint_columns(rows: DataFrame, lexicon: DataFrame, **columns: str) -> DataFrame:
+    """For each of several text columns, add what `add_fingerprints` does as one named struct.
+
+    One Python step signs them all, and a text that recurs in nearby rows or columns only once.
     """
     if lexicon.count() > MAX_BROADCAST_TERMS:
-        return _add_by_join(docs, lexicon)
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon.toArrow()["key"].to_numpy())
+        for name, column in columns.items():
+            rows = _add_by_join(rows, lexicon, name, column)
+        return rows
+    shared = rows.sparkSession.sparkContext.broadcast(lexicon.toArrow()["key"].to_numpy())
 
-    def compute(blocks: Iterator[pa.Array]) -> Iterator[Columns]:
+    def compute(blocks: Iterator[pa.StructArray]) -> Iterator[Columns]:
         known = pd.Index(shared.value)
         for block in blocks:
-            terms = _distinct_terms(block)
+            texts = pa.concat_arrays(block.flatten()).fill_null("").dictionary_encode()
+            terms = _distinct_terms(texts.dictionary)
             is_known = known.get_indexer(signed(terms.values)) >= 0
-            yield _sign(terms, terms.where(is_known))
+            results = _sign(terms, terms.where(is_known)).take(texts.indices)
+            yield [results.slice(start, len(block)) for start in range(0, len(texts), len(block))]
 
-    return add_columns(docs, valid_text(), _SCHEMA, compute)
+    texts = F.struct(*(valid_text(column).alias(name) for name, column in columns.items()))
+    return add_columns(rows, texts, ", ".join(f"{name} {_STRUCT}" for name in columns), compute)
 
 
 def sketch() -> Column:
@@ -115,15 +126,14 @@ def likeness(left: Column, right: Column) -> Column:
 def _jaccard(left: Column, right: Column) -> Column:
     """From two texts' signatures, estimate the Jaccard similarity J of their signed terms.
 
-    A draw is expected to have -log2(1 - J) subsets that hold common terms and no others. Texts
-    that differ in more than 2 ** SUBSETS_PER_DRAW / 4 terms are rated too low. Equal signatures
-    give 1, as those of two texts without terms do.
+    A draw is expected to have -log2(1 - J) subsets that hold common terms and no others, however
+    long the texts are. Equal signatures give 1, as those of two texts without terms do.
     """
     n_equal = F.size(F.array_intersect(F.array_remove(left, 0), F.array_remove(right, 0)))
     return F.when(left == right, 1.0).otherwise(1 - F.pow(0.5, n_equal / N_DRAWS))
 
 
-def _add_by_join(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
+def _add_by_join(docs: DataFrame, lexicon: DataFrame, name: str, column: str) -> DataFrame:
     def list_terms(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in blocks:
             terms = _distinct_terms(block[0])
@@ -134,55 +144,61 @@ def _add_by_join(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
             keys, is_known = (field.to_numpy(False) for field in block.flatten().flatten())
             sizes = pc.list_value_length(block).fill_null(0).to_numpy()
             terms = Ragged.of_sizes(keys.view(np.uint64), sizes)
-            yield _sign(terms.distinct(), terms.where(is_known).distinct())
+            yield [_sign(terms.distinct(), terms.where(is_known).distinct())]
 
     row, chosen = unused_name(docs, "row"), unused_name(docs, "terms")
     numbered = settle(docs.withColumn(row, F.monotonically_increasing_id()), "texts")
     terms = (
-        emit_rows(numbered.select(valid_text(), row), f"{row} bigint, key bigint", list_terms)
+        emit_rows(numbered.select(valid_text(column), row), f"{row} bigint, key bigint", list_terms)
         .join(lexicon.withColumn("is_known", F.lit(True)), "key", "left")
         .groupBy(row)
         .agg(F.collect_list(F.struct("key", F.isnotnull("is_known").alias("is_known"))))
         .toDF(row, chosen)
     )
     joined = numbered.join(terms, row, "left")
-    return add_columns(joined, F.col(chosen), _SCHEMA, sign).drop(row, chosen)
+    return add_columns(joined, F.col(chosen), f"{name} {_STRUCT}", sign).drop(row, chosen)
 
 
 def _distinct_terms(texts: pa.Array) -> Ragged:
     return Words.find(pc.utf8_lower(texts), _IS_TERM_BYTE).hashes().distinct()
 
 
-def _sign(terms: Ragged, known: Ragged) -> Columns:
-    multipliers = mix(np.arange(1, N_DRAWS + 1, dtype=np.uint64) * GOLDEN) | 1
-    has_few = known.sizes < MIN_KEY_TERMS
-    whole = np.where(has_few, _hash_rows(terms, GOLDEN), _hash_rows(known, GOLDEN))[:, None]
-    primary, secondary = (
-        np.hstack([_sign_subsets(chosen, multiplier) for multiplier in multipliers])
-        for chosen in (known, terms)
-    )
-    covered = known.sizes / np.maximum(terms.sizes, SHORT_TEXT_TERMS)
-    short_forms = zip(whole.astype(">u8"), np.hstack([primary, secondary]).astype(">u2"))
-    return (
-        _to_lists(np.hstack([whole, primary])),
-        _to_lists(secondary),
+def _sign(terms: Ragged, known: Ragged) -> pa.StructArray:
+    def short_form(first: np.ndarray, second: np.ndarray) -> str:
+        parts = (first[:1], ">u8"), (second[:1], ">u8"), (first[1:], ">u2"), (second[1:], ">u2")
+        return b"".join(part.astype(kind).tobytes() for part, kind in parts).hex()
+
+    primary, secondary = _signatures(known), _signatures(terms)
+    covered = known.sizes / np.maximum(terms.sizes, 1)
+    fields = (
+        primary.to_lists(),
+        secondary.to_lists(),
         np.interp(covered, COVERED_SHARES, (0, 1)),
-        [(key.tobytes() + rest.tobytes()).hex() for key, rest in short_forms],
+        list(map(short_form, primary.rows(), secondary.rows())),
     )
+    return pa.StructArray.from_arrays(fields, list(_FIELDS))
 
 
-def _to_lists(rows: np.ndarray) -> pa.Array:
-    return Ragged.of_sizes(rows.ravel(), np.full(len(rows), rows.shape[1])).to_lists()
+def _signatures(terms: Ragged) -> Ragged:
+    multipliers = mix(np.arange(1, N_DRAWS + 1, dtype=np.uint64) * GOLDEN) | 1
+    draws = [_sign_subsets(terms, multiplier) for multiplier in multipliers]
+    table = np.column_stack([_hash_rows(terms, GOLDEN), *draws])
+    is_listed = table != 0
+    is_listed[:, 0] = True
+    return Ragged.of_sizes(table[is_listed], is_listed.sum(axis=1))
 
 
 def _sign_subsets(terms: Ragged, multiplier: np.uint64) -> np.ndarray:
-    """Each text's signatures under one draw, which an odd multiplier of the terms' hashes makes."""
+    """Each text's signatures under one draw, which an odd multiplier of the terms' hashes makes.
+
+    A term's subset is the number of leading zeros among the first 53 bits of that product.
+    """
     n_texts = len(terms.sizes)
-    subset = _SUBSET_OF[terms.values * multiplier >> 64 - _DRAWN_BITS]
+    subset = (53 - np.frexp(signed(terms.values * multiplier >> 11))[1]).astype(np.uint8)
     cells = subset.astype(np.int64) * n_texts + terms.per_value(np.arange(n_texts))
-    sizes = np.bincount(cells, minlength=SUBSETS_PER_DRAW * n_texts)
+    sizes = np.bincount(cells, minlength=(int(subset.max(initial=0)) + 1) * n_texts)
     dealt = Ragged.of_sizes(terms.values[np.argsort(subset, kind="stable")], sizes)
-    return _hash_rows(dealt, multiplier).reshape(SUBSETS_PER_DRAW, n_texts).T
+    return _hash_rows(dealt, multiplier).reshape(-1, n_texts).T
 
 
 def _hash_rows(terms: Ragged, salt: np.uint64) -> np.ndarray:
