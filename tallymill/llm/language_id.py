@@ -25,8 +25,6 @@ UNDETERMINED = "und"
 
 GRAM_LENGTH = 4
 BUCKET_BITS = 17
-# The model, which is broadcast, has 2 ** BUCKET_BITS numbers for each language.
-MAX_LANGUAGES = 256
 # Each language is blended with this much of their mean, so that an unseen n-gram rules none out.
 SHARED_WEIGHT = 0.02
 
@@ -44,12 +42,15 @@ class LanguageProfiles(NamedTuple):
     likelihoods: np.ndarray
 
 
-def fit_language_profiles(docs: DataFrame) -> LanguageProfiles:
-    """Count the n-grams of all rows that have a `lang` and a letter in their `text`."""
+def fit_language_profiles(docs: DataFrame, max_languages: int = 256) -> LanguageProfiles:
+    """Count the n-grams of all rows that have a `lang` and a letter in their `text`.
+
+    The model is broadcast and takes 0.5 MB a language, so more than `max_languages` are refused.
+    """
     labelled = docs.where(F.col("lang").isNotNull()).select(valid_text(), "lang")
-    found = labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    found = labelled.select("lang").distinct().limit(max_languages + 1).collect()
+    if len(found) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} different values")
     names = sorted(row.lang for row in found)
     classes = docs.sparkSession.sparkContext.broadcast(class_table())
 

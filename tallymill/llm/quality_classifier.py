@@ -16,6 +16,8 @@ from tallymill.workspace import scratch_scope
 
 # The cosines that a task holds at once.
 BLOCK_COSINES = 2**20
+# Cosines this close differ only by rounding.
+TIED_WITHIN = 1e-6
 
 
 class QualityModel(NamedTuple):
@@ -58,7 +60,8 @@ def score_quality(
 
     Each whole text is compared with every example. A neighbour's weight is its cosine to the power
     `sharpness`. A null or wordless text, or one that resembles no example, gets the share of good
-    ones among all examples, and 0.5 if there are none. Repeated rows score alike.
+    ones among all examples, and 0.5 if there are none. Repeated rows score alike. Examples that tie
+    for the last places share them equally, so their order never matters.
     """
     shared = docs.sparkSession.sparkContext.broadcast((*model.space, *model[1:]))
 
@@ -80,9 +83,13 @@ def _vote(cosines: np.ndarray, is_good: np.ndarray, k: int, sharpness: float) ->
     if not len(is_good):
         return np.full(len(cosines), 0.5)
     k = min(k, len(is_good))
-    nearest = np.argpartition(cosines, -k, axis=1)[:, -k:]
-    weights = np.take_along_axis(cosines, nearest, axis=1).astype(float).clip(0) ** sharpness
-    good, total = (weights * is_good[nearest]).sum(1), weights.sum(1)
+    last = np.partition(cosines, -k, axis=1)[:, -k]
+    rows, nearest = np.nonzero(cosines >= last[:, None] - TIED_WITHIN)
+    near = cosines[rows, nearest].astype(float)
+    is_tied = near <= last[rows] + TIED_WITHIN
+    tied_share = (k - np.bincount(rows, ~is_tied)) / np.bincount(rows, is_tied)
+    weights = near.clip(0) ** sharpness * np.where(is_tied, tied_share[rows], 1)
+    good, total = np.bincount(rows, weights * is_good[nearest]), np.bincount(rows, weights)
     scores = np.divide(good, total, out=np.full(len(total), is_good.mean()), where=total > 0)
     # Further digits would tell of the order in which single-precision products were added.
     return scores.round(4)

@@ -1,9 +1,11 @@
 """Language identification on three invented languages."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
-from tallymill.llm import language_id, queries
+from tallymill.llm import queries
 from tallymill.llm.language_id import fit_language_profiles, identify_languages, select_mixture
 from tests.helpers import frame, records
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, keeps_clashes, prose, with_clashes
@@ -41,6 +43,18 @@ def test_the_proportions_of_a_whole_long_text_are_recovered(spark, profiles):
     assert row.languages == pytest.approx({"aa": 1 - share, "bb": share}, abs=0.02)
 
 
+def test_the_chosen_languages_are_the_best_of_all_sets():
+    rng, cost = np.random.default_rng(0), 0.01
+    grid = np.array([parts for parts in product(range(41), repeat=4) if sum(parts) == 40]) / 40
+    for _ in range(40):
+        likelihoods = rng.dirichlet(np.full(60, 0.3), size=4) + 1e-4
+        weights = rng.multinomial(2_000, rng.dirichlet([0.3] * 4) @ (likelihoods - 1e-4)) / 2_000
+        best = (np.log(grid @ likelihoods) @ weights - cost * (grid > 0).sum(axis=1)).max()
+        members, shares = select_mixture(likelihoods, weights, cost)
+        found = np.log(shares @ likelihoods[members]) @ weights - cost * len(members)
+        assert found == pytest.approx(best, abs=cost / 2)
+
+
 def test_the_penalty_decides_whether_a_language_is_admitted():
     likelihoods, weights = np.array([[0.9, 0.1], [0.1, 0.9]]), np.array([0.7, 0.3])
     members, shares = select_mixture(likelihoods, weights, cost=0.1)
@@ -68,10 +82,9 @@ def test_empty_tables(spark, profiles):
     assert identify_languages(documents(spark, []), profiles).collect() == []
 
 
-def test_too_many_languages_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(language_id, "MAX_LANGUAGES", 2)
+def test_too_many_languages_are_refused(spark):
     with pytest.raises(ValueError, match="more than 2"):
-        fit_language_profiles(frame(spark, LABELLED, [("a", lang) for lang in SYLLABLES]))
+        fit_language_profiles(frame(spark, LABELLED, [("a", lang) for lang in SYLLABLES]), 2)
 
 
 def test_held_out_documents_are_identified_well(spark, medium_dir):

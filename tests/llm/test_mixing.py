@@ -1,5 +1,7 @@
 """Mixing sources by weighted fair queueing."""
 
+import hashlib
+import math
 import random
 from collections import Counter
 from itertools import accumulate
@@ -37,6 +39,36 @@ def test_the_excess_of_a_full_source_is_shared_again(spark):
     assert_rows(mix.targets, [(source, sizes[source], targets[source]) for source in sizes])
 
 
+def test_the_mix_is_that_of_serving_plain_queues(spark):
+    def md5(text):
+        return hashlib.md5(str(text).encode()).hexdigest()
+
+    def queue(source):
+        own = [row for row in docs.collect() if row.source == source]
+        n_epochs = math.ceil(targets[source] / sum(len(words(row.text)) for row in own))
+        digests = [md5(md5(row.doc_id) + md5(source) + md5(row.text)).upper() for row in own]
+        return sorted(
+            (epoch, md5(f"0:{epoch}:{digest}"), row.doc_id, len(words(row.text)))
+            for epoch in range(n_epochs)
+            for digest, row in zip(digests, own)
+        )
+
+    def finish(source):
+        _, draw, _, size = queues[source][0]
+        return (served[source] + size) / targets[source], draw
+
+    docs, served, expected = corpus(spark, a=120, b=40, c=25), Counter(), []
+    targets = {"a": 100.0, "b": 200.0, "c": 300.0}
+    queues = {source: queue(source) for source in targets}
+    while served.total() <= 600:
+        source = min(filter(queues.get, queues), key=finish)
+        epoch, _, doc_id, size = queues[source].pop(0)
+        expected.append((doc_id, epoch, served.total()))
+        served[source] += size
+    mixed = plan_mix(docs, cycling_weights(docs), budget=600).documents()
+    assert mixed.select("doc_id", "epoch", "word_offset").collect() == expected[:-1]
+
+
 def test_every_stretch_of_the_mix_is_fair_and_reruns_agree(spark, monkeypatch):
     docs = corpus(spark, a=900, b=150, c=20)
     mix = plan_mix(docs, cycling_weights(docs))

@@ -43,6 +43,13 @@ def test_scores_equal_a_vote_over_all_examples(spark, model, monkeypatch):
     assert scores[0] < 0.1 and scores[-1] > 0.9
 
 
+def test_tied_neighbours_share_the_last_places(spark, model):
+    vectors = np.repeat(model.space.embed(pa.array([prose(1, 60)])), 40, axis=0)
+    for is_good in (np.arange(40) < 10, np.arange(40) >= 30):
+        tied = model._replace(vectors=vectors, is_good=is_good)
+        assert by_id(score_quality(documents(spark, [prose(1, 50)]), tied), "score") == [0.25]
+
+
 def test_odd_rows_get_a_score(spark, model):
     ends_badly = prose(0, 300) + " " + " ".join(map(shouted, range(3_000)))
     docs = with_clashes(documents(spark, [*ODD_TEXTS, *ODD_TEXTS, ends_badly], None), "score")
