@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,11 +41,14 @@ def read_vocabulary(path: str | None = None) -> list[bytes]:
     return [by_rank[rank] for rank in range(len(lines))]
 
 
-def encode(docs: DataFrame, vocabulary: Sequence[bytes], packed: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Sequence[bytes], packed: bool = False, verified: bool = False
+) -> DataFrame:
     """Add `n_tokens`, `token_ids` and `token_offsets`, where each token starts in the text's bytes.
 
     With `packed`, the ids are one binary of little-endian 32-bit integers, as training jobs read
-    them, instead of an array. A null text is encoded as an empty one.
+    them, instead of an array. With `verified` they are also decoded, and `round_trips` says whether
+    that gave the text. A null text is encoded as an empty one.
     """
     tables = (_as_array(vocabulary), merge_table(vocabulary), class_table())
     shared = docs.sparkSession.sparkContext.broadcast(tables)
@@ -60,11 +64,14 @@ def encode(docs: DataFrame, vocabulary: Sequence[bytes], packed: bool = False) -
             sizes = token_sizes[ids.values]
             offsets = np.cumsum(sizes) - sizes - ids.per_value(Ragged.of_bytes(block).bounds[:-1])
             column = ids.to_binaries() if packed else ids.to_lists()
-            yield ids.sizes, column, ids.holding(offsets.astype(np.int32)).to_lists()
+            columns = [ids.sizes, column, ids.holding(offsets.astype(np.int32)).to_lists()]
+            if verified:
+                columns += [pc.equal(_decoded(ids, tokens), Ragged.of_bytes(block).to_binaries())]
+            yield columns
 
     id_type = "binary" if packed else "array<int>"
     schema = f"n_tokens bigint, token_ids {id_type}, token_offsets array<int>"
-    return add_columns(docs, valid_text(), schema, compute)
+    return add_columns(docs, valid_text(), schema + ", round_trips boolean" * verified, compute)
 
 
 def decode(rows: DataFrame, vocabulary: Sequence[bytes]) -> DataFrame:
@@ -82,11 +89,15 @@ def decode(rows: DataFrame, vocabulary: Sequence[bytes]) -> DataFrame:
             else:
                 packed = Ragged.of_bytes(block)
                 ids = Ragged(packed.values.view("<u4"), packed.bounds // 4)
-            tokens = Ragged.of_bytes(shared.value.take(ids.values))
-            yield (Ragged(tokens.values, tokens.bounds[ids.bounds]).to_binaries(),)
+            yield (_decoded(ids, shared.value),)
 
     return add_columns(rows, F.col("token_ids"), "decoded binary", compute)
 
 
+def _decoded(ids: Ragged, vocabulary: pa.Array) -> pa.Array:
+    tokens = Ragged.of_bytes(vocabulary.take(ids.values))
+    return Ragged(tokens.values, tokens.bounds[ids.bounds]).to_binaries()
+
+
 def _as_array(vocabulary: Sequence[bytes]) -> pa.Array:
     return pa.array(vocabulary, pa.large_binary())
