@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm import byte_bpe
 from tallymill.llm.arrays import WORD_PATTERN
-from tallymill.llm.frames import settle_steps
+from tallymill.llm.frames import settle_steps, with_positions
 from tallymill.llm.jaccard_join import drop_near_duplicates
 from tallymill.llm.line_dedup import remove_boilerplate
 from tallymill.llm.mixing import cycling_weights, plan_mix
@@ -29,7 +29,10 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base rules, or those learned from the labels, reject. Null texts go too."""
+    """Drop what the base rules, or those learned from the labels, reject. Null texts go too.
+
+    Each row is judged by its whole text, however long, so repeated rows stay or go together.
+    """
     rules = fit_quality_rules(docs, load_corpus_table(spark, sf_dir, "labels"))
     return apply_quality_rules(docs, rules).where("kept").select(DOCUMENT_COLUMNS)
 
@@ -37,9 +40,9 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and the documents that had no other words.
 
-    A text and its exact and near copies count for one source. So they keep their own lines, and
-    the next stage keeps one of them. A text that loses no line is passed on as it is, even a null
-    or empty one.
+    A text, its exact and near copies and its excerpts count for one source. So they keep their own
+    lines, and the next stage keeps one of the copies. A text that loses no line is passed on as it
+    is, even a null or empty one. Every line of a long text is judged, and repeated rows fare alike.
     """
     is_emptied = (F.col("n_removed_lines") > 0) & ~F.col("text").rlike(WORD_PATTERN)
     cleaned = remove_boilerplate(docs.select(DOCUMENT_COLUMNS), spare_copies=True)
@@ -61,12 +64,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text, null as empty, by its ids, and tell whether they decode to it."""
-    vocabulary = byte_bpe.read_vocabulary()
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
-    round_trips = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.select(
-        "doc_id", "lang", "source", "n_tokens", "token_ids", round_trips.alias("round_trips")
+    """Replace each row's text, null as empty, by its ids, and tell whether they decode to it.
+
+    `position` is the row's 0-based place in the mix, so sorting by it restores the mix's order from
+    any number of files. Long texts are encoded whole, and repeated rows each keep their place.
+    """
+    encoded = byte_bpe.encode(with_positions(docs), byte_bpe.read_vocabulary(), verified=True)
+    return encoded.select(
+        "doc_id", "lang", "source", "n_tokens", "token_ids", "round_trips", "position"
     )
 
 
