@@ -63,6 +63,19 @@ def test_one_whole_copy_stays_of_a_text_that_every_source_carries(spark, tmp_pat
     assert by_id(kept, "text") == [story, bodies[15], *bodies[25:]]
 
 
+def test_the_order_of_the_mix_can_be_restored_from_many_files(spark, tmp_path, configure):
+    docs = documents(spark, [prose(n, 5 + n % 40) for n in range(300)])
+    mixed = corpus_pipeline.mix_sources(spark, docs, str(tmp_path))
+    in_order = [(place, row.doc_id) for place, row in enumerate(mixed.collect())]
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    mixed.write.option("maxRecordsPerFile", 9).parquet(f"{tmp_path}/mixed")
+    stored = spark.read.parquet(f"{tmp_path}/mixed")
+    assert len(stored.inputFiles()) > 30
+    for rows in (stored, mixed):
+        tokens = corpus_pipeline.tokenise(spark, rows, str(tmp_path))
+        assert sorted(tokens.select("position", "doc_id").collect()) == in_order
+
+
 def test_texts_that_lose_no_line_pass_the_line_stage_unchanged(spark, tmp_path):
     stripped = corpus_pipeline.strip_boilerplate(spark, documents(spark, ODD_TEXTS), str(tmp_path))
     assert by_id(stripped, "text") == ODD_TEXTS
