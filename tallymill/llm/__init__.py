@@ -4,10 +4,3 @@ They work on DataFrames with an integer `doc_id` and a string `text`. An operato
 columns replaces any input column of the same name and leaves all others alone. Nothing else in
 the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The code that tasks run travels with them, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
