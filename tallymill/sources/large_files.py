@@ -25,7 +25,7 @@ class IndexedFile:
     The table at `index_path` has a row for each stretch of lines: its `first_line`, `first_byte`,
     `n_lines` and `n_bytes`, and the `file_lines`. It holds no text. It is committed together with
     the file's `stamp`, and is built anew if that has changed or another `stretch_lines` is given.
-    A compressed file can't be entered in the middle, so its readers unpack the earlier text too.
+    A compressed file can't be entered in the middle, so one task unpacks it from the start.
     """
 
     def __init__(
@@ -34,10 +34,11 @@ class IndexedFile:
         if stretch_lines is not None and stretch_lines < 1:
             raise ValueError("stretch_lines must be positive")
         self._spark, self._uri = spark, tree_uri(spark, path)
-        files = FileTree(self._uri).files()
+        tree = FileTree(self._uri)
+        files = tree.files()
         if len(files) != 1:
             raise ValueError(f"{path} must be one file, but has {len(files)}")
-        self._file = files[0]
+        self._file, self._is_compressed = files[0], bool(tree.codec(files[0]))
         self.stamp = [self._uri, *self._file]
 
         commits = VersionedTable(spark, index_path).journal
@@ -57,10 +58,11 @@ class IndexedFile:
         share = max(min(stop, self.n_lines) - start, 0) / max(self.n_lines, 1)
         expected_bytes = math.ceil(share * self._file.file_bytes)
         step = range_bytes(expected_bytes, split_options(self._spark))
+        task_no = F.lit(0) if self._is_compressed else F.expr(f"int(first_byte div {step:d})")
         first_line, line_no = F.col("first_line"), F.col("line_no")
         ranges = (
             self.index.where((first_line > start - self._stretch_lines) & (first_line < stop))
-            .groupBy(F.expr(f"int(first_byte div {step:d})").alias("task_no"))
+            .groupBy(task_no.alias("task_no"))
             .agg(
                 F.min("first_byte").alias("start"),
                 F.max(F.col("first_byte") + F.col("n_bytes")).alias("end"),
