@@ -100,11 +100,13 @@ class IdCounter(Machine):
         return (guitar_id, *record) if guitar_id < self.next_id else None
 
     @classmethod
-    def summarise(cls, messages: Sequence[tuple]) -> bytes:
-        return pack([seq for _, seq, guitar_id, *_ in messages if guitar_id is None])
+    def summarise(cls, messages: Sequence[tuple]) -> tuple:
+        creates = [seq for _, seq, guitar_id, *_ in messages if guitar_id is None]
+        return messages[0][1], len(creates), pack(creates)
 
-    def leap(self, summary: bytes, after: float) -> None:
-        self.next_id += sum(seq > after for seq in unpack(summary))
+    def leap(self, summary: tuple, after: float) -> None:
+        since, n_creates, packed = summary
+        self.next_id += n_creates if since > after else sum(seq > after for seq in unpack(packed))
 
 
 class LiveStore(SeededTable):
