@@ -25,7 +25,9 @@ from tallymill.llm.blocks import valid_text
 from tallymill.llm.frames import settle
 from tallymill.llm.stripes import term_stripes
 
-# A language's stripes are dealt into bundles of about this many counts, zeros included.
+# A language's stripes are dealt into bundles of at most about this many terms, and this many counts
+# with their zeros.
+BUNDLE_TERMS = 2**10
 BUNDLE_CELLS = 2**20
 
 _FINDINGS = "lang string, source string, part string, item string, value bigint"
@@ -50,8 +52,9 @@ def audit_sources(
     docs = docs.select(*map(valid_text, ("text", "lang", "source"))).fillna("")
     stripes = settle(term_stripes(docs, min_documents).drop("n_documents"), "stripes")
     totals = settle(_totals(docs, stripes), "totals")
-    most_cells = totals.agg(F.max(F.col("n_terms") * F.size("counts"))).first()[0]
-    n_bundles = math.ceil((most_cells or 1) / BUNDLE_CELLS)
+    largest = totals.agg(F.max("n_terms"), F.max(F.size("counts"))).first()
+    n_terms, n_sources = (size or 1 for size in largest)
+    n_bundles = math.ceil(n_terms / min(BUNDLE_TERMS, BUNDLE_CELLS / n_sources))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _findings(pa.Table.from_batches(batches), pseudo_count, n_top_terms)
@@ -67,6 +70,8 @@ def audit_sources(
         .groupBy("lang", "source", "part", "item")
         .agg(F.sum("value").alias("value"))
         .withColumn("rank", F.row_number().over(by_value))
+        # No pair ranks lower, and a plain limit lets each task drop its surplus before the shuffle.
+        .where(F.col("rank") <= max(n_top_terms, n_sources))
         .where((F.col("part") == "pair") | (F.col("rank") <= n_top_terms))
     )
 
