@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.word_counts import total_words, total_words_by_sentence
 from tallymill.sinks.tables import publish
+from tallymill.sources.arrivals import UNFINISHED_NAMES
 from tallymill.sources.large_files import IndexedFile
 from tallymill.sources.line_numbers import LineCensus
 from tallymill.sources.text_folders import read_lines
@@ -51,10 +52,14 @@ def start_count(
     bytes_per_batch: int | None = None,
     every: str | None = None,
     max_batches: int | None = None,
+    unfinished: str = UNFINISHED_NAMES,
 ) -> DataFrame:
-    """Start a resumable count of a folder, and publish the total reached at <job_path>/result."""
+    """Start a resumable count of a folder, and publish the total reached at <job_path>/result.
+
+    Every file counts, unless its name or its folder's matches the regular expression `unfinished`.
+    """
     count = ResumableWordCount(spark, job_path)
-    count.start(input_path, bytes_per_batch, every, max_batches)
+    count.start(input_path, bytes_per_batch, every, max_batches, unfinished)
     return _publish_total(count.read(), f"{job_path}/result")
 
 

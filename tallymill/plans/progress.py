@@ -26,7 +26,7 @@ def resumable_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = load_table(spark, data_dir, "text_files")
     root = scratch_folder(spark, "resumable-count")
     inbox, job = f"{root}/input", f"{root}/job"
-    write_texts(texts, "file_text", inbox, texts.count() // 16 + 1, streamed=True)
+    write_texts(texts, "file_text", inbox, texts.count() // 16 + 1)
     bytes_per_batch = math.ceil(0.4 * Location(spark, inbox).size_in_bytes()) + 1
     ResumableWordCount(spark, job).start(inbox, bytes_per_batch, max_batches=1)
     return word_count.resume_count(spark, job)
@@ -45,11 +45,11 @@ def word_count_offset_report(
     inbox, count = f"{root}/input", ResumableWordCount(spark, f"{root}/job")
 
     offsets = {"before_start": count.offset()}
-    write_texts(texts.where(is_early), "file_text", inbox, streamed=True)
+    write_texts(texts.where(is_early), "file_text", inbox)
     count.start(inbox)
     count.stop()
     offsets["stopped"] = count.offset()
-    write_texts(texts.where(~is_early), "file_text", inbox, streamed=True)
+    write_texts(texts.where(~is_early), "file_text", inbox)
     count.resume()
     offsets["resumed"] = count.offset()
     count.resume()

@@ -10,7 +10,8 @@ from __future__ import annotations
 import math
 import os
 import posixpath
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -44,6 +45,18 @@ class TextFile(NamedTuple):
     changed_ns: int
 
 
+class ByteRange(NamedTuple):
+    """The bytes of a file from `start` up to `end`. Its last range has no `end`."""
+
+    file: TextFile
+    start: int
+    end: int | None
+
+    @property
+    def n_bytes(self) -> int:
+        return (self.end or self.file.file_bytes) - self.start
+
+
 class Lines(NamedTuple):
     """Consecutive lines: their texts, and the byte at which each, and then the next, begins."""
 
@@ -60,22 +73,37 @@ class FileTree:
         self._is_single = self._store.get_file_info(self._root).is_file
         self._folder = posixpath.dirname(self._root) if self._is_single else self._root
 
-    def files(self) -> list[TextFile]:
-        """Every file but Hadoop's checksums, in order. A folder that can't be listed raises."""
-        entries = {entry.path: entry for entry in self._entries()}
+    def files(self, left_out: re.Pattern | None = None) -> list[TextFile]:
+        """Every file but Hadoop's checksums, in order. A folder that can't be listed raises.
+
+        Files and folders below the root whose whole name matches `left_out` are passed over.
+        """
+        listing = self._entries(lambda name: not (left_out and left_out.fullmatch(name)))
+        entries = {entry.path: entry for entry in listing}
         kept = (entry for path, entry in entries.items() if not self._is_checksum(path, entries))
         return sorted(map(self._describe, kept))
 
+    def look_up(self, file_path: str) -> TextFile:
+        """The file of this relative path as it is now."""
+        entry = self._store.get_file_info(posixpath.join(self._folder, file_path))
+        if not entry.is_file:
+            raise FileNotFoundError(f"{entry.path} is not a file that can be read")
+        return self._describe(entry)
+
+    def ranges(self, files: Iterable[TextFile], step: int) -> Iterator[ByteRange]:
+        """Cut the files every `step` bytes, except for the compressed ones."""
+        for file in files:
+            is_cut = file.file_bytes > step and not self.codec(file)
+            starts = range(0, file.file_bytes, step) if is_cut else [0]
+            yield from (ByteRange(file, *ends) for ends in zip(starts, [*starts[1:], None]))
+
     def lines(self, file: TextFile, start: int, end: int | None) -> Iterator[Lines]:
         """The lines that begin from byte `start` up to `end`, or with None to the file's end.
 
         In a compressed file these are the bytes of the text, all of which up to `end` are unpacked.
         """
-        entry = self._store.get_file_info(self._path(file))
-        if not entry.is_file:
-            raise FileNotFoundError(f"{entry.path} is not a file that can be read")
-        if self._describe(entry) != file:
-            raise FileChangedError(f"{entry.path} has changed since it was listed")
+        if self.look_up(file.file_path) != file:
+            raise FileChangedError(f"{self._path(file)} has changed since it was listed")
         position, end = max(start - 1, 0), math.inf if end is None else end
         with self._open_at(file, position) as stream:
             for data in _whole_lines(stream, end - position):
@@ -92,23 +120,28 @@ class FileTree:
         name, head = _COMPRESSIONS.get(posixpath.splitext(file.file_path)[1], (None, b""))
         return name if name and self._begins_with(self._path(file), head) else None
 
-    def _entries(self) -> list[fs.FileInfo]:
+    def _entries(self, is_wanted: Callable[[str], bool]) -> list[fs.FileInfo]:
         if self._is_single:
             return self._store.get_file_info([self._root])
         if self._is_local:
             # Arrow's own listing would pass over a link that leads nowhere.
-            walk = os.walk(self._root, onerror=_raise, followlinks=True)
-            paths = [posixpath.join(folder, name) for folder, _, names in walk for name in names]
+            paths = []
+            for folder, subfolders, names in os.walk(self._root, onerror=_raise, followlinks=True):
+                subfolders[:] = filter(is_wanted, subfolders)
+                paths += [posixpath.join(folder, name) for name in filter(is_wanted, names)]
             return self._store.get_file_info(paths)
         entries = self._store.get_file_info(fs.FileSelector(self._root, recursive=True))
-        return [entry for entry in entries if entry.type != fs.FileType.Directory]
+        files = (entry for entry in entries if entry.type != fs.FileType.Directory)
+        return [file for file in files if all(map(is_wanted, self._relative(file).split("/")))]
+
+    def _relative(self, entry: fs.FileInfo) -> str:
+        return entry.path.removeprefix(self._folder).lstrip("/")
 
     def _describe(self, entry: fs.FileInfo) -> TextFile:
         # Unlike a local file's modification time, its change time can't be set back.
         has_change_time = self._is_local and entry.is_file
         changed_ns = os.stat(entry.path).st_ctime_ns if has_change_time else entry.mtime_ns
-        relative = entry.path.removeprefix(self._folder).lstrip("/")
-        return TextFile(relative, entry.size or 0, changed_ns or 0)
+        return TextFile(self._relative(entry), entry.size or 0, changed_ns or 0)
 
     def _is_checksum(self, path: str, others: dict[str, fs.FileInfo]) -> bool:
         folder, name = posixpath.split(path)

@@ -1,9 +1,9 @@
 """Folders of UTF-8 text files.
 
 Lines end at LF, CRLF or CR. Large files are split among tasks, so no file has to fit in memory.
-`read_lines` takes every file and every character. The other two readers are Spark's own. They drop
-a byte-order mark at the head of a file, and pass over names that begin with '_' or '.', which is
-how a sender hides a file from a stream until it is complete. They warn of each such name.
+`read_lines` takes every file and every character, as `arrivals` does for a stream. The other two
+readers are Spark's own. They drop a byte-order mark at the head of a file, and pass over names that
+begin with '_' or '.', with a warning for each.
 """
 
 from __future__ import annotations
@@ -22,9 +22,6 @@ log = logging.getLogger(__name__)
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# The low 33 bits of `monotonically_increasing_id` number the rows of one partition.
-_ROWS_PER_PARTITION = 2**33
-
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One `line_text` row for each line of the file, or of all the files below the folder.
@@ -32,18 +29,25 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     The path is taken literally, and a file that can't be read fails the job. On a store that Arrow
     can't open, Spark's own reader steps in, with a warning.
     """
+    if can_read_ranges(spark, path):
+        return text_source.scan(spark, text_source.tree_uri(spark, path), "line_text string")
+    _report_hidden(spark, path)
+    return spark.read.text(path, recursiveFileLookup=True).toDF("line_text")
+
+
+def can_read_ranges(spark: SparkSession, path: str) -> bool:
+    """Whether Arrow can open the path's store. If not, a warning says why."""
     uri = text_source.tree_uri(spark, path)
     try:
         FileTree(uri)
     except (OSError, pa.ArrowException) as error:
         log.warning("reading only the visible files of %s: %s", path, error)
-        _report_hidden(spark, path)
-        return spark.read.text(path, recursiveFileLookup=True).toDF("line_text")
-    return text_source.scan(spark, uri, "line_text string")
+        return False
+    return True
 
 
 def stream_lines(spark: SparkSession, path: str, bytes_per_batch: int | None = None) -> DataFrame:
-    """The lines of the text files that arrive below `path`, as a stream of whole files."""
+    """The lines of the visible files that arrive below `path`, as a stream of whole files."""
     _report_hidden(spark, path)
     reader = spark.readStream
     if bytes_per_batch is not None:
@@ -58,26 +62,17 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select("_metadata.file_path", F.col("value").alias("file_text"))
 
 
-def write_texts(
-    texts: DataFrame, column: str, path: str, texts_per_file: int = 2**30, streamed: bool = False
-) -> None:
+def write_texts(texts: DataFrame, column: str, path: str, texts_per_file: int = 2**30) -> None:
     """Add the texts to the folder `path` so that `read_lines` returns exactly their lines.
 
-    Texts are packed many to a file, because a file for each would cripple the file system. If they
-    are to be `streamed`, it is `stream_lines` that returns exactly their lines.
+    Texts are packed many to a file, because a file for each would cripple the file system.
     """
     text = F.col(column)
     # The writer ends every text with LF, which also completes a final CR to one terminator.
     body_bytes = F.octet_length(text) - text.endswith("\n").cast("int")
     body = F.substring(text.cast("binary"), 1, body_bytes).cast("string")
-    if streamed:
-        # A text's own byte-order mark survives at the head of a file only behind a second one.
-        opens_file = F.col("_row") % _ROWS_PER_PARTITION % texts_per_file == 0
-        is_exposed = opens_file & text.startswith(BYTE_ORDER_MARK)
-        body = F.when(is_exposed, F.concat(F.lit(BYTE_ORDER_MARK), body)).otherwise(body)
     (
         texts.where(text != "")
-        .withColumn("_row", F.monotonically_increasing_id())
         .select(body.alias("value"))
         .write.option("maxRecordsPerFile", texts_per_file)
         .mode("append")

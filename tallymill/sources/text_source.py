@@ -13,8 +13,8 @@ A row has the LINE_COLUMNS, or those of them that the reader's schema names. Wit
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from urllib.parse import quote
 from weakref import WeakSet
 
@@ -24,7 +24,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
 from tallymill.filesystem import Location
-from tallymill.sources.byte_ranges import FileTree, TextFile
+from tallymill.sources.byte_ranges import ByteRange, FileTree
 
 LINE_COLUMNS = "file_path string, first_byte bigint, line_text string"
 # A file's last range has no `end`. `fault` says why a range can't be read.
@@ -69,6 +69,18 @@ def range_bytes(n_bytes: int, options: Mapping[str, int]) -> int:
     return min(share, options["max_range_bytes"])
 
 
+def pack(ranges: Iterable[ByteRange], limit: float, open_cost: int = 0) -> list[list[ByteRange]]:
+    """Group consecutive ranges up to `limit` bytes, with `open_cost` more between any two."""
+    groups, cost = [[]], 0
+    for part in ranges:
+        if groups[-1] and cost + part.n_bytes > limit:
+            groups.append([])
+            cost = 0
+        groups[-1].append(part)
+        cost += part.n_bytes + open_cost
+    return groups
+
+
 def scan(spark: SparkSession, uri: str, columns: str = LINE_COLUMNS, **options: str) -> DataFrame:
     """Read the tree at `uri` (see `tree_uri`) with the session's `split_options`."""
     register(spark)
@@ -95,8 +107,7 @@ class TextRanges(DataSource):
 @dataclass
 class _Task(InputPartition):
     number: int
-    cost: int = 0
-    ranges: list[tuple[TextFile, int, int | None]] = field(default_factory=list)
+    ranges: list[ByteRange]
 
 
 @dataclass
@@ -108,18 +119,9 @@ class _Reader(DataSourceReader):
     def partitions(self) -> list[_Task]:
         """Cut the large files, unless they are compressed, and pack the small ones together."""
         tree, open_cost = FileTree(self.uri), self.sizes["open_cost_bytes"]
-        files, tasks = tree.files(), [_Task(0)]
+        files = tree.files()
         step = range_bytes(sum(file.file_bytes + open_cost for file in files), self.sizes)
-        for file in files:
-            is_cut = file.file_bytes > step and not tree.codec(file)
-            starts = range(0, file.file_bytes, step) if is_cut else [0]
-            for start, end in zip(starts, [*starts[1:], None]):
-                n_bytes = (end or file.file_bytes) - start
-                if tasks[-1].ranges and tasks[-1].cost + n_bytes > step:
-                    tasks.append(_Task(len(tasks)))
-                tasks[-1].ranges.append((file, start, end))
-                tasks[-1].cost += n_bytes + open_cost
-        return tasks
+        return [_Task(*task) for task in enumerate(pack(tree.ranges(files, step), step, open_cost))]
 
 
 class _LineReader(_Reader):

@@ -127,9 +127,16 @@ class BatchwiseJob(StreamJob):
         return self.table.read()
 
     def run(
-        self, stream: DataFrame, every: str | None = None, until: Callable[[], bool] = never
+        self,
+        stream: DataFrame,
+        every: str | None = None,
+        until: Callable[[], bool] = never,
+        poll: Callable[[], object] = never,
     ) -> None:
-        """As `StreamJob.run`, but stop between two batches as soon as `until()` is true."""
+        """As `StreamJob.run`, but stop between two batches as soon as `until()` is true.
+
+        With `every`, `poll` is called at that interval too, so that it can add to the stream.
+        """
         stop = _StopAtBoundary()
 
         def deliver(batch: DataFrame, batch_id: int) -> None:
@@ -139,7 +146,26 @@ class BatchwiseJob(StreamJob):
             if until():
                 stop.hold()
 
-        stop.supervise(self._start(stream.writeStream.foreachBatch(deliver), every), until)
+        attend = never if every is None else _paced(poll, _seconds(self.spark, every))
+        stop.supervise(self._start(stream.writeStream.foreachBatch(deliver), every), until, attend)
+
+
+def _seconds(spark: SparkSession, interval: str) -> float:
+    trigger = getattr(spark._jvm, "org.apache.spark.sql.streaming.Trigger")
+    return trigger.ProcessingTime(interval).intervalMs() / 1_000
+
+
+def _paced(action: Callable[[], object], seconds: float) -> Callable[[], None]:
+    """A function that runs `action` only if `seconds` have passed since it last ended."""
+    due = time.monotonic() + seconds
+
+    def run_if_due() -> None:
+        nonlocal due
+        if time.monotonic() >= due:
+            action()
+            due = time.monotonic() + seconds
+
+    return run_if_due
 
 
 class _StopAtBoundary:
@@ -154,11 +180,14 @@ class _StopAtBoundary:
         while self._query is None or self._query.isActive:
             time.sleep(_POLL_SECONDS)
 
-    def supervise(self, query: StreamingQuery, until: Callable[[], bool]) -> None:
+    def supervise(
+        self, query: StreamingQuery, until: Callable[[], bool], attend: Callable[[], object]
+    ) -> None:
         self._query = query
         idle_check = time.monotonic() + _IDLE_CHECK_SECONDS
         try:
             while not self._is_held.is_set() and not query.awaitTermination(_POLL_SECONDS):
+                attend()
                 if time.monotonic() > idle_check:
                     idle_check = time.monotonic() + _IDLE_CHECK_SECONDS
                     if not query.status["isDataAvailable"] and until():

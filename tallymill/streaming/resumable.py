@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.sources.text_folders import stream_lines
+from tallymill.sources.arrivals import UNFINISHED_NAMES, Arrivals
+from tallymill.sources.text_folders import can_read_ranges, stream_lines
 from tallymill.streaming.base import BatchwiseJob
 from tallymill.streaming.ledger import CountLedger
 
@@ -12,9 +13,10 @@ from tallymill.streaming.ledger import CountLedger
 class ResumableWordCount(BatchwiseJob):
     """Counts each file of a folder once, across any number of stops and failures.
 
-    Spark's checkpoint records which files belong to which batch, and the running total is
-    committed under that batch's number. Commands go through a journal in the same folder, so
-    `stop` and `offset` work from another process than the one that is counting.
+    Spark's checkpoint records which ranges of bytes belong to which batch (see `arrivals`), so a
+    count can stop inside a file. The running total is committed under the batch's number. Commands
+    go through a journal in the same folder, so `stop` and `offset` work from another process than
+    the one that is counting. On a store that Arrow can't open, Spark's own text stream steps in.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -27,15 +29,21 @@ class ResumableWordCount(BatchwiseJob):
         bytes_per_batch: int | None = None,
         every: str | None = None,
         max_batches: int | None = None,
+        unfinished: str = UNFINISHED_NAMES,
     ) -> None:
         """Begin counting `input_path`. It returns under the same conditions as `resume`."""
-        self.table.start(path=input_path, bytes_per_batch=bytes_per_batch)
-        self._count(every, max_batches)
+        source = {"path": input_path, "bytes_per_batch": bytes_per_batch}
+        if can_read_ranges(self.spark, input_path):
+            source["unfinished"] = unfinished
+        arrivals = self._arrivals(source)
+        self.table.start(**source)
+        self._count(source, arrivals, every, max_batches)
 
     def resume(self, every: str | None = None, max_batches: int | None = None) -> None:
         """Count on until stopped, `max_batches` are done or, without `every`, no input is left."""
         self.table.record("resume")
-        self._count(every, max_batches)
+        source = self.table.settings()
+        self._count(source, self._arrivals(source), every, max_batches)
 
     def stop(self) -> None:
         """Ask the running count to stop once its current batch is committed."""
@@ -48,13 +56,25 @@ class ResumableWordCount(BatchwiseJob):
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.count(batch, batch_id=batch_id)
 
-    def _count(self, every: str | None, max_batches: int | None) -> None:
-        source = self.table.settings()
+    def _arrivals(self, source: dict) -> Arrivals | None:
+        """None for a count on Spark's text stream, to which its checkpoint is tied for good."""
+        if "unfinished" not in source:
+            return None
+        limits = source["bytes_per_batch"], source["unfinished"]
+        return Arrivals(self.spark, source["path"], f"{self.path}/notices", *limits)
+
+    def _count(
+        self, source: dict, arrivals: Arrivals | None, every: str | None, max_batches: int | None
+    ) -> None:
         done_before = len(self.table.journal)
 
         def should_stop() -> bool:
             done = len(self.table.journal) - done_before
             return self.table.is_stopped() or (max_batches is not None and done >= max_batches)
 
-        lines = stream_lines(self.spark, source["path"], source["bytes_per_batch"])
-        self.run(lines, every, until=should_stop)
+        if arrivals is None:
+            lines = stream_lines(self.spark, source["path"], source["bytes_per_batch"])
+            self.run(lines, every, until=should_stop)
+        else:
+            arrivals.look()
+            self.run(arrivals.lines(), every, until=should_stop, poll=arrivals.look)

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tallymill.sources.arrivals import Arrivals
 from tallymill.sources.schemas import SCHEMAS
 
 _ARROW_TYPES = {
@@ -45,6 +46,16 @@ def deliver(folder, schema, rows):
     return str(folder)
 
 
+def arrived_lines(spark, folder, job_path, *options):
+    """Stream what is new in a folder, and return the lines of this call and all earlier ones."""
+    arrivals = Arrivals(spark, str(folder), f"{job_path}/notices", *options)
+    arrivals.look()
+    writer = arrivals.lines().writeStream.trigger(availableNow=True)
+    query = writer.start(f"{job_path}/lines", checkpointLocation=f"{job_path}/checkpoint")
+    query.awaitTermination()
+    return spark.read.schema("line_text string").parquet(f"{job_path}/lines")
+
+
 def forget_last_commit(job_path):
     """Leave a checkpoint as a crash would, just before Spark has committed its last batch."""
     commits = Path(job_path.removeprefix("file:"), "checkpoint/commits")

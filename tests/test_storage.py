@@ -16,7 +16,7 @@ from tallymill.sources.schemas import SCHEMAS
 from tallymill.sources.tables import read_table, table_path
 from tallymill.sources.text_folders import BYTE_ORDER_MARK, read_lines, stream_lines, write_texts
 from tests import by_hand
-from tests.helpers import assert_rows, frame, records
+from tests.helpers import arrived_lines, assert_rows, frame, records
 
 
 @pytest.mark.parametrize("texts_per_file", [1, 3, 1_000])
@@ -24,10 +24,9 @@ def test_texts_survive_the_trip_through_a_folder(spark, awkward_dir, tmp_path, t
     texts = [file.file_text for file in records(awkward_dir, "text_files")]
     rows = frame(spark, "text string", [(text,) for text in texts]).repartition(3)
     write_texts(rows, "text", f"{tmp_path}/batch", texts_per_file)
-    write_texts(rows, "text", f"{tmp_path}/stream", texts_per_file, streamed=True)
     expected = [(line,) for text in texts for line in by_hand.lines(text)]
     assert_rows(read_lines(spark, f"{tmp_path}/batch"), expected)
-    assert_rows(spark.read.text(f"{tmp_path}/stream"), expected)
+    assert_rows(arrived_lines(spark, f"{tmp_path}/batch", f"{tmp_path}/stream"), expected)
 
 
 def test_a_large_file_is_split_among_tasks_without_harm(spark, tmp_path, configure):
