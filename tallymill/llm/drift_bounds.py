@@ -4,6 +4,12 @@ By the triangle inequality it is at most the centroid's drift, but that takes a
 straight ahead of the move. A cluster's vectors lie in a sphere, and the worst of them lies in the
 plane through the sphere's centre and both ends of the move. So angles in that plane bound the
 approach, to less than the drift for a move past the cluster and below zero for one away from it.
+
+In many dimensions the sphere often holds the mover, and then angles prove nothing. But a vector is
+also known to be no nearer to the mover than its lower bound. By the law of cosines, its squared
+distance falls by twice the drift times its lead on the middle of the move, and the sphere bounds
+that lead. The vector thus loses less than the drift whenever the sphere ends, along the move, short
+of the lower bound.
 """
 
 from __future__ import annotations
@@ -20,23 +26,50 @@ class Drift(NamedTuple):
     """What one move of all centroids does to the bounds of each cluster's vectors.
 
     `own` is how far the cluster's centroid moved, `approach` the most that any other can have come
-    nearer to one of its vectors, and `clearance` half the way to the nearest other.
+    nearer to one of its vectors, and `clearance` half the way to the nearest other. A squared
+    distance to any other has fallen by at most `inner_loss` at the centre of the cluster's sphere,
+    and `outer_loss` on its surface.
     """
 
     own: np.ndarray
     approach: np.ndarray
     clearance: np.ndarray
+    radii: np.ndarray
+    inner_loss: np.ndarray
+    outer_loss: np.ndarray
 
     @classmethod
     def between(cls, old: np.ndarray, new: np.ndarray, radii: np.ndarray) -> Drift:
         """Each cluster's vectors must lie within its radius of its `old` centroid."""
         approach, clearance = np.full(len(old), -np.inf), np.full(len(old), np.inf)
+        losses = np.zeros((2, len(old)))
         for mover in range(len(old)):
             others = np.arange(len(old)) != mover
-            nearer = largest_approach(old - old[mover], radii, new[mover] - old[mover])
-            np.maximum(approach, nearer, out=approach, where=others)
+            centres, move = old - old[mover], new[mover] - old[mover]
+            np.maximum(approach, largest_approach(centres, radii, move), out=approach, where=others)
+            lost = largest_loss(centres, np.outer([0, 1], radii), move)
+            np.maximum(losses, lost, out=losses, where=others)
             np.minimum(clearance, _lengths(new - new[mover]) / 2, out=clearance, where=others)
-        return cls(_lengths(new - old) * (1 + SLACK), approach, clearance * (1 - SLACK))
+        own = _lengths(new - old) * (1 + SLACK)
+        return cls(own, approach, clearance * (1 - SLACK), radii, *losses)
+
+    def loosen(self, cluster: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """The lower bounds after the move, of vectors that had these bounds before it."""
+        radii = self.radii[cluster]
+        # A vector's own sphere has the radius `upper`. The worst loss over the movers is convex in
+        # the radius, so it stays below the chord from the inner loss to the outer.
+        outward = np.divide(upper, radii, out=np.ones(len(upper)), where=upper < radii)
+        loss = (1 - outward) * self.inner_loss[cluster] + outward * self.outer_loss[cluster]
+        squares = np.maximum(lower, 0) ** 2 * (1 - SLACK) - loss
+        return np.maximum(lower - self.approach[cluster], np.sqrt(np.maximum(squares, 0)))
+
+
+def largest_loss(centres: np.ndarray, radii: np.ndarray, move: np.ndarray) -> np.ndarray:
+    """For each sphere, a bound on |x| ** 2 - |x - move| ** 2 over its points x."""
+    centres, move = centres.astype(float), move.astype(float)
+    drift = _lengths(move)
+    radii = radii + SLACK * (radii + _lengths(centres) + drift)
+    return 2 * (centres @ move + radii * drift) - drift**2
 
 
 def largest_approach(centres: np.ndarray, radii: np.ndarray, move: np.ndarray) -> np.ndarray:

@@ -34,7 +34,7 @@ def reassign(
     Ties go to the smaller number. The arrays' type must hold every squared distance exactly.
     """
     cluster = before.cluster.copy()
-    upper, lower = before.upper + drift.own[cluster], before.lower - drift.approach[cluster]
+    upper, lower = before.upper + drift.own[cluster], drift.loosen(*before)
     safe_below = np.maximum(lower, drift.clearance[cluster])
     loose = np.flatnonzero(upper >= safe_below)
     upper[loose] = _roots(squared_distances(vectors[loose], centroids[cluster[loose]]), SLACK)

@@ -100,6 +100,40 @@ def test_no_point_of_a_sphere_is_approached_by_more_than_the_bound():
     assert min(shares) < 0 and np.mean(shares) < 0.5 and max(shares) < 1.0001
 
 
+def by_full_drift(drift):
+    """What the triangle inequality alone makes of a move."""
+    approach = np.array([np.delete(drift.own, n).max() for n in range(len(drift.own))])
+    everything = np.full(len(approach), 1e300)
+    return drift._replace(approach=approach, inner_loss=everything, outer_loss=everything)
+
+
+@pytest.mark.parametrize("dimensions", [1, 2, 5, 64])
+def test_no_loosened_bound_exceeds_the_true_distance(dimensions):
+    rng = np.random.default_rng(dimensions)
+    for _ in range(100):
+        vectors = np.floor(rng.normal(0, rng.choice([3, 300]), (300, dimensions)))
+        old = np.floor(vectors[:5] * rng.random())
+        new = old + np.floor(rng.normal(size=old.shape) * 10 ** rng.uniform(-1, 3, (5, 1)))
+        bounds, _ = reassign(vectors, Bounds.unknown(300), old, Drift.between(old, old, np.zeros(5)))
+        radii = np.array([bounds.upper[bounds.cluster == n].max(initial=0) for n in range(5)])
+        distances = np.linalg.norm(vectors[:, None] - new, axis=2)
+        distances[np.arange(300), bounds.cluster] = np.inf
+        assert (Drift.between(old, new, radii).loosen(*bounds) <= distances.min(axis=1)).all()
+
+
+def test_most_bounds_lose_less_than_the_drift_even_if_every_sphere_holds_every_centroid():
+    rng = np.random.default_rng(0)
+    old = np.floor(rng.normal(0, 60, (4, 64)))
+    vectors = np.floor(rng.normal(old[np.arange(2_000) % 4], 100))
+    bounds, _ = reassign(vectors, Bounds.unknown(2_000), old, Drift.between(old, old, np.zeros(4)))
+    radius = bounds.upper.max()
+    drift = Drift.between(old, old + np.floor(rng.normal(0, 5, old.shape)), np.full(4, radius))
+    assert np.linalg.norm(old[:, None] - old, axis=2).max() < radius
+    assert drift.approach == pytest.approx(by_full_drift(drift).approach)
+    gains = drift.loosen(*bounds) - by_full_drift(drift).loosen(*bounds)
+    assert gains.min() > -1e-9 and np.median(gains) > 1
+
+
 def test_geometry_leaves_fewer_vectors_in_doubt_than_the_full_drift():
     vectors = np.floor(1024 * np.random.default_rng(0).uniform(0, 9, (5_000, 2)))
     old = 1024.0 * np.array([(x, y) for x in (1.5, 4.5, 7.5) for y in (1.5, 4.5, 7.5)])
@@ -108,7 +142,7 @@ def test_geometry_leaves_fewer_vectors_in_doubt_than_the_full_drift():
     new = np.vstack([old[:-1], old[-1] + 900])
     drift = Drift.between(old, new, np.full(9, bounds.upper.max()))
     tight, few = reassign(vectors, bounds, new, drift)
-    loose, many = reassign(vectors, bounds, new, drift._replace(approach=drift.own[[-1] * 9]))
+    loose, many = reassign(vectors, bounds, new, by_full_drift(drift))
     assert np.array_equal(tight.cluster, loose.cluster) and len(few) < len(many) * 0.7
 
 
