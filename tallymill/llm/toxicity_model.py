@@ -7,12 +7,14 @@ of whole texts, and each text teaches through the window that it is judged by.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from tallymill.llm.arrays import Ragged
+from tallymill.llm.blame import marking_chances, suspects
 from tallymill.llm.blocks import block_bounds
 from tallymill.llm.descent import Adam, sigmoid
 from tallymill.llm.recurrent import Network, Pass
@@ -25,10 +27,12 @@ PASS_WINDOWS = 512
 # favour it by more than this many standard errors.
 FULL_LEANING = 4.0
 CHANCE_ERRORS = 2.5
+# A word has about 15 n-grams, and one that is fully to blame must still stand out in their mean.
+FULL_GRAM_BLAME = 30.0
 
 
 class Training(NamedTuple):
-    """The network's size, and how long and fast it learns."""
+    """The network's size, and how long and fast it learns. `vector_size` is at least 2."""
 
     max_words: int = 200_000
     vector_size: int = 4
@@ -125,32 +129,53 @@ def _move_vectors(
 def _initial_weights(
     texts: pa.Array, is_toxic: np.ndarray, plan: Training, rng: np.random.Generator
 ) -> Weights:
-    """The vectors start at zero, except that the first part says how much toxic texts favour one.
+    """The vectors start at zero, except for two parts that sum up the training labels.
 
-    A toxic text has a few telling words among hundreds. From random vectors, the network would
-    sooner learn the others by heart than find those.
+    The first says how much toxic texts favour a word or n-gram, and the second how far it accounts
+    for them (see `blame`). A toxic text has a few telling words among hundreds. From random
+    vectors, the network would sooner learn the others by heart than find those.
     """
     words, gram_counts = ([], []), np.zeros((2, 2**GRAM_BITS), np.int64)
     for label in (0, 1):
-        own = texts.filter(is_toxic == label)
-        for start, end in block_bounds(own):
-            reading = Reading.of(own[start:end])
-            distinct = reading.texts.distinct()
-            words[label].append(reading.hashes[distinct.values])
-            grams = reading.grams.take(distinct.values)
-            per_text = Ragged(grams.values, grams.bounds[distinct.bounds]).distinct()
-            gram_counts[label] += np.bincount(per_text.values, minlength=2**GRAM_BITS)
+        for own_words, own_grams in _distinct_features(texts.filter(is_toxic == label)):
+            words[label].append(own_words.values)
+            gram_counts[label] += np.bincount(own_grams.values, minlength=2**GRAM_BITS)
 
     hashes, n_texts = np.unique(np.concatenate(words[0] + words[1]), return_counts=True)
     n_toxic = np.bincount(np.searchsorted(hashes, np.concatenate(words[1])), minlength=len(hashes))
     commonest = np.sort(np.argsort(-n_texts, kind="stable")[: plan.max_words])
     known = commonest[n_texts[commonest] > 1]
-    word_vectors = np.zeros((plan.vector_size, len(known) + 1), np.float32)
-    gram_vectors = np.zeros((plan.vector_size, 2**GRAM_BITS), np.float32)
-    word_vectors[0, :-1] = _leaning(n_toxic[known], n_texts[known], is_toxic.mean())
-    gram_vectors[0] = _leaning(gram_counts[1], gram_counts.sum(axis=0), is_toxic.mean())
-    network = Network.drawn(2 * plan.vector_size, plan.n_units, rng)
-    return Weights(hashes[known], word_vectors, gram_vectors, network)
+    word_counts = np.pad([(n_texts - n_toxic)[known], n_toxic[known]], [(0, 0), (0, 1)])
+    weights = Weights(
+        hashes[known],
+        np.zeros((plan.vector_size, len(known) + 1), np.float32),
+        np.zeros((plan.vector_size, 2**GRAM_BITS), np.float32),
+        Network.drawn(2 * plan.vector_size, plan.n_units, rng),
+    )
+    word_facts = word_counts[1], word_counts.sum(axis=0), is_toxic.mean()
+    gram_facts = gram_counts[1], gram_counts.sum(axis=0), is_toxic.mean()
+    weights.word_vectors[0], weights.gram_vectors[0] = _leaning(*word_facts), _leaning(*gram_facts)
+
+    is_suspect_word, is_suspect_gram = suspects(*word_facts), suspects(*gram_facts)
+    suspect_words, suspect_grams = [], []
+    for own_words, own_grams in _distinct_features(texts.filter(is_toxic)):
+        entries = weights.entries(own_words.values)
+        suspect_words.append(own_words.holding(entries).where(is_suspect_word[entries]))
+        suspect_grams.append(own_grams.where(is_suspect_gram[own_grams.values]))
+    weights.word_vectors[1] = FULL_LEANING * marking_chances(suspect_words, word_facts[1])
+    # The n-grams of one stem share its blame, and the root keeps each share in sight.
+    weights.gram_vectors[1] = FULL_GRAM_BLAME * marking_chances(suspect_grams, gram_facts[1]) ** 0.5
+    return weights
+
+
+def _distinct_features(texts: pa.Array) -> Iterator[tuple[Ragged, Ragged]]:
+    """For each block, the hashes of each text's words and the buckets of its n-grams."""
+    for start, end in block_bounds(texts):
+        reading = Reading.of(texts[start:end])
+        words = reading.texts.distinct()
+        grams = reading.grams.take(words.values)
+        per_text = Ragged(grams.values, grams.bounds[words.bounds])
+        yield words.holding(reading.hashes[words.values]), per_text.distinct()
 
 
 def _leaning(n_toxic: np.ndarray, n_texts: np.ndarray, share: float) -> np.ndarray:

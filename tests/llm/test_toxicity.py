@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallymill.llm import queries
+from tallymill.llm import blame, queries
+from tallymill.llm.arrays import Ragged
 from tallymill.llm.recurrent import Network, Pass
 from tallymill.llm.toxicity import fit_toxicity_model, score_toxicity
 from tallymill.llm.toxicity_model import Training
@@ -97,6 +98,24 @@ def test_the_gradients_are_those_of_small_changes():
             assert gradient[place] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-6)
 
 
+def test_blame_equals_plain_rounds_and_clears_a_feature_that_only_keeps_company():
+    # Features 0 and 1 mark a text, 2 occurs only beside them, 3 is everywhere and 4 is too rare.
+    marked = [[0, 3]] * 9 + [[1, 3]] * 8 + [[0, 2, 3], [1, 2, 3]] * 3 + [[3, 4]] * 2 + [[]]
+    n_texts, chances = [12, 11, 6, 200, 2, 0], [blame.BACKGROUND] * 6
+    for _ in range(blame.N_ROUNDS):
+        credit = [0] * 6
+        for text in marked:
+            spared = math.exp(-blame.BACKGROUND) * math.prod(1 - chances[n] for n in text)
+            for n in text:
+                trust = max(1 - blame.CHANCE_TEXTS / sum(n in other for other in marked), 0)
+                credit[n] += trust * chances[n] / (1 - spared)
+        chances = [own / (n + blame.CHANCE_TEXTS) for own, n in zip(credit, n_texts)]
+    blocks = [Ragged.of_lists(pa.array(part)) for part in (marked[:11], marked[11:])]
+    found = blame.marking_chances(blocks, np.array(n_texts))
+    assert found == pytest.approx(chances)
+    assert min(found[:2]) > 0.6 and max(found[2:]) < 0.02
+
+
 def test_held_out_texts_are_told_apart(spark, model):
     seeds = range(1_000, 1_200)
     found = scores(spark, model, corpus(seeds))
