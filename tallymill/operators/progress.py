@@ -36,8 +36,9 @@ def running_progress(text_files: DataFrame, every: int = 100) -> DataFrame:
     from 0 to `last_idx`. Each file is shuffled as one row, which lists its lines' word counts.
     """
     counts = F.transform(split_lines(F.col("file_text")), word_count).alias("counts")
-    files = materialize(text_files.select("file_id", counts), "line-counts")
-    n_files, n_lines = files.agg(F.count("*"), sum_or_zero(F.size("counts"))).first()
+    files, n_files, n_lines = materialize_counted(
+        text_files.select("file_id", counts), "line-counts", n_lines=sum_or_zero(F.size("counts"))
+    )
     slices = Slices.sample(files, "file_id", n_rows=n_files)
     lines = slices.shuffle(files).select(
         "file_id", SLICE, F.posexplode("counts").alias("line_no", "n_words")
@@ -149,16 +150,22 @@ def totals_below(counted: DataFrame, requests: DataFrame, **limits: Column) -> D
     `counted` is a result of `line_counts`, `seq` identifies a request, and copies of either count
     once. Each limit adds a struct of `n_lines` and `total_words`. The limits are sorted in among
     the lines and read off the running totals, so the work is lines plus requests, and not their
-    product.
+    product. Files that no request names are dropped as they are read, if the names fit a broadcast.
     """
     probes = requests.select(
         "file_path",
         F.posexplode(F.array(*limits.values())).alias("probe_no", "limit"),
         "seq",
         F.struct(*requests.columns).alias("request"),
-    ).withColumn("line_no", F.col("limit") - 1)
-    rows = counted.unionByName(probes.drop("limit"), allowMissingColumns=True)
+    )
+    probes = probes.withColumn("line_no", F.col("limit") - 1).drop("limit")
+    rows = counted.unionByName(probes, allowMissingColumns=True)
+    # The cut points come from all files, which spares the sample's two jobs the join.
     slices = Slices.sample(rows, "line_no", "seq", "probe_no", key="file_path")
+    named = requests.select("file_path").distinct()
+    if measure(named).fits_broadcast:
+        wanted = counted.join(F.broadcast(named), "file_path", "left_semi")
+        rows = wanted.unionByName(probes, allowMissingColumns=True)
     totals = running(
         slices.distinct(rows),
         slices,
@@ -179,15 +186,9 @@ def start_offset() -> Column:
 
 
 def count_from_offsets(commands: DataFrame, line_tasks: DataFrame) -> DataFrame:
-    """Run each 'start' command as a count of its own, from its offset to the end of its file.
-
-    Files that no command names are dropped as they are read, if the names fit a broadcast.
-    """
+    """Run each 'start' command as a count of its own, from its offset to the end of its file."""
     starts = commands.where(F.col("op") == "start")
     jobs = starts.select("seq", "file_path", start_offset().alias("start_offset"))
-    named = starts.select("file_path").distinct()
-    if measure(named).fits_broadcast:
-        line_tasks = line_tasks.join(F.broadcast(named), "file_path", "left_semi")
     totals = totals_below(
         line_counts(line_tasks), jobs, skipped=F.col("start_offset"), whole=F.lit(END_OF_FILE)
     )

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.filesystem import OwnFolder
@@ -70,8 +70,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """`materialize`, with the number of rows, which is noted while they are written."""
-    written = Observation()
-    table = materialize(rows.observe(written, F.count("*").alias("n_rows")), label)
-    return table, written.get["n_rows"]
+def materialize_counted(rows: DataFrame, label: str, **aggregates: Column) -> tuple:
+    """`materialize`, with the number of rows and any aggregates, noted while they are written."""
+    written, aggregates = Observation(), {"n_rows": F.count("*"), **aggregates}
+    noted = rows.observe(written, *(value.alias(name) for name, value in aggregates.items()))
+    table, figures = materialize(noted, label), written.get
+    return table, *(figures[name] for name in aggregates)
