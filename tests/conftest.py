@@ -1,3 +1,4 @@
+import logging
 import os
 
 import pytest
@@ -35,6 +36,15 @@ def scratch_is_released():
         yield
 
 
+@pytest.fixture(autouse=True)
+def log_level_is_restored():
+    """The command line turns on progress messages, which later tests must not inherit."""
+    logger = logging.getLogger("tallymill")
+    level = logger.level
+    yield
+    logger.setLevel(level)
+
+
 @pytest.fixture(autouse=True)
 def small_slices(monkeypatch):
     """Cut even a few dozen rows, so that the tests take the same path as large tables."""

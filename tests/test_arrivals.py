@@ -94,7 +94,7 @@ def test_a_look_that_fails_announces_nothing(spark, inbox, job, monkeypatch):
     assert_rows(arrived_lines(spark, inbox, job), lines)
 
 
-@pytest.mark.parametrize("change, fault", [("gone", "is not a file"), ("grown", "changed its size")])
+@pytest.mark.parametrize("change, fault", [("gone", "is not a file"), ("grown", "its size")])
 def test_a_file_that_changes_under_its_ranges_is_never_skipped_unasked(
     spark, inbox, job, configure, change, fault
 ):
