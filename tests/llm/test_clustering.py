@@ -114,7 +114,8 @@ def test_no_loosened_bound_exceeds_the_true_distance(dimensions):
         vectors = np.floor(rng.normal(0, rng.choice([3, 300]), (300, dimensions)))
         old = np.floor(vectors[:5] * rng.random())
         new = old + np.floor(rng.normal(size=old.shape) * 10 ** rng.uniform(-1, 3, (5, 1)))
-        bounds, _ = reassign(vectors, Bounds.unknown(300), old, Drift.between(old, old, np.zeros(5)))
+        at_rest = Drift.between(old, old, np.zeros(5))
+        bounds, _ = reassign(vectors, Bounds.unknown(300), old, at_rest)
         radii = np.array([bounds.upper[bounds.cluster == n].max(initial=0) for n in range(5)])
         distances = np.linalg.norm(vectors[:, None] - new, axis=2)
         distances[np.arange(300), bounds.cluster] = np.inf
