@@ -1,16 +1,20 @@
 """Run a state machine for each key over an ordered stream, even if one key has most messages.
 
 `applyInPandasWithState` alone would hand all of a key's messages to one task. Here each batch is
-cut into spans of consecutive `seq` values, and goes through the three steps of a prefix scan:
+range-partitioned by key and `seq`, cut into spans of 2 ** SPAN_BITS messages, and goes through the
+three steps of a prefix scan:
 
 1. Each span sums up, for each of its keys, what the messages do to a machine.
 2. The key's machine, which lives in Spark's state store, leaps from summary to summary and notes
    the state in which it enters each span.
 3. Each span replays its messages from those states, and gives the output.
 
-Steps 1 and 3 run side by side, and a span has at most 2 ** SPAN_BITS messages. Batches must cover
-ascending ranges of `seq`, in any order within a batch. Copies count once, and a message that isn't
-newer than its key's last one is taken for a redelivery and skipped.
+Spans are cut by count, so a task holds an even share of the batch however the keys and `seq` values
+are spread, and step 2 gets at most one summary for each key plus one for each span. A span's
+messages travel to step 3 as one row of cargo, which passes step 2 untouched.
+
+Batches must cover ascending ranges of `seq`, in any order within a batch. Copies count once, and a
+message that isn't newer than its key's last one is taken for a redelivery and skipped.
 """
 
 from __future__ import annotations
@@ -28,8 +32,9 @@ from typing import ClassVar
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
@@ -40,8 +45,8 @@ log = logging.getLogger(__name__)
 
 SPAN_BITS = 16
 
-_SUMMARIES = "key bigint, span bigint, last_seq bigint, summary binary"
-_ENTRIES = "key bigint, span bigint, entry binary"
+# What passes between the steps. A span's cargo takes the span's number for its key.
+_PARCELS = "key bigint, span bigint, is_cargo boolean, content binary"
 
 
 class Machine(ABC):
@@ -80,50 +85,56 @@ class OrderedScan:
         A key's machine begins as `initial`. Its stored state is `last_seq`, followed by STATE.
         """
         kind, n_skipped = type(initial), self._n_skipped
-        summary_schema, output_schema = map(_arrow_schema, (_SUMMARIES, kind.OUTPUT))
+        parcel_schema, output_schema = map(_arrow_schema, (_PARCELS, kind.OUTPUT))
 
-        def summarise(span: pa.Table) -> pa.Table:
-            number = span["span"][0].as_py()
-            summaries = [
-                (key, number, own[-1][1], pickle.dumps(kind.summarise(own)))
-                for key, own in _by_key(span).items()
-            ]
-            return _table(summaries, summary_schema)
+        def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            first_span = TaskContext.get().partitionId() << 32
+            for span, by_key in enumerate(_spans(list(batches)), first_span):
+                parcels = [(span, span, True, pickle.dumps(by_key))] + [
+                    (key, span, False, pickle.dumps((own[-1][1], kind.summarise(own))))
+                    for key, own in by_key.items()
+                ]
+                yield from _table(parcels, parcel_schema).to_batches()
 
         def carry(
-            key: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState
+            _: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState
         ) -> Iterator[pd.DataFrame]:
             after, machine = -math.inf, replace(initial)
             if state.exists:
                 after, machine = state.get[0], kind(*state.get[1:])
-            entries = []
-            for _, span, last_seq, summary in sorted(r for f in frames for r in f.values.tolist()):
-                entries.append((*key, span, pickle.dumps((after, astuple(machine)))))
-                if last_seq > after:
-                    machine.leap(pickle.loads(summary), after)
-                    after = last_seq
-            state.update((after, *astuple(machine)))
-            yield pd.DataFrame(entries, columns=["key", "span", "entry"])
-
-        def replay(span: pa.Table, entries: pa.Table) -> pa.Table:
-            by_key, output = _by_key(span), []
-            for key, entry in zip(entries["key"].to_pylist(), entries["entry"].to_pylist()):
-                after, fields = pickle.loads(entry)
-                new = [message for message in by_key[key] if message[1] > after]
-                n_skipped.add(len(by_key[key]) - len(new))
+            arrived, parcels = (row for frame in frames for row in frame.values.tolist()), []
+            for key, span, is_cargo, content in sorted(arrived):
+                if not is_cargo:
+                    last_seq, summary = pickle.loads(content)
+                    content = pickle.dumps((after, astuple(machine)))
+                    if last_seq > after:
+                        machine.leap(summary, after)
+                        after = last_seq
+                        state.update((after, *astuple(machine)))
+                parcels.append((key, span, is_cargo, content))
+            yield pd.DataFrame(parcels, columns=parcel_schema.names)
+
+        def replay(span: pa.Table) -> pa.Table:
+            *entries, cargo = span.sort_by("is_cargo").to_pylist()
+            by_key, output = pickle.loads(cargo["content"]), []
+            for entry in entries:
+                own, (after, fields) = by_key[entry["key"]], pickle.loads(entry["content"])
+                new = [message for message in own if message[1] > after]
+                n_skipped.add(len(own) - len(new))
                 output += filter(None, map(kind(*fields).take, new))
             return _table(output, output_schema)
 
-        thinned = combine_copies(messages, "key", "seq")
-        spans = thinned.withColumn("span", F.shiftright("seq", SPAN_BITS)).groupBy("span")
-        entries = (
-            spans.applyInArrow(summarise, _SUMMARIES)
+        return (
+            combine_copies(messages, "key", "seq")
+            .repartitionByRange("key", "seq")
+            .mapInArrow(summarise, _PARCELS)
             .groupBy("key")
             .applyInPandasWithState(
-                carry, _ENTRIES, state_schema(kind), "append", GroupStateTimeout.NoTimeout
+                carry, _PARCELS, state_schema(kind), "append", GroupStateTimeout.NoTimeout
             )
+            .groupBy("span")
+            .applyInArrow(replay, kind.OUTPUT)
         )
-        return spans.cogroup(entries.groupBy("span")).applyInArrow(replay, kind.OUTPUT)
 
     def report_skipped(self) -> None:
         """Warn of the messages that were skipped since the last call."""
@@ -148,13 +159,20 @@ def unpack(packed: bytes) -> list[int]:
     return np.frombuffer(planes.T.tobytes(), "<i8").cumsum().tolist()
 
 
-def _by_key(span: pa.Table) -> dict[int, list[tuple]]:
-    """Each key's messages in order, without their copies."""
-    columns = span.drop_columns("span").sort_by("seq").to_pydict().values()
-    by_key = defaultdict(dict)
-    for message in zip(*columns):
-        by_key[message[0]][message[1]] = message
-    return {key: list(messages.values()) for key, messages in by_key.items()}
+def _spans(batches: Sequence[pa.RecordBatch]) -> Iterator[dict[int, list[tuple]]]:
+    """For each span of a task, each key's messages in order, without their copies."""
+    if not batches:
+        return
+    messages = pa.Table.from_batches(batches).combine_chunks()
+    order = pc.sort_indices(messages, [("key", "ascending"), ("seq", "ascending")]).to_numpy()
+    keys, seqs = (messages[name].to_numpy()[order] for name in ("key", "seq"))
+    copies = np.flatnonzero((keys[1:] == keys[:-1]) & (seqs[1:] == seqs[:-1]))
+    order = np.delete(order, copies)
+    for start in range(0, len(order), 2**SPAN_BITS):
+        span, by_key = messages.take(order[start : start + 2**SPAN_BITS]), defaultdict(list)
+        for message in zip(*span.to_pydict().values()):
+            by_key[message[0]].append(message)
+        yield by_key
 
 
 def _arrow_schema(columns: str) -> pa.Schema:

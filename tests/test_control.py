@@ -142,20 +142,40 @@ def test_packed_numbers_come_back(numbers):
     assert ordered_scan.unpack(ordered_scan.pack(numbers)) == numbers
 
 
-def test_a_busy_counter_sends_its_state_one_row_for_each_span(spark, folders, monkeypatch):
-    n_messages, queries = 3 * 2**ordered_scan.SPAN_BITS, []
+@pytest.mark.parametrize("gap", [1, 2**40])
+def test_a_busy_counter_sends_its_state_one_row_for_each_span(spark, folders, monkeypatch, gap):
+    n_messages, n_leaps = 3 * 2**ordered_scan.SPAN_BITS, spark.sparkContext.accumulator(0)
     op = "CASE WHEN id = 0 THEN 'start' WHEN id % 4 = 1 THEN 'get_offset' ELSE 'line' END AS op"
-    columns = "id AS seq", "0L AS counter_id", op, "70000L AS line_offset", "'a b' AS line_text"
-    spark.range(n_messages).selectExpr(*columns).write.parquet(folders[0])
-    start = LiveCounters._start
+    columns = "0L AS counter_id", op, "70000L AS line_offset", "'a b' AS line_text"
+    spark.range(n_messages).selectExpr(f"id * {gap} AS seq", *columns).write.parquet(folders[0])
+    start, leap, queries = LiveCounters._start, WordCounter.leap, []
+
+    class WatchedCounter(WordCounter):
+        def leap(self, *arguments):
+            n_leaps.add(1)
+            leap(self, *arguments)
+
+    def apply(scan, messages, _, apply=ordered_scan.OrderedScan.apply):
+        return apply(scan, messages, WatchedCounter())
+
+    monkeypatch.setattr(ordered_scan.OrderedScan, "apply", apply)
     monkeypatch.setattr(LiveCounters, "_start", lambda *a: queries.append(start(*a)) or queries[0])
     assert streams.control_counts(spark, *folders).count() == n_messages // 4
 
     n_lines = 3 * n_messages // 4 - 1
     totals = read_published(spark, f"{folders[1]}/result")
     assert_rows(totals, [(0, 0, "start", None, n_lines, 2 * (n_lines - 70_000))])
-    into_state = r"WithState.*\n.*Sort.*\n.*Exchange hashpartitioning\(key.*\n.*InArrow \[span"
+    assert n_leaps.value == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    into_state = r"WithState.*\n.*Sort.*\n.*Exchange hashpartitioning\(key.*\n.*InArrow summarise"
     assert re.search(into_state, plan_of(queries[0]))
+    assert spark.read.load(f"{folders[1]}/checkpoint", "statestore").count() == 1
+
+
+def test_counters_may_share_seq_values_that_span_all_64_bits(spark, folders):
+    ops = {-(2**63): "start", -1: "line", 2**53 + 1: "line", 2**63 - 1: "get_offset"}
+    messages = [(seq, None, n, op, "/a", n, "x y") for n in range(3) for seq, op in ops.items()]
+    deliver(folders[0], "count_inbox", messages * 2)
+    assert_rows(streams.control_counts(spark, *folders), replies(messages)[0])
 
 
 def test_no_line_keeps_its_text(spark, small_dir):
