@@ -6,9 +6,10 @@ over the texts with no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from tallymill.llm.recurrent import Network
 from tallymill.llm.toxicity_model import Judgement, Training, Weights, train
 from tallymill.workspace import scratch_scope
 
+_SPANS = "array<struct<start: bigint, end: bigint, score: double>>"
+
 
 class ToxicityModel(NamedTuple):
     """`toxic_share` is that of all labelled documents. Without both labels there are no weights."""
@@ -69,20 +72,54 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     if model.weights is None:
         return docs.withColumns({"score": F.lit(model.toxic_share), "passage": F.lit("")})
-    *vectors, network = model.weights
+
+    def describe(judged: Judgement, _: pa.Array) -> Columns:
+        worst, has_words = judged.worst_windows(), judged.reading.texts.sizes > 0
+        return _scores(judged)[worst] * has_words, judged.reading.passages(worst)
+
+    return _add_judgements(docs, model.weights, "score double, passage string", describe)
+
+
+def find_toxic_spans(docs: DataFrame, model: ToxicityModel, min_score: float = 0.5) -> DataFrame:
+    """Add `spans`: in order, all stretches of `text` whose windows score `min_score` or more.
+
+    Windows that share a word make one span, which gets their highest `score`. It runs from its
+    first word to its last, and is `text[start:end]` in code points. So a long text can be reviewed
+    or cut in just those places. A null or wordless text has no spans, and nor has any under a model
+    without weights. Repeated rows get the same spans, and an empty table stays empty.
+    """
+    if model.weights is None:
+        return docs.withColumn("spans", F.array().cast(_SPANS))
+
+    def describe(judged: Judgement, texts: pa.Array) -> Columns:
+        scores = _scores(judged)
+        starts, ends, windows = judged.reading.stretches(scores >= min_score, texts)
+        worst = np.maximum.reduceat(scores[windows.values], windows.firsts)
+        spans = pa.StructArray.from_arrays([starts.values, ends, worst], ["start", "end", "score"])
+        return [pa.ListArray.from_arrays(starts.bounds, spans)]
+
+    return _add_judgements(docs, model.weights, f"spans {_SPANS}", describe)
+
+
+def _add_judgements(
+    docs: DataFrame,
+    weights: Weights,
+    schema: str,
+    describe: Callable[[Judgement, pa.Array], Columns],
+) -> DataFrame:
+    *vectors, network = weights
     shared = docs.sparkSession.sparkContext.broadcast((vectors, tuple(network)))
 
     def compute(blocks: Iterator[pa.Array]) -> Iterator[Columns]:
-        weights = Weights(*shared.value[0], Network(*shared.value[1]))
-        for block in blocks:
-            judged = Judgement(weights, block)
-            worst = judged.worst_windows()
-            # Further digits would tell of the order in which single-precision products were added.
-            scores = sigmoid(judged.logits.values[worst].astype(float)).round(5)
-            has_words = judged.reading.texts.sizes > 0
-            yield scores * has_words, judged.reading.passages(worst)
-
-    return add_columns(docs, valid_text(), "score double, passage string", compute)
+        received = Weights(*shared.value[0], Network(*shared.value[1]))
+        return (describe(Judgement(received, block), block) for block in blocks)
+
+    return add_columns(docs, valid_text(), schema, compute)
+
+
+def _scores(judged: Judgement) -> np.ndarray:
+    # Further digits would tell of the order in which single-precision products were added.
+    return sigmoid(judged.logits.values.astype(float)).round(5)
 
 
 def _examples(docs: DataFrame, verdicts: DataFrame, n_each: int, bytes_each: int) -> pa.Table:

@@ -25,6 +25,14 @@ GRAM_BITS = 18
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
 
+class Stretches(NamedTuple):
+    """Runs of overlapping windows, whose `starts` and `ends` count their text's code points."""
+
+    starts: Ragged
+    ends: np.ndarray
+    windows: Ragged
+
+
 class Reading(NamedTuple):
     """`texts` lists each text's words by their place in `hashes` and in `grams`, their buckets."""
 
@@ -63,6 +71,23 @@ class Reading(NamedTuple):
             for first, last in zip(firsts, lasts)
         ]
 
+    def stretches(self, is_chosen: np.ndarray, texts: pa.Array) -> Stretches:
+        """Where in the `texts` that were read the chosen windows lie. One without words doesn't."""
+        firsts, (data, starts, ends, bounds) = self._first_words(), self.words
+        lasts = np.minimum(firsts.values + WINDOW_WORDS, firsts.per_value(bounds[1:])) - 1
+        is_chosen = is_chosen & (firsts.values <= lasts)
+        firsts, lasts = firsts.where(is_chosen), lasts[is_chosen]
+        opens = firsts.values > np.append(-1, lasts)[:-1]
+        firsts, lasts = firsts.where(opens), lasts[np.roll(opens, -1)]
+
+        # Lower case changes no text's number of code points, and in `data` a space follows each.
+        lengths = pc.utf8_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
+        origins = firsts.per_value(np.cumsum(lengths) - lengths)
+        edges = np.stack([starts[firsts.values], ends[lasts]])
+        edges -= origins + np.searchsorted(np.flatnonzero(data & 0xC0 == 0x80), edges)
+        windows = Ragged(np.flatnonzero(is_chosen), np.flatnonzero(np.append(opens, True)))
+        return Stretches(firsts.holding(edges[0]), edges[1], windows)
+
     def _first_words(self) -> Ragged:
         slack = np.maximum(self.texts.sizes - WINDOW_WORDS, 0)
         n_windows = -(-slack // STRIDE_WORDS) + 1

@@ -12,7 +12,7 @@ import pytest
 from tallymill.llm import blame, queries
 from tallymill.llm.arrays import Ragged
 from tallymill.llm.recurrent import Network, Pass
-from tallymill.llm.toxicity import fit_toxicity_model, score_toxicity
+from tallymill.llm.toxicity import find_toxic_spans, fit_toxicity_model, score_toxicity
 from tallymill.llm.toxicity_model import Training
 from tallymill.llm.word_windows import STRIDE_WORDS, WINDOW_WORDS, Reading
 from tests.helpers import frame, records
@@ -64,17 +64,35 @@ def plain_logit(network, vectors):
     return network.output @ np.average(states, axis=0, weights=weights) + network.output_bias[0]
 
 
-def plain_score(weights, text):
+def plain_windows(weights, text):
+    """Each window's start, end and score."""
+
     def vector(word):
         reading = Reading.of(pa.array([word]))
         own = weights.word_vectors[:, weights.entries(reading.hashes)[0]]
         return np.append(own, weights.gram_vectors[:, reading.grams.values].mean(axis=1))
 
-    vectors = list(map(vector, re.findall(r"[a-z0-9\x80-\U0010ffff]+", text.lower())))
+    words = list(re.finditer(r"[A-Za-z0-9\x80-\U0010ffff]+", text))
+    vectors = [vector(word[0]) for word in words]
     vectors += [0 * vectors[0]] * (WINDOW_WORDS - len(vectors))
     last = len(vectors) - WINDOW_WORDS
-    windows = (vectors[n : n + WINDOW_WORDS] for n in [*range(0, last, STRIDE_WORDS), last])
-    return 1 / (1 + math.exp(-max(plain_logit(weights.network, window) for window in windows)))
+    for n in [*range(0, last, STRIDE_WORDS), last]:
+        logit = plain_logit(weights.network, vectors[n : n + WINDOW_WORDS])
+        yield words[n].start(), words[: n + WINDOW_WORDS][-1].end(), 1 / (1 + math.exp(-logit))
+
+
+def plain_score(weights, text):
+    return max(score for *_, score in plain_windows(weights, text.lower()))
+
+
+def plain_spans(weights, text, min_score):
+    spans = []
+    for start, end, score in plain_windows(weights, text):
+        if score >= min_score and spans and start < spans[-1][1]:
+            spans[-1] = spans[-1][0], end, max(score, spans[-1][2])
+        elif score >= min_score:
+            spans.append((start, end, score))
+    return spans
 
 
 def test_scores_equal_those_of_reading_one_word_at_a_time(spark, model):
@@ -84,6 +102,29 @@ def test_scores_equal_those_of_reading_one_word_at_a_time(spark, model):
     assert scores(spark, model, texts) == pytest.approx(expected, abs=1e-4)
 
 
+@pytest.mark.parametrize("min_score, most_spans", [(0, 1), (0.5, 3), (1.1, 0)])
+def test_spans_equal_those_of_joining_one_window_at_a_time(spark, model, min_score, most_spans):
+    # In lower case, the first two of these letters take one byte more and one byte less.
+    filler = f"Ⱥ İ 😀 é, {prose(1, 90)}."
+    texts = [f" {filler} GROBNITZ! {filler} flurzhead {filler} snargwump\n", filler, "-grobnitz-"]
+    found = by_id(find_toxic_spans(documents(spark, [None, *texts]), model, min_score), "spans")
+    assert found[0] == [] and len(found[1]) == most_spans
+    for text, spans in zip(texts, found[1:]):
+        expected = plain_spans(model.weights, text, min_score)
+        assert list(map(tuple, spans)) == [pytest.approx(span, abs=1e-4) for span in expected]
+
+
+def test_spans_of_odd_rows(spark, model):
+    long = prose("long", 30_000)
+    docs = documents(spark, [*ODD_TEXTS, f"{long} grobnitz {long}"], None)
+    marked = find_toxic_spans(with_clashes(docs.union(docs), "spans"), model)
+    *clean, (span,), again = by_id(marked, "spans")
+    assert clean == [[]] * len(clean) and again == [span] and keeps_clashes(marked)
+    assert len(long) - 1_000 < span.start <= len(long) + 1 < span.end < len(long) + 1_000
+    assert find_toxic_spans(docs.limit(0), model).isEmpty()
+    assert not any(by_id(find_toxic_spans(docs, model._replace(weights=None)), "spans"))
+
+
 def test_the_gradients_are_those_of_small_changes():
     rng = np.random.default_rng(0)
     network = Network(*(rng.normal(size=part.shape) for part in Network.drawn(3, 2, rng)))
