@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -79,6 +80,7 @@ def cluster_vectors(
     n_rounds: int = 10,
     scale: int = 1024,
     seed: int = 0,
+    start: Sequence[Sequence[int]] | None = None,
 ) -> Clustering:
     """Cluster the rows (vec_id, embedding), with each component x taken as floor(`scale` * x).
 
@@ -86,6 +88,10 @@ def cluster_vectors(
     fewer if the vectors don't suffice. A round assigns each vector to the nearest centroid, on a
     tie the one with the smaller number, and moves each that has members to their mean, rounded
     down. A last pass assigns them once more. The result is that of measuring every distance.
+    Once a round moves no centroid, the others would only repeat it and are spared.
+
+    `start` takes the `centroids` of an earlier clustering in place of the drawn ones. That carries
+    it on for more rounds, or with `n_rounds` 0 sorts new vectors into its clusters.
 
     An embedding is left out if it is null, has another length than `dimensions`, or has a component
     that is null, not finite or beyond 64 bits once scaled. Every other row counts, even with a null
@@ -93,6 +99,8 @@ def cluster_vectors(
     """
     if min(dimensions, n_clusters, scale) < 1 or n_rounds < 0:
         raise ValueError("dimensions, n_clusters and scale must be positive, n_rounds at least 0")
+    if start is not None and list(map(len, start)) != [dimensions] * n_clusters:
+        raise ValueError(f"start must have {n_clusters} centroids of {dimensions} components")
     spark, embedding = vectors.sparkSession, F.col("embedding")
     extent = F.greatest(F.array_max(embedding), -F.array_min(embedding)).cast("double") * scale
     rows = vectors.select(embedding, F.col("vec_id").cast("bigint")).where(
@@ -100,12 +108,13 @@ def cluster_vectors(
         & ~F.exists(embedding, F.isnull)
         & (extent < float(_TOO_LARGE))
     )
-    draw = F.sha2(F.concat_ws(":", F.lit(seed), "vec_id"), 256)
-    starts = [row.embedding for row in rows.orderBy(draw, embedding).take(n_clusters)]
-    if not starts:
-        return Clustering(empty_source(spark, MEMBER_COLUMNS), [], [])
-    grid = _Grid(dimensions, scale, math.ceil(rows.agg(F.max(extent)).first()[0]))
-    means = centroids = grid.exact(grid.quantise(np.array(starts)))
+    given = [list(map(int, centroid)) for centroid in (() if start is None else start)]
+    reach = rows.agg(F.max(extent)).first()[0]
+    if reach is None:
+        return Clustering(empty_source(spark, MEMBER_COLUMNS), given, [])
+    grid = _Grid(dimensions, scale, max([math.ceil(reach), *map(abs, chain(*given))]))
+    first = np.array(given, object) if given else grid.quantise(_draw(rows, n_clusters, seed))
+    means = centroids = grid.exact(first)
 
     root, earlier = scratch_folder(spark, "clustering"), None
     radii, n_scanned = np.zeros(len(centroids)), []
@@ -122,12 +131,19 @@ def cluster_vectors(
         n_scanned.append(tallies[:, _N_SCANNED].sum())
         means, filled = centroids.copy(), np.flatnonzero(tallies[:, _N_MEMBERS])
         means[filled] = tallies[filled, _SUMS:] // tallies[filled, _N_MEMBERS, None]
+        if np.array_equal(means, centroids):
+            break
 
     final = [list(map(int, centroid)) for centroid in centroids]
     members = rows.join(F.broadcast(_describe(spark, final, tallies[:, _INERTIA])), "cluster")
     return Clustering(members.select(empty_source(spark, MEMBER_COLUMNS).columns), final, n_scanned)
 
 
+def _draw(rows: DataFrame, n_rows: int, seed: int) -> np.ndarray:
+    lot = F.sha2(F.concat_ws(":", F.lit(seed), "vec_id"), 256)
+    return np.array([row.embedding for row in rows.orderBy(lot, "embedding").take(n_rows)])
+
+
 def _assign(rows: DataFrame, grid: _Grid, centroids: np.ndarray, drift: Drift) -> DataFrame:
     """The rows of the next round, from the embeddings or from the vectors of the last."""
 

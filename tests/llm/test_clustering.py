@@ -21,7 +21,7 @@ def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def lloyd(rows, n_clusters, n_rounds, seed=0):
+def lloyd(rows, n_clusters, n_rounds, seed=0, start=None):
     def nearest(vector):
         squares = (sum((x - y) ** 2 for x, y in zip(vector, centroid)) for centroid in centroids)
         return min((square, number) for number, square in enumerate(squares))
@@ -31,7 +31,7 @@ def lloyd(rows, n_clusters, n_rounds, seed=0):
 
     vectors = [[math.floor(1024 * x) for x in embedding] for _, embedding in rows]
     draws = [sha256(f"{seed}" if vec_id is None else f"{seed}:{vec_id}") for vec_id, _ in rows]
-    centroids = [vector for _, vector in sorted(zip(draws, vectors))[:n_clusters]]
+    centroids = list(start or (vector for _, vector in sorted(zip(draws, vectors))[:n_clusters]))
     for _ in range(n_rounds):
         clusters = [nearest(vector)[1] for vector in vectors]
         for number in set(clusters):
@@ -60,6 +60,29 @@ def test_the_bounds_spare_most_distances_and_change_nothing(spark, monkeypatch):
     assert clustering.n_scanned[-1] < 0.2 * len(rows) < clustering.n_scanned[0]
 
 
+def test_rounds_that_would_move_nothing_are_spared(spark):
+    rows = blobs(60, 2, 0.01)
+    clustering = cluster_vectors(spark.createDataFrame(rows, VECTORS).coalesce(2), 2, 3, 50)
+    assert_rows(clustering.members, lloyd(rows, 3, 50))
+    assert len(clustering.n_scanned) < 8
+
+
+def test_earlier_centroids_can_be_carried_on_or_applied_to_new_vectors(spark):
+    rows, small = blobs(300, 3, 2), [(n, [n / 1024, 0.0, -n / 1024]) for n in range(9)]
+    vectors = spark.createDataFrame(rows, VECTORS).coalesce(2)
+    start = cluster_vectors(vectors, 3, 5, 1).centroids
+    assert_rows(cluster_vectors(vectors, 3, 5, 2, start=start).members, lloyd(rows, 5, 3))
+
+    # These centroids lie so far beyond the vectors that doubles can't tell their distances apart.
+    for given in (start, [[2**30, 1, 0], [2**30, 0, 0]]):
+        new = cluster_vectors(spark.createDataFrame(small, VECTORS), 3, len(given), 0, start=given)
+        assert_rows(new.members, lloyd(small, len(given), 0, start=given))
+        assert new.centroids == given
+    assert cluster_vectors(vectors.limit(0), 3, 5, start=start).centroids == start
+    with pytest.raises(ValueError, match="4 centroids of 3"):
+        cluster_vectors(vectors, 3, 4, start=start)
+
+
 def test_ties_copies_and_clusters_that_stay_empty(spark):
     rng = random.Random(1)
     rows = [(n, [rng.randint(-3, 3) / 1024 for _ in range(2)]) for n in range(200)]
