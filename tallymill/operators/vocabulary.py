@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.text import line_tokens, text_tokens
-from tallymill.operators.slicing import Slices
+from tallymill.functions.text import line_tokens, text_tokens, word_count
+from tallymill.operators.word_counts import sum_or_zero
+from tallymill.workspace import materialize_counted
+
+# A task ranks about this many bytes of (file, token) rows, however large the input is.
+TASK_BYTES = 64 * 2**20
+PIECES_PER_TASK = 4
+ROW_OVERHEAD_BYTES = 48
 
 
 def token_frequencies(text_files: DataFrame) -> DataFrame:
@@ -35,18 +43,57 @@ def explode_tokens(lines: DataFrame) -> DataFrame:
 def top_tokens(line_tasks: DataFrame, n: int = 10) -> DataFrame:
     """Each file's `n` most frequent tokens by `token_rank`, with ties in code point order.
 
-    An ordinary file is shuffled once, and ranked where it lands. A large file is counted by
-    (file, token), which spreads it over all tasks, and each passes on only its own `n` best.
+    Counts take many times the memory of the shuffled text by which Spark would size its tasks, so
+    the files are measured first and the number of tasks follows their tokens. An ordinary file is
+    shuffled once, and ranked where it lands. A large file is counted in pieces, whose counts are
+    added up by (file, token) in many tasks, and each passes on only its own `n` best.
     """
     lines = line_tasks.select("file_path", "line_no", "line_text")
-    is_large = Slices.sample(lines, "line_no", key="file_path").is_cut
-    ordinary = lines.where(~is_large).repartition("file_path")
-    return _rank_tokens(ordinary, n).unionByName(_rank_tokens(lines.where(is_large), n))
+    sizes = lines.groupBy(F.col("file_path").alias("_path")).agg(F.sum(_bytes()).alias("_bytes"))
+    sizes, _, all_bytes = materialize_counted(sizes, "file-sizes", total=sum_or_zero("_bytes"))
+    piece_bytes = all_bytes // (PIECES_PER_TASK * _task_count(lines, all_bytes)) + 1
+    # There are fewer large files than pieces, of which each task has only a few.
+    large_files = sizes.where(F.col("_bytes") > piece_bytes)
+    large_bytes = large_files.select(sum_or_zero("_bytes")).first()[0]
+    sized = lines.join(F.broadcast(large_files), F.equal_null("file_path", "_path"), "left")
+
+    ordinary = sized.where(F.isnull("_bytes")).select(*lines.columns)
+    piece = F.pmod(F.xxhash64("line_no"), F.ceil(F.col("_bytes") / piece_bytes))
+    large = sized.where(F.isnotnull("_bytes")).select(*lines.columns, piece.alias("_piece"))
+    whole = _count_tokens(ordinary, _task_count(lines, all_bytes - large_bytes), "file_path")
+    pieced = _count_in_pieces(large, _task_count(lines, large_bytes))
+    return _rank_tokens(whole, n).unionByName(_rank_tokens(pieced, n))
+
+
+def _bytes() -> Column:
+    """About how much room a line takes, with one row for itself and one for each token."""
+    text = F.coalesce("line_text", F.lit(""))
+    row_bytes = F.coalesce(F.octet_length("file_path"), F.lit(0)) + ROW_OVERHEAD_BYTES
+    return F.octet_length(text) + (word_count(text) + 1) * row_bytes
+
+
+def _task_count(lines: DataFrame, n_bytes: int) -> int:
+    return max(math.ceil(n_bytes / TASK_BYTES), lines.sparkSession.sparkContext.defaultParallelism)
+
+
+def _count_tokens(lines: DataFrame, n_tasks: int, *by: str) -> DataFrame:
+    tokens = explode_tokens(lines.repartition(n_tasks, *by).distinct())
+    return tokens.groupBy(*by, "token").agg(F.count("*").alias("n_occurrences"))
+
+
+def _count_in_pieces(lines: DataFrame, n_tasks: int) -> DataFrame:
+    # The copies that each reading task finds are dropped first, so a flood of them never gathers.
+    read = lines.withColumn("_reader", F.spark_partition_id())
+    thinned = read.repartition(n_tasks, "file_path", "line_no", "_reader").distinct()
+    return (
+        _count_tokens(thinned.drop("_reader"), n_tasks, "file_path", "_piece")
+        .repartition(n_tasks, "file_path", "token")
+        .groupBy("file_path", "token")
+        .agg(sum_or_zero("n_occurrences").alias("n_occurrences"))
+    )
 
 
-def _rank_tokens(lines: DataFrame, n: int) -> DataFrame:
-    tokens = explode_tokens(lines.distinct())
-    counts = tokens.groupBy("file_path", "token").agg(F.count("*").alias("n_occurrences"))
+def _rank_tokens(counts: DataFrame, n: int) -> DataFrame:
     by_frequency = Window.partitionBy("file_path").orderBy(F.desc("n_occurrences"), "token")
     best = counts.withColumn("rank", F.row_number().over(by_frequency)).where(F.col("rank") <= n)
     token_rank = F.col("rank").cast("bigint").alias("token_rank")
