@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -12,8 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import IntegralType
 
-# A key's numbers are remembered in blocks of 2 ** BLOCK_BITS, which go to different tasks.
-BLOCK_BITS = 20
+# A key's numbers are remembered in blocks of 2 ** BLOCK_BITS, which go to different tasks. Spark
+# sends an entry of the state to Python again with each Arrow batch, so a block fills only a few.
+BLOCK_BITS = 16
+# A call to Python takes milliseconds, so the keys share this many calls and entries of the state.
+# Like BLOCK_BITS, it must stay the same for as long as a checkpoint is in use.
+KEY_BUCKETS = 4_096
 
 
 def first_deliveries(stream: DataFrame, *identity: str) -> DataFrame:
@@ -25,21 +30,33 @@ def first_by_number(stream: DataFrame, key: str, number: str) -> DataFrame:
     """The other columns of the first row with each `key` and integer `number`, which isn't null.
 
     It suits numbers that fill up without gaps in the end, in whatever order they come. The state
-    holds only the edges of a block's runs of numbers, so a complete block takes two integers.
+    holds only the edges of a block's runs of numbers, so a complete block takes two integers. One
+    entry has the edges of all keys of a hash bucket, one key after the other.
     """
+    block_size = 2**BLOCK_BITS
+    # The keys' blocks are laid out on one axis, with a gap so that no run reaches into the next.
+    stride = block_size + 1
 
     def keep_new(
         _: tuple, frames: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        edges = np.array(state.get[0] if state.exists else [], np.int32)
-        for frame in frames:
-            places, rows = np.unique(frame["_place"].to_numpy(), return_index=True)
+        keys, n_edges, edges = state.get if state.exists else ([], [], [])
+        slots = {known: slot for slot, known in enumerate(keys)}
+        edges = np.repeat(np.arange(len(keys)) * stride, n_edges) + np.array(edges, np.int64)
+        for first in filter(len, frames):
+            # Taking as many rows at once as there are edges keeps the merging from going quadratic.
+            further = list(islice(frames, len(edges) // len(first)))
+            frame = pd.concat([first, *further]) if further else first
+            own_slots = np.array([slots.setdefault(own, len(slots)) for own in frame[key].tolist()])
+            places = own_slots * stride + frame["_place"].to_numpy()
+            places, rows = np.unique(places, return_index=True)
             is_new = np.searchsorted(edges, places, side="right") % 2 == 0
             # An edge that two neighbouring runs share cancels out.
             own_edges = np.setxor1d(places[is_new], places[is_new] + 1, assume_unique=True)
             edges = np.setxor1d(edges, own_edges, assume_unique=True)
             yield pd.DataFrame({name: frame[name].to_numpy()[rows[is_new]] for name in names})
-        state.update((edges.tolist(),))
+        owners, edges = np.divmod(edges, stride)
+        state.update((list(slots), np.bincount(owners).tolist(), edges.tolist()))
 
     fields = stream.drop(key, number).schema
     names = fields.names
@@ -51,17 +68,19 @@ def first_by_number(stream: DataFrame, key: str, number: str) -> DataFrame:
         for field in fields
     ]
     placed = stream.select(
-        key,
+        F.col(key).cast("string"),
         F.shiftright(number, BLOCK_BITS).alias("_block"),
-        F.pmod(number, F.lit(2**BLOCK_BITS)).cast("int").alias("_place"),
+        F.coalesce(F.pmod(number, F.lit(block_size)), F.lit(0)).cast("int").alias("_place"),
         *carried,
     )
     schema = placed.select(names).schema
+    state_schema = "keys array<string>, n_edges array<int>, edges array<int>"
     return (
         combine_copies(placed, key, "_block", "_place")
-        .groupBy(key, "_block")
+        .withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)))
+        .groupBy("_bucket", "_block")
         .applyInPandasWithState(
-            keep_new, schema, "edges array<int>", "append", GroupStateTimeout.NoTimeout
+            keep_new, schema, state_schema, "append", GroupStateTimeout.NoTimeout
         )
         .select(*(F.col(field.name).cast(field.dataType) for field in fields))
     )
