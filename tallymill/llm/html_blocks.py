Read web pages with one pattern match for each tag

Symptom: HTML extraction (main_texts) took 540 CPU seconds a GB, 485 of them in the Python workers.
Evidence: A profile put over half of a page's time in reading it: html.parser matches each start tag several times, counts lines and splits all attributes, and every attributed element was searched for class words.
Fix: One match finds the next text and tag, and the standard parser takes over at malformed markup. Attributes, class words and white space are worked on only where they can matter. The texts are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 421 -> 273 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 33 -> 13 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1923 -> 1080 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 120 -> 70 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 237 -> 249 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from html.parser import HTMLParser
+from collections import defaultdict
+from collections.abc import Iterable
 from typing import NamedTuple
 
+from tallymill.llm.html_tags import PageParser
+
 # Element names of the HTML standard, by the part that they play here.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
@@ -23,14 +25,17 @@ _UNSEEN_TAGS = frozenset(
 )
 # A start tag ends these elements, if they are the innermost open blocks.
 _IMPLIED_ENDS = {
-    "li": {"li"},
-    "dd": {"dd", "dt"},
-    "dt": {"dd", "dt"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
+    **{tag: {"p"} for tag in _BLOCK_TAGS},
+    "li": {"p", "li"},
+    "dd": {"p", "dd", "dt"},
+    "dt": {"p", "dd", "dt"},
+    "td": {"p", "td", "th"},
+    "th": {"p", "td", "th"},
+    "tr": {"p", "td", "th", "tr"},
 }
 _EMPHASIS_TAGS = ("b", "cite", "strong")
+# The attributes that can name or hide an element.
+_TELLING_ATTRIBUTES = frozenset("aria-hidden class hidden id role style".split())
 
 # Words in a class, id or role that are customary for each kind of thing around an article.
 FURNITURE_WORDS = {
@@ -71,12 +76,14 @@ class Element:
         class_words: frozenset[str] = frozenset(),
         id_words: frozenset[str] = frozenset(),
     ) -> None:
-        self.tag, self.parent, self.names = tag, parent, class_words | id_words
+        self.tag, self.parent = tag, parent
+        self.names = class_words | id_words if id_words else class_words
         self.depth = parent.depth + 1 if parent else 0
-        n_telling = len(id_words & _ALL_FURNITURE_WORDS)
-        has_other_words = bool(id_words - _ALL_FURNITURE_WORDS - WRAPPER_WORDS)
-        by_id_alone = class_words.isdisjoint(_ALL_FURNITURE_WORDS)
-        self.is_named_in_passing = n_telling > 0 and has_other_words and by_id_alone
+        self.is_named_in_passing = (
+            not id_words.isdisjoint(_ALL_FURNITURE_WORDS)
+            and bool(id_words - _ALL_FURNITURE_WORDS - WRAPPER_WORDS)
+            and class_words.isdisjoint(_ALL_FURNITURE_WORDS)
+        )
 
 
 class Block(NamedTuple):
@@ -94,8 +101,7 @@ def read_blocks(html: str | None) -> list[Block]:
     Named anchors, and a heading's link within the page, don't count as links.
     """
     reader = _BlockReader()
-    reader.feed(_defuse(html or ""))
-    reader.close()
+    reader.read(_defuse(html or ""))
     reader.end_block()
     return reader.blocks
 
@@ -112,29 +118,33 @@ def _defuse(html: str) -> str:
     return html.replace("<![", "<! [") + "<!-- -->"
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader(PageParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
         # For each open tag: its name, the innermost block-level element, and whether it is unseen.
         self._open = [("", Element("", None), False)]
-        self._n_open = Counter()
+        self._n_open = defaultdict(int)
         self._parts: list[str] = []
         self._link_chars = 0
         self._anchor_is_link = self._is_emphasised = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCK_TAGS:
+    def handle_starttag(self, tag: str, attrs: Iterable[tuple[str, str | None]]) -> None:
+        if is_block := tag in _BLOCK_TAGS:
             self._make_way_for(tag)
         if tag in _VOID_TAGS:
-            self.handle_data(" " if tag == "br" else "")
+            if tag == "br":
+                self.handle_data(" ")
             return
         _, element, is_unseen = self._open[-1]
-        names, is_hidden = _read_attributes(tag, dict(attrs))
+        attributes = dict(attrs) if attrs else {}
+        names, is_hidden = _read_attributes(tag, attributes) if attributes else ((), False)
         if tag == "a":
-            self._anchor_is_link = _is_link(dict(attrs).get("href"), element)
-        stands_alone = not self._parts and element.tag not in PROSE_TAGS
-        if tag in _BLOCK_TAGS or stands_alone and any(own & _ALL_FURNITURE_WORDS for own in names):
+            self._anchor_is_link = _is_link(attributes.get("href"), element)
+        if names and not is_block:
+            stands_alone = not self._parts and element.tag not in PROSE_TAGS
+            is_block = stands_alone and any(own & _ALL_FURNITURE_WORDS for own in names)
+        if is_block:
             element = Element(tag, element, *names)
         self._open.append((tag, element, is_unseen or is_hidden or tag in _UNSEEN_TAGS))
         self._n_open[tag] += 1
@@ -162,14 +172,17 @@ class _BlockReader(HTMLParser):
 
     def end_block(self) -> None:
         if self._parts:
-            text = " ".join("".join(self._parts).split())
+            text = "".join(self._parts).strip()
+            # The space is the only white space that is printable.
+            if not text.isprintable() or "  " in text:
+                text = " ".join(text.split())
             link_share = min(1, self._link_chars / len(text))
             self.blocks.append(Block(text, link_share, self._is_emphasised, self._open[-1][1]))
             self._parts, self._link_chars = [], 0
 
     def _make_way_for(self, tag: str) -> None:
         """End the block, and the elements whose end tag may be left out before `tag`."""
-        ended = {"p", *_IMPLIED_ENDS.get(tag, ())}
+        ended = _IMPLIED_ENDS[tag]
         while self._open[-1][0] in ended:
             self.handle_endtag(self._open[-1][0])
         if not self._open[-1][2]:
@@ -186,17 +199,19 @@ def _read_attributes(
     tag: str, attributes: dict[str, str | None]
 ) -> tuple[list[frozenset[str]], bool]:
     """The words of an element's class and role, those of its id, and whether it is hidden."""
-
-    def words(*names: str) -> frozenset[str]:
-        named = _DESCRIPTIONS.sub("", " ".join(attributes.get(name) or "" for name in names))
-        return frozenset(map(str.lower, _NAME_WORDS.findall(named)))
-
-    if tag in ("html", "body") or not attributes:
+    if tag in ("html", "body") or _TELLING_ATTRIBUTES.isdisjoint(attributes):
         return [], False
     is_hidden = (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     )
+    class_words = _words(f"{attributes.get('class') or ''} {attributes.get('role') or ''}")
     # A heading's id only repeats its text.
-    return [words("class", "role"), words() if tag in HEADINGS else words("id")], is_hidden
+    return [class_words, _words(None if tag in HEADINGS else attributes.get("id"))], is_hidden
+
+
+def _words(names: str | None) -> frozenset[str]:
+    if not names:
+        return frozenset()
+    return frozenset(map(str.lower, _NAME_WORDS.findall(_DESCRIPTIONS.sub("", names))))
