Compute block features by column, a few pages at a time

Symptom: HTML extraction (main_texts) still took 406 CPU seconds a GB, 361 of them in the Python workers.
Evidence: A profile put about half of a page's time in its features: an object for each element, a tuple of 54 values for each block, and the conversion of those tuples to an array.
Fix: Each feature is one NumPy expression over a bundle of pages with at most 2,500 tags, or over one larger page, whole. describe now returns an array, with the same numbers as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 421 -> 273 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 33 -> 13 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1923 -> 1080 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 120 -> 70 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 237 -> 249 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -25,6 +25,8 @@ from tallymill.llm.perceptron import Perceptron, fit_perceptron
 # The cost, in log-odds, of parting two neighbouring blocks of the same element.
 SMOOTHNESS = 2.0
 MAX_TREE_DISTANCE = 8
+# Small pages are described together, as many as have this number of tags between them.
+BUNDLE_TAGS = 2_500
 
 _CAPACITY_UNITS = 100
 
@@ -40,9 +42,9 @@ def fit_block_classifier(examples: DataFrame, max_blocks: int = 100_000) -> Perc
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             features, labels = [], []
-            for html, main_text in zip(*batch.to_pydict().values()):
-                blocks, main_text = read_blocks(html), f" {' '.join((main_text or '').split())} "
-                features += [row.tobytes() for row in np.array(describe(blocks), np.float16)]
+            for (blocks, rows), main_text in zip(_described(batch["html"]), batch["main_text"]):
+                main_text = f" {' '.join((main_text.as_py() or '').split())} "
+                features += [row.tobytes() for row in rows.astype(np.float16)]
                 labels += [f" {block.text} " in main_text for block in blocks]
             yield features, labels
 
@@ -64,15 +66,39 @@ def extract_main_text(pages: DataFrame, classifier: Perceptron) -> DataFrame:
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[Columns]:
         for batch in batches:
-            yield list(zip(*(_extract(html, classifier) for html in batch.to_pylist())))
+            yield list(zip(*(_extract(*page, classifier) for page in _described(batch))))
 
     schema = "text string, n_blocks int, n_content_blocks int"
     return add_columns(pages, valid_text("html"), schema, compute)
 
 
-def _extract(html: str | None, classifier: Perceptron) -> tuple[str, int, int]:
-    blocks = read_blocks(html)
-    log_odds = classifier.log_odds(np.array(describe(blocks), float).reshape(-1, N_FEATURES))
+def _described(pages: pa.Array) -> Iterator[tuple[list[Block], np.ndarray]]:
+    """The blocks of each page, with their features."""
+    for bundle in _bundles(pages):
+        features, start = describe([block for blocks in bundle for block in blocks]), 0
+        for blocks in bundle:
+            yield blocks, features[start : start + len(blocks)]
+            start += len(blocks)
+
+
+def _bundles(pages: pa.Array) -> Iterator[list[list[Block]]]:
+    """The blocks of a few pages at a time. A page of more than BUNDLE_TAGS comes alone, whole."""
+    bundle, n_tags = [], 0
+    for page in pages:
+        html = page.as_py() or ""
+        n_more = 1 + html.count("<")
+        if bundle and n_tags + n_more > BUNDLE_TAGS:
+            yield bundle
+            bundle, n_tags = [], 0
+        bundle.append(read_blocks(html))
+        n_tags += n_more
+    yield bundle
+
+
+def _extract(
+    blocks: Sequence[Block], features: np.ndarray, classifier: Perceptron
+) -> tuple[str, int, int]:
+    log_odds = classifier.log_odds(features)
     preferences = (_CAPACITY_UNITS * log_odds).round().astype(int).tolist()
     is_content = source_side(preferences, _smoothness_edges(blocks))
     content = [block.text for block, is_kept in zip(blocks, is_content) if is_kept]

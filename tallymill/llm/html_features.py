@@ -8,7 +8,10 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import compress
+
+import numpy as np
 
 from tallymill.llm.html_blocks import (
     FURNITURE_TAGS,
@@ -18,8 +21,8 @@ from tallymill.llm.html_blocks import (
     STORY_WORDS,
     WRAPPER_WORDS,
     Block,
-    Element,
 )
+from tallymill.llm.html_outline import Outline
 
 N_FEATURES = 54
 
@@ -32,164 +35,165 @@ DENSITY_FACTOR = 3
 _SENTENCE_ENDS = tuple(".!?。！？")
 
 
-class _Part:
-    """An element with what is inside it, and with what it inherits from those around it."""
-
-    n_blocks = n_plain = n_own = density = 0
-    has_title = has_landmark = False
-    opening: Block | None = None
-
-    def __init__(self, element: Element, parent: _Part | None) -> None:
-        tag, names, outer = element.tag, element.names, parent or _Nothing
-        self.element, self.parent = element, parent
-        self.in_article = outer.in_article or tag == "article"
-        self.in_main = outer.in_main or tag == "main" or names == {"main"}
-        self.in_furniture = outer.in_furniture or tag in FURNITURE_TAGS
-        self.in_story_name = outer.in_story_name or not names.isdisjoint(STORY_WORDS)
-        self.hints = (
-            tag in FURNITURE_TAGS,
-            tag == "header" or "header" in names,
-            tag == "form",
-            tag == "article" and outer.in_article,
-            *[not names.isdisjoint(words) for words in FURNITURE_WORDS.values()],
-        )
+class _Texts:
+    """What each block tells by itself."""
+
+    def __init__(self, blocks: Sequence[Block]) -> None:
+        self.n_chars = np.array([len(block.text) for block in blocks])
+        self.link_share = np.array([block.link_share for block in blocks], float)
+        self.is_emphasised = np.array([block.is_emphasised for block in blocks])
+        self.ends_sentence = np.array([block.text.endswith(_SENTENCE_ENDS) for block in blocks])
+        self.is_short = (self.n_chars <= BYLINE_CHARS) & ~self.ends_sentence
+        self.announces_comments = np.zeros(len(blocks), bool)
+        self.announces_comments[self.is_short] = [
+            not FURNITURE_WORDS["comments"].isdisjoint(block.text.lower().split())
+            for block in compress(blocks, self.is_short)
+        ]
+
+
+class _Parts(Outline):
+    """Each element with what is inside it, and with what it inherits from those around it."""
+
+    def __init__(self, blocks: Sequence[Block]) -> None:
+        super().__init__(blocks)
+        tagged, named, inherited = self.tagged, self.named, self.inherited
+        self.in_article = inherited(tagged("article"))
+        self.in_main = inherited(tagged("main") | named(lambda names: names == {"main"}))
+        self.in_furniture = inherited(tagged(*FURNITURE_TAGS))
+        self.has_story_name = named(STORY_WORDS.intersection)
+        self.in_story_name = inherited(self.has_story_name)
+        self.is_named_in_passing = np.array([each.is_named_in_passing for each in self.elements])
+        self.hints = [
+            tagged(*FURNITURE_TAGS),
+            tagged("header") | named(lambda names: "header" in names),
+            tagged("form"),
+            tagged("article") & self.in_article[self.parent],
+            *[named(words.intersection) for words in FURNITURE_WORDS.values()],
+        ]
         # A region is the page, or an element with a hint, without the regions inside it.
-        self.region = parent.region if parent and not any(self.hints) else self
-
-    def settle(self, n_twins: int) -> None:
-        """Note what can only be known once everything inside it has been added up."""
-        outer, opening = self.parent or _Nothing, self.opening
-        is_group = self.n_blocks > 1 and self.n_blocks != outer.n_blocks
-        self.is_headed = opening.element.tag in HEADINGS
-        is_short = len(opening.text) <= BYLINE_CHARS and not opening.text.endswith(_SENTENCE_ENDS)
-        self.is_bylined = self.n_blocks > 1 and is_short and not self.is_headed
-        is_announced = is_short and not FURNITURE_WORDS["comments"].isdisjoint(
-            opening.text.lower().split()
-        )
-        self.level = outer.level + is_group
-        self.in_twin = outer.in_twin or is_group and n_twins > 1
-        self.in_record = outer.in_record or is_group and n_twins > 1 and self.is_bylined
-        self.in_announced = outer.in_announced or is_group and is_announced
-        self.n_rival = outer.n_rival
-        if self.region is self and self.parent:
-            self.n_rival = max(self.n_rival, self.parent.region.n_own)
-
-    def group(self) -> _Part:
-        """The innermost part in which this one's text stands together with another block."""
-        part = self
-        while part.parent and part.n_blocks < 2:
-            part = part.parent
-        return part
-
-
-class _Nothing:
-    in_article = in_main = in_furniture = in_story_name = in_twin = in_record = in_announced = False
-    n_blocks = level = n_rival = 0
-
-
-def describe(blocks: Sequence[Block]) -> list[tuple[float, ...]]:
-    """N_FEATURES numbers of about 0 to 1 for each block, in time linear in the page."""
-    if not blocks:
-        return []
-    parts = _measure(blocks)
-    page, own = next(iter(parts.values())), [parts[block.element] for block in blocks]
-    groups = [part.group() for part in own]
-    core = _densest(blocks, own, groups)
-    inside, around = {core}, set()
-    for part in parts.values():
-        if part.parent in inside:
-            inside.add(part)
-    ancestor = core
-    while ancestor:
-        around.add(ancestor)
-        ancestor = ancestor.parent
-    places = [place for place, part in enumerate(own) if part in inside]
-    lead = own[max(places, key=lambda place: (groups[place] is core, len(blocks[place].text)))]
-
-    def features(place: int, block: Block, part: _Part, group: _Part) -> tuple[float, ...]:
-        tag, region, names = block.element.tag, part.region, part.region.element.names
-        following = min(place + 1, len(blocks) - 1)
-        return (
-            _size(len(block.text)),
-            block.link_share,
-            block.is_emphasised,
-            block.text.endswith(_SENTENCE_ENDS),
-            *(tag in PROSE_TAGS, tag == "p", tag in ("td", "th"), tag in HEADINGS, tag == "h1"),
-            *(part.in_article, part.in_main, part.in_story_name, part.in_furniture),
-            *(lead.in_article and not part.in_article, lead.in_main and not part.in_main),
-            *region.hints,
-            *(region.element.is_named_in_passing, region.element.tag == "section"),
-            *(not names.isdisjoint(STORY_WORDS), not names.isdisjoint(WRAPPER_WORDS)),
-            *(region.is_headed, region.has_title, region.has_landmark, region in around),
-            *(_size(region.n_own), _size(region.n_rival), region is lead.region),
-            *(group.is_headed, group.is_bylined, group.has_title, group in around),
-            group.n_plain / (page.n_plain + 1),
-            *(part.in_twin, part.in_record, part.in_announced, group.opening is block),
-            *(own[following].in_record, blocks[following].link_share, group.opening.link_share),
-            *(part in inside, group is core, place == places[0] - 1, place > places[-1]),
-            math.tanh((group.level - core.level) / 2),
-            math.tanh((block.element.depth - lead.element.depth) / 2),
-        )
-
-    return list(map(features, range(len(blocks)), blocks, own, groups))
-
-
-def _measure(blocks: Sequence[Block]) -> dict[Element, _Part]:
-    """A part for each element that has text, with parents before their children."""
-    parts: dict[Element, _Part] = {}
-    for block in blocks:
-        opened, element = [], block.element
-        while element and element not in parts:
-            opened.append(element)
-            element = element.parent
-        for element in reversed(opened):
-            parts[element] = _Part(element, parts.get(element.parent))
-            parts[element].opening = block
-        part = parts[block.element]
-        part.n_blocks += 1
-        part.n_plain += _plain_chars(block)
-        part.region.n_own += _plain_chars(block)
-
-    shapes = {}
-    for element, part in reversed(parts.items()):
-        part.has_title |= element.tag == "h1"
+        self.region = self.innermost(np.any(self.hints, axis=0))
+
+    def add_up(self, texts: _Texts) -> None:
+        """Note what is inside each part."""
+        own, opening, n_parts = self.own, self.opening, len(self.elements)
+        self.n_blocks = self.added_up(np.bincount(own, minlength=n_parts))
+        self.n_plain = self.added_up(np.bincount(own, _plain_chars(texts), n_parts))
+        self.n_own = np.bincount(self.region[own], _plain_chars(texts), n_parts)
+        self.has_title = self.holds(self.tagged("h1"))
         # An article that opens with a link to elsewhere only advertises one.
-        is_teaser = part.opening.link_share == 1 and part.opening.element.tag != "h1"
-        part.has_landmark |= element.tag in ("article", "main") and not is_teaser
-        shapes[part] = part.parent, element.tag, part.opening.element.tag, part.n_blocks > 1
-        if parent := part.parent:
-            parent.n_blocks += part.n_blocks
-            parent.n_plain += part.n_plain
-            parent.has_title |= part.has_title
-            parent.has_landmark |= part.has_landmark
-    n_twins = Counter(shapes.values())
-    for part in parts.values():
-        part.settle(n_twins[shapes[part]])
+        is_teaser = (texts.link_share[opening] == 1) & ~self.tagged("h1")[own[opening]]
+        self.has_landmark = self.holds(self.tagged("article", "main") & ~is_teaser)
+
+    def settle(self, texts: _Texts, has_twin: np.ndarray) -> None:
+        """Note what can only be known once everything inside them has been added up."""
+        outer, opening, n_blocks = self.parent, self.opening, self.n_blocks
+        self.is_group = (n_blocks > 1) & (self.is_root | (n_blocks != n_blocks[outer]))
+        self.is_headed = self.tagged(*HEADINGS)[self.own[opening]]
+        self.is_bylined = (n_blocks > 1) & texts.is_short[opening] & ~self.is_headed
+        self.level = self.inherited((self.is_group & ~self.is_root).astype(int), np.add)
+        self.in_twin = self.inherited(self.is_group & has_twin)
+        self.in_record = self.inherited(self.is_group & has_twin & self.is_bylined)
+        self.in_announced = self.inherited(self.is_group & texts.announces_comments[opening])
+        starts_region = self.region != self.region[outer]
+        self.n_rival = self.inherited(np.where(starts_region, self.n_own[self.region[outer]], 0))
+
+    def group(self) -> np.ndarray:
+        """The innermost part in which each block stands together with another."""
+        return self.innermost(self.n_blocks > 1)[self.own]
+
+
+def describe(blocks: Sequence[Block]) -> np.ndarray:
+    """A row of N_FEATURES numbers of about 0 to 1 for each block.
+
+    The blocks may be those of several pages, one page after another. That is much faster than a
+    call for each small page, and no page has any bearing on another's numbers.
+    """
+    if not blocks:
+        return np.empty((0, N_FEATURES))
+    texts = _Texts(blocks)
+    parts = _measure(blocks, texts)
+    tagged, place = parts.tagged, np.arange(len(blocks))
+    own, group = parts.own, parts.group()
+    page, region = parts.page[own], parts.region[own]
+    core = _densest(texts, parts, group)
+    is_core = np.bincount(core, minlength=len(parts.elements)) > 0
+    inside, around = parts.inherited(is_core), parts.holds(is_core)
+    lead = own[_first_best(page, inside[own], group == core, texts.n_chars)]
+    following = place + np.append(page[1:] == page[:-1], False)
+    place_in_core = place - parts.opening[core]
+
+    features = [
+        _size(texts.n_chars),
+        texts.link_share,
+        texts.is_emphasised,
+        texts.ends_sentence,
+        *(tagged(*PROSE_TAGS)[own], tagged("p")[own], tagged("td", "th")[own]),
+        *(tagged(*HEADINGS)[own], tagged("h1")[own]),
+        *(parts.in_article[own], parts.in_main[own]),
+        *(parts.in_story_name[own], parts.in_furniture[own]),
+        parts.in_article[lead] & ~parts.in_article[own],
+        parts.in_main[lead] & ~parts.in_main[own],
+        *[hint[region] for hint in parts.hints],
+        *(parts.is_named_in_passing[region], tagged("section")[region]),
+        *(parts.has_story_name[region], parts.named(WRAPPER_WORDS.intersection)[region]),
+        *(parts.is_headed[region], parts.has_title[region], parts.has_landmark[region]),
+        around[region],
+        *(_size(parts.n_own[region]), _size(parts.n_rival[region]), region == parts.region[lead]),
+        *(parts.is_headed[group], parts.is_bylined[group], parts.has_title[group], around[group]),
+        parts.n_plain[group] / (parts.n_plain[page] + 1),
+        *(parts.in_twin[own], parts.in_record[own], parts.in_announced[own]),
+        parts.opening[group] == place,
+        *(parts.in_record[own[following]], texts.link_share[following]),
+        texts.link_share[parts.opening[group]],
+        *(inside[own], group == core, place_in_core == -1, place_in_core >= parts.n_blocks[core]),
+        _each(math.tanh, (parts.level[group] - parts.level[core]) / 2),
+        _each(math.tanh, (parts.depth[own] - parts.depth[lead]) / 2),
+    ]
+    return np.stack(features, axis=1)
+
+
+def _measure(blocks: Sequence[Block], texts: _Texts) -> _Parts:
+    """A part for each element that has text. Twins are parts of one parent with the same shape."""
+    parts = _Parts(blocks)
+    parts.add_up(texts)
+    traits = parts.parent, parts.tag, parts.tag[parts.own[parts.opening]], parts.n_blocks > 1
+    shapes = list(zip(*(trait.tolist() for trait in traits)))
+    n_twins = Counter(shapes)
+    parts.settle(texts, np.array([n_twins[shape] > 1 for shape in shapes]))
     return parts
 
 
-def _densest(blocks: Sequence[Block], own: Sequence[_Part], groups: Sequence[_Part]) -> _Part:
-    """The part that has most plain text directly, with that of the groups inside it at half."""
-    candidates = {}
-    for block, part, group in zip(blocks, own, groups):
-        region = part.region
-        signs = part.in_furniture + part.in_record + part.in_announced + (region.n_rival > 0)
-        if group not in candidates:
-            outer = group
-            while outer and outer.n_blocks == group.n_blocks:
-                outer = outer.parent
-            candidates[group] = outer
-        weight = _plain_chars(block) / DENSITY_FACTOR**signs
-        group.density += weight
-        if outer := candidates[group]:
-            outer.density += weight / 2
-    everyone = filter(None, [*candidates, *candidates.values()])
-    return max(everyone, key=lambda part: part.density * DENSITY_FACTOR**part.is_headed)
+def _densest(texts: _Texts, parts: _Parts, group: np.ndarray) -> np.ndarray:
+    """For each block, the part of its page with most plain text, that of inner groups at half."""
+    own = parts.own
+    has_rival = parts.n_rival[parts.region] > 0
+    signs = np.sum([parts.in_furniture, parts.in_record, parts.in_announced, has_rival], axis=0)
+    weight = _plain_chars(texts) / DENSITY_FACTOR ** signs[own]
+    outer = parts.parent[parts.innermost(parts.is_group)[group]]
+    has_outer = parts.n_blocks[outer] > parts.n_blocks[group]
+    outer = np.where(has_outer, outer, group)
+    density = np.zeros(len(parts.elements))
+    shares = np.column_stack([weight, has_outer * weight / 2])
+    np.add.at(density, np.column_stack([group, outer]), shares)
+    candidates = np.concatenate([group, outer])
+    scores = density * np.where(parts.is_headed, DENSITY_FACTOR, 1)
+    return candidates[_first_best(parts.page[candidates], scores[candidates])[: len(own)]]
+
+
+def _first_best(page: np.ndarray, *scores: np.ndarray) -> np.ndarray:
+    """For each entry, the first of its page with the highest score. Later scores break ties."""
+    order = np.lexsort([-np.arange(len(page)), *reversed(scores), page])
+    return order[np.searchsorted(page[order], page, side="right") - 1]
+
+
+def _plain_chars(texts: _Texts) -> np.ndarray:
+    return texts.n_chars * (1 - texts.link_share)
 
 
-def _plain_chars(block: Block) -> float:
-    return len(block.text) * (1 - block.link_share)
+def _size(n_chars: np.ndarray) -> np.ndarray:
+    return np.minimum(_each(math.log2, 1 + n_chars) / 10, 1)
 
 
-def _size(n_chars: float) -> float:
-    return min(math.log2(1 + n_chars) / 10, 1)
+def _each(function: Callable[[float], float], values: np.ndarray) -> np.ndarray:
+    """Stands in for NumPy's own functions, whose last digit depends on the processor."""
+    return np.fromiter(map(function, values.tolist()), float, len(values))
